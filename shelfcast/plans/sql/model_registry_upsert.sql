@@ -1,0 +1,12 @@
+-- The registry after the trainable series of a run have been merged into it.
+-- uses: series_history
+WITH run AS (
+    SELECT store_id, sku_id, 'models/' || store_id || '__' || sku_id || '.pkl' AS uri,
+           TIMESTAMP '2025-02-03 07:00:00' AS run_time
+    FROM series_history
+    WHERE trainable
+)
+SELECT store_id, sku_id, coalesce(uri, model_uri) AS model_uri, created_at, coalesce(run_time, updated_at) AS updated_at
+FROM model_registry LEFT JOIN run USING (store_id, sku_id)
+UNION ALL
+SELECT store_id, sku_id, uri, run_time, run_time FROM run ANTI JOIN model_registry USING (store_id, sku_id)
