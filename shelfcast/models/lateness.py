@@ -78,5 +78,8 @@ class LatenessModel:
     def score(self, described: DataFrame) -> DataFrame:
         """The lines after the training period, each with its `miss_probability`."""
         later = described.where(~filled("fold"))
-        predicted = self.pipeline.transform(later) if self.pipeline else later.withColumn("prediction", F.lit(self.overall))
+        if self.pipeline is None:
+            predicted = later.withColumn("prediction", F.lit(self.overall))
+        else:
+            predicted = self.pipeline.transform(later)
         return predicted.selectExpr(*ORDER_LINE, "promised_date", "missed", "round(prediction, 6) AS miss_probability")

@@ -53,7 +53,8 @@ def visible_sales(rights: DataFrame, stores: DataFrame, sales: DataFrame) -> Dat
 def _with_masked(rows: DataFrame, rights: DataFrame, readers: list[str]) -> DataFrame:
     """Add whether costs are `masked` for the row's `reader`."""
     entitled = rights.where(F.col("region").isNull() & F.col("grantee").isin(readers))
-    return rows.withColumn("masked", ~F.array_contains(entitled.agg(F.collect_set("grantee")).scalar(), F.col("reader")))
+    names = entitled.agg(F.collect_set("grantee")).scalar()
+    return rows.withColumn("masked", ~F.array_contains(names, F.col("reader")))
 
 
 def masked_skus(skus: DataFrame, rights: DataFrame, readers: list[str]) -> DataFrame:

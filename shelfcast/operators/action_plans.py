@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import each_day, month_of
-from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
+from shelfcast.functions.keys import SERIES, SERIES_DAY, filled, matching
 from shelfcast.functions.numbers import MONEY, cents, or_zero, ratio
 from shelfcast.functions.parsing import parse_json_value, with_json_object
 from shelfcast.functions.rows import greatest_per_key
@@ -41,9 +41,9 @@ def validate_answers(answers: DataFrame) -> DataFrame:
                       WHEN (est_cost >= 0 AND est_impact >= 0) IS NOT TRUE THEN 'bad_amount'
                       ELSE 'valid' END"""
     if_valid = (f"CASE WHEN status = 'valid' THEN {name} END AS {name}" for name in PLAN_FIELDS)
-    judged = typed.withColumn("status", F.expr(status))
+    checked = typed.withColumn("status", F.expr(status))
     # Behind a generator, a caller's filter on the status can't be pushed down and parse the text again.
-    return judged.selectExpr(*answers.columns, f"inline_outer(array(struct(status, {', '.join(if_valid)})))")
+    return checked.selectExpr(*answers.columns, f"inline_outer(array(struct(status, {', '.join(if_valid)})))")
 
 
 def valid_plans(answers: DataFrame) -> DataFrame:
@@ -105,7 +105,8 @@ def realised_savings(
     """
     plans = current_plans(plans).withColumn("decided_on", F.to_date("created_at"))
     changes = _before_and_after(plans, sales, snapshots, n_days)
-    priced = plans.join(changes, "plan_id", "left").join(skus.select("sku_id", "unit_cost", "unit_price"), "sku_id", "left")
+    prices = skus.select("sku_id", "unit_cost", "unit_price")
+    priced = plans.join(changes, "plan_id", "left").join(prices, "sku_id", "left")
     carried_out = f"""CASE WHEN action IN ('reorder', 'transfer') THEN after.received >= {LEAST_RECEIVED_SHARE} * qty
                            WHEN action = 'price' THEN after.price_paid <= {MARKED_DOWN_SHARE} * before.price_paid END"""
     lost_sales = F.expr("(before.lost_qty - after.lost_qty) * unit_price") * n_days
@@ -126,8 +127,7 @@ def realised_savings(
 
 def _before_and_after(plans: DataFrame, sales: DataFrame, snapshots: DataFrame, n_days: int) -> DataFrame:
     """Per plan, the series' mean lost units, stock and price paid, and its receipts, on each side of it."""
-    planned = plans.select(*SERIES).distinct()
-    days = keyed_series_days(*(facts.join(planned, SERIES, "left_semi") for facts in (sales, snapshots)))
+    days = keyed_series_days(matching(sales, plans, SERIES), matching(snapshots, plans, SERIES))
     gained = F.col("on_hand") + F.col("sold") - F.lag("on_hand").over(along_series_days())
     days = with_lost_qty(days).withColumn("received", F.greatest(gained, F.lit(0)))
     around = each_day(F.date_sub("decided_on", n_days), F.date_add("decided_on", n_days))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.keys import SERIES, filled
+from shelfcast.functions.keys import SERIES, filled, matching
 from shelfcast.functions.rows import stack
 
 
@@ -20,11 +20,11 @@ def with_known_state(rows: DataFrame, moment: str, facts: DataFrame, order: Sequ
     """
     rows = rows.withColumns({"_at": F.col(moment), "_day": F.to_date(moment)})
     questions = rows.where(filled(*SERIES, "_at")).selectExpr(*SERIES, "_day", "_at", "true AS asked")
-    states = facts.join(questions.select(*SERIES).distinct(), SERIES, "left_semi").select(
+    states = matching(facts, questions, SERIES).select(
         *SERIES, F.to_date("loaded_at").alias("_day"), F.col("loaded_at").alias("_at"), F.struct(*order).alias("state")
     )
     series_day = [*SERIES, "_day"]
-    same_day = states.join(questions.select(*series_day).distinct(), series_day, "left_semi")
+    same_day = matching(states, questions, series_day)
     before = _running_max(stack([states, questions]), SERIES, "_day", through=-1, name="_before")
     within = _running_max(stack([same_day, questions]), series_day, "_at", through=0, name="_within")
     answered = rows.join(before, series_day, "left").join(within, [*series_day, "_at"], "left")

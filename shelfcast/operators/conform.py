@@ -47,8 +47,8 @@ def closing_snapshots(snapshots: DataFrame, stores: DataFrame, skus: DataFrame)
 
 def rejected_snapshots(snapshots: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFrame:
     """The snapshots that `closing_snapshots` can't use, each with its `reason`."""
-    judged = _with_status(with_trimmed_ids(snapshots), ["as_of_date", "on_hand"], stores, skus)
-    return judged.where("status <> 'valid'").withColumnRenamed("status", "reason")
+    checked = _with_status(with_trimmed_ids(snapshots), ["as_of_date", "on_hand"], stores, skus)
+    return checked.where("status <> 'valid'").withColumnRenamed("status", "reason")
 
 
 def newest_skus(changes: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfcast.functions.rows import literal_rows
 from shelfcast.session import in_parallel
 
 # What lets a mere query act on the world, as it shows in an analysed plan: scripts and Java calls.
-_SIDE_EFFECTS = re.compile(r"\bScriptTransformation\b|\b(?:try_reflect|reflect|java_method)\(")
+_SIDE_EFFECTS = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
 
 
 class _Outcome(NamedTuple):
@@ -61,7 +61,7 @@ def _offending_rows(spark: SparkSession, sql_text: str, tables: Mapping[str, Dat
     bindings = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
     literal = query.replace("{", "{{").replace("}", "}}")
     rows = spark.sql(f"WITH {bindings} SELECT * FROM (\n{literal}\n)", **tables)
-    if _SIDE_EFFECTS.search(rows._jdf.queryExecution().analyzed().toString()):
+    if _SIDE_EFFECTS.search(rows._jdf.queryExecution().analyzed().toJSON()):
         raise PermissionError("a test may not run scripts or call Java methods")
     return rows
 

@@ -49,7 +49,7 @@ def store_metrics(days: DataFrame, order_lines: DataFrame) -> DataFrame:
 
 def compare_arms(arms: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per metric, the means of the test and control stores, their difference and Welch's t statistic."""
-    summaries = (F.struct(F.lit(metric).alias("metric"), *(_summary(metric, arm) for arm in ARMS)) for metric in METRICS)
+    summaries = (F.struct(F.lit(name).alias("metric"), *(_summary(name, arm) for arm in ARMS)) for name in METRICS)
     both = arms.join(metrics, "store_id").agg(F.array(*summaries).alias("metrics")).select(F.inline("metrics"))
     difference = F.expr("test.mean - control.mean")
     return both.select(

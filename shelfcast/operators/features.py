@@ -28,7 +28,7 @@ MODEL_FEATURES = ["qty_lag1", "qty_lag7", "qty_avg7", *DAY_FEATURES]
 
 def feature_days(sales: DataFrame, snapshots: DataFrame, promotions: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each calendar day with sales of a series, and in `copies` how many feature rows it becomes."""
-    days = series_days(sales, snapshots, promo_cover(promotions, calendar)).where("n_lines > 0")
+    days = series_days(sales, snapshots, promo_cover(promotions, calendar)).where("has_sales")
     return on_calendar(days, calendar, "dow", "is_holiday").selectExpr(
         *SERIES_DAY,
         "qty",
@@ -143,9 +143,9 @@ def dense_days(sales: DataFrame, promotions: DataFrame | None, calendar: DataFra
         "n_promos",
         F.col("d").alias("known_day"),
         F.coalesce(F.date_sub(F.lead("d").over(order), 1), last_day).alias("until"),
-        F.sum("n_lines").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("lines_so_far"),
+        F.bool_or("has_sales").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("has_begun"),
     )
-    stretched = known.where("lines_so_far > 0").withColumn("d", each_day(F.col("known_day"), F.col("until")))
+    stretched = known.where("has_begun").withColumn("d", each_day(F.col("known_day"), F.col("until")))
     return on_calendar(stretched, calendar, "dow", "is_holiday").selectExpr(
         *SERIES_DAY,
         "if(d = known_day, coalesce(qty, 0), 0) AS qty",

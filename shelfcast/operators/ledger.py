@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
+from shelfcast.functions.numbers import MONEY, UNITS
 from shelfcast.functions.rows import stack
 
 # How many rows the inventory position holds for a series and day, and how many of them show no stock.
@@ -23,15 +24,20 @@ def series_days(
 ) -> DataFrame:
     """One row per `d`, `store_id` and `sku_id` that any of the given facts mentions.
 
-    From sales: `n_lines` and the sums `qty` and `revenue`. Null keys form groups of their own.
+    From sales, as till lines or daily totals: `has_sales`, `qty` and `revenue`. Null keys form groups.
     From snapshots with a full key: `n_snapshots`, `n_empty` (those without stock), and the greatest
     `on_hand` and `on_order` among those that state an `on_hand`.
     From the promotion cover: `n_promos`.
     """
     facts, measures = [], []
     if sales is not None:
-        facts.append(sales.selectExpr("to_date(txn_ts) AS d", *SERIES, "true AS is_sale", "qty", "revenue"))
-        measures += ["count(is_sale) AS n_lines", "sum(qty) AS qty", "sum(revenue) AS revenue"]
+        day = "d" if "d" in sales.columns else "to_date(txn_ts) AS d"
+        facts.append(sales.selectExpr(day, *SERIES, "true AS is_sale", "qty", "revenue"))
+        measures += [
+            "count(is_sale) > 0 AS has_sales",
+            f"CAST(sum(qty) AS {UNITS}) AS qty",
+            f"CAST(sum(revenue) AS {MONEY}) AS revenue",
+        ]
     if snapshots is not None:
         counts = snapshots.selectExpr("as_of_date AS d", *SERIES, "true AS is_count", "on_hand", "on_order")
         facts.append(counts.where(filled(*SERIES_DAY)))

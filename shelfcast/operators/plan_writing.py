@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from datetime import date
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import in_days_ending
-from shelfcast.functions.keys import SERIES
+from shelfcast.functions.keys import SERIES, matching
 from shelfcast.functions.numbers import cents
 from shelfcast.functions.rows import task_count
 from shelfcast.operators.action_plans import PLAN_FIELDS, validate_answers, verdict
@@ -34,11 +32,13 @@ def at_risk(latest: DataFrame) -> DataFrame:
     return latest.where("risk IN ('HIGH', 'MEDIUM')")
 
 
-def with_context(series: DataFrame, daily: DataFrame, order_lines: DataFrame, skus: DataFrame, as_of: date) -> DataFrame:
-    """Add `context`: one JSON document of the series' stock, recent sales and open orders. It holds no cost."""
-    sales = daily.where(in_days_ending("d", as_of, CONTEXT_DAYS)).groupBy(*SERIES)
-    sales = sales.agg(F.expr("sort_array(collect_list((d, qty))) AS sales"))
-    orders = order_lines.where("delivered_date IS NULL").groupBy(*SERIES)
+def with_context(series: DataFrame, recent_days: DataFrame, order_lines: DataFrame, skus: DataFrame) -> DataFrame:
+    """Add `context`: one JSON document of the series' stock, recent sales and open orders. It holds no cost.
+
+    Only the open orders of `series` are gathered, so no list is longer than a document requires.
+    """
+    sales = recent_days.groupBy(*SERIES).agg(F.expr("sort_array(collect_list((d, qty))) AS sales"))
+    orders = matching(order_lines.where("delivered_date IS NULL"), series, SERIES).groupBy(*SERIES)
     orders = orders.agg(F.expr("sort_array(collect_list((po_id, ordered_qty, promised_date))) AS open_orders"))
     facts = (
         series.join(sales, SERIES, "left")
@@ -87,7 +87,7 @@ def settle_plans(answered: DataFrame, skus: DataFrame, policy: StockPolicy = DEF
     """
     priced = validate_answers(answered).join(skus.select("sku_id", "unit_cost", "unit_price"), "sku_id", "left")
     fault = F.when(F.col("response").isNull(), "no_answer").when(F.col("status") != "valid", F.col("status"))
-    judged = priced.withColumns(
+    checked = priced.withColumns(
         {
             "model_fault": fault.otherwise(F.nullif(verdict(), F.lit("grounded"))),
             "shortfall": units_short("on_hand + on_order", policy.target_days),
@@ -106,7 +106,7 @@ def settle_plans(answered: DataFrame, skus: DataFrame, policy: StockPolicy = DEF
     )
     by_model = F.struct(*PLAN_FIELDS, F.get_json_object("response", "$.rationale").alias("rationale"))
     usable = F.col("model_fault").isNull()
-    settled = judged.withColumns(
+    settled = checked.withColumns(
         {"plan": F.when(usable, by_model).otherwise(by_rule), "author": F.when(usable, "model").otherwise("rule")}
     )
     return settled.select(*SERIES, "risk", "plan.*", "author", "model_fault")

@@ -7,10 +7,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import day_literal, each_day, iso_weekday
+from shelfcast.functions.dates import day_literal
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
-from shelfcast.functions.numbers import UNITS, cents, or_zero, ratio
-from shelfcast.functions.rows import repeat_rows
+from shelfcast.functions.numbers import UNITS, cents, ratio
+from shelfcast.functions.rows import repeat_rows, stack, task_count
 from shelfcast.functions.windows import run_of_days
 from shelfcast.operators.calendar import day_span, expand_to_days, on_calendar
 from shelfcast.operators.ledger import keyed_series_days
@@ -98,23 +98,22 @@ def base_demand(daily: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFra
 def expected_demand(base: DataFrame, promotions: DataFrame, calendar: DataFrame) -> DataFrame:
     """Planned whole units and revenue per series and calendar day: base x weekend boost x lift.
 
-    A day comes once per promotion that covers it. Days that plan no units are left out.
+    A day comes once per promotion that covers it. Days that plan no units are left out. The unpromoted
+    days, which are most of the result, are generated per series and never shuffled.
     """
-    grid = on_calendar(base.withColumn("d", each_day(*map(day_literal, day_span(calendar)))), calendar)
-    lifts = promo_cover(promotions, calendar, "lift_factor").select(*SERIES_DAY, "lift_factor", "n_promos")
-    weekday = iso_weekday("d")
-    boost = F.when(weekday == 6, SATURDAY_BOOST).when(weekday == 7, SUNDAY_BOOST).otherwise(Decimal("1.0"))
-    planned = (
-        grid.join(lifts, SERIES_DAY, "left")
-        .withColumn("lift", F.coalesce("lift_factor", F.lit(Decimal("1.000"))))
-        .withColumn("qty", F.floor(F.col("base") * boost * F.col("lift")).cast("long"))
-        .where("qty > 0")
-        .select(
-            *SERIES_DAY,
-            "lift",
-            "qty",
-            cents(F.expr("qty * unit_price")).alias("revenue"),
-            F.greatest(or_zero("n_promos"), F.lit(1)).alias("copies"),
-        )
+    base = base.repartition(task_count(base.sparkSession), *SERIES)
+    cover = promo_cover(promotions, calendar, "lift_factor")
+    taken = cover.groupBy(*SERIES).agg(F.collect_set("d").alias("taken"))
+    free_days = F.array_except(F.sequence(*map(day_literal, day_span(calendar))), F.coalesce("taken", F.array()))
+    unpromoted = on_calendar(base.join(taken, SERIES, "left").withColumn("d", F.explode(free_days)), calendar)
+    planned = stack([unpromoted.drop("taken"), cover.join(base, SERIES)]).selectExpr(
+        *SERIES_DAY,
+        "coalesce(lift_factor, 1.000) AS lift",
+        f"CASE weekday(d) WHEN 5 THEN {SATURDAY_BOOST} WHEN 6 THEN {SUNDAY_BOOST} ELSE 1.0 END AS boost",
+        "bigint(floor(base * boost * lift)) AS qty",
+        "unit_price",
+        "coalesce(n_promos, 1) AS copies",
     )
-    return repeat_rows(planned, at_most=most_repeats(promotions))
+    revenue = cents(F.expr("qty * unit_price")).alias("revenue")
+    priced = planned.where("qty > 0").select(*SERIES_DAY, "lift", "qty", revenue, "copies")
+    return repeat_rows(priced, at_most=most_repeats(promotions))

@@ -24,7 +24,7 @@ def stockout_counts() -> list[Column]:
     Rates come from these without the repeated rows ever being built.
     """
     return [
-        F.expr(f"sum(if(n_lines > 0, {POSITION_ROWS}, 0)) AS sales_rows"),
+        F.expr(f"sum(if(has_sales, {POSITION_ROWS}, 0)) AS sales_rows"),
         F.expr(f"sum(if(qty > 0, {EMPTY_POSITION_ROWS}, 0)) AS lost_sale_rows"),
     ]
 

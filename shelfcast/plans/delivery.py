@@ -29,7 +29,7 @@ def otif_rollup(spark: SparkSession, source: str) -> DataFrame:
 
 
 def otif_by_order(spark: SparkSession, source: str) -> DataFrame:
-    """Judge whole orders: one passes only if each of its current lines is on time and in full."""
+    """Rate whole orders: one passes only if each of its current lines is on time and in full."""
     return orders.otif_by_order(orders.current_lines(Inputs(spark, source).orders))
 
 

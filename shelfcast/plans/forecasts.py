@@ -90,7 +90,8 @@ def forecast_trend_seasonal(
 ) -> DataFrame:
     """Fit trend, weekday and holiday effects to each series up to `through`, and forecast on to `as_of`."""
     inputs = Inputs(spark, source)
-    return classical.trend_seasonal_forecast(dense_days(inputs.sales, None, inputs.calendar), through, as_of, min_history)
+    dense = dense_days(inputs.sales, None, inputs.calendar)
+    return classical.trend_seasonal_forecast(dense, through, as_of, min_history)
 
 
 def forecast_smoothing(spark: SparkSession, source: str) -> DataFrame:
@@ -117,8 +118,8 @@ def forecast_backtest(
 
         def forecasts_of(fold: date) -> DataFrame:
             month = pooled.established(history, fold, month_start(fold, 1) - _DAY, min_history)
-            forecasts = PooledModel.fit(history, fold - _DAY).forecast(month)
-            return forecasts.select(day_literal(fold).alias("fold"), *SERIES_DAY, "n_train", "qty", "baseline", "forecast")
+            forecasts = PooledModel.fit(history, fold - _DAY).forecast(month).withColumn("fold", day_literal(fold))
+            return forecasts.select("fold", *SERIES_DAY, "n_train", "qty", "baseline", "forecast")
 
         return pooled.fold_errors(table.replace(stack(in_parallel(spark, forecasts_of, folds))))
 

@@ -16,5 +16,6 @@ typed AS (
 SELECT plan_id, store_id, sku_id, status, action, qty, est_cost, est_impact
 FROM typed
 LEFT JOIN (
-    SELECT plan_id, kind AS action, units AS qty, cost AS est_cost, impact AS est_impact FROM typed WHERE status = 'valid'
+    SELECT plan_id, kind AS action, units AS qty, cost AS est_cost, impact AS est_impact
+    FROM typed WHERE status = 'valid'
 ) USING (plan_id)

@@ -6,5 +6,6 @@ WITH seen AS (
 ),
 days AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS d FROM seen)
 SELECT d, isodow(d)::INTEGER AS dow, day(d)::INTEGER AS dom, month(d)::INTEGER AS month, year(d)::INTEGER AS year,
-       isodow(d) > 5 AS is_weekend, week(d)::INTEGER AS week_of_year, strftime(d, '%b') AS month_name, false AS is_holiday
+       isodow(d) > 5 AS is_weekend, week(d)::INTEGER AS week_of_year, strftime(d, '%b') AS month_name,
+       false AS is_holiday
 FROM days ANTI JOIN dim_date USING (d)

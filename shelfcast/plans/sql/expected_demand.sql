@@ -1,8 +1,11 @@
 -- Planned units and revenue per series, calendar day and promotion. The base is rounded in whole thousandths.
 -- uses: selling_days, promo_days
-WITH totals AS (SELECT store_id, sku_id, (sum(qty) * 1000)::BIGINT AS milli, count(*) AS n FROM selling_days GROUP BY ALL),
+WITH totals AS (
+    SELECT store_id, sku_id, (sum(qty) * 1000)::BIGINT AS milli, count(*) AS n FROM selling_days GROUP BY ALL
+),
 grid AS (
-    SELECT d, store_id, sku_id, unit_price, (sign(milli) * ((2 * abs(milli) + n) // (2 * n)))::DECIMAL(19,0) * 0.001 AS base
+    SELECT d, store_id, sku_id, unit_price,
+           (sign(milli) * ((2 * abs(milli) + n) // (2 * n)))::DECIMAL(19,0) * 0.001 AS base
     FROM totals JOIN dim_store USING (store_id) JOIN dim_sku USING (sku_id), dim_date
 ),
 planned AS (

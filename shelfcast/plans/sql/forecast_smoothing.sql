@@ -14,6 +14,7 @@ fits AS (
     FROM series, unnest([0.05, 0.1, 0.2, 0.3, 0.5]::DOUBLE[]) AS weights (alpha)
 ),
 best AS (SELECT * FROM fits QUALIFY fit.sse <= min(fit.sse) OVER (PARTITION BY store_id, sku_id) * (1 + 1e-9))
-SELECT store_id, sku_id, n_days, alpha, fit.sse AS sse, CASE WHEN fit.level < 0.000001 THEN 0 ELSE fit.level END AS forecast
+SELECT store_id, sku_id, n_days, alpha, fit.sse AS sse,
+       CASE WHEN fit.level < 0.000001 THEN 0 ELSE fit.level END AS forecast
 FROM best
 QUALIFY alpha = min(alpha) OVER (PARTITION BY store_id, sku_id)

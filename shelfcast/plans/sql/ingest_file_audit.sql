@@ -14,5 +14,7 @@ files AS (
     GROUP BY file_name, feed
 )
 SELECT file_name, feed, n_lines, n_skipped, n_accepted, n_lines - n_skipped - n_accepted AS n_rejected,
-       nullif(first_value(file_name) OVER (PARTITION BY feed, content ORDER BY landed_at, file_name), file_name) AS copy_of
+       nullif(first_value(file_name) OVER (
+           PARTITION BY feed, content ORDER BY landed_at, file_name
+       ), file_name) AS copy_of
 FROM files

@@ -2,7 +2,8 @@
 -- uses: staged_json_objects
 WITH orders AS (SELECT file_name, line_no, doc AS head FROM staged_json_objects WHERE kind = 'po' AND good),
 items AS (
-    SELECT * FROM staged_json_objects WHERE kind = 'po_item' QUALIFY bool_and(good) OVER (PARTITION BY file_name, line_no)
+    SELECT *
+    FROM staged_json_objects WHERE kind = 'po_item' QUALIFY bool_and(good) OVER (PARTITION BY file_name, line_no)
 )
 SELECT file_name, line_no, item_no,
        nullif(trim(head ->> 'po_id', ' '), '') AS po_id,

@@ -9,7 +9,8 @@ candidates AS (
            unit_cost AS cost_each, unit_price AS impact_each
     FROM needs
     UNION ALL
-    (SELECT a.store_id, a.sku_id, 'transfer', least(a.shortfall, b.surplus), b.store_id, a.unit_price * 0.05, a.unit_price
+    (SELECT a.store_id, a.sku_id, 'transfer', least(a.shortfall, b.surplus), b.store_id,
+            a.unit_price * 0.05, a.unit_price
      FROM needs a JOIN needs b ON a.sku_id = b.sku_id AND a.region = b.region AND a.store_id <> b.store_id
      QUALIFY row_number() OVER (PARTITION BY a.store_id, a.sku_id ORDER BY b.surplus DESC, b.store_id) = 1)
     UNION ALL

@@ -5,7 +5,8 @@ WITH lines AS (
 )
 SELECT ['region,category,month', 'region,category', 'region,month', 'region', 'category,month', 'category', 'month',
         'total'][1 + grouping(region, category, month)] AS grouped_by,
-       region, category, month, count(*) AS n_lines, sum(qty)::DECIMAL(22,3) AS qty, sum(revenue)::DECIMAL(22,2) AS revenue,
+       region, category, month, count(*) AS n_lines, sum(qty)::DECIMAL(22,3) AS qty,
+       sum(revenue)::DECIMAL(22,2) AS revenue,
        round(sum(revenue - qty::DECIMAL(22,3) * unit_cost), 2)::DECIMAL(22,2) AS margin
 FROM lines
 GROUP BY CUBE (region, category, month)

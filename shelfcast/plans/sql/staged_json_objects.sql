@@ -12,7 +12,8 @@ declared (kind, field, type) AS (
     VALUES ('inventory', 'as_of_date', 'day'), ('inventory', 'store_id', 'text'), ('inventory', 'sku_id', 'text'),
            ('inventory', 'on_hand', 'quantity'), ('inventory', 'on_order', 'quantity'),
            ('po', 'po_id', 'text'), ('po', 'store_id', 'text'), ('po', 'promised_date', 'day'),
-           ('po_item', 'sku_id', 'text'), ('po_item', 'ordered_qty', 'quantity'), ('po_item', 'shipped_qty', 'quantity'),
+           ('po_item', 'sku_id', 'text'), ('po_item', 'ordered_qty', 'quantity'),
+           ('po_item', 'shipped_qty', 'quantity'),
            ('po_item', 'shipped_date', 'day'), ('po_item', 'delivered_date', 'day'),
            ('sku', 'sku_id', 'text'), ('sku', 'sku_name', 'text'), ('sku', 'category', 'text'),
            ('sku', 'subcategory', 'text'), ('sku', 'unit_cost', 'price'), ('sku', 'unit_price', 'price')

@@ -10,8 +10,10 @@ selling AS (
     FROM stockout_daily GROUP BY ALL
 ),
 stocked AS (
-    SELECT store_id, date_trunc('month', d)::DATE AS month, count(*) AS n_stocked, avg((on_hand <= 0)::INTEGER) AS empty_rate
+    SELECT store_id, date_trunc('month', d)::DATE AS month, count(*) AS n_stocked,
+           avg((on_hand <= 0)::INTEGER) AS empty_rate
     FROM stock_days GROUP BY ALL
 )
-SELECT store_id, month, coalesce(n_selling, 0) AS sales_rows, stockout_rate, coalesce(n_stocked, 0) AS stock_days, empty_rate
+SELECT store_id, month, coalesce(n_selling, 0) AS sales_rows, stockout_rate,
+       coalesce(n_stocked, 0) AS stock_days, empty_rate
 FROM months LEFT JOIN selling USING (store_id, month) LEFT JOIN stocked USING (store_id, month)

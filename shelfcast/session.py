@@ -29,12 +29,23 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and multi-step jobs run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# For one machine and inputs of some megabytes, which Spark's defaults would leave to one or two cores.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.buffer.pageSize": "2m",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the library's defaults. `master` is normally left to spark-submit."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    """Get or create a session with the library's defaults. On a cluster, leave `master` to spark-submit."""
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("shelfcast").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -40,7 +40,7 @@ class Feed:
     has_header: bool = False
     has_items: bool = False
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def classify(self, lines: DataFrame) -> DataFrame:
         """This feed's lines with their `outcome`: 'skipped', 'accepted' or 'rejected'."""
         header = "line_no = 1" if self.has_header else "false"
         outcome = f"""CASE WHEN {header} OR trim(raw_line) = '' THEN 'skipped'
@@ -55,15 +55,15 @@ class Feed:
         """Where an accepted row stood, then its values."""
         return ["file_name", "line_no", *(["item_no"] if self.has_items else []), *self.target.sent_schema.names]
 
-    def accepted(self, judged: DataFrame) -> DataFrame:
+    def accepted(self, checked: DataFrame) -> DataFrame:
         """The typed rows of the accepted lines; they count as loaded when their file landed."""
-        items = judged.where("outcome = 'accepted'").selectExpr("*", "posexplode(records) AS (place, record)")
+        items = checked.where("outcome = 'accepted'").selectExpr("*", "posexplode(records) AS (place, record)")
         flat = items.selectExpr("file_name", "line_no", "place + 1 AS item_no", "record.*", "landed_at AS loaded_at")
         return flat.select(*self.row_columns, "loaded_at")
 
-    def rejected(self, judged: DataFrame) -> DataFrame:
+    def rejected(self, checked: DataFrame) -> DataFrame:
         """The rejected lines as they came, each with its reason."""
-        return judged.where("outcome = 'rejected'").select(*STAGED_LINES.schema.names, "reason")
+        return checked.where("outcome = 'rejected'").select(*STAGED_LINES.schema.names, "reason")
 
 
 def _parse_sales(lines: DataFrame) -> DataFrame:
@@ -74,7 +74,8 @@ def _parse_sales(lines: DataFrame) -> DataFrame:
     misshapen = F.expr(
         f"CASE WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) <> {len(declared)} THEN 'field_count' END"
     )
-    return texts.withColumns({"records": F.array(record_of(values)), "reason": F.coalesce(misshapen, first_fault(values))})
+    reason = F.coalesce(misshapen, first_fault(values))
+    return texts.withColumns({"records": F.array(record_of(values)), "reason": reason})
 
 
 def _json_values(fields: Column, spec: TableSpec, names: Sequence[str]) -> dict[str, Parsed]:

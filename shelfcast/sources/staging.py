@@ -52,9 +52,9 @@ def load_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame, label: str = "
     loads, bronze = warehouse.table("meta", f"{feed.name}_files_loaded"), warehouse.staged(feed.target)
 
     def complete(load: str) -> None:
-        with cached(feed.judge(lines.join(loads.read_slice(load), "file_name", "left_semi"))) as judged:
-            quarantine(warehouse, feed).put_slice(load, feed.rejected(judged))
-            bronze.put_slice(load, feed.accepted(judged))
+        with cached(feed.classify(lines.join(loads.read_slice(load), "file_name", "left_semi"))) as checked:
+            quarantine(warehouse, feed).put_slice(load, feed.rejected(checked))
+            bronze.put_slice(load, feed.accepted(checked))
 
     begun = loads.slice_names()
     if begun and begun[-1] not in bronze.slice_names():
@@ -71,7 +71,7 @@ def load_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame, label: str = "
 
 def audit_files(lines: DataFrame, feeds: Sequence[Feed], lines_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Per file, what became of its lines, and in `copy_of` the earliest file with the very same lines."""
-    outcomes = stack(feed.judge(lines).select(*FILE, "outcome") for feed in feeds)
+    outcomes = stack(feed.classify(lines).select(*FILE, "outcome") for feed in feeds)
     counts = outcomes.groupBy(*FILE).agg(
         F.count("*").alias("n_lines"), *(F.expr(f"count_if(outcome = '{name}') AS n_{name}") for name in OUTCOMES)
     )

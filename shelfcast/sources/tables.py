@@ -27,7 +27,8 @@ Marks = Mapping[str, Any]
 Narrow = Callable[[DataFrame], DataFrame]
 
 MAX_PATCHES = 16
-MAX_PATCH_SHARE = 0.25
+# Patches are folded into the table at this multiple of its size, or at the lower one if they are many.
+PATCH_SHARE, CROWDED_PATCH_SHARE = 3.0, 0.25
 _WHOLE = "whole"
 
 
@@ -130,9 +131,7 @@ class Table:
             cleared = clear.select(*key, F.lit(True).alias("_cleared"))
             patch = patch.unionByName(cleared, allowMissingColumns=True)
         folder = self._write(patch.withColumn("_version", F.lit(version.number + 1).cast("long")))
-        version = self._commit(version, marks, patches=[*version.patches, folder], key=list(key))
-        if len(version.patches) > MAX_PATCHES:
-            self._fold_patches(version)
+        self._fold_patches(self._commit(version, marks, patches=[*version.patches, folder], key=list(key)))
 
     def compact(self) -> None:
         """Rewrite a patched table as plain Parquet, keeping its rows and marks."""
@@ -142,10 +141,12 @@ class Table:
             self._commit(version, None, slices={_WHOLE: folder}, patches=[])
 
     def _fold_patches(self, version: _Version) -> None:
-        """Merge the patches into one, or into the table once they are a good share of it."""
-        if self._size(version.patches) > MAX_PATCH_SHARE * self._size(version.slices.values()):
+        """Keep reading cheap: fold large patches into the table, and many small ones into one."""
+        crowded = len(version.patches) > MAX_PATCHES
+        share = CROWDED_PATCH_SHARE if crowded else PATCH_SHARE
+        if self._size(version.patches) > share * self._size(version.slices.values()):
             self.compact()
-        else:
+        elif crowded:
             patches = self._scan_patches(version)
             self._commit(version, None, patches=[self._write(_newest(patches, patches, version.key))])
 

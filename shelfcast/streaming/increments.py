@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import time_literal
-from shelfcast.functions.keys import ORDER_LINE, SERIES, SERIES_DAY, join_null_safe
+from shelfcast.functions.keys import ORDER_LINE, SERIES, SERIES_DAY, matching
 from shelfcast.functions.rows import stack
 from shelfcast.operators.features import demand_features, feature_days
 from shelfcast.operators.orders import current_lines
@@ -24,8 +24,7 @@ from shelfcast.sources.tables import Marks, Narrow, Table
 
 def with_keys_of(rows: DataFrame, key: Sequence[str]) -> Narrow:
     """A filter for the rows that share their key with one of `rows`, null equal to null."""
-    keys = rows.select(*key).distinct()
-    return lambda stored: join_null_safe(stored, keys, key, "left_semi")
+    return lambda stored: matching(stored, rows, key)
 
 
 def with_series_days_of(rows: DataFrame) -> Narrow:
@@ -34,8 +33,7 @@ def with_series_days_of(rows: DataFrame) -> Narrow:
     on_those_days = F.col("d").isin([day for day in days if day])
     if None in days:
         on_those_days |= F.col("d").isNull()
-    same_key = with_keys_of(rows, SERIES_DAY)
-    return lambda stored: same_key(stored.where(on_those_days))
+    return lambda stored: matching(stored.where(on_those_days), rows, SERIES_DAY)
 
 
 def add_sales(daily: Table, lines: DataFrame, marks: Marks) -> None:
@@ -109,7 +107,7 @@ def refresh_demand_features(
     elif any(since < end for since, end in spans):
         new = stack(loaded_between(rows, *span).select(*SERIES) for rows, span in zip(facts.values(), spans))
         with cached(new.distinct()) as touched:
-            days = feature_days(*map(with_keys_of(touched, SERIES), known), calendar)
+            days = feature_days(*(matching(rows, touched, SERIES) for rows in known), calendar)
             features.upsert(demand_features(days), SERIES, marks)
 
 

@@ -16,7 +16,11 @@ from shelfcast.streaming.runner import Batch, start
 def keep_otif_lines(states: DataFrame, warehouse: Warehouse, interval: str | None = "15 minutes") -> StreamingQuery:
     """Append every arriving state of an order line to `gold.otif_orderline`, with its flags."""
     flagged = warehouse.table("gold", "otif_orderline")
-    return start(otif_lines(states), warehouse, "otif_orderline", lambda new, batch: batch.append(flagged, new), interval)
+
+    def on_batch(new: DataFrame, batch: Batch) -> None:
+        batch.append(flagged, new)
+
+    return start(otif_lines(states), warehouse, "otif_orderline", on_batch, interval)
 
 
 def keep_otif_counts(states: DataFrame, warehouse: Warehouse, interval: str | None = "15 minutes") -> StreamingQuery:

@@ -41,9 +41,13 @@ def _split(history: DataFrame, home: Location, n_periods: int) -> Location:
         return home / attempts[-1]
     arrival = "loaded_at" if "loaded_at" in history.columns else "landed_at"
     second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {arrival})")
-    first, last = (bound or 0 for bound in history.agg(F.min(second), F.max(second)).first())
-    period = F.lpad(F.width_bucket(second, F.lit(first), F.lit(last + 1), n_periods).cast("string"), 6, "0")
+    first, last = history.agg(F.min(second), F.max(second)).first()
     folder = home / f"{len(attempts) + 1:06d}"
-    history.withColumn("period", period).write.partitionBy("period").parquet(folder.path)
+    if first is None:
+        # One empty file still gives the stream a batch, in which it creates its tables.
+        history.write.parquet((folder / "period=000000").path)
+    else:
+        period = F.format_string("%06d", F.width_bucket(second, F.lit(first), F.lit(last + 1), n_periods))
+        history.withColumn("period", period).write.partitionBy("period").parquet(folder.path)
     (folder / "_complete").write_text("")
     return folder

@@ -81,7 +81,7 @@ def keep_demand_features(
     def on_batch(new: DataFrame, batch: Batch) -> None:
         with cached(_changed_series(new)) as changed:
             touched = with_keys_of(changed, SERIES)
-            day_totals = _daily_sales_so_far(new, batch, changed).withColumnRenamed("d", "txn_ts")
+            day_totals = _daily_sales_so_far(new, batch, changed)
             rows = weighted_features(feature_days(day_totals, touched(snapshots), touched(promotions), calendar))
             outdated = join_null_safe(rows, changed, SERIES, "inner").where("d >= changed_from").drop("changed_from")
             batch.upsert(features, repeat_rows(outdated), SERIES_DAY)

@@ -17,9 +17,9 @@ def route_staged_lines(lines: DataFrame, warehouse: Warehouse, interval: str | N
 
     def on_batch(new: DataFrame, batch: Batch) -> None:
         def route(feed: Feed) -> None:
-            with cached(feed.judge(new)) as judged:
-                batch.append(quarantine(warehouse, feed), feed.rejected(judged))
-                batch.append(warehouse.staged(feed.target), feed.accepted(judged))
+            with cached(feed.classify(new)) as checked:
+                batch.append(quarantine(warehouse, feed), feed.rejected(checked))
+                batch.append(warehouse.staged(feed.target), feed.accepted(checked))
 
         in_parallel(warehouse.spark, route, FACT_FEEDS)
 

@@ -21,7 +21,9 @@ from shelfcast.streaming.increments import add_sales, with_keys_of, with_series_
 from shelfcast.streaming.runner import Batch, start
 
 
-def keep_current_stock(snapshots: DataFrame, warehouse: Warehouse, interval: str | None = "5 minutes") -> StreamingQuery:
+def keep_current_stock(
+    snapshots: DataFrame, warehouse: Warehouse, interval: str | None = "5 minutes"
+) -> StreamingQuery:
     """Keep `silver.current_stock` to each series' newest snapshot. The state is one row per series."""
     stock = warehouse.table("silver", "current_stock")
 
