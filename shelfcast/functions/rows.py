@@ -36,6 +36,11 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str],
     return winners.select(*key, "_winner.*", *winners.columns[len(key) + 1 :])
 
 
+def with_copies(rows: DataFrame) -> DataFrame:
+    """`rows` with a `copies` column that says how many rows each stands for: 1, unless it has one."""
+    return rows if "copies" in rows.columns else rows.withColumn("copies", F.lit(1).cast("long"))
+
+
 def repeat_rows(rows: DataFrame, at_most: int | None = None, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Emit every row as often as its `copies` column says, and drop that column.
 

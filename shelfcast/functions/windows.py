@@ -11,18 +11,25 @@ from dataclasses import dataclass
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.keys import SERIES
 from shelfcast.functions.numbers import or_zero, ratio
 
 
+def per_series(*also_by: str) -> WindowSpec:
+    """Each series as a whole, or split by further columns.
+
+    The SKU leads because Spark sorts fastest when the first key already tells most rows apart.
+    """
+    return Window.partitionBy("sku_id", "store_id", *also_by)
+
+
 def along_series(*also_by: str) -> WindowSpec:
-    """Each series in order of day. Further partition columns split it without another shuffle."""
-    return Window.partitionBy(*SERIES, *also_by).orderBy("d")
+    """Each series in order of day."""
+    return per_series(*also_by).orderBy("d")
 
 
 def along_series_days() -> WindowSpec:
     """Each series in order of day number, for frames that count calendar days instead of rows."""
-    return Window.partitionBy(*SERIES).orderBy(F.unix_date("d"))
+    return per_series().orderBy(F.unix_date("d"))
 
 
 def run_of_days() -> Column:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal
 from shelfcast.functions.keys import SERIES
+from shelfcast.functions.windows import per_series
 
 SMOOTHING_WEIGHTS = (0.05, 0.1, 0.2, 0.3, 0.5)
 # A smaller forecast is rounding noise or negative, and counts as 0.
@@ -42,7 +43,7 @@ def trend_seasonal_forecast(dense: DataFrame, through: date, last: date, min_his
         *(F.expr(f"double(sum({term}) FILTER (WHERE t <= 0)) AS sum_{name}") for name, term in sums.items()),
         F.expr("collect_list(struct(d, t, h, y)) FILTER (WHERE t > 0) AS ahead"),
     )
-    series = Window.partitionBy(*SERIES)
+    series = per_series()
     centred = {pair: F.expr(f"sum(sum_{pair} - sum_{pair[0]} * sum_{pair[1]} / sum_n)").over(series) for pair in pairs}
     # A weekday that the training days lack is given the series' overall means.
     means = {

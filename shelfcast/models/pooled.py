@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import day_literal
 from shelfcast.functions.keys import SERIES, SERIES_DAY
 from shelfcast.functions.numbers import or_zero
-from shelfcast.functions.windows import Trailing, along_series, along_series_days
+from shelfcast.functions.windows import Trailing, along_series, along_series_days, per_series
 
 RIDGE_PENALTY = 1e-4
 HISTORY_COLUMNS = ["n_earlier", "baseline", "mean28", "mean91", "promo7", "promo28"]
@@ -73,7 +73,7 @@ def seen_from_origins(history: DataFrame, origin: date, n_days: int) -> DataFram
 def established(history: DataFrame, first: date, last: date, min_history: int) -> DataFrame:
     """The rows from `first` to `last` of the series that have at least `min_history` before, `n_train`."""
     period = history.where(F.col("d").between(day_literal(first), day_literal(last)))
-    counted = period.withColumn("n_train", F.min("n_earlier").over(Window.partitionBy(*SERIES)))
+    counted = period.withColumn("n_train", F.min("n_earlier").over(per_series()))
     return counted.where(F.col("n_train") >= min_history)
 
 

@@ -70,8 +70,7 @@ def secure_daily_sales(
 ) -> DataFrame:
     """Daily sales of the stores that each of `readers` may see, with their cost if it may see that."""
     allowed = visible_stores(rights.where(F.col("grantee").isin(readers)), stores)
-    daily = daily_sales(sales.join(allowed, "store_id", "left_semi"))
-    costed = daily.join(skus.select("sku_id", "unit_cost"), "sku_id", "left")
+    costed = daily_sales(sales).join(skus.select("sku_id", "unit_cost"), "sku_id", "left")
     served = _with_masked(costed.join(allowed.withColumnRenamed("grantee", "reader"), "store_id"), rights, readers)
     cost = F.when(~F.col("masked"), cents(F.expr("qty * unit_cost")))
     return served.select("reader", *SERIES_DAY, "region", "qty", "revenue", cost.alias("cost"))

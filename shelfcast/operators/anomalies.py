@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal, month_of
-from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
+from shelfcast.functions.keys import SERIES_DAY, filled
 from shelfcast.functions.numbers import ratio
-from shelfcast.functions.windows import Trailing, along_series
+from shelfcast.functions.windows import Trailing, along_series, per_series
 
 BASELINE_ROWS = 7
 SPREAD_ROWS = 28
@@ -55,7 +55,7 @@ def residual_anomalies(forecasts: DataFrame, watch_from: date) -> DataFrame:
     """Score a model's forecasts from `watch_from` on by the spread of the series' residuals before that."""
     watched = F.col("d") >= day_literal(watch_from)
     residuals = forecasts.withColumn("residual", F.expr("qty - forecast"))
-    spread = F.stddev_samp(F.when(~watched, F.col("residual"))).over(Window.partitionBy(*SERIES))
+    spread = F.stddev_samp(F.when(~watched, F.col("residual"))).over(per_series())
     scored = residuals.withColumn("z", F.when(watched, _z_score(spread)))
     return scored.select(*SERIES_DAY, "qty", "forecast", "z", _beyond_limit(F.col("z")))
 

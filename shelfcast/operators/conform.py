@@ -26,14 +26,15 @@ def _with_status(rows: DataFrame, required: list[str], stores: DataFrame, skus:
     return looked_up.select(*rows.columns, status.alias("status"))
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each till line once, with trimmed ids, its number of `copies` and when the first was loaded."""
+    alike = with_trimmed_ids(lines).groupBy("txn_ts", *SERIES, "qty", "revenue")
+    return alike.agg(F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies"))
+
+
 def conform_sales(lines: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFrame:
-    """Each distinct till line once, with trimmed ids, its number of `copies` and its `status`."""
-    distinct = (
-        with_trimmed_ids(lines)
-        .groupBy("txn_ts", *SERIES, "qty", "revenue")
-        .agg(F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies"))
-    )
-    return _with_status(distinct, ["txn_ts", "qty"], stores, skus)
+    """The `distinct_lines`, each with its `status`."""
+    return _with_status(distinct_lines(lines), ["txn_ts", "qty"], stores, skus)
 
 
 def closing_snapshots(snapshots: DataFrame, stores: DataFrame, skus: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal, each_day
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
-from shelfcast.functions.numbers import UNITS
-from shelfcast.functions.rows import repeat_rows, stack
-from shelfcast.functions.windows import Trailing, along_series, along_series_days
+from shelfcast.functions.numbers import UNITS, ratio
+from shelfcast.functions.rows import COPIES_PER_CHUNK, repeat_rows, stack, with_copies
+from shelfcast.functions.windows import Trailing, along_series, along_series_days, per_series
 from shelfcast.operators.calendar import calendar_days, day_span, on_calendar
 from shelfcast.operators.ledger import POSITION_ROWS, keyed_series_days, series_days
 from shelfcast.operators.promotions import promo_cover
@@ -39,47 +39,68 @@ def feature_days(sales: DataFrame, snapshots: DataFrame, promotions: DataFrame,
     )
 
 
+def position_days(snapshots: DataFrame, promotions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """All that the features need of the inventory position: the days that it promotes or repeats."""
+    days = series_days(snapshots=snapshots, promo_cover=promo_cover(promotions, calendar)).where("n_snapshots > 0")
+    marked = days.selectExpr(*SERIES_DAY, "n_promos > 0 AS promo_active", f"{POSITION_ROWS} AS copies")
+    return marked.where("promo_active OR copies > 1")
+
+
 def feature_days_from_silver(daily: DataFrame, position: DataFrame, calendar: DataFrame) -> DataFrame:
-    """`feature_days` from daily sales and the inventory position instead of the raw facts."""
+    """`feature_days` from daily sales, whole or in parts, and the inventory position or its `position_days`."""
     sold = daily.selectExpr(*SERIES_DAY, "true AS has_sales", "qty")
-    stocked = position.where(filled(*SERIES_DAY)).selectExpr(*SERIES_DAY, "promo_active AS promoted")
+    stocked = with_copies(position).where(filled(*SERIES_DAY)).select(*SERIES_DAY, "promo_active", "copies")
     days = stack([sold, stocked]).groupBy(*SERIES_DAY)
     days = days.agg(
         F.bool_or("has_sales").alias("has_sales"),
-        F.max("qty").alias("qty"),
-        F.expr("count_if(promoted) > 0 AS promo_active"),
-        F.expr("greatest(count(promoted), 1) AS copies"),
+        F.sum("qty").cast(UNITS).alias("qty"),
+        F.expr("count_if(promo_active) > 0 AS promo_active"),
+        F.expr("coalesce(sum(copies), 1) AS copies"),
     )
     days = on_calendar(days.where("has_sales"), calendar, "dow", "is_holiday")
     return days.select(*SERIES_DAY, "qty", *DAY_FEATURES, "copies")
 
 
-def weighted_features(days: DataFrame) -> DataFrame:
-    """The rows of `demand_features`, each standing for `copies` equal ones.
+def demand_features(days: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Each of `feature_days` `copies` times, with lags of one and seven rows and the mean of the last seven.
+
+    A day whose quantity is unknown takes up its rows in the lags before it is dropped. Any further
+    columns of `days` are kept.
 
-    No feature looks further back than seven rows, so from its eighth copy on a day's rows are all alike.
-    The window therefore sees at most eight rows per day, however many snapshots and promotions it has.
+    No feature looks further back than seven rows, so the copies after a day's seventh are all alike and
+    need no other row. They travel as chunks, each in a window partition of its own. A series therefore
+    has at most seven rows per day in one task, however many snapshots and promotions repeat it.
     """
-    distinct = WEEK + 1
-    rows = days.withColumn("copy", F.expr(f"explode(sequence(1, int(least(copies, {distinct}))))"))
-    order = Window.partitionBy(*SERIES).orderBy("d", "copy")
-    return rows.select(
-        *SERIES_DAY,
-        "qty",
-        F.lag("qty").over(order).alias("qty_lag1"),
-        F.lag("qty", WEEK).over(order).alias("qty_lag7"),
-        Trailing(order, oldest=WEEK - 1, newest=0).mean("qty").alias("qty_avg7"),
-        *DAY_FEATURES,
-        F.expr(f"if(copy < {distinct}, 1, copies - {WEEK}) AS copies"),
-    ).where(filled("qty"))
+    n_chunks = f"ceil(greatest(copies - {WEEK}, 0) / {chunk})"
+    still_to_emit = f"copies - {WEEK} - (piece - {WEEK + 1}) * {chunk}"
+    pieces = days.withColumn("piece", F.expr(f"explode(sequence(1L, least(copies, {WEEK}) + {n_chunks}))"))
+    pieces = pieces.withColumns(
+        {
+            "copies": F.expr(f"if(piece <= {WEEK}, 1, least({still_to_emit}, {chunk}))"),
+            "lane": F.expr(f"if(piece <= {WEEK}, NULL, hash(d, piece))"),
+        }
+    )
+    return repeat_rows(_lagged(pieces, "lane").drop("lane"), at_most=chunk, chunk=chunk)
 
 
-def demand_features(days: DataFrame) -> DataFrame:
-    """Lags of one and seven rows and the mean of the last seven, this one included.
+def weighted_features(days: DataFrame) -> DataFrame:
+    """The rows of `demand_features` unrepeated: at most eight per day, each standing for `copies` equal ones."""
+    pieces = days.withColumn("piece", F.expr(f"explode(sequence(1L, least(copies, {WEEK + 1})))"))
+    return _lagged(pieces.withColumn("copies", F.expr(f"if(piece <= {WEEK}, 1, copies - {WEEK})")))
 
-    A day whose quantity is unknown takes up its rows in the lags before it is dropped.
-    """
-    return repeat_rows(weighted_features(days))
+
+def _lagged(pieces: DataFrame, *also_by: str) -> DataFrame:
+    """Add the lags and the mean. A `piece` after a day's seventh has only that day's quantity behind it."""
+    order = per_series(*also_by).orderBy("d", "piece")
+    looking_back = {
+        "qty_lag1": F.lag("qty").over(order),
+        "qty_lag7": F.lag("qty", WEEK).over(order),
+        "qty_avg7": Trailing(order, oldest=WEEK - 1, newest=0).mean("qty"),
+    }
+    settled = F.when(F.col("piece") > WEEK, F.col("qty"))
+    lags = (settled.otherwise(value).alias(name) for name, value in looking_back.items())
+    others = pieces.drop(*SERIES_DAY, "qty", "piece").columns
+    return pieces.select(*SERIES_DAY, "qty", *lags, *others).where(filled("qty"))
 
 
 def history_sizes(days: DataFrame) -> DataFrame:
@@ -92,15 +113,16 @@ def next_day_features(features: DataFrame, promotions: DataFrame, calendar: Data
 
     The day's own quantity isn't known, so the mean of the seven rows before stands in for `qty_avg7`.
     """
-    known = features.where(filled(*SERIES) & (F.col("d") < day_literal(day)))
-    days = known.groupBy(*SERIES_DAY, "qty").agg(F.least(F.count("*"), F.lit(WEEK)).alias("copies"))
-    rows = days.withColumn("copies", F.expr("explode(sequence(1, copies))"))
-    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("d"))
-    recent = rows.withColumn("back", F.row_number().over(newest_first)).where(F.col("back") <= WEEK)
-    lags = recent.groupBy(*SERIES).agg(
+    days = features.where(filled(*SERIES)).groupBy(*SERIES_DAY, "qty").agg(F.count("*").alias("copies"))
+    rows = days.withColumn("copies", F.expr(f"explode(sequence(1, least(copies, {WEEK})))"))
+    known = F.col("d") < day_literal(day)
+    back = F.row_number().over(per_series().orderBy(known.desc(), F.desc("d")))
+    recent = rows.select(*SERIES, F.when(known, F.col("qty")).alias("qty"), back.alias("back"))
+    lags = recent.where(F.col("back") <= WEEK).groupBy(*SERIES)
+    lags = lags.agg(
         F.expr("max(qty) FILTER (WHERE back = 1) AS qty_lag1"),
         F.expr(f"max(qty) FILTER (WHERE back = {WEEK}) AS qty_lag7"),
-        F.expr("double(sum(qty)) / count(*) AS qty_avg7"),
+        ratio(F.sum("qty"), F.count("qty")).alias("qty_avg7"),
     )
     the_day = calendar_days(calendar, day, day)
     promoted = promo_cover(promotions, the_day).selectExpr(*SERIES, "true AS promoted").distinct()

@@ -68,14 +68,15 @@ def inventory_days(snapshots: DataFrame, sales: DataFrame, skus: DataFrame) -> D
     return stores.withColumn("inventory_days", ratio("avg_stock_value", "avg_daily_cost"))
 
 
-def unexplained_movements(closing: DataFrame, valid_sales: DataFrame, order_lines: DataFrame) -> DataFrame:
+def unexplained_movements(closing: DataFrame, sales: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Days whose closing stock isn't the day before's plus deliveries minus sales.
 
-    `unexplained` is negative where stock went missing.
+    `unexplained` is negative where stock went missing. Sales and deliveries without a closing count,
+    such as those of unknown ids, play no part.
     """
     movements = [
         closing.selectExpr(*SERIES_DAY, "on_hand AS closing"),
-        valid_sales.selectExpr("to_date(txn_ts) AS d", *SERIES, "qty AS sold"),
+        sales.selectExpr("to_date(txn_ts) AS d", *SERIES, "qty AS sold"),
         order_lines.selectExpr("delivered_date AS d", *SERIES, "shipped_qty AS received"),
     ]
     days = (

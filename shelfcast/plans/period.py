@@ -10,8 +10,6 @@ AS_OF = date(2025, 1, 31)
 ORIGIN = date(2024, 12, 31)
 # The last day covered by the staged files, and so the day of the nightly run.
 NIGHT = date(2025, 2, 9)
-# When the latest training run was made.
-TRAINING_RUN = datetime(2025, 2, 3, 7)
 # Where one load ends and the next begins, for jobs that take their input load by load.
 ORDER_LOAD_CUTOFF = datetime(2024, 12, 1)
 REFRESH_CUTOFF = datetime(2025, 1, 27)

@@ -2,7 +2,8 @@
 -- uses: stock_days
 WITH stock AS (SELECT * FROM stock_days JOIN dim_sku USING (sku_id) WHERE unit_cost IS NOT NULL),
 held AS (
-    SELECT store_id, count(DISTINCT d) AS n_days, sum(on_hand::DECIMAL(22,3) * unit_cost) AS value FROM stock GROUP BY ALL
+    SELECT store_id, count(DISTINCT d) AS n_days, sum(on_hand::DECIMAL(22,3) * unit_cost) AS value
+    FROM stock GROUP BY ALL
 ),
 sold AS (
     SELECT store_id, sum(qty::DECIMAL(22,3) * unit_cost) AS cost

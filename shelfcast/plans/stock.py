@@ -19,7 +19,8 @@ from shelfcast.streaming.increments import sync
 
 def present_cover(inputs: Inputs, as_of: date) -> DataFrame:
     """Each series' cover as last counted in the week ending on `as_of`."""
-    return cover.latest_cover(cover.days_of_cover(inputs.snapshots, inputs.sales), as_of)
+    facts = cover.facts_for_latest_cover(inputs.snapshots, inputs.sales, as_of)
+    return cover.latest_cover(cover.days_of_cover(*facts), as_of)
 
 
 def store_risk_alerts(warehouse: Warehouse, days: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def inventory_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     inputs = Inputs(spark, source)
     return inventory.unexplained_movements(
         conform.closing_snapshots(inputs.snapshots, inputs.stores, inputs.skus),
-        conform.conform_sales(inputs.sales, inputs.stores, inputs.skus).where("status = 'valid'"),
+        conform.distinct_lines(inputs.sales),
         current_lines(inputs.orders),
     )
 

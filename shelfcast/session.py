@@ -91,6 +91,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """`cached`, and computed at once so that plans made from it know its true size.
+
+    Spark then broadcasts it if it is small, and moves a semi-join with it down to the scan. Left to
+    adaptive execution, that would be found out only after the other side had been shuffled.
+    """
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's tail doesn't leave the cluster idle.
 

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.keys import join_null_safe
+from shelfcast.functions.rows import stack
 from shelfcast.sources.locations import Location
 
 Marks = Mapping[str, Any]
 Narrow = Callable[[DataFrame], DataFrame]
 
+MAX_SLICES = 32
 MAX_PATCHES = 16
 # Patches are folded into the table at this multiple of its size, or at the lower one if they are many.
 PATCH_SHARE, CROWDED_PATCH_SHARE = 3.0, 0.25
@@ -79,8 +81,8 @@ class Table:
         if not version.patches:
             return rows
         patches = narrow(self._scan_patches(version))
-        standing = _newest(rows.unionByName(patches, allowMissingColumns=True), patches, version.key)
-        return standing.where("_cleared IS NOT TRUE").select(rows.columns)
+        standing = _newest(stack([rows, patches]), patches, version.key)
+        return standing.where("_change IS DISTINCT FROM 'clear'").select(rows.columns)
 
     def read_slice(self, name: str) -> DataFrame:
         version = self._existing()
@@ -115,10 +117,10 @@ class Table:
     def upsert(
         self, rows: DataFrame, key: Sequence[str], marks: Marks | None = None, clear: DataFrame | None = None
     ) -> None:
-        """Let `rows` replace all stored rows with the same key, null equal to null.
+        """Add `rows` in place of all stored rows with the same key, null equal to null.
 
-        Stored rows of the keys in `clear` go even if `rows` has none for them. Only the change is
-        written, as a patch, so its cost doesn't grow with the table.
+        With `clear`, the stored rows of its keys go instead, whether or not `rows` has any for them. Only
+        the change is written, as a patch, so its cost doesn't grow with the table.
         """
         version = self._current()
         if not version.slices:
@@ -126,13 +128,26 @@ class Table:
             return
         if version.patches and version.key != list(key):
             raise ValueError(f"{self.location.path} is keyed by {version.key}, not {list(key)}")
-        patch = _fitted(rows, version).withColumn("_cleared", F.lit(False))
+        patch = _fitted(rows, version).withColumn("_change", F.lit("replace" if clear is None else "add"))
         if clear is not None:
-            cleared = clear.select(*key, F.lit(True).alias("_cleared"))
-            patch = patch.unionByName(cleared, allowMissingColumns=True)
+            patch = stack([patch, clear.select(*key, F.lit("clear").alias("_change"))])
         folder = self._write(patch.withColumn("_version", F.lit(version.number + 1).cast("long")))
         self._fold_patches(self._commit(version, marks, patches=[*version.patches, folder], key=list(key)))
 
+    def merge_slices(self) -> None:
+        """Keep an ever-appended table to few folders. Merged slices go on under the newest one's name.
+
+        A slice is merged with the newer ones only once they outweigh it, so big ones are seldom rewritten.
+        """
+        version = self._current()
+        if len(version.slices) <= MAX_SLICES:
+            return
+        slices = list(version.slices.items())
+        sizes = [self._size([folder]) for _, folder in slices]
+        start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), 0)
+        merged = self._scan([folder for _, folder in slices[start:]], StructType.fromJson(version.schema))
+        self._commit(version, None, slices={**dict(slices[:start]), slices[-1][0]: self._write(merged)})
+
     def compact(self) -> None:
         """Rewrite a patched table as plain Parquet, keeping its rows and marks."""
         version = self._current()
@@ -157,7 +172,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*((self.location / name).path for name in folders))
 
     def _scan_patches(self, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add("_cleared", "boolean").add("_version", "long")
+        schema = StructType.fromJson(version.schema).add("_change", "string").add("_version", "long")
         return self._scan(version.patches, schema)
 
     def _write(self, rows: DataFrame) -> str:
@@ -197,7 +212,7 @@ def _fitted(rows: DataFrame, version: _Version) -> DataFrame:
 
 
 def _newest(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key no later patch has touched."""
-    touched = patches.groupBy(*key).agg(F.max("_version").alias("_newest"))
+    """The rows whose key no later patch has replaced or cleared."""
+    touched = patches.where("_change <> 'add'").groupBy(*key).agg(F.max("_version").alias("_newest"))
     rows = join_null_safe(rows, touched, key, "left")
-    return rows.where("_newest IS NULL OR _version = _newest").drop("_newest")
+    return rows.where("_newest IS NULL OR _version >= _newest").drop("_newest")

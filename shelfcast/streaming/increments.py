@@ -18,22 +18,16 @@ from shelfcast.functions.rows import stack
 from shelfcast.operators.features import demand_features, feature_days
 from shelfcast.operators.orders import current_lines
 from shelfcast.operators.sales import add_up_days, loaded_daily_sales
-from shelfcast.session import cached, in_parallel
+from shelfcast.session import cached, in_parallel, measured
 from shelfcast.sources.tables import Marks, Narrow, Table
 
 
-def with_keys_of(rows: DataFrame, key: Sequence[str]) -> Narrow:
-    """A filter for the rows that share their key with one of `rows`, null equal to null."""
-    return lambda stored: matching(stored, rows, key)
-
-
-def with_series_days_of(rows: DataFrame) -> Narrow:
-    """`with_keys_of` for series days. The days, bounded by the calendar, also prune the Parquet scan."""
+def on_days_of(rows: DataFrame) -> Narrow:
+    """A filter for the days `d` of `rows`. They are fetched, at most one per day, so that they prune the scan."""
     days: list[date | None] = [row.d for row in rows.select("d").distinct().collect()]
-    on_those_days = F.col("d").isin([day for day in days if day])
-    if None in days:
-        on_those_days |= F.col("d").isNull()
-    return lambda stored: matching(stored.where(on_those_days), rows, SERIES_DAY)
+    known = ", ".join(f"DATE '{day}'" for day in days if day)
+    conditions = [f"d IN ({known})" if known else "false", "d IS NULL" if None in days else "false"]
+    return lambda stored: stored.where(" OR ".join(conditions))
 
 
 def add_sales(daily: Table, lines: DataFrame, marks: Marks) -> None:
@@ -42,13 +36,14 @@ def add_sales(daily: Table, lines: DataFrame, marks: Marks) -> None:
         daily.replace(loaded_daily_sales(lines).sortWithinPartitions("d"), marks)
         return
     with cached(loaded_daily_sales(lines)) as added:
-        totals = add_up_days(stack([added, daily.read(with_series_days_of(added))]))
-        daily.upsert(totals.sortWithinPartitions("d"), SERIES_DAY, marks)
+        on_those_days = on_days_of(added)
+        stored = daily.read(lambda rows: matching(on_those_days(rows), added, SERIES_DAY))
+        daily.upsert(add_up_days(stack([added, stored])).sortWithinPartitions("d"), SERIES_DAY, marks)
 
 
 def stored_order_lines(lines: Table, states: DataFrame) -> DataFrame | None:
     """The stored lines that `states` concern; None before the first merge."""
-    return lines.read(with_keys_of(states, ORDER_LINE)) if lines.exists() else None
+    return lines.read(lambda rows: matching(rows, states, ORDER_LINE)) if lines.exists() else None
 
 
 def merge_order_lines(lines: Table, states: DataFrame, marks: Marks | None = None) -> None:
@@ -106,8 +101,8 @@ def refresh_demand_features(
         features.replace(demand_features(feature_days(*known, calendar)), marks)
     elif any(since < end for since, end in spans):
         new = stack(loaded_between(rows, *span).select(*SERIES) for rows, span in zip(facts.values(), spans))
-        with cached(new.distinct()) as touched:
-            days = feature_days(*(matching(rows, touched, SERIES) for rows in known), calendar)
+        with measured(new.distinct()) as touched:
+            days = matching(feature_days(*known, calendar), touched, SERIES)
             features.upsert(demand_features(days), SERIES, marks)
 
 
@@ -117,5 +112,5 @@ def sync(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return table.replace(rows)
     stored = table.read()
     with cached(rows):
-        table.upsert(rows.subtract(stored), key, clear=stored.select(*key).subtract(rows.select(*key)))
+        table.upsert(rows.subtract(stored), key, clear=stored.subtract(rows))
     return table.read()

@@ -51,6 +51,7 @@ class Batch:
     def append(self, table: Table, rows: DataFrame) -> None:
         if self.is_due(table):
             table.put_slice(f"batch-{self.number}", rows, self.marks)
+            table.merge_slices()
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> None:
         if self.is_due(table):

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.dates import time_literal
-from shelfcast.functions.keys import SERIES, SERIES_DAY, filled, join_null_safe
-from shelfcast.functions.rows import repeat_rows, stack
+from shelfcast.functions.keys import SERIES, SERIES_DAY, filled, join_null_safe, matching
+from shelfcast.functions.rows import stack
 from shelfcast.operators.anomalies import baseline_anomalies
-from shelfcast.operators.features import feature_days, weighted_features
-from shelfcast.operators.sales import add_up_days, loaded_daily_sales, selling_days
-from shelfcast.session import cached
+from shelfcast.operators.features import demand_features, feature_days_from_silver, position_days
+from shelfcast.operators.ledger import series_days
+from shelfcast.operators.sales import add_up_days, daily_sales, loaded_daily_sales, selling_days
+from shelfcast.session import cached, measured
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.increments import add_sales, with_keys_of
+from shelfcast.streaming.increments import add_sales
 from shelfcast.streaming.runner import Batch, start
 
 GRACE = timedelta(hours=72)
@@ -79,12 +80,13 @@ def keep_demand_features(
     features = warehouse.table("features", "demand_features")
 
     def on_batch(new: DataFrame, batch: Batch) -> None:
-        with cached(_changed_series(new)) as changed:
-            touched = with_keys_of(changed, SERIES)
-            day_totals = _daily_sales_so_far(new, batch, changed)
-            rows = weighted_features(feature_days(day_totals, touched(snapshots), touched(promotions), calendar))
-            outdated = join_null_safe(rows, changed, SERIES, "inner").where("d >= changed_from").drop("changed_from")
-            batch.upsert(features, repeat_rows(outdated), SERIES_DAY)
+        position = batch.own_table("position_days")
+        if not position.exists():
+            position.replace(position_days(snapshots, promotions, calendar))
+        days = feature_days_from_silver(_daily_sales_in_parts(new, batch), position.read(), calendar)
+        with measured(_changed_series(new)) as changed:
+            days = join_null_safe(matching(days, changed, SERIES), changed, SERIES, "inner")
+            batch.upsert(features, demand_features(days).where("d >= changed_from").drop("changed_from"), SERIES_DAY)
 
     return start(lines, warehouse, "demand_features", on_batch, interval)
 
@@ -94,8 +96,9 @@ def keep_anomaly_alerts(lines: DataFrame, warehouse: Warehouse, interval: str |
     alerts = warehouse.table("ml", "anomaly_alerts")
 
     def on_batch(new: DataFrame, batch: Batch) -> None:
-        with cached(_changed_series(new)) as changed:
-            scored = baseline_anomalies(selling_days(_daily_sales_so_far(new, batch, changed)))
+        days = selling_days(series_days(_daily_sales_in_parts(new, batch)))
+        with measured(_changed_series(new)) as changed:
+            scored = baseline_anomalies(matching(days, changed, SERIES))
             batch.upsert(alerts, scored.where("is_anomaly").drop("is_anomaly"), SERIES, clear=changed)
 
     return start(lines, warehouse, "anomaly_alerts", on_batch, interval)
@@ -105,9 +108,8 @@ def _changed_series(new: DataFrame) -> DataFrame:
     return new.where(filled("txn_ts")).groupBy(*SERIES).agg(F.to_date(F.min("txn_ts")).alias("changed_from"))
 
 
-def _daily_sales_so_far(new: DataFrame, batch: Batch, series: DataFrame) -> DataFrame:
-    """The daily sales of `series` over all batches, this one included."""
-    daily = batch.own_table("sales_daily")
-    if batch.is_due(daily):
-        add_sales(daily, new, batch.marks)
-    return daily.read(with_keys_of(series, SERIES))
+def _daily_sales_in_parts(new: DataFrame, batch: Batch) -> DataFrame:
+    """The daily sales of every batch so far, this one included; a day can have a row in several."""
+    parts = batch.own_table("sales_daily")
+    batch.append(parts, daily_sales(new))
+    return parts.read()

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
+from shelfcast.functions.keys import SERIES, SERIES_DAY, filled, matching
 from shelfcast.functions.rows import stack
 from shelfcast.operators.inventory import current_stock, inventory_position
+from shelfcast.operators.ledger import series_days
 from shelfcast.operators.promotions import PROMO_RANGE, promo_cover
+from shelfcast.operators.sales import daily_sales
 from shelfcast.operators.stockouts import stockout_days
 from shelfcast.session import cached
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.increments import add_sales, with_keys_of, with_series_days_of
+from shelfcast.streaming.increments import on_days_of
 from shelfcast.streaming.runner import Batch, start
 
 
@@ -41,20 +43,23 @@ def keep_inventory_position(
     warehouse: Warehouse,
     interval: str | None = "5 minutes",
 ) -> StreamingQuery:
-    """Keep `silver.inventory_position` current. A late promotion corrects the days that it covers."""
+    """Keep `silver.inventory_position` current.
+
+    New snapshots are simply added. Only a new promotion, however late, rewrites the days that it covers.
+    """
     position = warehouse.table("silver", "inventory_position")
 
     def on_batch(new: DataFrame, batch: Batch) -> None:
         all_snapshots, all_promotions = batch.own_table("snapshots"), batch.own_table("promotions")
-        new_snapshots = new.where("is_snapshot").selectExpr("as_of_date AS d", *SERIES, "on_hand", "on_order")
+        new_snapshots = new.where("is_snapshot").select(*snapshots.columns, F.lit(batch.number).alias("batch"))
         new_promotions = new.where("NOT is_snapshot").select(*PROMO_RANGE)
         batch.append(all_snapshots, new_snapshots)
         batch.append(all_promotions, new_promotions)
-        changed = stack(rows.select(*SERIES_DAY) for rows in (new_snapshots, promo_cover(new_promotions, calendar)))
-        with cached(changed):
-            counts = all_snapshots.read(with_series_days_of(changed)).withColumnRenamed("d", "as_of_date")
-            rows = inventory_position(counts, all_promotions.read(with_keys_of(changed, SERIES)), calendar)
-            batch.upsert(position, rows, SERIES_DAY)
+        with cached(promo_cover(new_promotions, calendar).select(*SERIES_DAY)) as promoted:
+            earlier = all_snapshots.read().where(F.col("batch") < batch.number).withColumn("d", F.col("as_of_date"))
+            outdated = matching(on_days_of(promoted)(earlier), promoted, SERIES_DAY)
+            rows = inventory_position(stack([new_snapshots, outdated]), all_promotions.read(), calendar)
+            batch.upsert(position, rows, SERIES_DAY, clear=promoted)
 
     return start(_beside(snapshots, promotions), warehouse, "inventory_position", on_batch, interval)
 
@@ -73,11 +78,11 @@ def keep_stockout_days(
     def on_batch(new: DataFrame, batch: Batch) -> None:
         daily, position = batch.own_table("sales_daily"), batch.own_table("inventory_position")
         new = new.withColumn("d", F.coalesce("as_of_date", F.to_date("txn_ts"))).where(filled(*SERIES_DAY))
-        if batch.is_due(daily):
-            add_sales(daily, new.where("NOT is_snapshot"), batch.marks)
+        batch.append(daily, daily_sales(new.where("NOT is_snapshot")).sortWithinPartitions("d"))
         batch.append(position, inventory_position(new.where("is_snapshot"), promotions, calendar))
-        touched = with_series_days_of(new)
-        batch.upsert(stockouts, stockout_days(daily.read(touched), position.read(touched)), SERIES_DAY)
+        on_those_days = on_days_of(new)
+        totals = matching(series_days(daily.read(on_those_days)), new, SERIES_DAY)
+        batch.upsert(stockouts, stockout_days(totals, position.read(on_those_days)), SERIES_DAY)
 
     return start(_beside(snapshots, lines), warehouse, "stockout_daily", on_batch, interval)
 

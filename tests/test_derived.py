@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.functions.rows import repeat_rows
 from shelfcast.operators.calendar import build_calendar
 from shelfcast.operators.features import demand_features, feature_days, next_day_features, weighted_features
 from shelfcast.operators.inventory import inventory_position
@@ -84,7 +85,7 @@ def test_lags_count_rows_including_repeats_and_days_without_a_quantity(spark, ma
     sales = frame(spark, SALES, [(d, "S1", "K1", qty, 0) for d, qty in sold])
     snapshots = frame(spark, SNAPSHOTS, [("2024-03-06", "S1", "K1", 1, 0)] * 1000)
     series = feature_days(sales, snapshots, frame(spark, PROMOTIONS, []), march)
-    assert values(demand_features(series), "qty", "qty_lag1", "qty_lag7", "qty_avg7") == bag(
+    assert values(demand_features(series, chunk=100), "qty", "qty_lag1", "qty_lag7", "qty_avg7") == bag(
         (7, None, None, 7),
         (14, None, None, 21 / 2),
         *((14, 14, None, (7 + 14 * copies) / (1 + copies)) for copies in (2, 3, 4, 5)),
@@ -94,6 +95,7 @@ def test_lags_count_rows_including_repeats_and_days_without_a_quantity(spark, ma
         (21, 14, 14, 15),
     )
     assert weighted_features(series).count() == 10
+    assert_same_rows(repeat_rows(weighted_features(series)), demand_features(series))
 
 
 def test_next_day_features_look_only_at_earlier_days(spark, march):

@@ -46,20 +46,33 @@ def test_putting_a_slice_again_replaces_only_that_slice(spark, table):
 
 
 @pytest.mark.parametrize("share", [0.0, 1000.0], ids=["folded into the table", "merged into one patch"])
-def test_upserts_act_like_a_dictionary_of_row_lists(spark, table, monkeypatch, share):
+def test_upserts_drop_their_own_or_the_named_keys_and_add_their_rows(spark, table, monkeypatch, share):
     monkeypatch.setattr(tables, "MAX_PATCHES", 2)
     monkeypatch.setattr(tables, "PATCH_SHARE", 1000.0)
     monkeypatch.setattr(tables, "CROWDED_PATCH_SHARE", share)
-    dice, keys, expected = random.Random(1), [None, "", "a", "b", "c"], {}
+    dice, keys, expected = random.Random(1), [None, "", "a", "b", "c"], []
     for step in range(8):
-        rows, cleared = [(dice.choice(keys), step) for _ in range(3)], dice.choice(keys)
-        table.upsert(frame(spark, PAIRS, rows), ["k"], clear=frame(spark, "k string", [(cleared,)]))
-        expected.pop(cleared, None)
-        expected.update({key: [row for row in rows if row[0] == key] for key, _ in rows})
-        assert values(table.read()) == Counter(row for held in expected.values() for row in held)
+        rows = [(dice.choice(keys), step) for _ in range(3)]
+        cleared = [(dice.choice(keys),)] if step % 2 else None
+        table.upsert(frame(spark, PAIRS, rows), ["k"], clear=cleared and frame(spark, "k string", cleared))
+        gone = {row[0] for row in cleared or rows}
+        expected = [row for row in expected if row[0] not in gone] + rows
+        assert values(table.read()) == Counter(expected)
         assert len(table.folders()) <= 3
 
 
+def test_merging_slices_keeps_all_rows_and_spares_the_big_one(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SLICES", 3)
+    table.put_slice("history", spark.range(20_000).selectExpr("string(id) AS k", "-1 AS v"))
+    history = table.folders()[0]
+    for number in range(6):
+        table.put_slice(str(number), frame(spark, PAIRS, [("new", number)]), {"batch": number})
+        table.merge_slices()
+    assert len(table.folders()) <= 3 and table.folders()[0] == history
+    assert values(table.read(), "v") == {(-1,): 20_000, **{(number,): 1 for number in range(6)}}
+    assert table.marks() == {"batch": 5}
+
+
 def test_an_upsert_by_another_key_is_refused(spark, table):
     rows = frame(spark, PAIRS, [("a", 1)])
     table.replace(rows)
@@ -73,7 +86,9 @@ def test_sync_writes_only_what_differs(spark, table):
     stored = sync(table, frame(spark, PAIRS, [("same", 1), ("changed", None), ("new", 1)]), ["k"])
     assert values(stored) == bag(("same", 1), ("changed", None), ("new", 1))
     patch = spark.read.parquet((table.location / table.folders()[-1]).path)
-    assert values(patch, "k") == bag(("changed",), ("new",), ("gone",))
+    assert values(patch, "k", "_change") == bag(
+        ("changed", "clear"), ("changed", "add"), ("new", "add"), ("gone", "clear")
+    )
 
 
 def test_a_created_table_is_empty_and_keeps_its_column_comments(table):
