@@ -17,44 +17,56 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal
-from shelfcast.functions.keys import SERIES, SERIES_DAY
+from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
 from shelfcast.functions.numbers import or_zero
 from shelfcast.functions.windows import Trailing, along_series, along_series_days, per_series
 
 RIDGE_PENALTY = 1e-4
-HISTORY_COLUMNS = ["n_earlier", "baseline", "mean28", "mean91", "promo7", "promo28"]
+# A day counts for at most this many of the series' typical selling days, however large a bulk buy is.
+BULK_FACTOR = 6
+HISTORY_COLUMNS = ["n_earlier", "baseline", "mean7", "mean28", "mean91", "promo7", "promo28"]
 
 _TERMS = {
-    "recent": "baseline",
+    "recent": "mean7",
     "level": "mean28",
     "long_run": "mean91",
     **{f"weekday_{number}": f"if(weekday(d) = {number}, mean28, 0)" for number in range(1, 7)},
     "holiday": "if(is_holiday, mean28, 0)",
     "promotion": "if(promo_active, mean28, 0)",
     # Means that past promotions have raised overstate the level.
-    "promoted_week": "promo7 * baseline",
+    "promoted_week": "promo7 * mean7",
     "promoted_month": "promo28 * mean28",
 }
+# The variance of counts grows with their level, so a row is weighed down by its level.
+_WEIGHT = "1 / (1 + greatest(abs(mean7), abs(mean28), abs(mean91)))"
 
 
 def with_history(dense: DataFrame) -> DataFrame:
-    """Dense days with what was known the evening before: recent means, `baseline` being the week's."""
+    """Dense days with what was known the evening before: `baseline`, the week's plain mean, and robust means.
 
-    def mean(value: Column, n_days: int) -> Column:
-        return or_zero(Trailing(along_series_days(), oldest=n_days, newest=1, by_range=True).mean(value))
+    These are means of `units`, the quantity with bulk buys and bulk returns tamed. `units` is null on a
+    series' first selling day, which has nothing to be compared with.
+    """
+    order = along_series_days()
+
+    def mean(value: Column | str, n_days: int) -> Column:
+        return or_zero(Trailing(order, oldest=n_days, newest=1, by_range=True).mean(value))
 
-    units, promoted = F.col("qty").cast("double"), F.col("promo_active").cast("int")
-    return dense.select(
+    # Typical is the geometric mean of the last four weeks' selling days, so it follows a lasting change.
+    lately = Trailing(order, oldest=28, newest=1, by_range=True).mean("log_qty")
+    ever = F.avg("log_qty").over(order.rangeBetween(Window.unboundedPreceding, -1))
+    days = dense.withColumn("log_qty", F.ln("qty")).withColumn("most", BULK_FACTOR * F.exp(F.coalesce(lately, ever)))
+    days = days.withColumn("units", F.expr("CASE WHEN most > 0 THEN least(greatest(qty, -most), most) END"))
+    return days.select(
         *SERIES_DAY,
         "qty",
+        "units",
         "is_holiday",
         "promo_active",
-        (F.row_number().over(along_series_days()) - 1).cast("long").alias("n_earlier"),
-        mean(F.col("qty"), 7).alias("baseline"),
-        mean(units, 28).alias("mean28"),
-        mean(units, 91).alias("mean91"),
-        mean(promoted, 7).alias("promo7"),
-        mean(promoted, 28).alias("promo28"),
+        (F.row_number().over(order) - 1).cast("long").alias("n_earlier"),
+        mean("qty", 7).alias("baseline"),
+        *(mean("units", n_days).alias(f"mean{n_days}") for n_days in (7, 28, 91)),
+        *(mean(F.col("promo_active").cast("int"), n_days).alias(f"promo{n_days}") for n_days in (7, 28)),
     )
 
 
@@ -85,13 +97,13 @@ class PooledModel:
 
     @classmethod
     def fit(cls, history: DataFrame, through: date) -> PooledModel:
-        """Least squares on the rows of `with_history` up to and including `through`."""
-        rows = _with_terms(history.where(F.col("d") <= day_literal(through)))
+        """Weighted least squares on the rows of `with_history` up to and including `through`."""
+        rows = _with_terms(history.where(filled("units") & (F.col("d") <= day_literal(through))))
         if rows.isEmpty():
             return cls(None)
         assembler = VectorAssembler(inputCols=list(_TERMS), outputCol="features")
         # Unlike LinearRegression, this estimator doesn't read the rows again for a summary.
-        regression = GeneralizedLinearRegression(labelCol="qty", family="gaussian", regParam=RIDGE_PENALTY)
+        regression = GeneralizedLinearRegression(labelCol="units", weightCol="weight", regParam=RIDGE_PENALTY)
         return cls(PipelineModel([assembler, regression.fit(assembler.transform(rows))]))
 
     def forecast(self, history: DataFrame) -> DataFrame:
@@ -104,7 +116,7 @@ class PooledModel:
 
 
 def _with_terms(history: DataFrame) -> DataFrame:
-    return history.selectExpr("*", *(f"{term} AS {name}" for name, term in _TERMS.items()))
+    return history.selectExpr("*", f"{_WEIGHT} AS weight", *(f"{term} AS {name}" for name, term in _TERMS.items()))
 
 
 def fold_errors(forecasts: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import month_of
+from shelfcast.functions.dates import each_day, month_of
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
 from shelfcast.functions.numbers import flag, or_zero, ratio
+from shelfcast.functions.rows import stack
 from shelfcast.functions.windows import Trailing, along_series, along_series_days, run_of_days
 from shelfcast.operators.ledger import EMPTY_POSITION_ROWS, POSITION_ROWS, series_days
 
@@ -47,7 +48,10 @@ def stockout_rate(days: DataFrame) -> DataFrame:
 
 
 def stockout_episodes(snapshots: DataFrame) -> DataFrame:
-    """Each run of consecutive days without stock. A day with no count ends a run, but not as restocked."""
+    """Each run of consecutive days without stock, and what was `on_order` when it began.
+
+    A day without a count ends a run too, but not as `restocked`.
+    """
     days = series_days(snapshots=snapshots.where(filled("on_hand")))
     next_day_stocked = (F.datediff(F.lead("d").over(along_series()), "d") == 1) & (
         F.lead("on_hand").over(along_series()) > 0
@@ -59,9 +63,39 @@ def stockout_episodes(snapshots: DataFrame) -> DataFrame:
         F.max("d").alias("last_day"),
         F.count("*").cast("int").alias("n_days"),
         F.bool_or("restocked").alias("restocked"),
+        F.min_by("on_order", "d").alias("on_order"),
     ).drop("run")
 
 
+def with_cause(episodes: DataFrame, order_lines: DataFrame, promo_cover: DataFrame, n_days: int = 14) -> DataFrame:
+    """Add the likeliest `cause` of each episode, going by its first day.
+
+    'late_delivery': a line promised in the `n_days` up to that day had not arrived. 'short_delivery': one
+    that arrived in them was short. 'promotion': one was running. 'nothing_ordered': no stock was on its
+    way. Otherwise 'ordered_too_late'. Lines are reduced to distinct dates before they are expanded.
+    """
+    dates = order_lines.selectExpr(*SERIES, "promised_date", "delivered_date", "shipped_qty < ordered_qty AS short")
+    dates = dates.distinct()
+    awaited_until = F.least(F.date_add("promised_date", n_days - 1), F.date_sub("delivered_date", 1))
+    awaited = each_day(F.col("promised_date"), awaited_until)
+    shorted = each_day(F.col("delivered_date"), F.date_add("delivered_date", n_days - 1))
+    signs = [
+        dates.select(awaited.alias("d"), *SERIES, F.lit(True).alias("late")),
+        dates.where("short").select(shorted.alias("d"), *SERIES, "short"),
+        promo_cover.select(*SERIES_DAY, F.lit(True).alias("promoted")),
+    ]
+    days = stack(signs).groupBy(F.col("d").alias("first_day"), *SERIES)
+    days = days.agg(*(F.bool_or(name).alias(name) for name in ("late", "short", "promoted")))
+    return episodes.join(days, ["first_day", *SERIES], "left").selectExpr(
+        *episodes.columns,
+        """CASE WHEN late THEN 'late_delivery'
+                WHEN short THEN 'short_delivery'
+                WHEN promoted THEN 'promotion'
+                WHEN on_order > 0 THEN 'ordered_too_late'
+                ELSE 'nothing_ordered' END AS cause""",
+    )
+
+
 def with_lost_qty(days: DataFrame, usual_days: int = 28) -> DataFrame:
     """The series days with a stock count, and on the empty ones the units that could not be sold.
 

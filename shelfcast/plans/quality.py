@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.keys import SERIES
-from shelfcast.operators import data_tests, quality, sketches
+from shelfcast.operators import data_tests, integrity, quality, sketches
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import DATA_TESTS, DIMENSIONS, FACTS, ORDERS, PROMOTIONS, SALES, SNAPSHOTS
 from shelfcast.sources.warehouse import Warehouse
@@ -30,6 +30,12 @@ def dq_run_tests(spark: SparkSession, source: str, output: str | None = None) ->
     return results.drop("error")
 
 
+def dq_integrity_checks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Check keys, ids, signs, date order and promotion overlaps, and store the counts as `meta.integrity`."""
+    results = integrity.check_integrity(Inputs(spark, source).by_name((*DIMENSIONS, *FACTS)))
+    return Warehouse(spark, output).table("meta", "integrity").replace(results)
+
+
 def dq_orphan_keys(spark: SparkSession, source: str) -> DataFrame:
     """List the store and SKU ids in the facts that the dimensions lack, with the id probably meant."""
     inputs = Inputs(spark, source)

@@ -37,7 +37,14 @@ def stockout_rate(spark: SparkSession, source: str) -> DataFrame:
 
 def stockout_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Each unbroken spell in which a store had none of a SKU."""
-    return stockouts.stockout_episodes(Inputs(spark, source).snapshots)
+    return stockouts.stockout_episodes(Inputs(spark, source).snapshots).drop("on_order")
+
+
+def stockout_causes(spark: SparkSession, source: str) -> DataFrame:
+    """Trace each spell without stock to a late or short delivery, a promotion, or the store's own ordering."""
+    inputs = Inputs(spark, source)
+    episodes, promoted = stockouts.stockout_episodes(inputs.snapshots), promo_cover(inputs.promotions, inputs.calendar)
+    return stockouts.with_cause(episodes, current_lines(inputs.orders), promoted).drop("restocked", "on_order")
 
 
 def lost_sales_estimate(spark: SparkSession, source: str) -> DataFrame:

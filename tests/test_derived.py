@@ -121,8 +121,10 @@ def test_a_refresh_resumes_and_rebuilds_only_what_its_inputs_changed(spark, tmp_
     assert all(len(written) == 1 for written in versions.values())
     assert refresh() == versions
     write_table(Path(source) / "fact_promo_raw.parquet", PROMOTIONS, tables[PROMOTIONS][:20])
+    outdated = derived.derived_table_lineage(spark, source, warehouse.root.path).where("outdated").collect()
     rebuilt = {name for name, written in refresh().items() if written != versions[name]}
     assert rebuilt == {"inventory_position", "stockout_daily", "demand_features"}
+    assert rebuilt == {row.table_name for row in outdated}
 
 
 def test_a_refresh_refuses_an_input_that_lacks_a_column(spark, tmp_path, warehouse):

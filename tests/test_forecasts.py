@@ -79,6 +79,16 @@ def test_a_forecast_ignores_the_sales_of_its_own_day_and_later(spark, awkward_so
     assert_same_rows(*(rows.where("d = DATE '2025-01-01'").drop("qty") for rows in (first, second)))
 
 
+def test_an_enormous_day_counts_like_any_bulk_buy(spark, tmp_path):
+    def mean_forecasts(bulk: int) -> pd.Series:
+        tables = awkward_tables()
+        tables[SALES].append(("2024-12-10", "S2", "K1", bulk, 0))
+        rows = forecasts.forecast_global_model(spark, write_source(tmp_path / str(bulk), tables))
+        return rows.toPandas().groupby(SERIES).forecast.mean()
+
+    assert (mean_forecasts(5_000_000) / mean_forecasts(200)).between(0.9, 1.1).all()
+
+
 def test_the_two_week_forecast_beats_the_last_weeks_mean(spark, source, dense):
     ahead = with_history(dense, NEW_YEAR)
     last_week = dense[dense.d.between(day("2024-12-25"), day("2024-12-31"))].groupby(SERIES).actual.mean()
