@@ -54,7 +54,7 @@ def rejected_snapshots(snapshots: DataFrame, stores: DataFrame, skus: DataFrame)
 
 def newest_skus(changes: DataFrame) -> DataFrame:
     """Per SKU, the change that landed last, in the dimension's columns."""
-    newest = greatest_per_key(changes, ["sku_id"], ["loaded_at", "file_name", "line_no", *_SKU_VALUES])
+    newest = greatest_per_key(changes, ["sku_id"], ["landed_at", "file_name", "line_no", *_SKU_VALUES])
     return newest.select(*SKUS.schema.names)
 
 

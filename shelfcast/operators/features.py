@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import day_literal, each_day
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
 from shelfcast.functions.numbers import UNITS, ratio
-from shelfcast.functions.rows import COPIES_PER_CHUNK, repeat_rows, stack, with_copies
+from shelfcast.functions.rows import COPIES_PER_CHUNK, repeat_rows, stack, task_count, with_copies
 from shelfcast.functions.windows import Trailing, along_series, along_series_days, per_series
 from shelfcast.operators.calendar import calendar_days, day_span, on_calendar
 from shelfcast.operators.ledger import POSITION_ROWS, keyed_series_days, series_days
@@ -80,7 +80,9 @@ def demand_features(days: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame
             "lane": F.expr(f"if(piece <= {WEEK}, NULL, hash(d, piece))"),
         }
     )
-    return repeat_rows(_lagged(pieces, "lane").drop("lane"), at_most=chunk, chunk=chunk)
+    # Chunks weigh almost nothing until they are emitted, so Spark must not coalesce this shuffle by size.
+    spread = pieces.repartition(task_count(days.sparkSession), *SERIES, "lane")
+    return repeat_rows(_lagged(spread, "lane").drop("lane"), at_most=chunk, chunk=chunk)
 
 
 def weighted_features(days: DataFrame) -> DataFrame:

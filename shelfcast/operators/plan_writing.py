@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -72,6 +73,7 @@ def with_model_answer(contexts: DataFrame, open_model: Callable[[], TextModel] |
                 try:
                     answers += [text for _, text in zip(prompts, model(prompts), strict=True)]
                 except Exception:
+                    logging.getLogger(__name__).exception("the text model failed on %d prompts", len(prompts))
                     answers += [None] * len(prompts)
             yield pd.Series(answers, dtype=object)
 
@@ -83,9 +85,12 @@ def settle_plans(answered: DataFrame, skus: DataFrame, policy: StockPolicy = DEF
     """One plan per series: the model's if it is well-formed and grounded, else one drawn up by rule.
 
     `author` says which, and `model_fault` why an answer wasn't used. The rule reorders up to the target
-    stock or, if enough is on order already, bridges the coming week with a transfer.
+    stock or, if enough is on order already, bridges the coming week with a transfer. The model never sees
+    unit costs, so its reorders are costed here.
     """
     priced = validate_answers(answered).join(skus.select("sku_id", "unit_cost", "unit_price"), "sku_id", "left")
+    true_cost = F.when(F.col("action") == "reorder", cents(F.expr("qty * unit_cost")))
+    priced = priced.withColumn("est_cost", F.coalesce(true_cost, "est_cost"))
     fault = F.when(F.col("response").isNull(), "no_answer").when(F.col("status") != "valid", F.col("status"))
     checked = priced.withColumns(
         {

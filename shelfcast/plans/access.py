@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.rows import stack
 from shelfcast.operators import access
 from shelfcast.session import cached
-from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.inputs import Inputs, workspace
 
 STANDARD_ROLES = ("viewer", "planner", "dataeng", "admin")
 APP_READERS = ("user_02", "desk_a")
@@ -36,7 +35,8 @@ def secure_app_view(
 
     A slice is a folder of its own, and its files hold no row or cost that is hidden from its reader.
     """
-    inputs, table = Inputs(spark, source), Warehouse(spark, output).table("app", "reader_sales")
+    inputs, warehouse = workspace(spark, source, output)
+    table = warehouse.table("app", "reader_sales")
     readers, rights = sorted(set(readers)), access.resolve_rights(inputs.grants)
     with cached(access.secure_daily_sales(inputs.sales, rights, inputs.stores, inputs.skus, readers)) as served:
         return stack(table.put_slice(reader, served.where(F.col("reader") == reader)) for reader in readers)

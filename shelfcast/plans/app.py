@@ -7,24 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import dashboards, sales, sketches
 from shelfcast.operators.ledger import keyed_series_days, series_days
 from shelfcast.operators.promotions import promo_cover
-from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.inputs import Inputs, workspace
 
 
 def kpi_overview(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store revenue, OTIF rate, stockout rate and inventory days per region and month as `app.kpi_overview`."""
-    inputs = Inputs(spark, source)
+    inputs, warehouse = workspace(spark, source, output)
     days = series_days(inputs.sales, inputs.snapshots, promo_cover(inputs.promotions, inputs.calendar))
     overview = dashboards.kpi_overview(days, inputs.orders, inputs.calendar, inputs.stores, inputs.skus)
-    return Warehouse(spark, output).table("app", "kpi_overview").replace(overview)
+    return warehouse.table("app", "kpi_overview").replace(overview)
 
 
 def store_sku_detail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store sales against forecast, stock, anomalies and cover per series and day as `app.store_sku_detail`."""
-    inputs = Inputs(spark, source)
+    inputs, warehouse = workspace(spark, source, output)
     days = keyed_series_days(inputs.sales, inputs.snapshots, promo_cover(inputs.promotions, inputs.calendar))
     detail = dashboards.store_sku_detail(days, inputs.stores, inputs.skus)
-    return Warehouse(spark, output).table("app", "store_sku_detail").replace(detail)
+    return warehouse.table("app", "store_sku_detail").replace(detail)
 
 
 def sales_margin_cube(spark: SparkSession, source: str) -> DataFrame:

@@ -13,8 +13,7 @@ from shelfcast.models.store import save_pipeline
 from shelfcast.operators import orders, sketches
 from shelfcast.plans.period import AS_OF, month_start
 from shelfcast.session import cached
-from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.inputs import Inputs, workspace
 
 
 def otif_by_store_month(spark: SparkSession, source: str) -> DataFrame:
@@ -57,7 +56,7 @@ def late_delivery_model(
 
     The classifier learns from the lines promised before those months and is saved in the model area.
     """
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
+    inputs, warehouse = workspace(spark, source, output)
     through = month_start(as_of, 1 - n_months) - timedelta(1)
     due = orders.current_lines(inputs.orders).where(F.col("promised_date") <= day_literal(as_of))
     with cached(lateness.labelled_lines(due, inputs.skus, through)) as lines:

@@ -20,24 +20,22 @@ from shelfcast.operators.features import dense_days
 from shelfcast.operators.sales import daily_sales, selling_days
 from shelfcast.plans.period import AS_OF, ORIGIN, month_start
 from shelfcast.session import cached, in_parallel
-from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.inputs import Inputs, workspace
 
 _DAY = timedelta(1)
 
 
-def _selling_days(spark: SparkSession, source: str) -> DataFrame:
-    return selling_days(daily_sales(Inputs(spark, source).sales))
+def _selling_days(inputs: Inputs) -> DataFrame:
+    return selling_days(daily_sales(inputs.sales))
 
 
-def _history(spark: SparkSession, source: str) -> DataFrame:
-    inputs = Inputs(spark, source)
+def _history(inputs: Inputs) -> DataFrame:
     return pooled.with_history(dense_days(inputs.sales, inputs.promotions, inputs.calendar))
 
 
 def forecast_baseline(spark: SparkSession, source: str) -> DataFrame:
     """Forecast each selling day as the mean of the seven selling days before it."""
-    return anomalies.baseline_forecast(_selling_days(spark, source))
+    return anomalies.baseline_forecast(_selling_days(Inputs(spark, source)))
 
 
 def forecast_accuracy(spark: SparkSession, source: str) -> DataFrame:
@@ -52,8 +50,8 @@ def forecast_global_model(
 
     New and short series get forecasts too. They go to `ml.pooled_forecasts`, the model to the model area.
     """
-    warehouse = Warehouse(spark, output)
-    with cached(_history(spark, source)) as history:
+    inputs, warehouse = workspace(spark, source, output)
+    with cached(_history(inputs)) as history:
         model = PooledModel.fit(history, through)
         later = history.where(F.col("d").between(day_literal(through + _DAY), day_literal(as_of)))
         forecasts = model.forecast(later).select(*SERIES_DAY, "qty", "baseline", "forecast")
@@ -73,7 +71,8 @@ def forecast_horizon(
 
     No later sale is read. `ml.horizon_forecasts` keeps one set of forecasts per origin.
     """
-    inputs, first, last = Inputs(spark, source), origin + _DAY, origin + timedelta(n_days)
+    inputs, warehouse = workspace(spark, source, output)
+    first, last = origin + _DAY, origin + timedelta(n_days)
     past = inputs.calendar.where(F.col("d") <= day_literal(origin))
     calendar = stack([past, calendar_days(inputs.calendar, first, last)])
     dense = dense_days(inputs.sales.where(by_end_of("txn_ts", origin)), inputs.promotions, calendar)
@@ -81,7 +80,7 @@ def forecast_horizon(
         model = PooledModel.fit(history.where(F.col("n_earlier") >= n_days), origin)
         ahead = model.forecast(pooled.established(history, first, last, min_history))
         forecasts = ahead.select(*SERIES, "horizon", "d", "baseline", "forecast", day_literal(origin).alias("origin"))
-        table = Warehouse(spark, output).table("ml", "horizon_forecasts")
+        table = warehouse.table("ml", "horizon_forecasts")
         return table.put_slice(origin.isoformat(), forecasts).drop("origin")
 
 
@@ -112,9 +111,10 @@ def forecast_backtest(
 
     Each month's daily forecasts are kept in `ml.backtest_forecasts`.
     """
-    table = Warehouse(spark, output).table("ml", "backtest_forecasts")
+    inputs, warehouse = workspace(spark, source, output)
+    table = warehouse.table("ml", "backtest_forecasts")
     folds = [month_start(as_of, -back) for back in range(n_folds)]
-    with cached(_history(spark, source)) as history:
+    with cached(_history(inputs)) as history:
 
         def forecasts_of(fold: date) -> DataFrame:
             month = pooled.established(history, fold, month_start(fold, 1) - _DAY, min_history)
@@ -126,8 +126,9 @@ def forecast_backtest(
 
 def anomaly_zscore(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store in `ml.baseline_anomalies` which selling days are far outside the recent spread of residuals."""
-    scored = anomalies.baseline_anomalies(_selling_days(spark, source))
-    return Warehouse(spark, output).table("ml", "baseline_anomalies").replace(scored)
+    inputs, warehouse = workspace(spark, source, output)
+    scored = anomalies.baseline_anomalies(_selling_days(inputs))
+    return warehouse.table("ml", "baseline_anomalies").replace(scored)
 
 
 def anomaly_model_residuals(
@@ -138,9 +139,10 @@ def anomaly_model_residuals(
     The model learns from the days before last month. Last month then gives each series' usual error, by
     which the month of `as_of` is judged.
     """
+    inputs, warehouse = workspace(spark, source, output)
     calibration, watch_from = month_start(as_of, -1), month_start(as_of)
-    with cached(_history(spark, source)) as history:
+    with cached(_history(inputs)) as history:
         model = PooledModel.fit(history, calibration - _DAY)
         forecasts = model.forecast(pooled.established(history, calibration, as_of, min_history))
         scored = anomalies.residual_anomalies(forecasts, watch_from)
-        return Warehouse(spark, output).table("ml", "model_anomalies").replace(scored)
+        return warehouse.table("ml", "model_anomalies").replace(scored)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.keys import SERIES
 from shelfcast.operators import data_tests, integrity, quality, sketches
-from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.inputs import Inputs, workspace
 from shelfcast.sources.schemas import DATA_TESTS, DIMENSIONS, FACTS, ORDERS, PROMOTIONS, SALES, SNAPSHOTS
-from shelfcast.sources.warehouse import Warehouse
 
 # The day that a fact is about.
 _OWN_DAY = {SALES: "to_date(txn_ts)", SNAPSHOTS: "as_of_date", ORDERS: "delivered_date"}
@@ -23,7 +22,7 @@ _NEWEST_BY = {
 
 def dq_run_tests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Run the stored quality tests into `meta.test_results`, with an alert per blocking result beside it."""
-    inputs, warehouse = Inputs(spark, source), Warehouse(spark, output)
+    inputs, warehouse = workspace(spark, source, output)
     results = data_tests.run_data_tests(inputs.table(DATA_TESTS), inputs.by_name((*DIMENSIONS, *FACTS)))
     results = warehouse.table("meta", "test_results").replace(results)
     warehouse.table("meta", "test_alerts").replace(data_tests.blocking_alerts(results))
@@ -32,8 +31,9 @@ def dq_run_tests(spark: SparkSession, source: str, output: str | None = None) ->
 
 def dq_integrity_checks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check keys, ids, signs, date order and promotion overlaps, and store the counts as `meta.integrity`."""
-    results = integrity.check_integrity(Inputs(spark, source).by_name((*DIMENSIONS, *FACTS)))
-    return Warehouse(spark, output).table("meta", "integrity").replace(results)
+    inputs, warehouse = workspace(spark, source, output)
+    results = integrity.check_integrity(inputs.by_name((*DIMENSIONS, *FACTS)))
+    return warehouse.table("meta", "integrity").replace(results)
 
 
 def dq_orphan_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -44,13 +44,13 @@ def dq_orphan_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_feed_gaps(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the stretches for which a store sent no sales or no stock counts as `meta.feed_gap_alerts`."""
-    inputs = Inputs(spark, source)
+    inputs, warehouse = workspace(spark, source, output)
     feeds = {
         name: inputs.table(spec).selectExpr("store_id", f"{_OWN_DAY[spec]} AS d")
         for name, spec in (("sales", SALES), ("inventory", SNAPSHOTS))
     }
     gaps = quality.feed_gaps(feeds, inputs.stores, inputs.calendar)
-    return Warehouse(spark, output).table("meta", "feed_gap_alerts").replace(gaps)
+    return warehouse.table("meta", "feed_gap_alerts").replace(gaps)
 
 
 def late_arrival_report(spark: SparkSession, source: str) -> DataFrame:
@@ -73,5 +73,6 @@ def latest_fact_rows(spark: SparkSession, source: str, n_rows: int = 20) -> Data
 
 def column_profile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the nulls and estimated distinct values of every fact column as `meta.column_profile`."""
-    profile = sketches.column_profile(Inputs(spark, source).by_name(FACTS))
-    return Warehouse(spark, output).table("meta", "column_profile").replace(profile)
+    inputs, warehouse = workspace(spark, source, output)
+    profile = sketches.column_profile(inputs.by_name(FACTS))
+    return warehouse.table("meta", "column_profile").replace(profile)

@@ -12,7 +12,7 @@ from shelfcast.operators.ledger import keyed_series_days
 from shelfcast.operators.orders import current_lines
 from shelfcast.operators.promotions import promo_cover
 from shelfcast.plans.period import AS_OF
-from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.inputs import Inputs, workspace
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.increments import sync
 
@@ -77,9 +77,9 @@ def inventory_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 def days_of_cover(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store how long the stock of each series and day will last, and its risk, as `gold.days_of_cover`."""
-    inputs = Inputs(spark, source)
+    inputs, warehouse = workspace(spark, source, output)
     days = cover.days_of_cover(inputs.snapshots, inputs.sales)
-    return Warehouse(spark, output).table("gold", "days_of_cover").replace(days).select(cover.COVER_COLUMNS)
+    return warehouse.table("gold", "days_of_cover").replace(days).select(cover.COVER_COLUMNS)
 
 
 def stockout_risk(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -90,8 +90,8 @@ def stockout_risk(spark: SparkSession, source: str, as_of: date = AS_OF) -> Data
 
 def risk_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Raise one alert each time a series enters high stockout risk, and clear it when the series leaves."""
-    inputs = Inputs(spark, source)
-    return store_risk_alerts(Warehouse(spark, output), cover.days_of_cover(inputs.snapshots, inputs.sales))
+    inputs, warehouse = workspace(spark, source, output)
+    return store_risk_alerts(warehouse, cover.days_of_cover(inputs.snapshots, inputs.sales))
 
 
 def stock_projection(spark: SparkSession, source: str, as_of: date = AS_OF, n_days: int = 14) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfcast.functions.numbers import UNITS, or_zero
 from shelfcast.functions.rows import stack
 from shelfcast.operators.sales import DAILY_COLUMNS
 from shelfcast.sources.feeds import INVENTORY_FEED, ORDER_FEED, SALES_FEED
-from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.inputs import workspace
 from shelfcast.sources.staging import quarantine
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.catalog import STREAMS
@@ -24,8 +24,8 @@ N_BATCHES = 3
 
 
 def _replayed(name: str, spark: SparkSession, source: str, output: str | None, n_batches: int) -> Warehouse:
-    warehouse = Warehouse(spark, output)
-    replay(STREAMS[name], Inputs(spark, source), warehouse, n_batches)
+    inputs, warehouse = workspace(spark, source, output)
+    replay(STREAMS[name], inputs, warehouse, n_batches)
     return warehouse
 
 

@@ -12,19 +12,18 @@ from shelfcast.operators import experiment
 from shelfcast.operators.ledger import series_days
 from shelfcast.operators.promotions import promo_cover
 from shelfcast.plans.period import AS_OF, TRIAL_START, month_start
-from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.inputs import Inputs, workspace
 
 
 def ab_store_assignment(
     spark: SparkSession, source: str, output: str | None = None, start: date = TRIAL_START, months_before: int = 3
 ) -> DataFrame:
     """Split the stores into test and control, with their revenue before the trial, in `meta.trial_arms`."""
-    inputs = Inputs(spark, source)
+    inputs, warehouse = workspace(spark, source, output)
     arms = experiment.with_pre_period(
         experiment.assign_arms(inputs.stores), inputs.sales, month_start(start, -months_before), start - timedelta(1)
     )
-    return Warehouse(spark, output).table("meta", "trial_arms").replace(arms)
+    return warehouse.table("meta", "trial_arms").replace(arms)
 
 
 def ab_readout(spark: SparkSession, source: str, start: date = TRIAL_START, end: date = AS_OF) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import time_literal, utc_now
 from shelfcast.functions.keys import trimmed
 from shelfcast.functions.parsing import (
     JSON_OBJECT,
@@ -56,10 +57,10 @@ class Feed:
         return ["file_name", "line_no", *(["item_no"] if self.has_items else []), *self.target.sent_schema.names]
 
     def accepted(self, checked: DataFrame) -> DataFrame:
-        """The typed rows of the accepted lines; they count as loaded when their file landed."""
+        """The typed rows of the accepted lines, with when their file landed and, as `loaded_at`, the present."""
         items = checked.where("outcome = 'accepted'").selectExpr("*", "posexplode(records) AS (place, record)")
-        flat = items.selectExpr("file_name", "line_no", "place + 1 AS item_no", "record.*", "landed_at AS loaded_at")
-        return flat.select(*self.row_columns, "loaded_at")
+        flat = items.selectExpr("file_name", "line_no", "place + 1 AS item_no", "record.*", "landed_at")
+        return flat.select(*self.row_columns, "landed_at", time_literal(utc_now()).alias("loaded_at"))
 
     def rejected(self, checked: DataFrame) -> DataFrame:
         """The rejected lines as they came, each with its reason."""

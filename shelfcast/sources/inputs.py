@@ -18,23 +18,26 @@ from shelfcast.sources.warehouse import Warehouse
 class Inputs:
     """Reads the declared tables from `source`: a folder of `NAME.parquet` entries, or a warehouse.
 
-    The facts of a warehouse include the rows loaded into it from staged files. `loaded_into` names
-    another warehouse to take those rows from, together with the calendar that was extended for them.
-    Each table is listed once, so all steps of a job see the same rows.
+    Facts include the rows loaded from staged files, and the calendar the days added for them. These are
+    taken from the warehouse `loaded_into`, and from `source` if that is one. Each table is listed once,
+    so all steps of a job see the same rows.
     """
 
     def __init__(self, spark: SparkSession, source: str, loaded_into: Warehouse | None = None):
         self.spark = spark
         self._source = Warehouse(spark, source)
-        self._loaded_into = loaded_into
+        is_other = loaded_into and loaded_into.root.absolute() != self._source.root.absolute()
+        self._loaded_into = loaded_into if is_other else None
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, spec: TableSpec) -> DataFrame:
         if spec.name not in self._tables:
             exports, stored = self._parts(spec)
             parts = [self.spark.read.schema(spec.schema).parquet(path) for path in exports]
-            parts += [table.read().select(spec.schema.names) for table in stored]
-            self._tables[spec.name] = stack(parts)
+            given, *added = parts + [table.read().select(spec.schema.names) for table in stored]
+            if spec.key:
+                added = [rows.join(given, spec.key, "left_anti") for rows in added]
+            self._tables[spec.name] = stack([given, *added])
         return self._tables[spec.name]
 
     def by_name(self, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:
@@ -67,14 +70,14 @@ class Inputs:
 
     def _parts(self, spec: TableSpec) -> tuple[list[str], list[Table]]:
         """The Parquet exports and the stored tables that together hold a declared table."""
-        if spec is schemas.CALENDAR and self._loaded_into and self._loaded_into.declared(spec).exists():
-            return [], [self._loaded_into.declared(spec)]
         export = self._source.root / f"{spec.name}.parquet"
         exports, stored = ([export.path], []) if export.exists() else ([], [self._source.declared(spec)])
-        staged = (self._loaded_into or self._source).staged(spec)
-        if spec in schemas.FACTS and staged.exists():
-            stored.append(staged)
-        return exports, stored
+        additions = []
+        if spec in schemas.FACTS:
+            additions = [warehouse.staged(spec) for warehouse in (self._source, self._loaded_into) if warehouse]
+        elif spec is schemas.CALENDAR and self._loaded_into:
+            additions = [self._loaded_into.declared(spec)]
+        return exports, stored + [table for table in additions if table.exists()]
 
     @property
     def stores(self) -> DataFrame:
@@ -119,3 +122,9 @@ class Inputs:
     @property
     def grants(self) -> DataFrame:
         return self.table(schemas.GRANTS)
+
+
+def workspace(spark: SparkSession, source: str, output: str | None) -> tuple[Inputs, Warehouse]:
+    """What a job that stores tables works with: its warehouse, and inputs that include what was loaded there."""
+    warehouse = Warehouse(spark, output)
+    return Inputs(spark, source, loaded_into=warehouse if output else None), warehouse

@@ -77,7 +77,10 @@ class Warehouse:
         return [entry for entry in entries if self.table(*entry).exists()]
 
     def register(self, prefix: str) -> None:
-        """Show the tables as they are now in Spark's catalog, as `<prefix>_<layer>.<table>`."""
+        """Show the tables as they are now in Spark's catalog, as `<prefix>_<layer>.<table>`.
+
+        Patched tables are compacted first, so this counts as a write to them.
+        """
         for name, layer in LAYERS.items():
             self.spark.sql(
                 "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) COMMENT :description LOCATION :path "
