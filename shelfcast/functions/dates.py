@@ -23,6 +23,11 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def since_epoch(unit: str, moment: str) -> Column:
+    """The whole seconds, minutes or hours from 1970 to a time column. `timestampdiff` would apply the zone."""
+    return F.expr(f"(`{moment}` - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 {unit}")
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(F.to_date(day), "month")

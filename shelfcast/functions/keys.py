@@ -28,16 +28,16 @@ def with_trimmed_ids(rows: DataFrame) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equal keys where null equals null, keeping the left side's key columns."""
+    """Join on equal keys where null equals null, keeping the left side's key columns.
+
+    Spark shuffles both sides afresh for such a join, even one that was just grouped by these keys. That is
+    what adaptive execution needs to measure a side for a broadcast, or to split a hot key.
+    """
     aliases = {key: f"_other_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `wanted`, null equal to null.
-
-    Repeats in `wanted` are removed first. The null-safe join then shuffles both sides afresh, which is
-    what adaptive execution needs to broadcast the keys if they are few, or else to split a hot one.
-    """
+    """The rows whose key occurs in `wanted`, null equal to null. Either side may have a hot key."""
     return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")

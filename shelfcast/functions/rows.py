@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 COPIES_PER_CHUNK = 100_000
 ROWS_PER_BLOCK = 100_000
+# This many rows of ids and a few numbers make a hash table of some 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -13,12 +13,12 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
-from shelfcast.functions.numbers import or_zero
+from shelfcast.functions.numbers import or_zero, ratio
 from shelfcast.functions.windows import Trailing, along_series, along_series_days, per_series
 
 RIDGE_PENALTY = 1e-4
@@ -52,10 +52,7 @@ def with_history(dense: DataFrame) -> DataFrame:
     def mean(value: Column | str, n_days: int) -> Column:
         return or_zero(Trailing(order, oldest=n_days, newest=1, by_range=True).mean(value))
 
-    # Typical is the geometric mean of the last four weeks' selling days, so it follows a lasting change.
-    lately = Trailing(order, oldest=28, newest=1, by_range=True).mean("log_qty")
-    ever = F.avg("log_qty").over(order.rangeBetween(Window.unboundedPreceding, -1))
-    days = dense.withColumn("log_qty", F.ln("qty")).withColumn("most", BULK_FACTOR * F.exp(F.coalesce(lately, ever)))
+    days = dense.withColumn("log_qty", F.ln("qty")).withColumn("most", BULK_FACTOR * _typical_sale(order))
     days = days.withColumn("units", F.expr("CASE WHEN most > 0 THEN least(greatest(qty, -most), most) END"))
     return days.select(
         *SERIES_DAY,
@@ -70,6 +67,17 @@ def with_history(dense: DataFrame) -> DataFrame:
     )
 
 
+def _typical_sale(order: WindowSpec) -> Column:
+    """The geometric mean of the earlier selling days but the largest.
+
+    It is taken over four weeks, so that it follows a lasting change, and over all time if those have too few.
+    """
+    lately, ever = (order.rangeBetween(oldest, -1) for oldest in (-28, Window.unboundedPreceding))
+    total, largest, count = F.sum("log_qty"), F.max("log_qty"), F.count("log_qty")
+    trimmed = (ratio(total.over(frame) - largest.over(frame), count.over(frame) - 1) for frame in (lately, ever))
+    return F.exp(F.coalesce(*trimmed, largest.over(ever)))
+
+
 def seen_from_origins(history: DataFrame, origin: date, n_days: int) -> DataFrame:
     """The rows of `with_history` knowing only what was known at the last origin before them.
 

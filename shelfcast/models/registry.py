@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import time_literal
-from shelfcast.functions.keys import SERIES, filled
+from shelfcast.functions.keys import SERIES, filled, join_null_safe
 from shelfcast.functions.rows import greatest_per_key, stack
 
 
@@ -23,9 +23,9 @@ def registered_rows(registry: DataFrame, trained: DataFrame, run_time: datetime)
     Every row that a series already has keeps its `created_at`, even a null; a new series gets one row.
     """
     now = time_literal(run_time)
-    merged = trained.join(registry.selectExpr(*SERIES, "created_at", "true AS known"), SERIES, "left")
-    created_at = F.when(F.col("known"), F.col("created_at")).otherwise(now)
-    return merged.select(*SERIES, "model_uri", created_at.alias("created_at"), now.alias("updated_at"))
+    updated = join_null_safe(registry.select(*SERIES, "created_at"), trained, SERIES, "inner")
+    inserted = trained.join(registry.select(*SERIES).distinct(), SERIES, "left_anti").withColumn("created_at", now)
+    return stack([updated, inserted]).select(*SERIES, "model_uri", "created_at", now.alias("updated_at"))
 
 
 def current_entries(registry: DataFrame) -> DataFrame:

@@ -7,28 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import since_epoch
 from shelfcast.functions.keys import SERIES, filled, matching
 from shelfcast.functions.rows import stack
 
+_MINUTE = [*SERIES, "_minute"]
+_MOMENT = [*_MINUTE, "_at"]
+
 
 def with_known_state(rows: DataFrame, moment: str, facts: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `known`: the `order` columns of the series' greatest fact loaded by the row's `moment`.
 
-    Rows are never paired with facts. The answer is the greater of a running maximum over the series'
-    earlier days and one within the row's own day, so no window holds more than one row per day or one
-    day's distinct load times.
+    Rows are never paired with facts. The answer is the greater of two running maxima: one over the series'
+    earlier minutes, and one over the distinct times within the row's own minute. However many facts a
+    series has, neither window can grow beyond what the clock allows.
     """
-    rows = rows.withColumns({"_at": F.col(moment), "_day": F.to_date(moment)})
-    questions = rows.where(filled(*SERIES, "_at")).selectExpr(*SERIES, "_day", "_at", "true AS asked")
-    states = matching(facts, questions, SERIES).select(
-        *SERIES, F.to_date("loaded_at").alias("_day"), F.col("loaded_at").alias("_at"), F.struct(*order).alias("state")
-    )
-    series_day = [*SERIES, "_day"]
-    same_day = matching(states, questions, series_day)
-    before = _running_max(stack([states, questions]), SERIES, "_day", through=-1, name="_before")
-    within = _running_max(stack([same_day, questions]), series_day, "_at", through=0, name="_within")
-    answered = rows.join(before, series_day, "left").join(within, [*series_day, "_at"], "left")
-    return answered.withColumn("known", F.greatest("_before", "_within")).drop("_at", "_day", "_before", "_within")
+    rows = _timed(rows, moment)
+    questions = rows.where(filled(*SERIES, "_at")).selectExpr(*_MOMENT, "true AS asked")
+    states = _timed(matching(facts, questions, SERIES), "loaded_at").select(*_MOMENT, F.struct(*order).alias("state"))
+    same_minute = matching(states, questions, _MINUTE)
+    before = _running_max(stack([states, questions]), SERIES, "_minute", through=-1, name="_before")
+    within = _running_max(stack([same_minute, questions]), _MINUTE, "_at", through=0, name="_within")
+    answered = rows.join(before, _MINUTE, "left").join(within, _MOMENT, "left")
+    return answered.withColumn("known", F.greatest("_before", "_within")).drop("_minute", "_at", "_before", "_within")
+
+
+def _timed(rows: DataFrame, moment: str) -> DataFrame:
+    return rows.withColumns({"_minute": since_epoch("MINUTE", moment), "_at": F.col(moment)})
 
 
 def _running_max(timeline: DataFrame, group: Sequence[str], step: str, through: int, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ def calendar_days(calendar: DataFrame, first: date, last: date) -> DataFrame:
     return known.fillna({"is_holiday": False})
 
 
+@lru_cache(maxsize=8)
 def day_span(days: DataFrame) -> tuple[date | None, date | None]:
-    """The least and greatest `d`; both None without days."""
+    """The least and greatest `d`; both None without days. Remembered, as a job asks often about its calendar."""
     return tuple(days.agg(F.min("d"), F.max("d")).first())
 
 

@@ -27,16 +27,9 @@ MODEL_FEATURES = ["qty_lag1", "qty_lag7", "qty_avg7", *DAY_FEATURES]
 
 
 def feature_days(sales: DataFrame, snapshots: DataFrame, promotions: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each calendar day with sales of a series, and in `copies` how many feature rows it becomes."""
-    days = series_days(sales, snapshots, promo_cover(promotions, calendar)).where("has_sales")
-    return on_calendar(days, calendar, "dow", "is_holiday").selectExpr(
-        *SERIES_DAY,
-        "qty",
-        "dow",
-        "is_holiday",
-        "n_snapshots > 0 AND n_promos > 0 AS promo_active",
-        f"greatest({POSITION_ROWS}, 1) AS copies",
-    )
+    """`feature_days_from_silver` straight from the raw facts, without building the inventory position."""
+    position = position_days(snapshots, promotions, calendar)
+    return feature_days_from_silver(sales.withColumn("d", F.to_date("txn_ts")), position, calendar)
 
 
 def position_days(snapshots: DataFrame, promotions: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -47,7 +40,10 @@ def position_days(snapshots: DataFrame, promotions: DataFrame, calendar: DataFra
 
 
 def feature_days_from_silver(daily: DataFrame, position: DataFrame, calendar: DataFrame) -> DataFrame:
-    """`feature_days` from daily sales, whole or in parts, and the inventory position or its `position_days`."""
+    """Each calendar day with sales of a series, and in `copies` how many feature rows it becomes.
+
+    A day's sales may come in several rows. `position` is the inventory position or its `position_days`.
+    """
     sold = daily.selectExpr(*SERIES_DAY, "true AS has_sales", "qty")
     stocked = with_copies(position).where(filled(*SERIES_DAY)).select(*SERIES_DAY, "promo_active", "copies")
     days = stack([sold, stocked]).groupBy(*SERIES_DAY)

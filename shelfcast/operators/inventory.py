@@ -5,37 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
+from shelfcast.functions.keys import SERIES, SERIES_DAY, filled, join_null_safe
 from shelfcast.functions.numbers import UNITS, or_zero, ratio
-from shelfcast.functions.rows import greatest_per_key, repeat_rows, stack
+from shelfcast.functions.rows import MAX_BROADCAST_ROWS, greatest_per_key, repeat_rows, stack
 from shelfcast.functions.windows import along_series
 from shelfcast.operators.ledger import keyed_series_days
-from shelfcast.operators.promotions import most_repeats, promo_cover
+from shelfcast.operators.promotions import cover_size, promo_cover
 
 
-def inventory_position(snapshots: DataFrame, promotions: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every snapshot with `promo_active`: once per promotion row that covers it, or else once with false."""
+def inventory_position(
+    snapshots: DataFrame, promotions: DataFrame, calendar: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Every snapshot with `promo_active`: once per promotion row that covers it, or else once with false.
+
+    Up to `max_broadcast` promoted days are broadcast, and the snapshots then aren't shuffled at all.
+    """
+    size = cover_size(promotions, calendar)
     cover = promo_cover(promotions, calendar).select(*SERIES_DAY, "n_promos")
-    marked = _marked(snapshots, cover).withColumn("copies", F.expr("coalesce(n_promos, 1)"))
-    return repeat_rows(marked.drop("n_promos"), at_most=most_repeats(promotions))
+    marked = _marked(snapshots, cover, broadcast=size.n_rows <= max_broadcast)
+    weighted = marked.withColumn("copies", F.expr("coalesce(n_promos, 1)")).drop("n_promos")
+    return repeat_rows(weighted, at_most=size.most_repeats)
 
 
-def inventory_position_dedup(snapshots: DataFrame, promotions: DataFrame, calendar: DataFrame) -> DataFrame:
+def inventory_position_dedup(
+    snapshots: DataFrame, promotions: DataFrame, calendar: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Every snapshot exactly once, with whether any promotion covers it."""
-    # Grouping by day number leaves a plain shuffle on both sides of the join. Only then can adaptive
-    # execution measure the cover for a broadcast, or split the snapshots of a hot series and day.
-    cover = (
-        promo_cover(promotions, calendar)
-        .groupBy(F.unix_date("d").alias("day_no"), *SERIES)
-        .agg(F.sum("n_promos").alias("n_promos"))
-        .selectExpr("date_from_unix_date(day_no) AS d", *SERIES, "n_promos")
-    )
-    return _marked(snapshots, cover).drop("n_promos")
+    cover = promo_cover(promotions, calendar).groupBy(*SERIES_DAY).agg(F.sum("n_promos").alias("n_promos"))
+    is_small = cover_size(promotions, calendar).n_rows <= max_broadcast
+    return _marked(snapshots, cover, broadcast=is_small).drop("n_promos")
 
 
-def _marked(snapshots: DataFrame, cover: DataFrame) -> DataFrame:
+def _marked(snapshots: DataFrame, cover: DataFrame, broadcast: bool) -> DataFrame:
     stock = snapshots.selectExpr("as_of_date AS d", *SERIES, "on_hand", "on_order")
-    return stock.join(cover, SERIES_DAY, "left").withColumn("promo_active", filled("n_promos"))
+    # The cover has no null keys; the null-safe form only lets Spark split a hot series and day.
+    covered = join_null_safe(stock, F.broadcast(cover) if broadcast else cover, SERIES_DAY, "left")
+    return covered.withColumn("promo_active", filled("n_promos"))
 
 
 def current_stock(snapshots: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal
-from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
+from shelfcast.functions.keys import SERIES, SERIES_DAY, filled, join_null_safe
 from shelfcast.functions.numbers import UNITS, cents, ratio
 from shelfcast.functions.rows import repeat_rows, stack, task_count
 from shelfcast.functions.windows import run_of_days
@@ -35,9 +36,19 @@ def promo_ranges(promotions: DataFrame, *also_by: str) -> DataFrame:
     return usable.groupBy(*PROMO_RANGE, *also_by).agg(F.count("*").alias("n_promos"))
 
 
-def most_repeats(promotions: DataFrame) -> int:
-    """How often the most repeated promotion occurs, at least 1."""
-    return promo_ranges(promotions).agg(F.max("n_promos")).first()[0] or 1
+class CoverSize(NamedTuple):
+    """Upper bounds on the rows of a `promo_cover` and on the `n_promos` of any one."""
+
+    n_rows: int
+    most_repeats: int
+
+
+def cover_size(promotions: DataFrame, calendar: DataFrame) -> CoverSize:
+    """Measure the cover of these promotions without expanding them."""
+    opening, closing = map(day_literal, day_span(calendar))
+    n_days = F.greatest(F.datediff(F.least("end_date", closing), F.greatest("start_date", opening)) + 1, F.lit(0))
+    n_rows, most_repeats = promo_ranges(promotions).agg(F.sum(n_days), F.max("n_promos")).first()
+    return CoverSize(n_rows or 0, most_repeats or 1)
 
 
 def promo_cover(promotions: DataFrame, calendar: DataFrame, *also_by: str) -> DataFrame:
@@ -106,7 +117,7 @@ def expected_demand(base: DataFrame, promotions: DataFrame, calendar: DataFrame)
     taken = cover.groupBy(*SERIES).agg(F.collect_set("d").alias("taken"))
     free_days = F.array_except(F.sequence(*map(day_literal, day_span(calendar))), F.coalesce("taken", F.array()))
     unpromoted = on_calendar(base.join(taken, SERIES, "left").withColumn("d", F.explode(free_days)), calendar)
-    planned = stack([unpromoted.drop("taken"), cover.join(base, SERIES)]).selectExpr(
+    planned = stack([unpromoted.drop("taken"), join_null_safe(cover, base, SERIES, "inner")]).selectExpr(
         *SERIES_DAY,
         "coalesce(lift_factor, 1.000) AS lift",
         f"CASE weekday(d) WHEN 5 THEN {SATURDAY_BOOST} WHEN 6 THEN {SUNDAY_BOOST} ELSE 1.0 END AS boost",
@@ -116,4 +127,4 @@ def expected_demand(base: DataFrame, promotions: DataFrame, calendar: DataFrame)
     )
     revenue = cents(F.expr("qty * unit_price")).alias("revenue")
     priced = planned.where("qty > 0").select(*SERIES_DAY, "lift", "qty", revenue, "copies")
-    return repeat_rows(priced, at_most=most_repeats(promotions))
+    return repeat_rows(priced, at_most=cover_size(promotions, calendar).most_repeats)

@@ -47,6 +47,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for area in AREAS
     for name, function in vars(area).items()
     if inspect.isfunction(function)
+    and function.__module__ == area.__name__
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }

@@ -16,7 +16,9 @@ class Location:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child._system, child._path_class = self._system, self._path_class
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._handle)
@@ -39,7 +41,7 @@ class Location:
     def last_name(self) -> str | None:
         """The last of `names()`, without fetching the others."""
         entries = self._entries()
-        return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
         stream = self._system.open(self._handle)
@@ -68,7 +70,11 @@ class Location:
 
     @cached_property
     def _handle(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
+
+    @cached_property
+    def _path_class(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
     def _system(self):

@@ -50,6 +50,8 @@ def load_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame, label: str = "
     """
     lines = lines.where(F.col("feed") == feed.name)
     loads, bronze = warehouse.table("meta", f"{feed.name}_files_loaded"), warehouse.staged(feed.target)
+    if "stream" in bronze.marks():
+        raise RuntimeError(f"{bronze.location.path} is kept by a stream, so files could load twice")
 
     def complete(load: str) -> None:
         with cached(feed.classify(lines.join(loads.read_slice(load), "file_name", "left_semi"))) as checked:

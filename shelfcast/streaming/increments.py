@@ -7,7 +7,7 @@ watermark it keeps nothing on the executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from shelfcast.sources.tables import Marks, Narrow, Table
 
 def on_days_of(rows: DataFrame) -> Narrow:
     """A filter for the days `d` of `rows`. They are fetched, at most one per day, so that they prune the scan."""
-    days: list[date | None] = [row.d for row in rows.select("d").distinct().collect()]
+    days = [day for (day,) in rows.select("d").distinct().selectExpr("string(d)").collect()]
     known = ", ".join(f"DATE '{day}'" for day in days if day)
     conditions = [f"d IN ({known})" if known else "false", "d IS NULL" if None in days else "false"]
     return lambda stored: stored.where(" OR ".join(conditions))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import since_epoch
 from shelfcast.session import in_parallel
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.locations import Location
@@ -31,7 +32,11 @@ def replay(stream: Stream, inputs: Inputs, warehouse: Warehouse, n_batches: int)
         for spec, folder in waiting.items():
             if period in folder.names():
                 (folder / period).move_to(landing / spec.name / period)
-        stream.start(inputs, warehouse, interval=None).awaitTermination()
+        query = stream.start(inputs, warehouse, interval=None)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def _split(history: DataFrame, home: Location, n_periods: int) -> Location:
@@ -40,7 +45,7 @@ def _split(history: DataFrame, home: Location, n_periods: int) -> Location:
     if attempts and (home / attempts[-1] / "_complete").exists():
         return home / attempts[-1]
     arrival = "loaded_at" if "loaded_at" in history.columns else "landed_at"
-    second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {arrival})")
+    second = since_epoch("SECOND", arrival)
     first, last = history.agg(F.min(second), F.max(second)).first()
     folder = home / f"{len(attempts) + 1:06d}"
     if first is None:

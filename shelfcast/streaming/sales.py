@@ -76,7 +76,11 @@ def keep_demand_features(
     warehouse: Warehouse,
     interval: str | None = "1 hour",
 ) -> StreamingQuery:
-    """Keep `features.demand_features` current. A series is rewritten from its earliest changed day on."""
+    """Keep `features.demand_features` current. A series is rewritten from its earliest changed day on.
+
+    Snapshots and promotions count as they were when the stream first ran. Where they keep arriving too,
+    use `increments.refresh_demand_features`.
+    """
     features = warehouse.table("features", "demand_features")
 
     def on_batch(new: DataFrame, batch: Batch) -> None:

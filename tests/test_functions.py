@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import since_epoch
 from shelfcast.functions.hashing import hash_bucket, hash_label
 from shelfcast.functions.keys import matching
 from shelfcast.functions.rows import greatest_per_key, repeat_rows, with_position
@@ -46,6 +47,13 @@ def test_matching_tells_null_from_empty_and_repeats_nothing(spark):
     assert values(matching(rows, wanted, ["k"])) == bag((None,), ("a",), ("a",))
 
 
+def test_times_keep_their_order_when_the_sessions_zone_skips_an_hour(spark):
+    # In the zone of the test session, the clocks went from midnight straight to one o'clock on this day.
+    times = ["2018-11-03 23:59:59", "2018-11-04 00:30:00", "2018-11-04 01:10:00"]
+    minutes = frame(spark, "t timestamp_ntz", [(time,) for time in times]).select(since_epoch("MINUTE", "t")).collect()
+    assert [minute - minutes[0][0] for (minute,) in minutes] == [0, 31, 71]
+
+
 def test_buckets_can_be_redone_outside_spark(spark):
     number = int(hashlib.md5("S1|K-É".encode()).hexdigest()[:8], 16)
     rows = frame(spark, "a string, b string", [("S1", "K-É"), ("S1", None)])

@@ -57,7 +57,7 @@ def test_a_series_window_follows_one_partial_aggregation_and_two_shuffles(at_sca
 
 
 @pytest.mark.parametrize("mark", [inventory_position, inventory_position_dedup])
-def test_the_snapshots_of_a_hot_series_and_day_are_split(at_scale, plan_of, mark):
+def test_few_promoted_days_are_broadcast_and_otherwise_a_hot_day_is_split(at_scale, plan_of, mark):
     snapshots = at_scale.range(0, 60_000, numPartitions=6).selectExpr(
         "DATE '2024-03-02' AS as_of_date",
         "'S1' AS store_id",
@@ -66,9 +66,11 @@ def test_the_snapshots_of_a_hot_series_and_day_are_split(at_scale, plan_of, mark
         "on_hand AS on_order",
     )
     promotions = frame(at_scale, PROMOTIONS, [("2024-03-01", "2024-03-03", "S1", "K1", None, 2)])
-    position = mark(snapshots, promotions, frame(at_scale, CALENDAR, calendar_rows(days("2024-03-01", "2024-03-09"))))
+    calendar = frame(at_scale, CALENDAR, calendar_rows(days("2024-03-01", "2024-03-09")))
+    position = mark(snapshots, promotions, calendar, max_broadcast=2)
     assert position.toArrow()["promo_active"].to_pylist().count(True) == 40_000
     assert "skew=true" in plan_of(position)
+    assert "SortMergeJoin" not in plan_of(mark(snapshots, promotions, calendar, max_broadcast=3))
 
 
 def test_the_feature_rows_of_a_hot_day_come_from_several_tasks(at_scale):

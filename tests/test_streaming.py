@@ -10,7 +10,7 @@ import pytest
 from shelfcast.plans import derived, streams
 from shelfcast.plans.catalog import JOBS
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.schemas import FACTS, ORDERS, SALES, TableSpec
+from shelfcast.sources.schemas import FACTS, ORDERS, SALES, SNAPSHOTS, TableSpec
 from shelfcast.streaming.catalog import STREAMS
 from tests.awkward import awkward_tables
 from tests.building import bag, values, write_source, write_table
@@ -98,6 +98,19 @@ def test_a_backfilled_stream_goes_on_live_and_a_second_backfill_adds_nothing(spa
     assert values(daily) == bag(("2024-03-01", "S1", "K1", 2, 4))
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, warehouse, empty_source):
+    query = STREAMS["current_stock"].start(Inputs(spark, empty_source), warehouse, interval="1 second")
+    try:
+        for name, count in (("newer", ("2024-03-02", "S1", "K1", 0, 6)), ("older", ("2024-03-01", "S1", "K1", 9, 0))):
+            draft = Path(warehouse.area("landing").path) / SNAPSHOTS.name / "_draft"
+            write_table(draft, SNAPSHOTS, [count])
+            draft.rename(draft.with_name(f"{name}.parquet"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(warehouse.table("silver", "current_stock").read()) == bag(("S1", "K1", "2024-03-02", 0, 6, True))
+
+
 def test_a_stream_refuses_a_table_that_another_job_filled(spark, awkward_source, warehouse, arrive):
     derived.sales_daily(spark, awkward_source, warehouse.root.path)
     with pytest.raises(Exception, match="written by another job"):
