@@ -7,11 +7,10 @@ cut line left open and overlook text after a JSON value. A load has to reject su
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructType, TimestampNTZType
 
 from shelfcast.functions.keys import trimmed
 
@@ -28,13 +27,6 @@ _SPELLINGS = {
 _CSV_FIELD = r' *+("(?:[^"]++|"")*+"|(?!")[^,]*+) *+,'
 
 
-class Parsed(NamedTuple):
-    """A typed value, which is null if it is absent or bad, and whether it is bad."""
-
-    value: Column
-    bad: Column
-
-
 def csv_fields(line: str) -> Column:
     """The fields of a CSV line, quotes still on; null if its quoting is broken."""
     closed = F.concat(line, F.lit(","))
@@ -47,12 +39,11 @@ def csv_text(field: Column) -> Column:
     return trimmed(F.when(field.startswith('"'), inner).otherwise(field))
 
 
-def parse_text(text: Column, data_type: DataType) -> Parsed:
-    """Read text as `data_type`. Decimals are rounded half away from zero."""
+def parse_text(text: Column, data_type: DataType) -> Column:
+    """Text as `data_type`, null if it isn't one. Decimals are rounded half away from zero."""
     if isinstance(data_type, StringType):
-        return Parsed(text, F.lit(False))
-    value = F.when(text.rlike(_SPELLINGS[type(data_type)]), text.try_cast(data_type))
-    return Parsed(value, text.isNotNull() & value.isNull())
+        return text
+    return F.when(text.rlike(_SPELLINGS[type(data_type)]), text.try_cast(data_type))
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -68,21 +59,25 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     return rows.withColumn("_listed", listed).withColumn(name, fields).drop("_listed")
 
 
-def parse_json_value(value: Column, data_type: DataType) -> Parsed:
-    """Read a JSON value as `data_type`: a decimal from a JSON number, anything else from a JSON string."""
+def parse_json_value(value: Column, data_type: DataType) -> Column:
+    """A JSON value as `data_type`, or null: a decimal from a JSON number, anything else from a JSON string."""
     kind = F.schema_of_variant(value)
     if isinstance(data_type, DecimalType):
-        typed = F.when(kind.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(data_type))
-    else:
-        typed = F.when(kind == "STRING", parse_text(value.cast("string"), data_type).value)
-    return Parsed(typed, typed.isNull() & value.isNotNull() & ~F.is_variant_null(value))
+        return F.when(kind.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(data_type))
+    return F.when(kind == "STRING", parse_text(value.cast("string"), data_type))
+
+
+def json_record(fields: Column, declared: StructType) -> Column:
+    """The declared fields of a JSON object as a typed struct."""
+    return F.struct(*(parse_json_value(fields[field.name], field.dataType).alias(field.name) for field in declared))
 
 
-def record_of(fields: Mapping[str, Parsed]) -> Column:
-    """The typed values as one struct."""
-    return F.struct(*(parsed.value.alias(name) for name, parsed in fields.items()))
+def json_fault(fields: Column, record: Column, declared: StructType) -> Column:
+    """`first_fault` of a `json_record`. Missing fields and JSON nulls are no fault."""
+    stated = {name: fields[name].isNotNull() & ~F.is_variant_null(fields[name]) for name in declared.names}
+    return first_fault(record, stated)
 
 
-def first_fault(fields: Mapping[str, Parsed]) -> Column:
-    """'bad_' and the name of the first bad field; null if all are good."""
-    return F.coalesce(*(F.when(parsed.bad, f"bad_{name}") for name, parsed in fields.items()))
+def first_fault(record: Column, stated: Mapping[str, Column]) -> Column:
+    """'bad_' and the name of the first field that was `stated` but is null in the typed `record`; else null."""
+    return F.coalesce(*(F.when(is_stated & record[name].isNull(), f"bad_{name}") for name, is_stated in stated.items()))

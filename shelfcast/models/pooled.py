@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import day_literal
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
 from shelfcast.functions.numbers import or_zero, ratio
-from shelfcast.functions.windows import Trailing, along_series, along_series_days, per_series
+from shelfcast.functions.windows import Trailing, along_series, per_series
 
 RIDGE_PENALTY = 1e-4
 # A day counts for at most this many of the series' typical selling days, however large a bulk buy is.
@@ -47,12 +47,13 @@ def with_history(dense: DataFrame) -> DataFrame:
     These are means of `units`, the quantity with bulk buys and bulk returns tamed. `units` is null on a
     series' first selling day, which has nothing to be compared with.
     """
-    order = along_series_days()
+    order = per_series().orderBy("day_no")
 
     def mean(value: Column | str, n_days: int) -> Column:
         return or_zero(Trailing(order, oldest=n_days, newest=1, by_range=True).mean(value))
 
-    days = dense.withColumn("log_qty", F.ln("qty")).withColumn("most", BULK_FACTOR * _typical_sale(order))
+    days = dense.withColumns({"day_no": F.unix_date("d"), "log_qty": F.ln("qty")})
+    days = days.withColumn("most", BULK_FACTOR * _typical_sale(order))
     days = days.withColumn("units", F.expr("CASE WHEN most > 0 THEN least(greatest(qty, -most), most) END"))
     return days.select(
         *SERIES_DAY,

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import each_day, month_of
+from shelfcast.functions.dates import day_literal, each_day, month_of
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled, matching
 from shelfcast.functions.numbers import MONEY, cents, or_zero, ratio
 from shelfcast.functions.parsing import parse_json_value, with_json_object
@@ -15,8 +15,9 @@ from shelfcast.functions.rows import greatest_per_key
 from shelfcast.functions.windows import along_series_days
 from shelfcast.operators.actions import ACTION_KINDS
 from shelfcast.operators.as_of import with_known_state
+from shelfcast.operators.calendar import day_span
 from shelfcast.operators.ledger import keyed_series_days
-from shelfcast.operators.stockouts import with_lost_qty
+from shelfcast.operators.stockouts import USUAL_DAYS, with_lost_qty
 from shelfcast.sources.schemas import AMOUNT, QUANTITY, TEXT
 
 PLAN_FIELDS = {"action": TEXT, "qty": QUANTITY, "est_cost": AMOUNT, "est_impact": AMOUNT}
@@ -33,7 +34,7 @@ def validate_answers(answers: DataFrame) -> DataFrame:
     Nothing is repaired: a fenced or cut answer is 'not_json', a number in quotes is no number.
     """
     documents = with_json_object(answers, "response", "fields")
-    values = {name: parse_json_value(F.col("fields")[name], kind).value for name, kind in PLAN_FIELDS.items()}
+    values = {name: parse_json_value(F.col("fields")[name], kind) for name, kind in PLAN_FIELDS.items()}
     typed = documents.withColumns({**values, "action": F.lower(F.trim(values["action"]))})
     status = f"""CASE WHEN fields IS NULL THEN 'not_json'
                       WHEN (action IN {ACTION_KINDS}) IS NOT TRUE THEN 'bad_action'
@@ -127,7 +128,9 @@ def realised_savings(
 
 def _before_and_after(plans: DataFrame, sales: DataFrame, snapshots: DataFrame, n_days: int) -> DataFrame:
     """Per plan, the series' mean lost units, stock and price paid, and its receipts, on each side of it."""
+    first, last = map(day_literal, day_span(plans.selectExpr("decided_on AS d")))
     days = keyed_series_days(matching(sales, plans, SERIES), matching(snapshots, plans, SERIES))
+    days = days.where(F.col("d").between(F.date_sub(first, n_days + USUAL_DAYS), F.date_add(last, n_days)))
     gained = F.col("on_hand") + F.col("sold") - F.lag("on_hand").over(along_series_days())
     days = with_lost_qty(days).withColumn("received", F.greatest(gained, F.lit(0)))
     around = each_day(F.date_sub("decided_on", n_days), F.date_add("decided_on", n_days))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import since_epoch
+from shelfcast.functions.dates import since_epoch, time_literal
 from shelfcast.functions.keys import SERIES, filled, matching
 from shelfcast.functions.rows import stack
 
@@ -24,9 +24,14 @@ def with_known_state(rows: DataFrame, moment: str, facts: DataFrame, order: Sequ
     """
     rows = _timed(rows, moment)
     questions = rows.where(filled(*SERIES, "_at")).selectExpr(*_MOMENT, "true AS asked")
-    states = _timed(matching(facts, questions, SERIES), "loaded_at").select(*_MOMENT, F.struct(*order).alias("state"))
-    same_minute = matching(states, questions, _MINUTE)
-    before = _running_max(stack([states, questions]), SERIES, "_minute", through=-1, name="_before")
+    first_minute, first, last = questions.agg(F.min("_minute"), F.min("_at"), F.max("_at")).first()
+    facts = matching(facts.where(F.col("loaded_at") <= time_literal(last)), questions, SERIES)
+    states = _timed(facts, "loaded_at").select(*_MOMENT, F.struct(*order).alias("state"))
+    # What was loaded before the first question is one step, however long that history is.
+    is_history = F.col("_at") < time_literal(first)
+    steps = states.withColumn("_minute", F.when(is_history, (first_minute or 0) - 1).otherwise(F.col("_minute")))
+    before = _running_max(stack([steps, questions]), SERIES, "_minute", through=-1, name="_before")
+    same_minute = matching(states.where(~is_history), questions, _MINUTE)
     within = _running_max(stack([same_minute, questions]), _MINUTE, "_at", through=0, name="_within")
     answered = rows.join(before, _MINUTE, "left").join(within, _MOMENT, "left")
     return answered.withColumn("known", F.greatest("_before", "_within")).drop("_minute", "_at", "_before", "_within")

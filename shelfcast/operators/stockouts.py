@@ -12,6 +12,8 @@ from shelfcast.functions.rows import stack
 from shelfcast.functions.windows import Trailing, along_series, along_series_days, run_of_days
 from shelfcast.operators.ledger import EMPTY_POSITION_ROWS, POSITION_ROWS, series_days
 
+USUAL_DAYS = 28
+
 
 def stockout_days(daily: DataFrame, position: DataFrame) -> DataFrame:
     """Each inventory position row of a day with sales, flagged if it sold while showing no stock."""
@@ -96,7 +98,7 @@ def with_cause(episodes: DataFrame, order_lines: DataFrame, promo_cover: DataFra
     )
 
 
-def with_lost_qty(days: DataFrame, usual_days: int = 28) -> DataFrame:
+def with_lost_qty(days: DataFrame, usual_days: int = USUAL_DAYS) -> DataFrame:
     """The series days with a stock count, and on the empty ones the units that could not be sold.
 
     `usual_qty` is the mean sold on the days with stock among the `usual_days` calendar days before.

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.dates import time_literal, utc_now
-from shelfcast.functions.keys import trimmed
+from shelfcast.functions.keys import filled, trimmed
 from shelfcast.functions.parsing import (
     JSON_OBJECT,
-    Parsed,
     csv_fields,
     csv_text,
     first_fault,
-    parse_json_value,
+    json_fault,
+    json_record,
     parse_text,
-    record_of,
     with_json_object,
 )
 from shelfcast.sources.schemas import ORDERS, SALES, SKUS, SNAPSHOTS, STAGED_LINES, TableSpec
 
+# What an order states once; the other columns of an order line come from its items.
 ORDER_FIELDS = ["po_id", "store_id", "promised_date"]
-ORDER_ITEM_FIELDS = ["sku_id", "ordered_qty", "shipped_qty", "shipped_date", "delivered_date"]
 
 
 @dataclass(frozen=True)
@@ -71,53 +71,57 @@ def _parse_sales(lines: DataFrame) -> DataFrame:
     declared = SALES.sent_schema
     split = lines.withColumn("fields", csv_fields("raw_line"))
     texts = split.withColumns({name: csv_text(F.get("fields", place)) for place, name in enumerate(declared.names)})
-    values = {field.name: parse_text(F.col(field.name), field.dataType) for field in declared}
-    misshapen = F.expr(
-        f"CASE WHEN fields IS NULL THEN 'bad_quoting' WHEN size(fields) <> {len(declared)} THEN 'field_count' END"
+    record = F.struct(*(parse_text(F.col(field.name), field.dataType).alias(field.name) for field in declared))
+    reason = (
+        F.when(F.col("fields").isNull(), "bad_quoting")
+        .when(F.size("fields") != len(declared), "field_count")
+        .otherwise(first_fault(F.col("record"), {name: filled(name) for name in declared.names}))
     )
-    reason = F.coalesce(misshapen, first_fault(values))
-    return texts.withColumns({"records": F.array(record_of(values)), "reason": reason})
+    return texts.withColumn("record", record).withColumns({"records": F.array("record"), "reason": reason})
 
 
-def _json_values(fields: Column, spec: TableSpec, names: Sequence[str]) -> dict[str, Parsed]:
-    """The named fields of a JSON object in their declared types. Ids are trimmed; other text is kept."""
-    values = {name: parse_json_value(fields[name], spec.schema[name].dataType) for name in names}
-    return {
-        name: parsed._replace(value=trimmed(parsed.value)) if name.endswith("_id") else parsed
-        for name, parsed in values.items()
-    }
+def _with_json_record(lines: DataFrame, declared: StructType) -> DataFrame:
+    """Add each line's `fields`, the declared ones as a typed `record`, and the `reason` if that fails."""
+    fields = F.col("fields")
+    typed = with_json_object(lines, "raw_line", "fields").withColumn("record", json_record(fields, declared))
+    fault = json_fault(fields, F.col("record"), declared)
+    return typed.withColumn("reason", F.when(fields.isNull(), "not_json").otherwise(fault))
 
 
-def _not_json() -> Column:
-    return F.expr("CASE WHEN fields IS NULL THEN 'not_json' END")
+def _row_of(spec: TableSpec, value_of: Callable[[str], Column]) -> Column:
+    """A struct in a table's columns. Ids are trimmed; other text is kept as it is."""
+    names = spec.sent_schema.names
+    values = (trimmed(value_of(name)) if name.endswith("_id") else value_of(name) for name in names)
+    return F.struct(*(value.alias(name) for name, value in zip(names, values)))
 
 
 def _parse_flat_json(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    values = _json_values(F.col("fields"), spec, spec.sent_schema.names)
-    reasons = [_not_json(), first_fault(values)]
-    if spec.key:
-        reasons.append(F.when(values[spec.key].value.isNull(), f"missing_{spec.key}"))
-    documents = with_json_object(lines, "raw_line", "fields")
-    return documents.withColumns({"records": F.array(record_of(values)), "reason": F.coalesce(*reasons)})
+    parsed = _with_json_record(lines, spec.sent_schema)
+    parsed = parsed.withColumn("records", F.array(_row_of(spec, F.col("record").getField)))
+    if spec.key is None:
+        return parsed
+    no_key = F.when(F.col("records")[0][spec.key].isNull(), f"missing_{spec.key}")
+    return parsed.withColumn("reason", F.coalesce("reason", no_key))
 
 
 def _parse_orders(lines: DataFrame) -> DataFrame:
-    def parse_item(fields: Column) -> Column:
-        values = _json_values(fields, ORDERS, ORDER_ITEM_FIELDS)
-        fault = F.when(fields.isNull(), "bad_lines").otherwise(first_fault(values))
-        return record_of(values).withField("fault", fault)
-
-    def as_record(item: Column) -> Column:
-        sources = {name: F.col("order") if name in ORDER_FIELDS else item for name in ORDERS.sent_schema.names}
-        return F.struct(*(source[name].alias(name) for name, source in sources.items()))
-
-    order = _json_values(F.col("fields"), ORDERS, ORDER_FIELDS)
-    items = F.transform(F.col("fields")["lines"].try_cast(f"array<{JSON_OBJECT}>"), parse_item)
-    parsed = with_json_object(lines, "raw_line", "fields").withColumns({"order": record_of(order), "items": items})
-    item_fault = F.expr("if(array_size(items) > 0, get(array_compact(items.fault), 0), 'bad_lines')")
-    return parsed.withColumns(
-        {"records": F.transform("items", as_record), "reason": F.coalesce(_not_json(), first_fault(order), item_fault)}
+    head = StructType([field for field in ORDERS.sent_schema if field.name in ORDER_FIELDS])
+    item = StructType([field for field in ORDERS.sent_schema if field.name not in ORDER_FIELDS])
+
+    def item_fault(fields: Column, record: Column) -> Column:
+        return F.when(fields.isNull(), "bad_lines").otherwise(json_fault(fields, record, item))
+
+    def order_line(record: Column) -> Column:
+        return _row_of(ORDERS, lambda name: (F.col("record") if name in ORDER_FIELDS else record)[name])
+
+    parsed = (
+        _with_json_record(lines, head)
+        .withColumn("item_fields", F.col("fields")["lines"].try_cast(f"array<{JSON_OBJECT}>"))
+        .withColumn("items", F.transform("item_fields", lambda fields: json_record(fields, item)))
     )
+    faults = F.array_compact(F.zip_with("item_fields", "items", item_fault))
+    fault = F.when(F.array_size("items") > 0, F.get(faults, 0)).otherwise("bad_lines")
+    return parsed.withColumns({"records": F.transform("items", order_line), "reason": F.coalesce("reason", fault)})
 
 
 SALES_FEED = Feed("sales", SALES, _parse_sales, has_header=True)

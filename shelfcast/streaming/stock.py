@@ -17,7 +17,7 @@ from shelfcast.operators.ledger import series_days
 from shelfcast.operators.promotions import PROMO_RANGE, promo_cover
 from shelfcast.operators.sales import daily_sales
 from shelfcast.operators.stockouts import stockout_days
-from shelfcast.session import cached
+from shelfcast.session import cached, measured
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.increments import on_days_of
 from shelfcast.streaming.runner import Batch, start
@@ -81,8 +81,8 @@ def keep_stockout_days(
         batch.append(daily, daily_sales(new.where("NOT is_snapshot")).sortWithinPartitions("d"))
         batch.append(position, inventory_position(new.where("is_snapshot"), promotions, calendar))
         on_those_days = on_days_of(new)
-        totals = matching(series_days(daily.read(on_those_days)), new, SERIES_DAY)
-        batch.upsert(stockouts, stockout_days(totals, position.read(on_those_days)), SERIES_DAY)
+        with measured(matching(series_days(daily.read(on_those_days)), new, SERIES_DAY)) as totals:
+            batch.upsert(stockouts, stockout_days(totals, position.read(on_those_days)), SERIES_DAY)
 
     return start(_beside(snapshots, lines), warehouse, "stockout_daily", on_batch, interval)
 
