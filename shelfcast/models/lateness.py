@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal
 from shelfcast.functions.keys import ORDER_LINE, filled, join_null_safe
+from shelfcast.session import cached
+from shelfcast.sources.tables import Table
 
 TRAITS = ("store_id", "sku_id", "category", "weekday")
 N_FOLDS = 5
@@ -20,6 +22,8 @@ N_FOLDS = 5
 PRIOR_LINES = 30
 RIDGE_PENALTY = 1e-3
 
+_FEATURES = [f"{trait}_record" for trait in TRAITS]
+
 
 def labelled_lines(lines: DataFrame, skus: DataFrame, through: date) -> DataFrame:
     """Promised order lines with `missed`, their traits and, up to `through`, a training `fold`.
@@ -32,54 +36,64 @@ def labelled_lines(lines: DataFrame, skus: DataFrame, through: date) -> DataFram
         "promised_date",
         F.expr("if(delivered_date <= promised_date, 0, 1) AS missed"),
         F.expr("lower(trim(category)) AS category"),
-        F.weekday("promised_date").alias("weekday"),
+        F.dayname("promised_date").alias("weekday"),
         F.when(trains, F.pmod(F.xxhash64("po_id"), N_FOLDS)).alias("fold"),
     )
 
 
-def with_track_records(lines: DataFrame, overall: float) -> DataFrame:
-    """Add for each trait by how much its miss rate among the training lines exceeds the `overall` one.
+def track_records(training: DataFrame, overall: float) -> DataFrame:
+    """Per `trait` and `value`, by how much its miss rate exceeds the `overall` one.
 
-    One number per trait keeps the model small however many SKUs there are. A training line's own fold
-    is left out of its rates, or the model would learn to trust them more than later lines deserve.
+    One number per trait keeps the classifier small however many SKUs there are. The row of a `fold`
+    leaves that fold's own lines out, or the classifier would learn to trust the records too much. The
+    row without a fold rests on all training lines and serves the later ones.
     """
-    described = lines
-    for trait in TRAITS:
-        folds = lines.groupBy(trait, "fold").agg(
-            F.count("fold").alias("n"), F.expr("count_if(missed = 1 AND fold IS NOT NULL) AS n_missed")
-        )
-        n, n_missed = (F.sum(name).over(Window.partitionBy(trait)) - F.col(name) for name in ("n", "n_missed"))
-        records = folds.select(trait, "fold", ((n_missed - n * overall) / (n + PRIOR_LINES)).alias(f"{trait}_record"))
-        described = join_null_safe(described, records, [trait, "fold"], "left")
-    return described
+    key = ["trait", "value"]
+    traits = training.unpivot(["fold", "missed"], list(TRAITS), *key)
+    counts = traits.groupingSets([[*key, "fold"], key], *key, "fold").agg(
+        F.count("*").alias("n"), F.sum("missed").alias("n_missed")
+    )
+    n, n_missed = (
+        F.max(name).over(Window.partitionBy(*key)) - F.expr(f"if(fold IS NULL, 0, {name})")
+        for name in ("n", "n_missed")
+    )
+    return counts.select(*key, "fold", ((n_missed - n * overall) / (n + PRIOR_LINES)).alias("record"))
 
 
-def overall_miss_rate(lines: DataFrame) -> float | None:
-    """The share of the training lines that missed; None without any."""
-    return lines.where(filled("fold")).agg(F.avg("missed")).first()[0]
+def _described(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the record of each trait, 0 for a value that no training line has."""
+    for trait, feature in zip(TRAITS, _FEATURES):
+        own = records.where(F.col("trait") == trait).selectExpr(f"value AS {trait}", "fold", f"record AS {feature}")
+        lines = join_null_safe(lines, own, [trait, "fold"], "left")
+    return lines.fillna(0.0, _FEATURES)
 
 
 @dataclass(frozen=True)
 class LatenessModel:
-    """Logistic regression on the track records; a constant if the training lines aren't of both kinds."""
+    """Logistic regression on track records; the `overall` rate if the training lines aren't of both kinds."""
 
     overall: float
+    records: DataFrame
     pipeline: PipelineModel | None
 
     @classmethod
-    def fit(cls, described: DataFrame, overall: float | None) -> LatenessModel:
-        if overall in (None, 0, 1):
-            return cls(0.5 if overall is None else overall, None)
-        assembler = VectorAssembler(inputCols=[f"{trait}_record" for trait in TRAITS], outputCol="features")
+    def fit(cls, lines: DataFrame, record_table: Table) -> LatenessModel:
+        """Learn from the `labelled_lines` that have a fold, keeping their track records in `record_table`."""
+        training = lines.where(filled("fold"))
+        n_lines, overall = training.selectExpr("count(*)", "coalesce(avg(missed), 0.5)").first()
+        records = record_table.replace(track_records(training, overall), {"overall": overall})
+        if not n_lines or overall in (0, 1):
+            return cls(overall, records, None)
+        assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
         regression = GeneralizedLinearRegression(labelCol="missed", family="binomial", regParam=RIDGE_PENALTY)
-        fitted = regression.fit(assembler.transform(described.where(filled("fold"))))
-        return cls(overall, PipelineModel([assembler, fitted]))
+        with cached(assembler.transform(_described(training, records)).select("features", "missed")) as rows:
+            return cls(overall, records, PipelineModel([assembler, regression.fit(rows)]))
 
-    def score(self, described: DataFrame) -> DataFrame:
-        """The lines after the training period, each with its `miss_probability`."""
-        later = described.where(~filled("fold"))
+    def score(self, lines: DataFrame) -> DataFrame:
+        """The `labelled_lines` after the training period, each with its `miss_probability`."""
+        later = lines.where(~filled("fold"))
         if self.pipeline is None:
             predicted = later.withColumn("prediction", F.lit(self.overall))
         else:
-            predicted = self.pipeline.transform(later)
+            predicted = self.pipeline.transform(_described(later, self.records))
         return predicted.selectExpr(*ORDER_LINE, "promised_date", "missed", "round(prediction, 6) AS miss_probability")

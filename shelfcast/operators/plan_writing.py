@@ -20,6 +20,7 @@ from shelfcast.operators.cover import MEDIUM_RISK_DAYS
 TextModel = Callable[[Sequence[str]], Sequence[str | None]]
 
 CONTEXT_DAYS = 28
+JSON_OPTIONS = {"ignoreNullFields": "false"}
 PROMPTS_PER_CALL = 16
 INSTRUCTION = (
     "You plan stock for a retail chain. The facts below describe one product in one store that is about "
@@ -34,7 +35,7 @@ def at_risk(latest: DataFrame) -> DataFrame:
 
 
 def with_context(series: DataFrame, recent_days: DataFrame, order_lines: DataFrame, skus: DataFrame) -> DataFrame:
-    """Add `context`: one JSON document of the series' stock, recent sales and open orders. It holds no cost.
+    """Add the series' stock, recent sales and open orders, but no cost, as `facts` and, in JSON, as `context`.
 
     Only the open orders of `series` are gathered, so no list is longer than a document requires.
     """
@@ -52,8 +53,8 @@ def with_context(series: DataFrame, recent_days: DataFrame, order_lines: DataFra
         *series.columns,
         F.size("sales").alias("n_sales"),
         F.size("open_orders").alias("n_open_orders"),
-        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("context"),
-    )
+        F.struct(*fields).alias("facts"),
+    ).withColumn("context", F.to_json("facts", JSON_OPTIONS))
 
 
 def with_model_answer(contexts: DataFrame, open_model: Callable[[], TextModel] | None) -> DataFrame:

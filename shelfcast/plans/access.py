@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from shelfcast.functions.rows import stack
 from shelfcast.operators import access
 from shelfcast.session import cached
 from shelfcast.sources.inputs import Inputs, workspace
+from shelfcast.sources.tables import Table
+from shelfcast.sources.warehouse import Warehouse
 
 STANDARD_ROLES = ("viewer", "planner", "dataeng", "admin")
 APP_READERS = ("user_02", "desk_a")
@@ -31,12 +35,17 @@ def masked_sku_costs(spark: SparkSession, source: str, readers: Sequence[str] =
 def secure_app_view(
     spark: SparkSession, source: str, output: str | None = None, readers: Sequence[str] = APP_READERS
 ) -> DataFrame:
-    """Publish the daily sales that each of `readers` may see as its own slice of `app.reader_sales`.
+    """Publish to the app layer the daily sales that each of `readers` may see, with cost if it may see that.
 
-    A slice is a folder of its own, and its files hold no row or cost that is hidden from its reader.
+    Each reader has a table of its own, whose files hold nothing that is hidden from it.
     """
     inputs, warehouse = workspace(spark, source, output)
-    table = warehouse.table("app", "reader_sales")
     readers, rights = sorted(set(readers)), access.resolve_rights(inputs.grants)
     with cached(access.secure_daily_sales(inputs.sales, rights, inputs.stores, inputs.skus, readers)) as served:
-        return stack(table.put_slice(reader, served.where(F.col("reader") == reader)) for reader in readers)
+        return stack(reader_table(warehouse, name).replace(served.where(F.col("reader") == name)) for name in readers)
+
+
+def reader_table(warehouse: Warehouse, reader: str) -> Table:
+    """A reader's table, on which to grant it access. The digest keeps apart names that differ only slightly."""
+    plain, digest = re.sub("[^a-z0-9]+", "_", reader.lower()), hashlib.sha256(reader.encode()).hexdigest()
+    return warehouse.table("app", f"sales_for_{plain}_{digest[:16]}")

@@ -54,15 +54,13 @@ def late_delivery_model(
 ) -> DataFrame:
     """Store in `ml.delivery_risk` how likely the lines promised in the last `n_months` were to miss their date.
 
-    The classifier learns from the lines promised before those months and is saved in the model area.
+    The classifier learns from the lines promised before those months. It is saved in the model area, and
+    the miss rates of stores, SKUs, categories and weekdays that it works from in `ml.delivery_track_records`.
     """
     inputs, warehouse = workspace(spark, source, output)
     through = month_start(as_of, 1 - n_months) - timedelta(1)
     due = orders.current_lines(inputs.orders).where(F.col("promised_date") <= day_literal(as_of))
     with cached(lateness.labelled_lines(due, inputs.skus, through)) as lines:
-        overall = lateness.overall_miss_rate(lines)
-        described = lateness.with_track_records(lines, overall or 0.0)
-        described = warehouse.table("features", "delivery_features").replace(described)
-    model = lateness.LatenessModel.fit(described, overall)
-    marks = {"model": save_pipeline(warehouse, "late_delivery", model.pipeline), "overall_miss_rate": model.overall}
-    return warehouse.table("ml", "delivery_risk").replace(model.score(described), marks)
+        model = lateness.LatenessModel.fit(lines, warehouse.table("ml", "delivery_track_records"))
+        marks = {"model": save_pipeline(warehouse, "late_delivery", model.pipeline)}
+        return warehouse.table("ml", "delivery_risk").replace(model.score(lines), marks)

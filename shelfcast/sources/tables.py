@@ -55,6 +55,7 @@ class Table:
         return self._current().number > 0
 
     def marks(self) -> dict[str, Any]:
+        """The notes that writers have left with the present rows."""
         return self._current().marks
 
     def slice_names(self) -> list[str]:
@@ -85,6 +86,7 @@ class Table:
         return standing.where("_change IS DISTINCT FROM 'clear'").select(rows.columns)
 
     def read_slice(self, name: str) -> DataFrame:
+        """The rows that were last put under `name`."""
         version = self._existing()
         return self._scan([version.slices[name]], StructType.fromJson(version.schema))
 

@@ -46,6 +46,7 @@ class Warehouse:
         return Table(self.root / layer / name)
 
     def declared(self, spec: TableSpec) -> Table:
+        """A declared table, in the layer that its declaration names."""
         return self.table(spec.layer, spec.name)
 
     def staged(self, spec: TableSpec) -> Table:
@@ -60,6 +61,7 @@ class Warehouse:
         return table
 
     def area(self, name: str) -> Location:
+        """One of the `FILE_AREAS`."""
         return self.root / FILE_AREAS[name] / name
 
     def create_layers(self) -> None:

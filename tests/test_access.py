@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from shelfcast.operators.access import resolve_rights
-from shelfcast.plans.access import secure_app_view
+from shelfcast.plans.access import reader_table, secure_app_view
 from shelfcast.sources.schemas import GRANTS, SALES, SKUS, STORES
 from tests.building import bag, frame, values, write_source
 
@@ -15,17 +15,19 @@ def test_rights_travel_up_long_chains_and_around_cycles_but_never_down(spark):
     )
 
 
-def test_a_readers_files_hold_nothing_hidden_and_a_revoked_grant_empties_them(spark, tmp_path, warehouse):
+def test_a_readers_table_holds_nothing_hidden_and_a_revoked_grant_empties_it(spark, tmp_path, warehouse):
     tables = {
         STORES: [("S1", None, "North", None, None), ("S2", None, "South", None, None), ("S3", None, None, None, None)],
         SKUS: [("K1", None, None, None, "1.005", 2)],
         SALES: [("2024-03-01", store, "K1", 1, 2) for store in ("S1", "S2", "S3")],
         GRANTS: [("clerk", "REGION", "North"), ("buyer", "REGION", "South"), ("buyer", "ROLE", "planner")],
     }
-    readers = ["buyer", "clerk", "stranger"]
+    readers = ["buyer", "clerk", "../Clerk"]
+
+    def published() -> list:
+        return [values(reader_table(warehouse, reader).read(), "store_id", "cost") for reader in readers]
+
     secure_app_view(spark, write_source(tmp_path / "granted", tables), warehouse.root.path, readers)
-    published = warehouse.table("app", "reader_sales")
-    files = [spark.read.parquet((published.location / folder).path) for folder in published.folders()]
-    assert [values(rows, "store_id", "cost") for rows in files] == [bag(("S2", 1.01)), bag(("S1", None)), bag()]
+    assert published() == [bag(("S2", 1.01)), bag(("S1", None)), bag()]
     secure_app_view(spark, write_source(tmp_path / "revoked", {**tables, GRANTS: []}), warehouse.root.path, ["buyer"])
-    assert values(published.read(), "reader") == bag(("clerk",))
+    assert published() == [bag(), bag(("S1", None)), bag()]

@@ -33,6 +33,8 @@ def test_bootstrap_builds_a_described_warehouse_that_jobs_can_read(spark, awkwar
     assert spark.table("chain_ml.model_registry").count() == 0
     assert_same_rows(spark.table("chain_bronze.fact_sales_raw"), Inputs(spark, awkward_source).sales)
     assert_same_rows(derived.sales_daily(spark, warehouse.root.path), stated("sales_daily", awkward_source))
+    with pytest.raises(ValueError, match="from itself"):
+        loading.warehouse_bootstrap(spark, warehouse.root.path, warehouse.root.path + "/")
 
 
 def test_bootstrap_loads_nothing_if_a_dimension_key_is_null(spark, tmp_path, warehouse):
