@@ -101,8 +101,9 @@ def realised_savings(
     Nothing records which plans were carried out, so `carried_out` is read from the facts: goods came in
     after a reorder or transfer, or the price paid fell after a markdown. It is null for an exposure,
     which leaves no trace, and where the facts are missing. `realised_saving`, given only for plans
-    carried out, is the fall in lost sales plus the fall in the cost of holding stock. This is a
-    before-and-after comparison; only a trial with control stores shows that the plan was the cause.
+    carried out, is the fall in lost sales plus the fall in the cost of holding stock, each as a daily
+    mean over the days with a stock count times `n_days`. This is a before-and-after comparison; only a
+    trial with control stores shows that the plan was the cause.
     """
     plans = current_plans(plans).withColumn("decided_on", F.to_date("created_at"))
     changes = _before_and_after(plans, sales, snapshots, n_days)

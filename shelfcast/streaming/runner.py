@@ -18,7 +18,9 @@ def read_arrivals(landing: Location, spec: TableSpec) -> DataFrame:
     """The stream of Parquet files that arrive anywhere under `landing/<table name>`."""
     folder = landing / spec.name
     folder.make_folder()
-    return landing.spark.readStream.schema(spec.schema).parquet(folder.path, recursiveFileLookup=True)
+    # By default Spark passes over a file whose own time stamp is a week older than the newest one's.
+    reader = landing.spark.readStream.schema(spec.schema).option("maxFileAge", "36500d")
+    return reader.parquet(folder.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

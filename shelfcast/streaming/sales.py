@@ -89,6 +89,7 @@ def keep_demand_features(
             position.replace(position_days(snapshots, promotions, calendar))
         days = feature_days_from_silver(_daily_sales_in_parts(new, batch), position.read(), calendar)
         with measured(_changed_series(new)) as changed:
+            # Spark can move the semi-join down to the scans; the inner join only adds `changed_from`.
             days = join_null_safe(matching(days, changed, SERIES), changed, SERIES, "inner")
             batch.upsert(features, demand_features(days).where("d >= changed_from").drop("changed_from"), SERIES_DAY)
 

@@ -23,7 +23,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     listing = capsys.readouterr().out
-    assert all(name in listing for name in JOBS)
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if name not in listing or f"| `{name}` |" not in readme] == []
 
 
 def test_a_job_saves_its_result(spark, awkward_source, tmp_path):

@@ -12,9 +12,9 @@ from pyspark.ml import PipelineModel
 from shelfcast.functions.keys import ORDER_LINE, SERIES, SERIES_DAY
 from shelfcast.models.classical import trend_seasonal_forecast
 from shelfcast.plans import delivery, forecasts
-from shelfcast.sources.schemas import ORDERS, SALES
+from shelfcast.sources.schemas import CALENDAR, ORDERS, SALES
 from tests.awkward import awkward_tables
-from tests.building import day, days, frame, values, write_source
+from tests.building import calendar_rows, day, days, frame, values, write_source
 from tests.comparing import assert_same_rows, data_folder, stated
 
 NEW_YEAR = day("2025-01-01")
@@ -180,3 +180,23 @@ def test_miss_probabilities_ignore_how_the_later_lines_turned_out(spark, tmp_pat
     chances = scored("punctual", "2024-11-04")
     assert chances == scored("undelivered", None)
     assert chances["S0"] > chances["new"] > chances["S1"]
+
+
+@pytest.mark.parametrize(
+    "sold",
+    [
+        dict.fromkeys(days("2024-12-01", "2025-01-05"), 3),
+        dict.fromkeys(days("2024-12-01", "2025-01-05"), 0),
+        dict.fromkeys(days("2024-12-01", "2025-01-05"), -2),
+        {day("2024-12-30"): 3},
+        {day("2025-01-02"): 3},
+    ],
+    ids=["constant", "zeros", "returns", "one day to learn from", "none to learn from"],
+)
+def test_the_pooled_model_stays_sensible_with_nothing_to_learn(spark, tmp_path, sold):
+    tables = {
+        SALES: [(str(d), "S1", "K1", qty, 0) for d, qty in sold.items()],
+        CALENDAR: calendar_rows(days("2024-12-01", "2025-01-05")),
+    }
+    rows = forecasts.forecast_global_model(spark, write_source(tmp_path, tables)).collect()
+    assert rows and all(0 <= row.forecast <= 3 for row in rows)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import inspect
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -98,12 +99,14 @@ def test_a_backfilled_stream_goes_on_live_and_a_second_backfill_adds_nothing(spa
     assert values(daily) == bag(("2024-03-01", "S1", "K1", 2, 4))
 
 
-def test_a_running_stream_picks_up_files_as_they_land(spark, warehouse, empty_source):
+def test_a_running_stream_picks_up_files_as_they_land_however_old(spark, warehouse, empty_source):
     query = STREAMS["current_stock"].start(Inputs(spark, empty_source), warehouse, interval="1 second")
     try:
         for name, count in (("newer", ("2024-03-02", "S1", "K1", 0, 6)), ("older", ("2024-03-01", "S1", "K1", 9, 0))):
             draft = Path(warehouse.area("landing").path) / SNAPSHOTS.name / "_draft"
             write_table(draft, SNAPSHOTS, [count])
+            if name == "older":
+                os.utime(draft, (1_000_000_000, 1_000_000_000))
             draft.rename(draft.with_name(f"{name}.parquet"))
             query.processAllAvailable()
     finally:
