@@ -27,6 +27,8 @@ from shelfcast.sources.locations import Location
 Marks = Mapping[str, Any]
 Narrow = Callable[[DataFrame], DataFrame]
 
+# Repeated rows compress to almost nothing; without a limit, one task could be handed billions to read.
+MAX_ROWS_PER_FILE = 10_000_000
 MAX_SLICES = 32
 MAX_PATCHES = 16
 # Patches are folded into the table at this multiple of its size, or at the lower one if they are many.
@@ -179,7 +181,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
-        rows.write.parquet((self.location / folder).path)
+        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet((self.location / folder).path)
         return folder
 
     def _current(self) -> _Version:
