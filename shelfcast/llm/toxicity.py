@@ -2,7 +2,8 @@
 
 Abuse is a few words in a long text, so over all words a text's nearest neighbours merely share its topic. The
 vectors therefore span only the terms whose presence depends on the label. Within that space the search is
-exact. The neighbours vote with weights that fall with their distance, a logistic curve fitted to left-out
+exact. The neighbours vote with weights that fall with their distance and rise with the share of the text that
+lies in that space, so one stray term in a long text counts for little. A logistic curve fitted to left-out
 examples turns the vote into a probability, and the neighbours and terms are returned as evidence.
 """
 
@@ -28,7 +29,7 @@ MAX_POSTINGS = 4_000_000
 # The log-likelihood ratio that chance exceeds for one term in ten thousand.
 MIN_ASSOCIATION = 15.1
 # Added to each neighbour's distance, and to each side's votes, so that neither can be zero.
-DISTANCE_FLOOR, VOTE_FLOOR = 0.05, 1.0
+DISTANCE_FLOOR, VOTE_FLOOR = 0.5, 0.1
 EVIDENCE_TERMS = 5
 _SCORED = (
     "doc_id long, score double, vote double, terms array<string>, "
@@ -50,20 +51,26 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, k: int = 15, max_examples: int = 50_000, max_terms: int = 2048
+    docs: DataFrame,
+    labels: DataFrame,
+    k: int = 15,
+    max_examples: int = 50_000,
+    max_terms: int = 2048,
+    min_lift: float = 16,
 ) -> ToxicityModel:
     """Index the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks. Null labels are ignored.
 
     The fit sees a bounded sample: at most `max_examples` labelled documents, chosen by hash, which together have
     at most `MAX_POSTINGS` postings of at most `max_terms` terms. Document frequencies are counted over all `docs`.
-    Equal texts are one example, toxic if any of them is. Without labels, every text scores one half.
+    A term must be `min_lift` times as common among toxic examples as among harmless ones. Equal texts are one
+    example, toxic if any of them is. Without labels, every text scores one half.
     """
     texts = id_and_text(docs)
     marked = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
     sample = marked.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     distinct = texts.join(F.broadcast(sample), "doc_id").groupBy(F.xxhash64("text").alias("draw"))
     examples = stored(distinct.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
-    vocabulary = _telling_terms(texts.join(F.broadcast(examples), "doc_id"), max_terms)
+    vocabulary = _telling_terms(texts.join(F.broadcast(examples), "doc_id"), max_terms, min_lift)
 
     counts = stored(_term_counts(texts, vocabulary))
     frequency = dict(counts.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
@@ -106,7 +113,7 @@ def terms_of(texts: pa.Array) -> Units:
     return words.split(pc.split_pattern(pc.if_else(has_stem, both, words.distinct), " "))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+def _telling_terms(examples: DataFrame, max_terms: int, min_lift: float) -> pa.Array:
     """The terms that toxic examples hold more often than harmless ones, by Dunning's log-likelihood ratio."""
 
     def presence(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -131,7 +138,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         .where(F.length("term") <= LONGEST_TERM)
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(harmless).alias("harmless"))
-        .where((toxic * all_harmless > harmless * all_toxic) & (association >= MIN_ASSOCIATION))
+        .where((toxic * all_harmless > harmless * all_toxic * min_lift) & (association >= MIN_ASSOCIATION))
         .orderBy(association.desc(), "term")
         .limit(max_terms)
     )
@@ -139,16 +146,22 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
 
 
 def _count_terms(batch: pa.RecordBatch, vocabulary: pa.Array) -> pa.RecordBatch:
-    rows, terms, counts = terms_of(batch["text"]).only(vocabulary).frequencies()
+    """Each text's `terms` of the vocabulary, their `counts`, and the `share` of all its terms that they make up."""
+    all_terms = terms_of(batch["text"])
+    known = all_terms.only(vocabulary)
+    rows, terms, counts = known.frequencies()
     starts = np.searchsorted(rows, np.arange(len(batch) + 1))
-    return pa.record_batch({"doc_id": batch["doc_id"], "terms": lists(starts, terms), "counts": lists(starts, counts)})
+    share = np.diff(known.offsets) / np.maximum(np.diff(all_terms.offsets), 1)
+    return pa.record_batch(
+        {"doc_id": batch["doc_id"], "terms": lists(starts, terms), "counts": lists(starts, counts), "share": share}
+    )
 
 
 def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     def counted(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (_count_terms(batch, vocabulary) for batch in by_size(batches))
 
-    return texts.mapInArrow(counted, "doc_id long, terms array<long>, counts array<long>")
+    return texts.mapInArrow(counted, "doc_id long, terms array<long>, counts array<long>, share double")
 
 
 def _unit_vectors(rows: pa.RecordBatch | pa.Table, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,7 +195,8 @@ def _score_batch(batch: pa.RecordBatch, model: ToxicityModel, leave_self_out: bo
         nearest[row, : len(found)], cosines[row, : len(found)] = found, scores
 
     rows, cosines, nearest = np.nonzero(nearest >= 0)[0], cosines[nearest >= 0], nearest[nearest >= 0]
-    is_toxic, strength = model.is_toxic[nearest], cosines / (1 - cosines + DISTANCE_FLOOR)
+    is_toxic = model.is_toxic[nearest]
+    strength = cosines / (1 - cosines + DISTANCE_FLOOR) * np.sqrt(batch["share"].to_numpy())[rows]
     toxic, harmless = (np.bincount(rows[side], strength[side], count) + VOTE_FLOOR for side in (is_toxic, ~is_toxic))
     votes, (intercept, slope) = np.log(toxic / harmless), model.calibration
 
