@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.frames import id_and_text, stored, without
 
 # A word, a number with its separators, or a sign that stands for a unit.
-TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]"
+TOKEN = r"\p{L}[\p{L}\p{M}]*|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]"
 PLACEHOLDERS = NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
 # English numerals.
