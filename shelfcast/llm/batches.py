@@ -34,6 +34,11 @@ def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_objects(strings: pa.Array) -> list:
+    """Texts or bytes as Python objects, many times faster than by `to_pylist`."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection on 64-bit words in which every bit affects all others."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.batches import Units, owners, places_in, ranges, running
+from shelfcast.llm.batches import Units, as_objects, owners, places_in, ranges, running
 
 HASH_BITS = 18
 LONGEST_GRAM, LONGEST_AFFIX = 3, 4
@@ -57,7 +57,7 @@ class ChainModel:
     def _features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word's number and a feature that it has."""
         lengths = pc.utf8_length(words).to_numpy()
-        letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4").astype(np.uint64)
+        letters = np.frombuffer("".join(as_objects(words)).encode("utf-32-le"), "<u4").astype(np.uint64)
         word_of, before = owners(running(lengths)), ranges(0, lengths)
         rest = lengths[word_of] - before
         entries = places_in(words, self.lexicon)

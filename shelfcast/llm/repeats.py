@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest, xxh128_digest
 
-from shelfcast.llm.batches import Batches, by_size, owners, ranges, running, scrambled, spaced_words
+from shelfcast.llm.batches import Batches, as_objects, by_size, owners, ranges, running, scrambled, spaced_words
 from shelfcast.llm.frames import id_and_text
 
 _ANCHORS = "doc_id long, position long, left long, right long, seed long, is_first boolean, is_repeated boolean"
@@ -81,7 +81,7 @@ def _anchors(batches: Batches, min_words: int, seed_words: int) -> Iterator[pa.R
         starts = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - min_words + 1, 0))
         if not len(starts):
             continue
-        hashes = np.fromiter(map(xxh64_intdigest, words.distinct.cast(pa.binary()).to_pylist()), np.uint64)[words.codes]
+        hashes = np.fromiter(map(xxh64_intdigest, as_objects(words.distinct.cast(pa.binary()))), np.uint64)[words.codes]
         seeds = np.zeros(len(hashes) - seed_words + 1, np.uint64)
         for step in range(seed_words):
             seeds = seeds * np.uint64(0x9E3779B97F4A7C15) + hashes[step : step + len(seeds)]

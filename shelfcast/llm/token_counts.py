@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Batches, by_size, places_in
+from shelfcast.llm.batches import Batches, as_objects, by_size, places_in
 from shelfcast.llm.frames import id_and_text, stored
 from shelfcast.llm.tokenizing import SPECIAL, TokenizerFile
 
@@ -35,7 +35,7 @@ def piece_counts(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def with_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
         split = tokenizer.load().model.tokenize
         for batch in batches:
-            pieces = [1 if word == SPECIAL else len(split(word)) for word in batch["pre_token"].to_pylist()]
+            pieces = [1 if word == SPECIAL else len(split(word)) for word in as_objects(batch["pre_token"])]
             yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
     partial = id_and_text(docs).select("text").mapInArrow(occurrences, "pre_token string, occurrences long")

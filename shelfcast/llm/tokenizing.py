@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from shelfcast.llm.batches import Units, lists, places_in, running
+from shelfcast.llm.batches import Units, as_objects, lists, places_in, running
 
 # Stands for any special token among pre-tokens; no real pre-token is empty.
 SPECIAL = ""
@@ -105,7 +105,7 @@ class _Memo:
         places = places_in(chunks, self._chunks).copy()
         new = chunks.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(new))
-        calls = (new.slice(start, CHUNKS_PER_CALL).to_pylist() for start in range(0, len(new), CHUNKS_PER_CALL))
+        calls = (as_objects(new.slice(start, CHUNKS_PER_CALL)) for start in range(0, len(new), CHUNKS_PER_CALL))
         results = pa.concat_arrays([self._results, *map(self._compute, calls)])
         if self._chunks.nbytes + new.nbytes + results.nbytes <= MEMO_BYTES:
             self._chunks, self._results = pa.concat_arrays([self._chunks, new]), results
