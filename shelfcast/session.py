@@ -18,6 +18,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITION_DAYS_SETTING = "spark.shelfcast.partitionDays"
+KEY_BUCKETS_SETTING = "spark.shelfcast.keyBuckets"
 CONCURRENT_ACTIONS = 8
 
 DEFAULT_SETTINGS = {
@@ -60,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="shelfcast-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -68,6 +70,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def partition_days(spark: SparkSession) -> int:
+    """The days per partition of a new table: one, but on a single machine enough to keep files from being tiny."""
+    return int(spark.conf.get(PARTITION_DAYS_SETTING, "32" if _is_one_machine(spark) else "1"))
+
+
+def key_buckets(spark: SparkSession) -> int:
+    """The number of hash buckets of a new table that is changed key by key."""
+    return int(spark.conf.get(KEY_BUCKETS_SETTING, "4" if _is_one_machine(spark) else "1024"))
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder under the shared one."""
     return f"{shared_folder(spark).rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
@@ -82,6 +98,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """`rows`, computed once into the shared folder. Later plans know their true size."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several actions read them, and release them afterwards."""
