@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Batches
-from shelfcast.llm.frames import look_up, stored
+from shelfcast.llm.frames import look_up
+from shelfcast.session import stored
 
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import id_and_text, stored, without
+from shelfcast.llm.frames import id_and_text, without
+from shelfcast.session import stored
 
 # A word, a number with its separators, or a sign that stands for a unit.
 TOKEN = r"\p{L}[\p{L}\p{M}]*|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]"

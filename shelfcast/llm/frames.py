@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import scratch_folder
+from shelfcast.session import stored
 
 LANES = 4096
 
@@ -21,13 +21,6 @@ def id_and_text(docs: DataFrame, *others: Column | str) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("long"), text.alias("text"), *others)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """`rows`, computed once into the shared folder. Later plans know their true size."""
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """`docs` less those with a `doc_id` in `rejected`. If these are few, Spark shuffles no text."""
     ids = stored(rejected.select("doc_id"))

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Batches, by_size, scrambled
-from shelfcast.llm.frames import id_and_text, identified, spare_name, stored, with_offsets
+from shelfcast.llm.frames import id_and_text, identified, spare_name, with_offsets
+from shelfcast.session import stored
 
 MAX_SOURCES = 100_000
 BLOCKS_PER_SHARD = 256

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Batches, running
 from shelfcast.llm.decontamination import flag_contaminated
-from shelfcast.llm.frames import stored
 from shelfcast.llm.language import fit_language_model, identify_languages
 from shelfcast.llm.mixing import Mix, plan_mix, source_names
 from shelfcast.llm.repeats import remove_repeats
@@ -24,7 +23,7 @@ from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.tokenizing import TokenizerFile
 from shelfcast.llm.toxicity import fit_toxicity_model, score_toxicity
 from shelfcast.llm.vector_search import approximation_file, fixed_point, top_inner_products
-from shelfcast.session import scratch_folder
+from shelfcast.session import scratch_folder, stored
 
 TOXIC_FROM = 0.7
 END_ID = 1

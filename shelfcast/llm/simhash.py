@@ -13,8 +13,9 @@ from xxhash import xxh64_intdigest
 
 from shelfcast.llm.batches import Batches, by_size
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.frames import id_and_text, look_up, stored
+from shelfcast.llm.frames import id_and_text, look_up
 from shelfcast.llm.golay import MAX_DISTANCE, GolayHasher, flips
+from shelfcast.session import stored
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 16

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Batches, as_objects, by_size, places_in
-from shelfcast.llm.frames import id_and_text, stored
+from shelfcast.llm.frames import id_and_text
 from shelfcast.llm.tokenizing import SPECIAL, TokenizerFile
+from shelfcast.session import stored
 
 COMMON_PRE_TOKEN_BYTES = 64
 

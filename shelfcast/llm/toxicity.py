@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Batches, Units, by_size, letter_words, lists, owners, ranges, running
 from shelfcast.llm.block_max import BlockMaxIndex
-from shelfcast.llm.frames import id_and_text, stored
+from shelfcast.llm.frames import id_and_text
+from shelfcast.session import stored
 
 STEM_LETTERS = 5
 LONGEST_TERM = 64

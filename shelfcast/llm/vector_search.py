@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Batches, lists
-from shelfcast.llm.frames import stored
-from shelfcast.session import scratch_folder
+from shelfcast.session import scratch_folder, stored
 
 BLOCK_VECTORS = 4096
 QUERIES_AT_ONCE = 256
