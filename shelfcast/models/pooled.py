@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal
-from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
+from shelfcast.functions.keys import SERIES, SERIES_DAY
 from shelfcast.functions.numbers import or_zero, ratio
 from shelfcast.functions.windows import Trailing, along_series, per_series
 
 RIDGE_PENALTY = 1e-4
-# A day counts for at most this many of the series' typical selling days, however large a bulk buy is.
+# Beyond this many of a series' typical selling days, a day is a bulk buy, which says little about the next.
 BULK_FACTOR = 6
 HISTORY_COLUMNS = ["n_earlier", "baseline", "mean7", "mean28", "mean91", "promo7", "promo28"]
 
@@ -38,14 +38,15 @@ _TERMS = {
     "promoted_month": "promo28 * mean28",
 }
 # The variance of counts grows with their level, so a row is weighed down by its level.
-_WEIGHT = "1 / (1 + greatest(abs(mean7), abs(mean28), abs(mean91)))"
+_WEIGHT = "damping / (1 + greatest(abs(mean7), abs(mean28), abs(mean91)))"
 
 
-def with_history(dense: DataFrame) -> DataFrame:
+def with_history(dense: DataFrame, bulk_factor: float = BULK_FACTOR) -> DataFrame:
     """Dense days with what was known the evening before: `baseline`, the week's plain mean, and robust means.
 
-    These are means of `units`, the quantity with bulk buys and bulk returns tamed. `units` is null on a
-    series' first selling day, which has nothing to be compared with.
+    In these means a bulk buy or return counts as `bulk_factor` typical days, and a series' first selling day, which
+    has nothing to be compared with, not at all. Every row keeps its true `qty`. Its `damping`, 1 but for bulk, is the
+    Huber weight under which it pulls at a fit no harder than the largest ordinary day.
     """
     order = per_series().orderBy("day_no")
 
@@ -53,12 +54,12 @@ def with_history(dense: DataFrame) -> DataFrame:
         return or_zero(Trailing(order, oldest=n_days, newest=1, by_range=True).mean(value))
 
     days = dense.withColumns({"day_no": F.unix_date("d"), "log_qty": F.ln("qty")})
-    days = days.withColumn("most", BULK_FACTOR * _typical_sale(order))
+    days = days.withColumn("most", bulk_factor * _typical_sale(order))
     days = days.withColumn("units", F.expr("CASE WHEN most > 0 THEN least(greatest(qty, -most), most) END"))
     return days.select(
         *SERIES_DAY,
         "qty",
-        "units",
+        F.expr(f"1 / greatest(abs(qty) / coalesce(most, {bulk_factor}), 1) AS damping"),
         "is_holiday",
         "promo_active",
         (F.row_number().over(order) - 1).cast("long").alias("n_earlier"),
@@ -106,13 +107,13 @@ class PooledModel:
 
     @classmethod
     def fit(cls, history: DataFrame, through: date) -> PooledModel:
-        """Weighted least squares on the rows of `with_history` up to and including `through`."""
-        rows = _with_terms(history.where(filled("units") & (F.col("d") <= day_literal(through))))
+        """Weighted least squares on all rows of `with_history` up to and including `through`."""
+        rows = _with_terms(history.where(F.col("d") <= day_literal(through)))
         if rows.isEmpty():
             return cls(None)
         assembler = VectorAssembler(inputCols=list(_TERMS), outputCol="features")
         # Unlike LinearRegression, this estimator doesn't read the rows again for a summary.
-        regression = GeneralizedLinearRegression(labelCol="units", weightCol="weight", regParam=RIDGE_PENALTY)
+        regression = GeneralizedLinearRegression(labelCol="qty", weightCol="weight", regParam=RIDGE_PENALTY)
         return cls(PipelineModel([assembler, regression.fit(assembler.transform(rows))]))
 
     def forecast(self, history: DataFrame) -> DataFrame:
