@@ -51,7 +51,10 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     The parser stops after the first value. So the text is put in a list ahead of an end marker, which
     the parser reaches as the second element only if nothing follows that value.
+
+    Of a key that occurs twice the last value counts. Spark offers that only as a setting of the session.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marker = F.xxhash64(text)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]")))
     stands_alone = F.try_variant_get("_listed", "$[1]", "long") == marker

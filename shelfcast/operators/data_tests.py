@@ -17,6 +17,9 @@ from shelfcast.session import in_parallel
 
 # What lets a mere query act on the world, as it shows in an analysed plan: scripts and Java calls.
 _SIDE_EFFECTS = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
+# What shows there that a query reads stored rows.
+_STORED_ROWS = re.compile(r'"class":"[\w.]+\.(LogicalRelation|HiveTableRelation|DataSourceV2Relation|View)"')
+_QUOTED_OR_COMMENT = re.compile(r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`)|--[^\n]*|/\*.*?\*/""", re.DOTALL)
 
 
 class _Outcome(NamedTuple):
@@ -55,15 +58,41 @@ def _run_test(spark: SparkSession, sql_text: str, tables: Mapping[str, DataFrame
 
 def _offending_rows(spark: SparkSession, sql_text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The test's query over `tables`, which are bound for it alone and not as views of the session."""
-    query = sql_text.rstrip("; \t\r\n")
-    # `spark.sql` would run a command at once, so Spark's parser first has to accept the text as a query.
-    spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+    query = _without_terminator(sql_text)
+    _vet(spark, query, tables)
     bindings = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
     literal = query.replace("{", "{{").replace("}", "}}")
-    rows = spark.sql(f"WITH {bindings} SELECT * FROM (\n{literal}\n)", **tables)
-    if _SIDE_EFFECTS.search(rows._jdf.queryExecution().analyzed().toJSON()):
+    return spark.sql(f"WITH {bindings} SELECT * FROM (\n{literal}\n)", **tables)
+
+
+def _without_terminator(sql_text: str) -> str:
+    """The text up to any semicolons that only white space and comments follow."""
+    code = _QUOTED_OR_COMMENT.sub(lambda found: found[1] or " " * len(found[0]), sql_text)
+    end = len(code.rstrip("; \t\r\n"))
+    return sql_text[:end] if ";" in code[end:] else sql_text
+
+
+def _vet(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> None:
+    """Raise unless the text is one query that reads only `tables` and has no other effect.
+
+    It is analysed over stand-ins for the tables, in a session that has no views and opens no paths. Any stored
+    rows that it still reads are therefore not theirs.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    # `sql` would run a command at once, so Spark's parser first has to accept the text as a query.
+    session._jsparkSession.sessionState().sqlParser().parseQuery(query)
+
+    def stand_in(name: str) -> str:
+        columns = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in tables[name].dtypes)
+        return f"{name} AS (SELECT {columns})"
+
+    trial = session.sql(f"WITH {', '.join(map(stand_in, tables))} SELECT * FROM (\n{query}\n)")
+    plan = trial._jdf.queryExecution().analyzed().toJSON()
+    if _SIDE_EFFECTS.search(plan):
         raise PermissionError("a test may not run scripts or call Java methods")
-    return rows
+    if _STORED_ROWS.search(plan):
+        raise PermissionError("a test may read only the dimensions and facts")
 
 
 def blocking_alerts(results: DataFrame) -> DataFrame:

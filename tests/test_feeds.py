@@ -72,6 +72,8 @@ def test_inventory_lines(spark):
         '{"on_hand":-2.1255}': [(None, None, None, -2.126, None)],
         ' {"sku_id":"K-\\u00c9","store_id":" ","on_order":1e2,"ON_HAND":"x"} ': [(None, None, "K-É", None, 100)],
         '{"on_hand":null}': [(None,) * 5],
+        '{"store_id":"S","on_hand":1,"x":1,"x":2}': [(None, "S", None, 1, None)],
+        '{"on_hand":1,"on_hand":2}': [(None, None, None, 2, None)],
         "  ": "skipped",
         "scanner restarted": "not_json",
         '{"on_hand":1': "not_json",

@@ -49,6 +49,9 @@ def test_stored_tests_count_what_another_engine_counts(spark, source):
 
 def test_only_single_read_only_queries_are_run(spark, tmp_path, warehouse):
     target = tmp_path / "must_not_appear"
+    outside = f"{write_source(tmp_path / 'outside', {})}/dim_sku.parquet"
+    spark.catalog.createTable("elsewhere", outside)
+    spark.range(1).createOrReplaceTempView("private")
     # Made-up hostile tests: none of them may take effect.
     broken = [
         f"insert overwrite directory '{target}' using parquet select 1",
@@ -58,6 +61,10 @@ def test_only_single_read_only_queries_are_run(spark, tmp_path, warehouse):
         f"select {'1, ' * 40} reflect('java.lang.System', 'getProperty', 'user.name')",
         "create temporary view leaked as select 1",
         "set spark.sql.shuffle.partitions = 3",
+        f"select * from text.`{outside}`",
+        f"select * from fact_sales_raw where exists (select 1 from identifier('parquet.`{outside}`'))",
+        "with elsewhere as (table elsewhere) select (select count(*) from elsewhere)",
+        "table private",
         "select 1; select 2",
         "select 1) union (select 2",
         "select * from fact_sales_raw where qty / 0 > 1",
@@ -66,6 +73,7 @@ def test_only_single_read_only_queries_are_run(spark, tmp_path, warehouse):
     ]
     failing = [
         "select * from fact_sales_raw;\n",
+        "select * from fact_sales_raw where store_id <> ';--'; -- it's a note\n/* another; */",
         "select qty, qty from fact_sales_raw where store_id rlike '^S\\\\d{1}$' -- {a note}",
         "with lines as (table fact_sales_raw) select * from lines order by qty",
     ]
