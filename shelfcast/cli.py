@@ -11,8 +11,7 @@ from datetime import date, datetime
 
 from shelfcast.plans.catalog import JOBS
 from shelfcast.session import build_session
-from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.inputs import workspace
 from shelfcast.streaming.catalog import STREAMS
 
 # How a job's parameter is read from its option, by the parameter's annotation. Others are plain text.
@@ -20,6 +19,8 @@ _OPTION_KINDS = {
     "int": {"type": int},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD[THH:MM]"},
+    "datetime | None": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD[THH:MM]"},
+    "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[str]": {"nargs": "+"},
     "Callable[[], TextModel] | None": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"},
 }
@@ -27,12 +28,14 @@ _OPTION_HELP = {"source": "folder of input tables, or a warehouse", "output": "w
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
+    """Dates must always be given, so that a scheduled job can't go on repeating one fixed day."""
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        required = parameter.default is parameter.empty or isinstance(parameter.default, date)
         parser.add_argument(
             f"--{name.replace('_', '-')}",
-            required=parameter.default is parameter.empty,
+            required=required,
             default=argparse.SUPPRESS,
-            help=_OPTION_HELP.get(name, f"default: {parameter.default}".replace("%", "%%")),
+            help=_OPTION_HELP.get(name, None if required else f"default: {parameter.default}".replace("%", "%%")),
             **_OPTION_KINDS.get(parameter.annotation, {}),
         )
 
@@ -55,9 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help=_OPTION_HELP["output"])
     pace = stream.add_mutually_exclusive_group()
     pace.add_argument("--interval", default=argparse.SUPPRESS, help="such as '5 minutes'; each stream has a default")
-    pace.add_argument(
-        "--once", dest="interval", action="store_const", default=argparse.SUPPRESS, help="catch up and stop"
-    )
+    pace.add_argument("--once", action="store_true", help="catch up and stop")
     return parser
 
 
@@ -67,8 +68,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     spark, command, name = build_session(options.pop("master")), options.pop("command"), options.pop("name")
     if command == "stream":
-        inputs, warehouse = Inputs(spark, options.pop("source")), Warehouse(spark, options.pop("output"))
-        STREAMS[name].start(inputs, warehouse, **options).awaitTermination()
+        inputs, warehouse = workspace(spark, options.pop("source"), options.pop("output"))
+        if options.pop("once"):
+            STREAMS[name].catch_up(inputs, warehouse)
+        else:
+            STREAMS[name].start(inputs, warehouse, **options)
+            spark.streams.awaitAnyTermination()
         return
     save = options.pop("save")
     result = JOBS[name](spark, **options)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Days since 1970, or None for the null day. Unlike a Python date, that can hold any of Spark's.
+DayNumber = int | None
+
 
 def day_literal(day: date | None) -> Column:
     """A date constant that keeps its type when it is null."""
@@ -48,6 +52,21 @@ def in_days_ending(day: str, last: date, n_days: int) -> Column:
     return F.col(day).between(day_literal(last - timedelta(n_days - 1)), day_literal(last))
 
 
+def day_number(day: date) -> int:
+    return (day - date(1970, 1, 1)).days
+
+
+def numbered_day(number: int) -> Column:
+    return F.date_from_unix_date(F.lit(number))
+
+
+def among_days(day: str, numbers: Collection[DayNumber]) -> Column:
+    """Whether a date column is one of some days, in a form that Parquet statistics can answer."""
+    known = ", ".join(f"date_from_unix_date({number})" for number in numbers if number is not None)
+    is_known = F.expr(f"`{day}` IN ({known})" if known else "false")
+    return is_known | F.col(day).isNull() if None in numbers else is_known
+
+
 def by_end_of(moment: str, day: date) -> Column:
     """Whether a time column lies on or before a day, in a form that Parquet statistics can answer."""
     return F.col(moment) < time_literal(datetime.combine(day + timedelta(1), time.min))

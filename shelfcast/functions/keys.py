@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.rows import MAX_BROADCAST_ROWS
+
 SERIES = ["store_id", "sku_id"]
 SERIES_DAY = ["d", *SERIES]
 ORDER_LINE = ["po_id", *SERIES]
+SALTS = 16
 
 
 def filled(*names: str) -> Column:
@@ -41,3 +44,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `wanted`, null equal to null. Either side may have a hot key."""
     return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def excluding(
+    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The scanned `rows` whose key doesn't occur in `unwanted`, null equal to null.
+
+    Up to `max_broadcast` keys are broadcast. Beyond that the join is salted by the task that read a row, which
+    also parts the copies of one row.
+    """
+    others = unwanted.select(*keys).distinct()
+    if unwanted.count() <= max_broadcast:
+        return join_null_safe(rows, F.broadcast(others), keys, "left_anti")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return join_null_safe(salted, copies, [*keys, "_salt"], "left_anti").drop("_salt")

@@ -1,4 +1,4 @@
-"""Action plans written by a text model: checking their form, their figures and what they saved."""
+"""Action plans written by a text model: checking their form and their figures, and totalling them."""
 
 from __future__ import annotations
 
@@ -7,26 +7,18 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import day_literal, each_day, month_of
-from shelfcast.functions.keys import SERIES, SERIES_DAY, filled, matching
-from shelfcast.functions.numbers import MONEY, cents, or_zero, ratio
+from shelfcast.functions.dates import month_of
+from shelfcast.functions.keys import SERIES, filled
+from shelfcast.functions.numbers import MONEY
 from shelfcast.functions.parsing import parse_json_value, with_json_object
 from shelfcast.functions.rows import greatest_per_key
-from shelfcast.functions.windows import along_series_days
 from shelfcast.operators.actions import ACTION_KINDS
 from shelfcast.operators.as_of import with_known_state
-from shelfcast.operators.calendar import day_span
-from shelfcast.operators.ledger import keyed_series_days
-from shelfcast.operators.stockouts import USUAL_DAYS, with_lost_qty
 from shelfcast.sources.schemas import AMOUNT, QUANTITY, TEXT
 
 PLAN_FIELDS = {"action": TEXT, "qty": QUANTITY, "est_cost": AMOUNT, "est_impact": AMOUNT}
 COST_TOLERANCE = Decimal("0.25")
 
-# Signs that a plan was carried out: this share of its units came in, or the price paid fell to this share.
-LEAST_RECEIVED_SHARE = 0.5
-MARKED_DOWN_SHARE = 0.97
-
 
 def validate_answers(answers: DataFrame) -> DataFrame:
     """Add to each answer its `status` and, if that is 'valid', the typed fields of its plan.
@@ -86,68 +78,3 @@ def estimated_savings(plans: DataFrame, stores: DataFrame) -> DataFrame:
         F.count("*").alias("n_plans"), F.sum("est_cost").alias("est_cost"), F.sum("est_impact").alias("est_impact")
     )
     return totals.withColumn("est_saving", F.expr("est_impact - est_cost").cast(MONEY))
-
-
-def realised_savings(
-    plans: DataFrame,
-    sales: DataFrame,
-    snapshots: DataFrame,
-    skus: DataFrame,
-    n_days: int = 14,
-    yearly_holding_rate: float = 0.25,
-) -> DataFrame:
-    """Per current plan, the money saved in the `n_days` after its day compared with as many before.
-
-    Nothing records which plans were carried out, so `carried_out` is read from the facts: goods came in
-    after a reorder or transfer, or the price paid fell after a markdown. It is null for an exposure,
-    which leaves no trace, and where the facts are missing. `realised_saving`, given only for plans
-    carried out, is the fall in lost sales plus the fall in the cost of holding stock, each as a daily
-    mean over the days with a stock count times `n_days`. This is a before-and-after comparison; only a
-    trial with control stores shows that the plan was the cause.
-    """
-    plans = current_plans(plans).withColumn("decided_on", F.to_date("created_at"))
-    changes = _before_and_after(plans, sales, snapshots, n_days)
-    prices = skus.select("sku_id", "unit_cost", "unit_price")
-    priced = plans.join(changes, "plan_id", "left").join(prices, "sku_id", "left")
-    carried_out = f"""CASE WHEN action IN ('reorder', 'transfer') THEN after.received >= {LEAST_RECEIVED_SHARE} * qty
-                           WHEN action = 'price' THEN after.price_paid <= {MARKED_DOWN_SHARE} * before.price_paid END"""
-    lost_sales = F.expr("(before.lost_qty - after.lost_qty) * unit_price") * n_days
-    holding = F.expr("(before.stock - after.stock) * unit_cost") * (yearly_holding_rate * n_days / 365)
-    saved = priced.select(
-        "plan_id",
-        *SERIES,
-        "action",
-        "decided_on",
-        F.expr(carried_out).alias("carried_out"),
-        F.expr("est_impact - est_cost").cast(MONEY).alias("est_saving"),
-        cents(lost_sales).alias("lost_sales_saved"),
-        cents(holding).alias("holding_cost_saved"),
-    )
-    realised = F.expr("CASE WHEN carried_out THEN lost_sales_saved + holding_cost_saved END").cast(MONEY)
-    return saved.withColumn("realised_saving", realised)
-
-
-def _before_and_after(plans: DataFrame, sales: DataFrame, snapshots: DataFrame, n_days: int) -> DataFrame:
-    """Per plan, the series' mean lost units, stock and price paid, and its receipts, on each side of it."""
-    first, last = map(day_literal, day_span(plans.selectExpr("decided_on AS d")))
-    days = keyed_series_days(matching(sales, plans, SERIES), matching(snapshots, plans, SERIES))
-    days = days.where(F.col("d").between(F.date_sub(first, n_days + USUAL_DAYS), F.date_add(last, n_days)))
-    gained = F.col("on_hand") + F.col("sold") - F.lag("on_hand").over(along_series_days())
-    days = with_lost_qty(days).withColumn("received", F.greatest(gained, F.lit(0)))
-    around = each_day(F.date_sub("decided_on", n_days), F.date_add("decided_on", n_days))
-    watched = plans.select("plan_id", *SERIES, "decided_on", around.alias("d")).where("d <> decided_on")
-    figures = F.struct(
-        F.avg(or_zero("lost_qty").cast("decimal(28,9)")).cast("double").alias("lost_qty"),
-        ratio(F.expr("sum(greatest(on_hand, 0))"), F.count("*")).alias("stock"),
-        ratio(F.sum("revenue"), F.expr("sum(sold) FILTER (WHERE revenue IS NOT NULL)")).alias("price_paid"),
-        F.sum("received").alias("received"),
-    )
-    sides = watched.join(days, SERIES_DAY).groupBy("plan_id", F.expr("d > decided_on AS is_after"))
-    return (
-        sides.agg(figures.alias("figures"))
-        .groupBy("plan_id")
-        .agg(
-            F.expr("max(figures) FILTER (WHERE NOT is_after) AS before"),
-            F.expr("max(figures) FILTER (WHERE is_after) AS after"),
-        )
-    )

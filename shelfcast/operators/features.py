@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal, each_day
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
-from shelfcast.functions.numbers import UNITS, ratio
+from shelfcast.functions.numbers import UNITS
 from shelfcast.functions.rows import COPIES_PER_CHUNK, repeat_rows, stack, task_count, with_copies
 from shelfcast.functions.windows import Trailing, along_series, along_series_days, per_series
 from shelfcast.operators.calendar import calendar_days, day_span, on_calendar
@@ -22,6 +22,9 @@ from shelfcast.operators.ledger import POSITION_ROWS, keyed_series_days, series_
 from shelfcast.operators.promotions import promo_cover
 
 WEEK = 7
+LEVEL_ROWS = 28
+# How much of a next-day forecast comes from the series' model; the rest is its recent level.
+MODEL_SHARE = 0.25
 DAY_FEATURES = ["dow", "is_holiday", "promo_active"]
 MODEL_FEATURES = ["qty_lag1", "qty_lag7", "qty_avg7", *DAY_FEATURES]
 
@@ -109,24 +112,38 @@ def history_sizes(days: DataFrame) -> DataFrame:
 def next_day_features(features: DataFrame, promotions: DataFrame, calendar: DataFrame, day: date) -> DataFrame:
     """One feature row per series for `day`, from its feature rows before that day.
 
-    The day's own quantity isn't known, so the mean of the seven rows before stands in for `qty_avg7`.
+    Models learn from a `qty_avg7` that includes the day's own quantity. That isn't known yet, so the series'
+    `level`, the median of its last 28 rows, takes its place in the mean.
     """
     days = features.where(filled(*SERIES)).groupBy(*SERIES_DAY, "qty").agg(F.count("*").alias("copies"))
-    rows = days.withColumn("copies", F.expr(f"explode(sequence(1, least(copies, {WEEK})))"))
+    rows = days.withColumn("copies", F.expr(f"explode(sequence(1, least(copies, {LEVEL_ROWS})))"))
     known = F.col("d") < day_literal(day)
     back = F.row_number().over(per_series().orderBy(known.desc(), F.desc("d")))
     recent = rows.select(*SERIES, F.when(known, F.col("qty")).alias("qty"), back.alias("back"))
-    lags = recent.where(F.col("back") <= WEEK).groupBy(*SERIES)
+    lags = recent.where(F.col("back") <= LEVEL_ROWS).groupBy(*SERIES)
     lags = lags.agg(
         F.expr("max(qty) FILTER (WHERE back = 1) AS qty_lag1"),
         F.expr(f"max(qty) FILTER (WHERE back = {WEEK}) AS qty_lag7"),
-        ratio(F.sum("qty"), F.count("qty")).alias("qty_avg7"),
-    )
+        F.expr(f"coalesce(sum(qty) FILTER (WHERE back < {WEEK}), 0) AS known_qty"),
+        F.expr(f"count(qty) FILTER (WHERE back < {WEEK}) AS n_known"),
+        F.median("qty").alias("level"),
+    ).withColumn("qty_avg7", F.expr("(known_qty + level) / (n_known + 1)"))
     the_day = calendar_days(calendar, day, day)
     promoted = promo_cover(promotions, the_day).selectExpr(*SERIES, "true AS promoted").distinct()
     ahead = on_calendar(lags.withColumn("d", day_literal(day)), the_day, "dow", "is_holiday")
     marked = ahead.join(promoted, SERIES, "left").withColumn("promo_active", filled("promoted"))
-    return marked.selectExpr(*SERIES_DAY, f"CAST(NULL AS {UNITS}) AS qty", *MODEL_FEATURES)
+    return marked.selectExpr(*SERIES_DAY, f"CAST(NULL AS {UNITS}) AS qty", *MODEL_FEATURES, "level")
+
+
+def drawn_to_level(forecasts: DataFrame, ahead: DataFrame, model_share: float = MODEL_SHARE) -> DataFrame:
+    """Blend the models' `forecasts` of `next_day_features` with each series' level, keeping `model_forecast`.
+
+    Deep trees on a few hundred rows follow noise as well as weekdays and promotions. Alone they forecast worse than
+    a plain mean; as a correction to the level they forecast better.
+    """
+    paired = forecasts.join(ahead.select(*SERIES_DAY, "level"), SERIES_DAY)
+    blend = model_share * F.col("forecast") + (1 - model_share) * F.coalesce("level", "forecast")
+    return paired.select(*SERIES_DAY, "qty", blend.alias("forecast"), F.col("forecast").alias("model_forecast"))
 
 
 def prior_features(sales: DataFrame, promotions: DataFrame, calendar: DataFrame) -> DataFrame:

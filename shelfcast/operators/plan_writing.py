@@ -6,12 +6,12 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import SERIES, matching
-from shelfcast.functions.numbers import cents
-from shelfcast.functions.rows import task_count
+from shelfcast.functions.numbers import UNITS, cents
+from shelfcast.functions.rows import greatest_per_key, task_count
 from shelfcast.operators.action_plans import PLAN_FIELDS, validate_answers, verdict
 from shelfcast.operators.actions import ACTION_KINDS, DEFAULT_POLICY, StockPolicy, units_short
 from shelfcast.operators.cover import MEDIUM_RISK_DAYS
@@ -25,7 +25,8 @@ PROMPTS_PER_CALL = 16
 INSTRUCTION = (
     "You plan stock for a retail chain. The facts below describe one product in one store that is about "
     f"to run out. Answer with one JSON object and nothing else, with the fields action ({', '.join(ACTION_KINDS)}), "
-    "qty, est_cost and est_impact (numbers) and rationale (one sentence). Use only these facts.\n"
+    "qty, est_cost and est_impact (numbers), rationale (one sentence) and, for a transfer, from_store. Use only "
+    "these facts.\n"
 )
 
 
@@ -57,13 +58,11 @@ def with_context(series: DataFrame, recent_days: DataFrame, order_lines: DataFra
     ).withColumn("context", F.to_json("facts", JSON_OPTIONS))
 
 
-def with_model_answer(contexts: DataFrame, open_model: Callable[[], TextModel] | None) -> DataFrame:
-    """Add `response`, the model's answer to each context: null where a call fails, or without a model.
+def with_model_answer(contexts: DataFrame, open_model: Callable[[], TextModel]) -> DataFrame:
+    """Add `response`, the model's answer to each context, null where a call fails.
 
     Answers cost money and can differ between calls, so store the result before building on it.
     """
-    if open_model is None:
-        return contexts.withColumn("response", F.lit(None).cast("string"))
 
     def answer(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = open_model()
@@ -82,37 +81,88 @@ def with_model_answer(contexts: DataFrame, open_model: Callable[[], TextModel] |
     return spread.withColumn("response", F.pandas_udf(answer, "string").asNondeterministic()("context"))
 
 
-def settle_plans(answered: DataFrame, skus: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
-    """One plan per series: the model's if it is well-formed and grounded, else one drawn up by rule.
+def judge_answers(answers: DataFrame, needs: DataFrame, skus: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each answer (`attempt`, `response`) for a series at risk, as a typed `plan` and with its `fault`, if any.
 
-    `author` says which, and `model_fault` why an answer wasn't used. The rule reorders up to the target
-    stock or, if enough is on order already, bridges the coming week with a transfer. The model never sees
-    unit costs, so its reorders are costed here.
+    `needs` are all series, from `with_needs`. Beyond being well-formed, a plan may not sell off more than is in
+    stock, nor bring in more than makes the stock ample, and a transfer must name another store of the region that
+    has the units to spare. The model sees no costs, so its figures give way to those of the `policy`.
     """
-    priced = validate_answers(answered).join(skus.select("sku_id", "unit_cost", "unit_price"), "sku_id", "left")
-    true_cost = F.when(F.col("action") == "reorder", cents(F.expr("qty * unit_cost")))
-    priced = priced.withColumn("est_cost", F.coalesce(true_cost, "est_cost"))
-    fault = F.when(F.col("response").isNull(), "no_answer").when(F.col("status") != "valid", F.col("status"))
-    checked = priced.withColumns(
+    typed = validate_answers(answers.select(*SERIES, "attempt", "response"))
+    named = F.when(F.col("action") == "transfer", F.trim(F.get_json_object("response", "$.from_store")))
+    givers = needs.selectExpr("store_id AS from_store", "sku_id", "region", "surplus AS spare")
+    judged = _priced(at_risk(needs), skus).join(typed.withColumn("from_store", named), SERIES)
+    judged = judged.join(givers, ["from_store", "sku_id", "region"], "left")
+    judged = judged.withColumn("plan", _plan(F.get_json_object("response", "$.rationale"), policy))
+    brings_too_much = F.col("action").isin("reorder", "transfer") & (F.col("qty") > units_short("on_hand", policy.ample_days))
+    fault = (
+        F.when(F.col("response").isNull(), "no_answer")
+        .when(F.col("status") != "valid", F.col("status"))
+        .when(F.expr("action = 'transfer' AND (spare >= qty) IS NOT TRUE"), "no_surplus")
+        .when(brings_too_much, "exceeds_need")
+        .otherwise(F.nullif(verdict(), F.lit("grounded")))
+    )
+    return judged.withColumn("est_cost", F.col("plan.est_cost")).select(*SERIES, "attempt", "plan", fault.alias("fault"))
+
+
+def plans_by_rule(needs: DataFrame, skus: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
+    """A `plan` for each series at risk among `needs`, which come from `with_best_giver`.
+
+    The rule reorders up to the target stock. If enough is on order already, it bridges the coming week with what the
+    best giver can spare, or, without one, with a reorder of that week's lack. Plans are made series by series; see
+    `transfer_plan` for transfers that can all be carried out together.
+    """
+    lack = units_short("on_hand", MEDIUM_RISK_DAYS)
+    transfers = (F.col("shortfall") <= 0) & (F.col("giver.surplus") > 0)
+    decided = _priced(at_risk(needs), skus).withColumns(
         {
-            "model_fault": fault.otherwise(F.nullif(verdict(), F.lit("grounded"))),
-            "shortfall": units_short("on_hand + on_order", policy.target_days),
+            "action": F.when(transfers, "transfer").otherwise("reorder"),
+            "qty": F.when(transfers, F.least(lack, "giver.surplus"))
+            .when(F.col("shortfall") > 0, F.col("shortfall"))
+            .otherwise(lack),
+            "from_store": F.when(transfers, F.col("giver.store_id")),
         }
     )
-    reorders = F.col("shortfall") > 0
-    qty = F.when(reorders, F.col("shortfall")).otherwise(units_short("on_hand", MEDIUM_RISK_DAYS))
-    unit_cost = F.when(reorders, F.col("unit_cost")).otherwise(F.col("unit_price") * policy.transfer_cost)
     reasoning = "Stock covers %.1f days at %.2f units a day, with %.0f units on order."
-    by_rule = F.struct(
-        F.when(reorders, "reorder").otherwise("transfer").alias("action"),
-        qty.alias("qty"),
-        cents(qty * unit_cost).alias("est_cost"),
-        cents(qty * F.col("unit_price")).alias("est_impact"),
-        F.format_string(reasoning, "cover_days", "demand", F.col("on_order").cast("double")).alias("rationale"),
+    rationale = F.format_string(reasoning, "cover_days", "demand", F.col("on_order").cast("double"))
+    return decided.select(*SERIES, "risk", _plan(rationale, policy).alias("plan"))
+
+
+def settle_plans(judged: DataFrame, by_rule: DataFrame) -> DataFrame:
+    """One plan per series: the model's first attempt that has no fault, or else the rule's.
+
+    `author` says which, and `model_fault` why the model's first attempt wasn't used if none was.
+    """
+    ranked = judged.withColumns({"is_usable": F.col("fault").isNull(), "earliness": -F.col("attempt")})
+    best = greatest_per_key(ranked, SERIES, ["is_usable", "earliness", "fault", "plan"], F.count("*").alias("n_attempts"))
+    settled = by_rule.withColumnRenamed("plan", "fallback").join(best, SERIES, "left")
+    return settled.withColumn("plan", F.expr("if(is_usable, plan, fallback)")).selectExpr(
+        *SERIES,
+        "risk",
+        "plan.*",
+        "if(is_usable, 'model', 'rule') AS author",
+        "coalesce(n_attempts, 0) AS n_attempts",
+        "if(n_attempts IS NULL, 'no_answer', fault) AS model_fault",
     )
-    by_model = F.struct(*PLAN_FIELDS, F.get_json_object("response", "$.rationale").alias("rationale"))
-    usable = F.col("model_fault").isNull()
-    settled = checked.withColumns(
-        {"plan": F.when(usable, by_model).otherwise(by_rule), "author": F.when(usable, "model").otherwise("rule")}
+
+
+def _priced(series: DataFrame, skus: DataFrame) -> DataFrame:
+    return series.join(skus.select("sku_id", "unit_cost", "unit_price"), "sku_id", "left")
+
+
+def _plan(rationale: Column, policy: StockPolicy) -> Column:
+    """A row's `action`, `qty` and `from_store` as a plan, with the cost and impact that the policy gives it."""
+    qty = F.col("qty").cast(UNITS)
+    cost = f"""CASE action WHEN 'reorder' THEN unit_cost
+                           WHEN 'transfer' THEN unit_price * {policy.transfer_cost}
+                           WHEN 'price' THEN unit_price * {policy.markdown_cost}
+                           ELSE 0 END"""
+    impact = f"unit_price * if(action = 'exposure', {policy.exposure_gain}, 1.0)"
+    return F.struct(
+        "action",
+        qty.alias("qty"),
+        "from_store",
+        cents(qty * F.expr(cost)).alias("est_cost"),
+        cents(qty * F.expr(impact)).alias("est_impact"),
+        rationale.alias("rationale"),
     )
-    return settled.select(*SERIES, "risk", "plan.*", "author", "model_fault")

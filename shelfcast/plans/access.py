@@ -13,6 +13,7 @@ from shelfcast.functions.rows import stack
 from shelfcast.operators import access
 from shelfcast.session import cached
 from shelfcast.sources.inputs import Inputs, workspace
+from shelfcast.sources.locations import Location
 from shelfcast.sources.tables import Table
 from shelfcast.sources.warehouse import Warehouse
 
@@ -37,12 +38,23 @@ def secure_app_view(
 ) -> DataFrame:
     """Publish to the app layer the daily sales that each of `readers` may see, with cost if it may see that.
 
-    Each reader has a table of its own, whose files hold nothing that is hidden from it.
+    Each reader has a table of its own, whose files hold nothing that is hidden from it. What was published
+    under earlier grants is moved from there to `meta/withdrawn`.
     """
     inputs, warehouse = workspace(spark, source, output)
     readers, rights = sorted(set(readers)), access.resolve_rights(inputs.grants)
     with cached(access.secure_daily_sales(inputs.sales, rights, inputs.stores, inputs.skus, readers)) as served:
-        return stack(reader_table(warehouse, name).replace(served.where(F.col("reader") == name)) for name in readers)
+        return stack(_publish(warehouse, name, served.where(F.col("reader") == name)) for name in readers)
+
+
+def _publish(warehouse: Warehouse, reader: str, rows: DataFrame) -> DataFrame:
+    table = reader_table(warehouse, reader)
+    published, archive = table.replace(rows), warehouse.area("withdrawn") / table.location.name
+    for path in table.unused_folders():
+        superseded = Location(warehouse.spark, path)
+        archive.make_folder()
+        superseded.move_to(archive / superseded.name)
+    return published
 
 
 def reader_table(warehouse: Warehouse, reader: str) -> Table:

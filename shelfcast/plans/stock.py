@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.keys import SERIES
-from shelfcast.operators import conform, cover, inventory, sketches, stockouts
+from shelfcast.operators import conform, cover, inventory, replenishment, sketches, stockouts
 from shelfcast.operators.ledger import keyed_series_days
 from shelfcast.operators.orders import current_lines
 from shelfcast.operators.promotions import promo_cover
@@ -15,6 +16,7 @@ from shelfcast.plans.period import AS_OF
 from shelfcast.sources.inputs import Inputs, workspace
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.increments import sync
+from shelfcast.streaming.refresh import COVER, refresh
 
 
 def present_cover(inputs: Inputs, as_of: date) -> DataFrame:
@@ -78,8 +80,8 @@ def inventory_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def days_of_cover(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store how long the stock of each series and day will last, and its risk, as `gold.days_of_cover`."""
     inputs, warehouse = workspace(spark, source, output)
-    days = cover.days_of_cover(inputs.snapshots, inputs.sales)
-    return warehouse.table("gold", "days_of_cover").replace(days).select(cover.COVER_COLUMNS)
+    refresh(inputs, warehouse, [COVER])
+    return COVER.table(warehouse).read().select(cover.COVER_COLUMNS)
 
 
 def stockout_risk(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -94,6 +96,14 @@ def risk_alerts(spark: SparkSession, source: str, output: str | None = None) ->
     return store_risk_alerts(warehouse, cover.days_of_cover(inputs.snapshots, inputs.sales))
 
 
+def reorder_policy_backtest(
+    spark: SparkSession, source: str, target_days: Sequence[int] = (7, 14, 30), lead_days: int = replenishment.LEAD_DAYS
+) -> DataFrame:
+    """Replay every series under the reorder rule at several cover targets, and total sales lost and stock held."""
+    inputs = Inputs(spark, source)
+    return replenishment.replay_reorder_rule(cover.stock_days(inputs.snapshots, inputs.sales), target_days, lead_days)
+
+
 def stock_projection(spark: SparkSession, source: str, as_of: date = AS_OF, n_days: int = 14) -> DataFrame:
     """Roll stock forward from `as_of` with expected demand and promised deliveries, to show shortages."""
     inputs = Inputs(spark, source)

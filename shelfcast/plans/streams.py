@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import UNITS, or_zero
 from shelfcast.functions.rows import stack
-from shelfcast.operators.sales import DAILY_COLUMNS
 from shelfcast.sources.feeds import INVENTORY_FEED, ORDER_FEED, SALES_FEED
-from shelfcast.sources.inputs import workspace
-from shelfcast.sources.staging import quarantine
+from shelfcast.sources.staging import quarantine, staged_rows
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.catalog import STREAMS
 from shelfcast.streaming.replay import replay
@@ -24,8 +22,8 @@ N_BATCHES = 3
 
 
 def _replayed(name: str, spark: SparkSession, source: str, output: str | None, n_batches: int) -> Warehouse:
-    inputs, warehouse = workspace(spark, source, output)
-    replay(STREAMS[name], inputs, warehouse, n_batches)
+    warehouse = Warehouse(spark, output)
+    replay(STREAMS[name], source, warehouse, n_batches)
     return warehouse
 
 
@@ -34,7 +32,7 @@ def stream_sales_daily(
 ) -> DataFrame:
     """Keep daily sales current from a stream of till lines, however late they come."""
     warehouse = _replayed("sales_daily", spark, source, output, n_batches)
-    return warehouse.table("silver", "sales_daily").read().select(DAILY_COLUMNS)
+    return warehouse.table("silver", "sales_daily").read()
 
 
 def stream_sales_closed_days(
@@ -108,8 +106,8 @@ def stream_stage_ingest(
     warehouse = _replayed("staged_lines", spark, source, output, n_batches)
     figures = []
     for feed, quantity in ((SALES_FEED, "qty"), (INVENTORY_FEED, "on_hand"), (ORDER_FEED, "ordered_qty")):
-        name, bronze, rejected = f"'{feed.name}' AS feed", warehouse.staged(feed.target), quarantine(warehouse, feed)
-        figures.append(bronze.read().selectExpr(name, "count(*) AS bronze_rows", f"sum({quantity}) AS qty_total"))
+        name, bronze, rejected = f"'{feed.name}' AS feed", staged_rows(warehouse, feed), quarantine(warehouse, feed)
+        figures.append(bronze.selectExpr(name, "count(*) AS bronze_rows", f"sum({quantity}) AS qty_total"))
         figures.append(rejected.read().selectExpr(name, "count(*) AS quarantined_lines"))
     per_feed = stack(figures).groupBy("feed")
     return per_feed.agg(

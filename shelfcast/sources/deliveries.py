@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.dates import time_literal, utc_now
 from shelfcast.session import in_parallel
+from shelfcast.sources.bronze import as_bronze
 from shelfcast.sources.locations import Location
 from shelfcast.sources.schemas import DAY, TableSpec, check_schema
 from shelfcast.sources.warehouse import Warehouse
@@ -14,12 +15,12 @@ FOLDER_PREFIX = "delivery="
 
 
 def load_deliveries(warehouse: Warehouse, spec: TableSpec, inbox: Location) -> DataFrame:
-    """Append the new `delivery=yyyy-MM-dd` folders of `inbox` to a bronze table, and return that table.
+    """Append the new `delivery=yyyy-MM-dd` folders of `inbox` to a bronze table, and return all delivered rows.
 
     Senders must move a delivery in whole. If any new one differs from the declared schema, nothing is
     loaded. The table remembers its deliveries in the same step in which it takes their rows.
     """
-    spark, bronze = warehouse.spark, warehouse.staged(spec)
+    spark, bronze = warehouse.spark, warehouse.declared(spec)
     loaded = set(bronze.marks().get("deliveries", []))
     new = [name for name in inbox.names() if name.startswith(FOLDER_PREFIX) and name not in loaded]
     if new or not bronze.exists():
@@ -27,5 +28,6 @@ def load_deliveries(warehouse: Warehouse, spec: TableSpec, inbox: Location) -> D
         in_parallel(spark, lambda path: check_schema(path, spark.read.parquet(path).schema, spec.sent_schema), paths)
         rows = spark.read.schema(spec.sent_schema.add("delivery", DAY)).option("basePath", inbox.path).parquet(*paths)
         stamped = rows.select("delivery", *spec.sent_schema.names, time_literal(utc_now()).alias("loaded_at"))
-        bronze.put_slice(f"load-{len(bronze.slice_names()) + 1}", stamped, {"deliveries": sorted({*loaded, *new})})
-    return bronze.read()
+        load = f"deliveries-{len(loaded) + len(new)}"
+        bronze.put_slice(load, as_bronze(stamped, spec, load), {"deliveries": sorted({*loaded, *new})})
+    return bronze.read().where("delivery IS NOT NULL").select("delivery", *spec.schema.names)

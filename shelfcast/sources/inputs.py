@@ -1,44 +1,123 @@
-"""The input tables of a job."""
+"""The input tables of a job, and what has been added to them since it last ran."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Collection, Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import time_literal
 from shelfcast.functions.rows import stack
 from shelfcast.session import in_parallel
 from shelfcast.sources import schemas
+from shelfcast.sources.bronze import FROM_SOURCE, HOLDS
+from shelfcast.sources.locations import Location
 from shelfcast.sources.schemas import TableSpec, check_schema
 from shelfcast.sources.tables import Table
 from shelfcast.sources.warehouse import Warehouse
 
 
+def loaded_between(rows: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The rows loaded at or after `since` and before `until`. A missing bound is open, a missing time the latest."""
+    if since:
+        rows = rows.where((F.col("loaded_at") >= time_literal(since)) | F.col("loaded_at").isNull())
+    return rows.where(F.col("loaded_at") < time_literal(until)) if until else rows
+
+
+class _Export:
+    """A table's Parquet files in a source folder. Its position is a digest of each file's path, size and time."""
+
+    def __init__(self, location: Location, spec: TableSpec):
+        self._location, self._spec = location, spec
+        self._files: dict[str, str] | None = None
+
+    def as_stored(self) -> DataFrame:
+        return self._location.spark.read.parquet(self._location.path)
+
+    def read(self) -> DataFrame:
+        """Once a position has been taken, exactly its files are read."""
+        return self._scan([self._location.path] if self._files is None else self._files.values())
+
+    def position(self) -> list[str]:
+        if self._files is None:
+            self._files = {hashlib.sha256(repr(file).encode()).hexdigest()[:20]: file[0] for file in self._location.files()}
+        return sorted(self._files)
+
+    def added_since(self, position: Sequence[str]) -> DataFrame | None:
+        new = set(self.position()) - set(position)
+        return self._scan(self._files[digest] for digest in new) if set(position) <= self._files.keys() else None
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        paths, root = list(paths), self._location.absolute()
+        in_folder = {"basePath": root} if paths and paths[0].startswith(f"{root}/") else {}
+        return self._location.spark.read.schema(self._spec.schema).options(**in_folder).parquet(*paths)
+
+
+class _Stored:
+    """The rows of a warehouse table, as of one version, that meet a condition."""
+
+    def __init__(self, table: Table, spec: TableSpec, condition: str = "true"):
+        self._table, self._spec, self._condition = table.pinned(), spec, condition
+
+    def as_stored(self) -> DataFrame:
+        return self._table.read()
+
+    def read(self) -> DataFrame:
+        return self._declared(self._table.read())
+
+    def position(self) -> list:
+        return self._table.position()
+
+    def added_since(self, position: Sequence) -> DataFrame | None:
+        rows = self._table.added_since(position)
+        return None if rows is None else self._declared(rows)
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._condition).select(self._spec.schema.names)
+
+
 class Inputs:
     """Reads the declared tables from `source`: a folder of `NAME.parquet` entries, or a warehouse.
 
-    Facts include the rows loaded from staged files, and the calendar the days added for them. These are
-    taken from the warehouse `loaded_into`, and from `source` if that is one. Each table is listed once,
-    so all steps of a job see the same rows.
+    With a warehouse `loaded_into`, facts include the rows that staged files and live arrivals have added there,
+    the products its merged changes, and the calendar its added days. A fact whose history that warehouse holds,
+    or into which it is being `backfilled`, is read from there alone. With `loaded_before`, later facts are left
+    out. Each table is listed once, so all steps of a job see the same rows.
     """
 
-    def __init__(self, spark: SparkSession, source: str, loaded_into: Warehouse | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        loaded_into: Warehouse | None = None,
+        loaded_before: datetime | None = None,
+        backfilled: Collection[TableSpec] = (),
+    ):
         self.spark = spark
         self._source = Warehouse(spark, source)
         is_other = loaded_into and loaded_into.root.absolute() != self._source.root.absolute()
         self._loaded_into = loaded_into if is_other else None
-        self._tables: dict[str, DataFrame] = {}
+        self._loaded_before, self._backfilled = loaded_before, backfilled
+        self._found: dict[TableSpec, dict[str, _Export | _Stored]] = {}
+        self._tables: dict[TableSpec, DataFrame] = {}
+        self._progress: dict[TableSpec, dict] = {}
+
+    def afresh(self, loaded_before: datetime | None = None) -> Inputs:
+        """The same inputs as they are by now, and with another `loaded_before` if one is given."""
+        before = loaded_before or self._loaded_before
+        return Inputs(self.spark, self._source.root.path, self._loaded_into, before, self._backfilled)
 
     def table(self, spec: TableSpec) -> DataFrame:
-        if spec.name not in self._tables:
-            exports, stored = self._parts(spec)
-            parts = [self.spark.read.schema(spec.schema).parquet(path) for path in exports]
-            given, *added = parts + [table.read().select(spec.schema.names) for table in stored]
+        if spec not in self._tables:
+            first, *others = (part.read() for part in self._parts(spec).values())
             if spec.key:
-                added = [rows.join(given, spec.key, "left_anti") for rows in added]
-            self._tables[spec.name] = stack([given, *added])
-        return self._tables[spec.name]
+                others = [rows.join(first, spec.key, "left_anti") for rows in others]
+            rows = stack([first, *others])
+            self._tables[spec] = loaded_between(rows, None, self._loaded_before) if spec in schemas.FACTS else rows
+        return self._tables[spec]
 
     def by_name(self, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:
         return {spec.name: self.table(spec) for spec in specs}
@@ -50,34 +129,70 @@ class Inputs:
         """
 
         def check_one(spec: TableSpec) -> None:
-            exports, stored = self._parts(spec)
-            for part in [*map(self.spark.read.parquet, exports), *(table.read() for table in stored)]:
-                check_schema(spec.name, part.schema, spec.schema)
+            for part in self._parts(spec).values():
+                check_schema(spec.name, part.as_stored().schema, spec.schema)
 
         in_parallel(self.spark, check_one, specs)
 
-    def fingerprints(self, specs: Sequence[TableSpec]) -> dict[str, int]:
-        """A number per table that changes with its files' names, sizes or times. No data is read."""
+    def progress(self, spec: TableSpec) -> dict:
+        """What a fact or the calendar consists of, as plain values to store and later pass to `added_since`.
 
-        def files_of(spec: TableSpec) -> DataFrame:
-            exports, stored = self._parts(spec)
-            paths = exports + [(table.location / name).path for table in stored for name in table.folders()]
-            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-            return files.selectExpr(f"'{spec.name}' AS name", "xxhash64(path, length, modificationTime) AS hash")
-
-        found = dict(stack(map(files_of, specs)).groupBy("name").agg(F.bit_xor("hash")).collect())
-        return {spec.name: found.get(spec.name, 0) for spec in specs}
-
-    def _parts(self, spec: TableSpec) -> tuple[list[str], list[Table]]:
-        """The Parquet exports and the stored tables that together hold a declared table."""
+        For a fact that is its files and loads, and no row is read. For the calendar it is a digest of its days.
+        """
+        if spec not in self._progress:
+            if spec is schemas.CALENDAR:
+                self._progress[spec] = _calendar_digest(self.calendar)
+            else:
+                parts = {name: part.position() for name, part in self._parts(spec).items()}
+                self._progress[spec] = {"parts": parts, "before": self._loaded_before and self._loaded_before.isoformat()}
+                self._tables.pop(spec, None)
+        return self._progress[spec]
+
+    def added_since(self, spec: TableSpec, progress: dict | None) -> DataFrame | None:
+        """The rows that a table has gained since `progress`, whatever their `loaded_at`.
+
+        None if there is no telling: without earlier progress, or if rows may have been altered or removed.
+        """
+        if progress is None:
+            return None
+        if spec is schemas.CALENDAR:
+            was_covered = F.unix_date("d").between(progress["first"], progress["last"])
+            is_extended = progress["n_days"] and _calendar_digest(self.calendar.where(was_covered)) == progress
+            return self.calendar.where(~was_covered) if is_extended else None
+
+        parts, taken, until = self._parts(spec), progress["parts"], self._loaded_before
+        since = progress["before"] and datetime.fromisoformat(progress["before"])
+        if not taken.keys() <= parts.keys() or (until or datetime.max) < (since or datetime.max):
+            return None
+        added = [part.added_since(taken[name]) if name in taken else part.read() for name, part in parts.items()]
+        if any(rows is None for rows in added):
+            return None
+        held_back = [loaded_between(self.table(spec), since, until)] if since != until else []
+        return stack([loaded_between(stack(added), None, since), *held_back])
+
+    def _parts(self, spec: TableSpec) -> dict[str, _Export | _Stored]:
+        """What holds a table's rows. Of two rows with the same key, that of the earlier part counts."""
+        if spec not in self._found:
+            self._found[spec] = self._find_parts(spec)
+        return self._found[spec]
+
+    def _find_parts(self, spec: TableSpec) -> dict[str, _Export | _Stored]:
         export = self._source.root / f"{spec.name}.parquet"
-        exports, stored = ([export.path], []) if export.exists() else ([], [self._source.declared(spec)])
-        additions = []
+        if export.exists():
+            given = {"export": _Export(export, spec)}
+        else:
+            given = {"stored": _Stored(self._source.declared(spec), spec)}
+        own = self._loaded_into and self._loaded_into.declared(spec).pinned()
+        if not (own and own.exists()):
+            return given
         if spec in schemas.FACTS:
-            additions = [warehouse.staged(spec) for warehouse in (self._source, self._loaded_into) if warehouse]
-        elif spec is schemas.CALENDAR and self._loaded_into:
-            additions = [self._loaded_into.declared(spec)]
-        return exports, stored + [table for table in additions if table.exists()]
+            state = {"parts": {name: part.position() for name, part in given.items()}, "before": None}
+            if spec in self._backfilled or own.marks().get(HOLDS) == state:
+                return {"stored": _Stored(own, spec)}
+            return {**given, "added": _Stored(own, spec, f"load <> '{FROM_SOURCE}'")}
+        if spec is schemas.SKUS:
+            return {"merged": _Stored(own, spec), **given}
+        return {**given, "added": _Stored(own, spec)} if spec is schemas.CALENDAR else given
 
     @property
     def stores(self) -> DataFrame:
@@ -124,6 +239,11 @@ class Inputs:
         return self.table(schemas.GRANTS)
 
 
+def _calendar_digest(calendar: DataFrame) -> dict:
+    figures = "min(unix_date(d)) AS first", "max(unix_date(d)) AS last", "count(*) AS n_days"
+    return calendar.selectExpr(*figures, "bit_xor(xxhash64(to_json(struct(*)))) AS digest").first().asDict()
+
+
 def workspace(spark: SparkSession, source: str, output: str | None) -> tuple[Inputs, Warehouse]:
     """What a job that stores tables works with: its warehouse, and inputs that include what was loaded there."""
     warehouse = Warehouse(spark, output)

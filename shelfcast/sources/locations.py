@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# A local rename replaces its target, so threads must not get between the check and the rename.
+_RENAMING = threading.Lock()
+
 
 class Location:
     """A file or folder. It serves listings and small metadata files; data moves through Spark."""
@@ -20,6 +25,10 @@ class Location:
         child._system, child._path_class = self._system, self._path_class
         return child
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -43,6 +52,19 @@ class Location:
         entries = self._entries()
         return entries[-1].getPath().getName() if entries else None
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The path, size and time of this file, or of every file under this folder that isn't hidden."""
+        waiting = list(self._system.listStatus(self._handle))
+        while waiting:
+            entry = waiting.pop()
+            path = entry.getPath().toString()
+            if path.rpartition("/")[2].startswith((".", "_")):
+                continue
+            if entry.isDirectory():
+                waiting += self._system.listStatus(entry.getPath())
+            else:
+                yield path, entry.getLen(), entry.getModificationTime()
+
     def read_text(self) -> str:
         stream = self._system.open(self._handle)
         try:
@@ -62,7 +84,9 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename, refusing to replace anything."""
-        if target.exists() or not self._system.rename(self._handle, target._handle):
+        with _RENAMING:
+            is_moved = not target.exists() and self._system.rename(self._handle, target._handle)
+        if not is_moved:
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
     def _entries(self):

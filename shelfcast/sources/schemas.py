@@ -239,6 +239,34 @@ GRANTS = TableSpec(
     ),
 )
 
+EXECUTIONS = TableSpec(
+    "action_executions",
+    "raw",
+    "Planners' reports on what became of an action plan",
+    (
+        _column("report_id", LongType(), "Key of the report"),
+        _column("plan_id", LongType(), "The plan; expected in action_plans_raw"),
+        _column("status", TEXT, "accepted, done or cancelled"),
+        _column("executed_on", DAY, "Day on which the action was carried out"),
+        _column("qty", QUANTITY, "Units really handled"),
+        _column("cost", AMOUNT, "Money spent on carrying the action out, without the goods"),
+        _column("reported_at", TIME, "When the report was made"),
+    ),
+)
+
+REPLIES = TableSpec(
+    "model_replies",
+    "raw",
+    "A text model's recorded replies to the facts of a series and day",
+    (
+        _column("reply_id", LongType(), "Key of the reply; rises with each attempt"),
+        _column("as_of_date", DAY, "The day whose facts the model was shown"),
+        _STORE,
+        _SKU,
+        _column("response", TEXT, "The reply, meant to be one JSON object"),
+    ),
+)
+
 DIMENSIONS = (STORES, SKUS, CALENDAR)
 FACTS = (SALES, SNAPSHOTS, ORDERS, PROMOTIONS)
-ALL_TABLES = (*DIMENSIONS, *FACTS, DATA_TESTS, REGISTRY, STAGED_LINES, PLAN_ANSWERS, GRANTS)
+ALL_TABLES = (*DIMENSIONS, *FACTS, DATA_TESTS, REGISTRY, STAGED_LINES, PLAN_ANSWERS, GRANTS, EXECUTIONS, REPLIES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.rows import ROWS_PER_BLOCK, stack, with_position
 from shelfcast.session import cached
+from shelfcast.sources.bronze import as_bronze, bronze_schema
 from shelfcast.sources.feeds import Feed
 from shelfcast.sources.locations import Location
 from shelfcast.sources.schemas import STAGED_LINES
@@ -17,6 +18,8 @@ from shelfcast.sources.warehouse import Warehouse
 
 FILE = ["file_name", "feed"]
 OUTCOMES = ("skipped", "accepted", "rejected")
+# Marks of a bronze table: the last load of staged files that it took, and the last batch of their stream.
+LAST_LOAD, LAST_STREAMED = "last_load", "staged_lines"
 
 
 def read_landed_lines(landing: Location) -> DataFrame:
@@ -43,32 +46,43 @@ def quarantine(warehouse: Warehouse, feed: Feed) -> Table:
 
 
 def load_feed(warehouse: Warehouse, feed: Feed, lines: DataFrame, label: str = "load") -> DataFrame:
-    """Load the feed's files that are new in `lines`, and return its bronze table.
+    """Load the feed's files that are new in `lines`, and return all rows that bronze has from staged files.
 
     A load first records its files under its name, `label` and a number, then puts their rejected and
-    accepted lines under that name. A run that finds the last load unfinished completes it first.
+    accepted lines under that name. A run that finds the last load unfinished completes it first. Once
+    bronze has been emptied by a reload, all files are new again.
     """
     lines = lines.where(F.col("feed") == feed.name)
-    loads, bronze = warehouse.table("meta", f"{feed.name}_files_loaded"), warehouse.staged(feed.target)
-    if "stream" in bronze.marks():
-        raise RuntimeError(f"{bronze.location.path} is kept by a stream, so files could load twice")
+    loads, bronze = warehouse.table("meta", f"{feed.name}_files_loaded"), warehouse.declared(feed.target)
+    if LAST_STREAMED in bronze.marks():
+        raise RuntimeError(f"a stream loads the staged files of {bronze.location.path}, so they could load twice")
+    bronze.create(bronze_schema(feed.target))
+    contents = {"bronze": bronze.position()[0]}
 
     def complete(load: str) -> None:
         with cached(feed.classify(lines.join(loads.read_slice(load), "file_name", "left_semi"))) as checked:
             quarantine(warehouse, feed).put_slice(load, feed.rejected(checked))
-            bronze.put_slice(load, feed.accepted(checked))
+            bronze.put_slice(load, as_bronze(feed.accepted(checked), feed.target, load), {LAST_LOAD: load})
 
+    if loads.exists() and loads.marks() != contents:
+        quarantine(warehouse, feed).clear()
+        loads.clear()
     begun = loads.slice_names()
-    if begun and begun[-1] not in bronze.slice_names():
+    if begun and begun[-1] != bronze.marks().get(LAST_LOAD):
         complete(begun[-1])
     new_files = lines.select("file_name").distinct()
     if begun:
         new_files = new_files.join(loads.read(), "file_name", "left_anti")
     if not begun or not new_files.isEmpty():
         load = f"{label}-{len(begun) + 1}"
-        loads.put_slice(load, new_files)
+        loads.put_slice(load, new_files, contents)
         complete(load)
-    return bronze.read()
+    return staged_rows(warehouse, feed)
+
+
+def staged_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The rows of a feed's bronze table that came from staged lines."""
+    return warehouse.declared(feed.target).read().where("line_no IS NOT NULL")
 
 
 def audit_files(lines: DataFrame, feeds: Sequence[Feed], lines_per_block: int = ROWS_PER_BLOCK) -> DataFrame:

@@ -3,8 +3,11 @@
 Overwriting a Parquet folder first empties it, so readers can meet half a table and a stopped job leaves
 none. Here each write goes to a new folder, and only then does a small version file name the folders
 that make up the table. The version also carries *marks*, notes such as how far loading has come, which
-therefore change together with the rows. A table has one writer at a time. Nothing is ever deleted;
-`Table.unused_folders` tells a retention job what may go.
+therefore change together with the rows. Nothing is ever deleted; `Table.unused_folders` tells a
+retention job what may go.
+
+A table is plain Parquet in one of two shapes: appended *slices*, or *partitions* by day or by a hash of its
+key, of which a change rewrites those that it touches. Reading one is always a mere scan.
 """
 
 from __future__ import annotations
@@ -12,85 +15,111 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.keys import join_null_safe
+from shelfcast.functions.dates import DayNumber, among_days
+from shelfcast.functions.keys import excluding, matching
 from shelfcast.functions.rows import stack
+from shelfcast.session import cached, key_buckets, partition_days
 from shelfcast.sources.locations import Location
 
 Marks = Mapping[str, Any]
-Narrow = Callable[[DataFrame], DataFrame]
 
 # Repeated rows compress to almost nothing; without a limit, one task could be handed billions to read.
 MAX_ROWS_PER_FILE = 10_000_000
 MAX_SLICES = 32
-MAX_PATCHES = 16
-# Patches are folded into the table at this multiple of its size, or at the lower one if they are many.
-PATCH_SHARE, CROWDED_PATCH_SHARE = 3.0, 0.25
 _WHOLE = "whole"
+_PARTITION = "table_partition"
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
-    slices: dict[str, str] = field(default_factory=dict)
-    patches: list[str] = field(default_factory=list)
+    # The folder of each slice or partition, and the version that added each slice.
+    parts: dict[str, str] = field(default_factory=dict)
+    added_in: dict[str, int] = field(default_factory=dict)
+    # Stays the same for as long as rows are only appended.
+    epoch: str = field(default_factory=lambda: uuid.uuid4().hex)
+    # A partition holds `width` days of the column `day`, or one of `width` hash buckets of `key`.
+    day: str | None = None
     key: list[str] = field(default_factory=list)
+    width: int = 0
     marks: dict[str, Any] = field(default_factory=dict)
 
+    def partition(self) -> Column:
+        if self.day:
+            first_day = F.unix_date(self.day) - F.pmod(F.unix_date(self.day), F.lit(self.width))
+            return F.coalesce(first_day.cast("string"), F.lit("None"))
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.width)).cast("string")
+
+    def partitions_of(self, days: Iterable[DayNumber]) -> set[str]:
+        return {str(day and day - day % self.width) for day in days}
+
+    def days_in(self, partitions: Iterable[str]) -> list[DayNumber]:
+        return [day for name in partitions for day in ([None] if name == "None" else self._days_from(int(name)))]
+
+    def _days_from(self, first: int) -> range:
+        return range(first, first + self.width)
+
 
 class Table:
-    """A stored table that can be replaced whole, slice by slice, or key by key."""
+    """A stored table that can be replaced whole, slice by slice, day by day or key by key.
+
+    Slices may be appended by several writers at once. Any other write fails if the table changed meanwhile.
+    """
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, on_commit: Callable[[], None] | None = None):
         self.location = location
         self.spark = location.spark
+        self._on_commit = on_commit
+        self._pinned: _Version | None = None
+
+    def pinned(self, number: int | None = None) -> Table:
+        """The table as of one version, by default the present one, whatever is written to it later."""
+        table = Table(self.location, self._on_commit)
+        table._pinned = self._current() if number is None else self._load(_version_file(number))
+        return table
+
+    def version(self) -> int:
+        return self._current().number
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version() > 0
 
     def marks(self) -> dict[str, Any]:
         """The notes that writers have left with the present rows."""
         return self._current().marks
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._existing().schema)
+
     def slice_names(self) -> list[str]:
         """The table's slices, oldest first."""
-        return list(self._current().slices)
+        return list(self._current().parts)
 
     def folders(self) -> list[str]:
-        """The names of the folders that hold the present rows."""
-        version = self._current()
-        return [*version.slices.values(), *version.patches]
+        """The folders that hold the present rows, relative to the table."""
+        return list(self._current().parts.values())
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and unfinished writes, removable once no running job uses them."""
         used = set(self.folders())
-        return [(self.location / name).path for name in self.location.names() if name not in used]
-
-    def read(self, narrow: Narrow = lambda rows: rows) -> DataFrame:
-        """The present rows. Later writes don't affect the returned DataFrame.
-
-        `narrow` may select rows by their key. It is applied at the scan, before upserts are resolved.
-        """
-        version = self._existing()
-        rows = narrow(self._scan(version.slices.values(), StructType.fromJson(version.schema)))
-        if not version.patches:
-            return rows
-        patches = narrow(self._scan_patches(version))
-        standing = _newest(stack([rows, patches]), patches, version.key)
-        return standing.where("_change IS DISTINCT FROM 'clear'").select(rows.columns)
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        found = [name for name in self.location.names() if name not in partly_used]
+        found += [f"{name}/{inner}" for name in sorted(partly_used) for inner in (self.location / name).names()]
+        return [(self.location / name).path for name in found if name not in used]
 
-    def read_slice(self, name: str) -> DataFrame:
-        """The rows that were last put under `name`."""
+    def read(self) -> DataFrame:
+        """The present rows. Later writes don't affect the returned DataFrame."""
         version = self._existing()
-        return self._scan([version.slices[name]], StructType.fromJson(version.schema))
+        return self._scan(version, version.parts)
 
     def create(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
@@ -98,45 +127,61 @@ class Table:
         if not version.number:
             self._commit(version, None, schema=schema.jsonValue())
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Make `rows` the whole table, dropping earlier marks, and return them as stored."""
-        blank = _Version(self._current().number)
-        folder = self._write(rows)
-        self._commit(blank, marks, schema=rows.schema.jsonValue(), slices={_WHOLE: folder})
-        return self._scan([folder], rows.schema)
+    def replace(self, rows: DataFrame, marks: Marks | None = None, by_day: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, partitioned `by_day` if given, and return them as stored. Earlier marks go."""
+        blank = _Version(self.version(), rows.schema.jsonValue(), day=by_day, width=partition_days(self.spark))
+        parts = self._write_partitions(blank, rows) if by_day else {_WHOLE: self._write(rows)}
+        return self._scan(self._commit(blank, marks, parts=parts), parts)
+
+    def clear(self) -> None:
+        """Leave the table, if there is one, without rows and marks."""
+        version = self._current()
+        if version.number:
+            self._commit(_Version(version.number, version.schema), None)
+
+    def mark(self, marks: Marks) -> None:
+        """Leave notes without changing any row."""
+        self._commit(self._existing(), marks)
 
     def put_slice(self, name: str, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Append `rows` under a name, and return them as stored.
 
         Putting the same name again replaces those rows, so a repeated load adds nothing.
         """
-        self.compact()
-        version = self._current()
-        rows = _fitted(rows, version)
+        if self._current().day or self._current().key:
+            raise ValueError(f"{self.location.path} is partitioned and takes no slices")
+        rows = _fitted(rows, self._current())
         folder = self._write(rows)
-        schema = version.schema or rows.schema.jsonValue()
-        self._commit(version, marks, schema=schema, slices={**version.slices, name: folder})
-        return self._scan([folder], rows.schema)
+        while True:
+            version = self._latest()
+            changes = {
+                "schema": version.schema or rows.schema.jsonValue(),
+                "parts": {**version.parts, name: folder},
+                "added_in": {**version.added_in, name: version.number + 1},
+                "epoch": uuid.uuid4().hex if name in version.parts else version.epoch,
+            }
+            try:
+                return self._scan(self._commit(version, marks, **changes), [name])
+            except FileExistsError:
+                if self._latest().number == version.number:
+                    raise
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], marks: Marks | None = None, clear: DataFrame | None = None
-    ) -> None:
-        """Add `rows` in place of all stored rows with the same key, null equal to null.
+    def read_slice(self, name: str) -> DataFrame:
+        """The rows that were last put under `name`."""
+        return self._scan(self._existing(), [name])
 
-        With `clear`, the stored rows of its keys go instead, whether or not `rows` has any for them. Only
-        the change is written, as a patch, so its cost doesn't grow with the table.
-        """
-        version = self._current()
-        if not version.slices:
-            self.put_slice(_WHOLE, rows, marks)
-            return
-        if version.patches and version.key != list(key):
-            raise ValueError(f"{self.location.path} is keyed by {version.key}, not {list(key)}")
-        patch = _fitted(rows, version).withColumn("_change", F.lit("replace" if clear is None else "add"))
-        if clear is not None:
-            patch = stack([patch, clear.select(*key, F.lit("clear").alias("_change"))])
-        folder = self._write(patch.withColumn("_version", F.lit(version.number + 1).cast("long")))
-        self._fold_patches(self._commit(version, marks, patches=[*version.patches, folder], key=list(key)))
+    def position(self) -> list:
+        """How far the table has come, for `added_since`."""
+        version = self._existing()
+        return [version.epoch, max(version.added_in.values(), default=0)]
+
+    def added_since(self, position: Sequence) -> DataFrame | None:
+        """The rows appended after `position`; None if rows have been replaced or removed since."""
+        version, (epoch, number) = self._existing(), position
+        if epoch != version.epoch or number > version.number:
+            return None
+        newer = self._scan(version, [name for name, added in version.added_in.items() if added > number], True)
+        return newer.where(f"_added_in IS NULL OR _added_in > {number}").drop("_added_in")
 
     def merge_slices(self) -> None:
         """Keep an ever-appended table to few folders. Merged slices go on under the newest one's name.
@@ -144,50 +189,101 @@ class Table:
         A slice is merged with the newer ones only once they outweigh it, so big ones are seldom rewritten.
         """
         version = self._current()
-        if len(version.slices) <= MAX_SLICES:
+        names = list(version.parts)
+        if len(names) <= MAX_SLICES:
             return
-        slices = list(version.slices.items())
-        sizes = [self._size([folder]) for _, folder in slices]
+        sizes = [(self.location / folder).size() for folder in version.parts.values()]
         start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), 0)
-        merged = self._scan([folder for _, folder in slices[start:]], StructType.fromJson(version.schema))
-        self._commit(version, None, slices={**dict(slices[:start]), slices[-1][0]: self._write(merged)})
+        merged = stack(
+            self._scan(version, [name], True).fillna({"_added_in": version.added_in.get(name, 0)})
+            for name in names[start:]
+        )
+        parts = {**{name: version.parts[name] for name in names[:start]}, names[-1]: self._write(merged.hint("rebalance"))}
+        self._commit(version, None, parts=parts, added_in={name: version.added_in.get(name, 0) for name in parts})
+
+    def days(self) -> list[DayNumber]:
+        """The days of all stored partitions."""
+        version = self._existing()
+        return version.days_in(version.parts)
+
+    def days_beside(self, rows: DataFrame) -> list[DayNumber]:
+        """The days of `rows`, and any that share a partition with one of them."""
+        version = self._existing()
+        return version.days_in(_touched(version, rows))
+
+    def days_changed_since(self, number: int) -> list[DayNumber]:
+        """The days whose partitions have been written or dropped after version `number`."""
+        now, then = self._existing(), self._load(_version_file(number))
+        changed = [name for name in {*now.parts, *then.parts} if now.parts.get(name) != then.parts.get(name)]
+        return list({*now.days_in(changed), *then.days_in(changed)})
+
+    def read_days(self, days: Collection[DayNumber]) -> DataFrame:
+        """The rows of some days. No other partition is even listed."""
+        version = self._existing()
+        return self._scan(version, version.partitions_of(days)).where(among_days(version.day, days))
+
+    def rewrite_days(self, days: Collection[DayNumber], rows: DataFrame, marks: Marks | None = None) -> None:
+        """Put `rows` in place of the partitions of `days` and of those that they fall into."""
+        version = self._existing()
+        self._rewrite(version, version.partitions_of(days), rows, marks)
+
+    def read_matching(self, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key occurs in `wanted`. A table that is bucketed by that key reads only their buckets."""
+        version = self._existing()
+        buckets = _touched(version, wanted) if version.key == list(key) else version.parts
+        return matching(self._scan(version, buckets), wanted, key)
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], marks: Marks | None = None, clear: DataFrame | None = None
+    ) -> None:
+        """Add `rows` in place of all stored rows with the same key, null equal to null.
 
-    def compact(self) -> None:
-        """Rewrite a patched table as plain Parquet, keeping its rows and marks."""
+        With `clear`, the stored rows of its keys go instead, whether or not `rows` has any for them. The first
+        upsert buckets the table by `key`; later ones rewrite only the buckets of their keys.
+        """
         version = self._current()
-        if version.patches:
-            folder = self._write(self.read().sortWithinPartitions(*version.key))
-            self._commit(version, None, slices={_WHOLE: folder}, patches=[])
-
-    def _fold_patches(self, version: _Version) -> None:
-        """Keep reading cheap: fold large patches into the table, and many small ones into one."""
-        crowded = len(version.patches) > MAX_PATCHES
-        share = CROWDED_PATCH_SHARE if crowded else PATCH_SHARE
-        if self._size(version.patches) > share * self._size(version.slices.values()):
-            self.compact()
-        elif crowded:
-            patches = self._scan_patches(version)
-            self._commit(version, None, patches=[self._write(_newest(patches, patches, version.key))])
-
-    def _size(self, folders) -> int:
-        return sum((self.location / folder).size() for folder in folders)
-
-    def _scan(self, folders, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*((self.location / name).path for name in folders))
-
-    def _scan_patches(self, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add("_change", "string").add("_version", "long")
-        return self._scan(version.patches, schema)
-
-    def _write(self, rows: DataFrame) -> str:
+        if version.key and version.key != list(key):
+            raise ValueError(f"{self.location.path} is keyed by {version.key}, not {list(key)}")
+        with cached(_fitted(rows, version).select("*")) as rows:
+            gone = (rows if clear is None else clear).select(*key)
+            if version.key:
+                touched = _touched(version, stack([rows.select(*key), gone]))
+            else:
+                touched, layout = set(version.parts), {"day": None, "key": list(key), "width": key_buckets(self.spark)}
+                version = dataclasses.replace(version, schema=version.schema or rows.schema.jsonValue(), **layout)
+            kept = [excluding(self._scan(version, touched), gone, key)] if touched & version.parts.keys() else []
+            self._rewrite(version, touched, stack([*kept, rows]), marks)
+
+    def _rewrite(self, version: _Version, dropped: Collection[str], rows: DataFrame, marks: Marks | None) -> None:
+        kept = {name: folder for name, folder in version.parts.items() if name not in dropped}
+        written = self._write_partitions(version, _fitted(rows, version))
+        self._commit(version, marks, parts={**kept, **written}, epoch=uuid.uuid4().hex)
+
+    def _scan(self, version: _Version, names: Iterable[str], with_added_in: bool = False) -> DataFrame:
+        """Rows of merged slices have `_added_in`, the version that first held them."""
+        schema = StructType.fromJson(version.schema)
+        paths = [f"{self.location.path}/{version.parts[name]}" for name in names if name in version.parts]
+        return self.spark.read.schema(schema.add("_added_in", "long") if with_added_in else schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = uuid.uuid4().hex
-        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet((self.location / folder).path)
+        writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer.parquet((self.location / folder).path, partitionBy=list(partition_by) or None)
         return folder
 
+    def _write_partitions(self, version: _Version, rows: DataFrame) -> dict[str, str]:
+        """Rebalancing gives a small partition one file, and shares a large one among tasks."""
+        folder = self._write(rows.withColumn(_PARTITION, version.partition()).hint("rebalance", _PARTITION), _PARTITION)
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in (self.location / folder).names()}
+
+    def _load(self, name: str | None) -> _Version:
+        return _Version(**json.loads((self.location / "_versions" / name).read_text())) if name else _Version()
+
+    def _latest(self) -> _Version:
+        return self._load((self.location / "_versions").last_name())
+
     def _current(self) -> _Version:
-        versions = self.location / "_versions"
-        name = versions.last_name()
-        return _Version(**json.loads((versions / name).read_text())) if name else _Version()
+        return self._pinned or self._latest()
 
     def _existing(self) -> _Version:
         version = self._current()
@@ -198,11 +294,22 @@ class Table:
     def _commit(self, base: _Version, marks: Marks | None, **changes) -> _Version:
         marks = {**base.marks, **(marks or {})}
         version = dataclasses.replace(base, number=base.number + 1, marks=marks, **changes)
-        file = self.location / "_versions" / f"{version.number:012d}.json"
+        file = self.location / "_versions" / _version_file(version.number)
         file.write_text(json.dumps(dataclasses.asdict(version)))
+        if self._on_commit:
+            self._on_commit()
         return version
 
 
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _touched(version: _Version, rows: DataFrame) -> set[str]:
+    """The partitions that `rows` fall into: at most one per day or bucket."""
+    return {name for (name,) in rows.select(version.partition()).distinct().collect()}
+
+
 def _fitted(rows: DataFrame, version: _Version) -> DataFrame:
     """`rows` in the table's column order and types, if it has any yet."""
     if version.schema is None:
@@ -213,10 +320,3 @@ def _fitted(rows: DataFrame, version: _Version) -> DataFrame:
             for column in StructType.fromJson(version.schema)
         )
     )
-
-
-def _newest(rows: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key no later patch has replaced or cleared."""
-    touched = patches.where("_change <> 'add'").groupBy(*key).agg(F.max("_version").alias("_newest"))
-    rows = join_null_safe(rows, touched, key, "left")
-    return rows.where("_newest IS NULL OR _version >= _newest").drop("_newest")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +20,20 @@ class Layer(NamedTuple):
 
 
 LAYERS = {
-    "raw": Layer("Files and answers exactly as they arrived", "data engineering"),
-    "bronze": Layer("Typed facts with all their flaws, and the lines that did not parse", "data engineering"),
-    "silver": Layer("Dimensions, cleansed facts and daily totals", "data engineering"),
-    "gold": Layer("Delivery, stockout and cover measures", "planning analytics"),
-    "features": Layer("Inputs of the demand models", "data science"),
-    "ml": Layer("Models, their registry, forecasts and anomalies", "data science"),
-    "app": Layer("What the planning app shows", "app team"),
-    "meta": Layer("Quality results, alerts and the records of runs", "governance"),
+    "raw": Layer("Files and answers exactly as they arrived", "Data Engineering"),
+    "bronze": Layer("Typed facts with all their flaws, and the lines that did not parse", "Data Engineering"),
+    "silver": Layer("Dimensions, cleansed facts and daily totals", "Data Engineering"),
+    "gold": Layer("Delivery, stockout and cover measures", "Analytics/Planning"),
+    "features": Layer("Inputs of the demand models", "DS/ML"),
+    "ml": Layer("Models, their registry, forecasts and anomalies", "DS/ML"),
+    "app": Layer("What the planning app shows", "App Team"),
+    "meta": Layer("Quality results, alerts and the records of runs", "Governance"),
 }
 
 # Folders for files that aren't tables, and the layer that holds each.
-FILE_AREAS = {"landing": "raw", "models": "ml", "assets": "app"}
+FILE_AREAS = {"landing": "raw", "models": "ml", "assets": "app", "withdrawn": "meta"}
+
+_PUBLISHING = threading.Lock()
 
 
 class Warehouse:
@@ -43,16 +46,12 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
-        return Table(self.root / layer / name)
+        return Table(self.root / layer / name, on_commit=lambda: self._keep_published(layer, name))
 
     def declared(self, spec: TableSpec) -> Table:
         """A declared table, in the layer that its declaration names."""
         return self.table(spec.layer, spec.name)
 
-    def staged(self, spec: TableSpec) -> Table:
-        """The rows of a fact table that came from staged files, each with its file and line."""
-        return self.table("bronze", f"{spec.name.removesuffix('_raw')}_staged")
-
     def seeded(self, spec: TableSpec, rows: DataFrame) -> Table:
         """A declared table that jobs merge into. On first use it starts as a copy of `rows`."""
         table = self.declared(spec)
@@ -78,27 +77,47 @@ class Warehouse:
         entries = [(layer, name) for layer in LAYERS for name in (self.root / layer).names()]
         return [entry for entry in entries if self.table(*entry).exists()]
 
-    def register(self, prefix: str) -> None:
-        """Show the tables as they are now in Spark's catalog, as `<prefix>_<layer>.<table>`.
+    def register(self, prefix: str = "") -> None:
+        """Publish every table in Spark's catalog as `<prefix><layer>.<table>`. No data is read or written.
 
-        Patched tables are compacted first, so this counts as a write to them.
+        The warehouse remembers the prefix, and from then on every write points the name at the new rows once they
+        are complete. A session whose catalog doesn't outlive it calls this again to get the names.
         """
-        for name, layer in LAYERS.items():
-            self.spark.sql(
-                "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) COMMENT :description LOCATION :path "
-                "WITH DBPROPERTIES ('owning_team' = :owner)",
-                {"name": f"{prefix}_{name}", "path": (self.root / name).absolute(), **layer._asdict()},
-            )
-        descriptions = {spec.name: spec.description for spec in ALL_TABLES}
+        note = self._prefixes / f"prefix={prefix}"
+        if not note.exists():
+            note.write_text("")
+        for layer in LAYERS:
+            self._publish_layer(prefix, layer)
         for layer, name in self.stored_tables():
-            self._register(f"{prefix}_{layer}.{name}", self.table(layer, name), descriptions.get(name, ""))
-
-    def _register(self, name: str, table: Table, description: str) -> None:
-        table.compact()
-        folders = table.folders() or ["_none"]
-        pattern = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
-        path = f"{table.location.absolute()}/{pattern}"
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": name, "path": path})
-        else:
-            self.spark.catalog.createTable(name, path, "parquet", table.read().schema, description)
+            self._publish(prefix, layer, name)
+
+    @property
+    def _prefixes(self) -> Location:
+        return self.root / "meta" / "_published"
+
+    def _keep_published(self, layer: str, name: str) -> None:
+        for note in self._prefixes.names():
+            self._publish(note.removeprefix("prefix="), layer, name)
+
+    def _publish_layer(self, prefix: str, layer: str) -> None:
+        self.spark.sql(
+            "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) COMMENT :description LOCATION :path "
+            "WITH DBPROPERTIES ('owning_team' = :owner)",
+            {"name": prefix + layer, "path": (self.root / layer).absolute(), **LAYERS[layer]._asdict()},
+        )
+
+    def _publish(self, prefix: str, layer: str, name: str) -> None:
+        spec = next((spec for spec in ALL_TABLES if (spec.layer, spec.name) == (layer, name)), None)
+        with _PUBLISHING:
+            table, sql_name = self.table(layer, name).pinned(), f"{prefix}{layer}.{name}"
+            folders = table.folders() or ["_none"]
+            pattern = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
+            path = f"{table.location.absolute()}/{pattern}"
+            if not table.folders():
+                (table.location / pattern).make_folder()
+            if self.spark.catalog.tableExists(sql_name):
+                self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": sql_name, "path": path})
+            else:
+                self._publish_layer(prefix, layer)
+                schema, description = (spec.schema, spec.description) if spec else (table.schema(), "")
+                self.spark.catalog.createTable(sql_name, path, "parquet", schema, description)

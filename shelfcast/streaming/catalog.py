@@ -1,4 +1,4 @@
-"""The streaming jobs by name, and how each is fed from a warehouse's landing area."""
+"""The streaming jobs by name. Each is fed by the Parquet files in a warehouse's `raw/landing/<table name>/`."""
 
 from __future__ import annotations
 
@@ -7,36 +7,71 @@ from dataclasses import dataclass
 
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.session import in_parallel
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.schemas import CALENDAR, ORDERS, PROMOTIONS, SALES, SNAPSHOTS, STAGED_LINES, TableSpec
+from shelfcast.sources.schemas import FACTS, ORDERS, PROMOTIONS, SALES, SNAPSHOTS, STAGED_LINES, TableSpec
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import orders, sales, staged, stock
-from shelfcast.streaming.runner import read_arrivals
+from shelfcast.streaming.live import LOAD_INTERVAL, keep_fresh, load_arrivals
+from shelfcast.streaming.refresh import (
+    ANOMALY_ALERTS,
+    DAILY,
+    DERIVED,
+    FEATURES,
+    OTIF,
+    POSITION,
+    STOCKOUTS,
+    Derived,
+    refresh,
+)
+from shelfcast.streaming.runner import finish, read_arrivals
 
 
 @dataclass(frozen=True)
-class Stream:
-    """A streaming job. `keep` takes the `streamed` tables, then the `static` ones, then the warehouse."""
+class DirectStream:
+    """A job that keeps tables of its own straight from the arrivals, which `keep` takes before the warehouse."""
 
     keep: Callable[..., StreamingQuery]
     streamed: tuple[TableSpec, ...]
-    static: tuple[TableSpec, ...] = ()
 
-    def start(self, inputs: Inputs, warehouse: Warehouse, **options) -> StreamingQuery:
-        """Start or resume the job on the Parquet files in `raw/landing/<table name>/`."""
+    def start(self, inputs: Inputs, warehouse: Warehouse, **options) -> list[StreamingQuery]:
+        """Start or resume the job."""
         arrivals = (read_arrivals(warehouse.area("landing"), spec) for spec in self.streamed)
-        return self.keep(*arrivals, *map(inputs.table, self.static), warehouse, **options)
+        return [self.keep(*arrivals, warehouse, **options)]
+
+    def catch_up(self, inputs: Inputs, warehouse: Warehouse) -> None:
+        """Take what has arrived, and stop."""
+        finish(*self.start(inputs, warehouse, interval=None))
+
+
+@dataclass(frozen=True)
+class FreshTables:
+    """A job that lands the `streamed` facts in bronze and keeps derived `tables` up to date from there."""
+
+    tables: tuple[Derived, ...]
+    streamed: tuple[TableSpec, ...]
+
+    def start(self, inputs: Inputs, warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
+        """Start or resume the job. Jobs of one session that stream the same fact share its query."""
+        loads = [load_arrivals(spec, warehouse, interval or LOAD_INTERVAL) for spec in self.streamed]
+        return loads + [keep_fresh(derived, inputs, warehouse, interval) for derived in self.tables]
+
+    def catch_up(self, inputs: Inputs, warehouse: Warehouse) -> None:
+        """Take what has arrived, and stop."""
+        in_parallel(warehouse.spark, lambda spec: finish(load_arrivals(spec, warehouse, None)), self.streamed)
+        refresh(inputs, warehouse, self.tables)
 
 
 STREAMS = {
-    "sales_daily": Stream(sales.keep_daily_sales, (SALES,)),
-    "sales_closed_days": Stream(sales.publish_closed_days, (SALES,)),
-    "demand_features": Stream(sales.keep_demand_features, (SALES,), (SNAPSHOTS, PROMOTIONS, CALENDAR)),
-    "anomaly_alerts": Stream(sales.keep_anomaly_alerts, (SALES,)),
-    "current_stock": Stream(stock.keep_current_stock, (SNAPSHOTS,)),
-    "inventory_position": Stream(stock.keep_inventory_position, (SNAPSHOTS, PROMOTIONS), (CALENDAR,)),
-    "stockout_daily": Stream(stock.keep_stockout_days, (SALES, SNAPSHOTS), (PROMOTIONS, CALENDAR)),
-    "otif_orderline": Stream(orders.keep_otif_lines, (ORDERS,)),
-    "otif_monthly": Stream(orders.keep_otif_counts, (ORDERS,)),
-    "staged_lines": Stream(staged.route_staged_lines, (STAGED_LINES,)),
+    "derived_tables": FreshTables(DERIVED, FACTS),
+    "sales_daily": FreshTables((DAILY,), (SALES,)),
+    "inventory_position": FreshTables((POSITION,), (SNAPSHOTS, PROMOTIONS)),
+    "otif_orderline": FreshTables((OTIF,), (ORDERS,)),
+    "stockout_daily": FreshTables((STOCKOUTS,), (SALES, SNAPSHOTS)),
+    "demand_features": FreshTables((FEATURES,), (SALES,)),
+    "anomaly_alerts": FreshTables((ANOMALY_ALERTS,), (SALES,)),
+    "sales_closed_days": DirectStream(sales.publish_closed_days, (SALES,)),
+    "current_stock": DirectStream(stock.keep_current_stock, (SNAPSHOTS,)),
+    "otif_monthly": DirectStream(orders.keep_otif_counts, (ORDERS,)),
+    "staged_lines": DirectStream(staged.route_staged_lines, (STAGED_LINES,)),
 }

@@ -7,43 +7,20 @@ watermark it keeps nothing on the executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import time_literal
-from shelfcast.functions.keys import ORDER_LINE, SERIES, SERIES_DAY, matching
-from shelfcast.functions.rows import stack
-from shelfcast.operators.features import demand_features, feature_days
-from shelfcast.operators.orders import current_lines
-from shelfcast.operators.sales import add_up_days, loaded_daily_sales
-from shelfcast.session import cached, in_parallel, measured
-from shelfcast.sources.tables import Marks, Narrow, Table
-
-
-def on_days_of(rows: DataFrame) -> Narrow:
-    """A filter for the days `d` of `rows`. They are fetched, at most one per day, so that they prune the scan."""
-    days = [day for (day,) in rows.select("d").distinct().selectExpr("string(d)").collect()]
-    known = ", ".join(f"DATE '{day}'" for day in days if day)
-    conditions = [f"d IN ({known})" if known else "false", "d IS NULL" if None in days else "false"]
-    return lambda stored: stored.where(" OR ".join(conditions))
-
-
-def add_sales(daily: Table, lines: DataFrame, marks: Marks) -> None:
-    """Add till lines to stored daily sales. The caller's `marks` must keep them from being added twice."""
-    if not daily.exists():
-        daily.replace(loaded_daily_sales(lines).sortWithinPartitions("d"), marks)
-        return
-    with cached(loaded_daily_sales(lines)) as added:
-        on_those_days = on_days_of(added)
-        stored = daily.read(lambda rows: matching(on_those_days(rows), added, SERIES_DAY))
-        daily.upsert(add_up_days(stack([added, stored])).sortWithinPartitions("d"), SERIES_DAY, marks)
+from shelfcast.functions.keys import ORDER_LINE
+from shelfcast.operators.orders import current_lines, unkeyed_lines
+from shelfcast.session import cached
+from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.schemas import ORDERS
+from shelfcast.sources.tables import Marks, Table
 
 
 def stored_order_lines(lines: Table, states: DataFrame) -> DataFrame | None:
     """The stored lines that `states` concern; None before the first merge."""
-    return lines.read(lambda rows: matching(rows, states, ORDER_LINE)) if lines.exists() else None
+    return lines.read_matching(states, ORDER_LINE) if lines.exists() else None
 
 
 def merge_order_lines(lines: Table, states: DataFrame, marks: Marks | None = None) -> None:
@@ -51,66 +28,29 @@ def merge_order_lines(lines: Table, states: DataFrame, marks: Marks | None = Non
     lines.upsert(current_lines(states, stored_order_lines(lines, states)), ORDER_LINE, marks)
 
 
-def loaded_between(rows: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
-    """The rows loaded at or after `since` and before `until`; a missing bound is open."""
-    if since:
-        rows = rows.where(F.col("loaded_at") >= time_literal(since))
-    return rows.where(F.col("loaded_at") < time_literal(until)) if until else rows
-
-
-def _progress(table: Table, name: str, rows: DataFrame, until: datetime | None) -> tuple[datetime | None, datetime]:
-    """How far `table` has read the input `name`, and how far it is to: `until`, or just past all `rows`."""
-    mark = table.marks().get(name)
-    since = mark and datetime.fromisoformat(mark)
-    if until is None:
-        newest = rows.agg(F.max("loaded_at")).first()[0]
-        until = newest + timedelta(microseconds=1) if newest else datetime.min
-    return since, max(until, since or until)
-
-
-def refresh_daily_sales(daily: Table, sales: DataFrame, until: datetime | None = None) -> None:
-    """Bring stored daily sales up to the lines loaded before `until`, by default all of them.
-
-    Progress is kept by `loaded_at`, so a line must not appear with a load time that was already passed.
-    """
-    since, until = _progress(daily, "sales_read_until", sales, until)
-    new, marks = loaded_between(sales, since, until), {"sales_read_until": until.isoformat()}
-    if since is None:
-        daily.replace(loaded_daily_sales(new).sortWithinPartitions("d"), marks)
-    elif since < until:
-        add_sales(daily, new, marks)
-
-
-def refresh_demand_features(
-    features: Table,
-    sales: DataFrame,
-    snapshots: DataFrame,
-    promotions: DataFrame,
-    calendar: DataFrame,
-    until: datetime | None = None,
-) -> None:
-    """Bring stored demand features up to the rows loaded before `until`, by default all of them.
-
-    A late row can shift every later lag of its series, so touched series are recomputed whole.
-    """
-    facts = {"sales_read_until": sales, "snapshots_read_until": snapshots, "promotions_read_until": promotions}
-    spans = in_parallel(features.spark, lambda name: _progress(features, name, facts[name], until), facts)
-    marks = {name: end.isoformat() for name, (_, end) in zip(facts, spans)}
-    known = [loaded_between(rows, None, end) for rows, (_, end) in zip(facts.values(), spans)]
-    if any(since is None for since, _ in spans):
-        features.replace(demand_features(feature_days(*known, calendar)), marks)
-    elif any(since < end for since, end in spans):
-        new = stack(loaded_between(rows, *span).select(*SERIES) for rows, span in zip(facts.values(), spans))
-        with measured(new.distinct()) as touched:
-            days = matching(feature_days(*known, calendar), touched, SERIES)
-            features.upsert(demand_features(days), SERIES, marks)
+def refresh_order_lines(lines: Table, rejects: Table, inputs: Inputs) -> None:
+    """Merge the states that are new in `inputs` into `lines`, and add those without a full key to `rejects`."""
+    marks = {ORDERS.name: inputs.progress(ORDERS)}
+    if rejects.marks() != marks:
+        added = inputs.added_since(ORDERS, rejects.marks().get(ORDERS.name))
+        if added is None:
+            rejects.replace(unkeyed_lines(inputs.orders), marks)
+        else:
+            rejects.put_slice(f"load-{rejects.version()}", unkeyed_lines(added), marks)
+            rejects.merge_slices()
+    if lines.marks() != marks:
+        added = inputs.added_since(ORDERS, lines.marks().get(ORDERS.name))
+        if added is None:
+            lines.replace(current_lines(inputs.orders), marks)
+        else:
+            merge_order_lines(lines, added, marks)
 
 
 def sync(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Make a table equal to `rows`, one per key, by writing only what differs; return it as stored."""
+    """Make a table equal to `rows`, one per key, by rewriting only the buckets that differ; return it as stored."""
     if not table.exists():
         return table.replace(rows)
     stored = table.read()
-    with cached(rows):
-        table.upsert(rows.subtract(stored), key, clear=stored.subtract(rows))
+    with cached(rows), cached(stored.subtract(rows)) as outdated:
+        table.upsert(rows.subtract(stored), key, clear=outdated)
     return table.read()

@@ -1,4 +1,4 @@
-"""Streams of purchase order lines: their delivery flags and the monthly counts."""
+"""The stream of purchase order lines that keeps the monthly delivery counts."""
 
 from __future__ import annotations
 
@@ -7,22 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.rows import stack
-from shelfcast.operators.orders import OTIF_COUNTS, current_lines, monthly_otif_counts, otif_lines
+from shelfcast.operators.orders import OTIF_COUNTS, current_lines, monthly_otif_counts
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.increments import merge_order_lines, stored_order_lines
 from shelfcast.streaming.runner import Batch, start
 
 
-def keep_otif_lines(states: DataFrame, warehouse: Warehouse, interval: str | None = "15 minutes") -> StreamingQuery:
-    """Append every arriving state of an order line to `gold.otif_orderline`, with its flags."""
-    flagged = warehouse.table("gold", "otif_orderline")
-
-    def on_batch(new: DataFrame, batch: Batch) -> None:
-        batch.append(flagged, new)
-
-    return start(otif_lines(states), warehouse, "otif_orderline", on_batch, interval)
-
-
 def keep_otif_counts(states: DataFrame, warehouse: Warehouse, interval: str | None = "15 minutes") -> StreamingQuery:
     """Keep `gold.otif_monthly` counting each order line once, in its current state.
 

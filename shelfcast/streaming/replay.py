@@ -2,57 +2,77 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import since_epoch
 from shelfcast.session import in_parallel
+from shelfcast.sources.bronze import HOLDS, RELOADED
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.locations import Location
 from shelfcast.sources.schemas import TableSpec
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.catalog import Stream
+from shelfcast.streaming.catalog import DirectStream, FreshTables
+from shelfcast.streaming.live import HISTORY_PREFIX
 
 
-def replay(stream: Stream, inputs: Inputs, warehouse: Warehouse, n_batches: int) -> None:
+def replay(stream: DirectStream | FreshTables, source: str, warehouse: Warehouse, n_batches: int) -> None:
     """Feed the history of a stream's tables through it in `n_batches` periods of arrival, oldest first.
 
-    The periods are moved into the landing area one by one, and the stream catches up after each. So a
-    stopped replay can be resumed, and history lands only once however many streams read it.
+    A stopped replay can be resumed, and history lands only once however many streams read it. If the source
+    has grown since an earlier replay, the rows that it gained are fed.
     """
-    landing = warehouse.area("landing")
+    spark, landing, given = warehouse.spark, warehouse.area("landing"), Inputs(warehouse.spark, source)
+    folders = in_parallel(spark, lambda spec: _waiting_history(given, spec, landing, n_batches), stream.streamed)
+    through_bronze = stream.streamed if isinstance(stream, FreshTables) else ()
+    backfilled = [spec for spec in through_bronze if not warehouse.declared(spec).marks().get(RELOADED)]
+    inputs = Inputs(spark, source, warehouse, backfilled=backfilled)
+    feed_periods(dict(zip(stream.streamed, folders)), landing, lambda: stream.catch_up(inputs, warehouse))
+    for spec in backfilled:
+        if warehouse.declared(spec).marks().get(HOLDS) != given.progress(spec):
+            warehouse.declared(spec).mark({HOLDS: given.progress(spec)})
+
+
+def write_periods(rows: DataFrame, folder: Location, n_periods: int) -> None:
+    """Write `rows` as one folder for each of some equally long periods of their time of arrival."""
+    second = since_epoch("SECOND", "loaded_at" if "loaded_at" in rows.columns else "landed_at")
+    first, last = rows.agg(F.min(second), F.max(second)).first()
+    if first is None:
+        # One empty file still gives the stream a batch, in which it creates its tables.
+        rows.write.parquet((folder / "period=000000").path)
+    else:
+        number = F.coalesce(F.width_bucket(second, F.lit(first), F.lit(last + 1), n_periods), F.lit(0))
+        rows.withColumn("period", F.format_string("%06d", number)).write.partitionBy("period").parquet(folder.path)
 
-    def split(spec: TableSpec) -> Location:
-        (landing / spec.name).make_folder()
-        return _split(inputs.table(spec), landing / "_history" / spec.name, n_batches)
 
-    waiting = dict(zip(stream.streamed, in_parallel(warehouse.spark, split, stream.streamed)))
+def feed_periods(waiting: Mapping[TableSpec, Location], landing: Location, catch_up: Callable[[], None]) -> None:
+    """Move the periods that are still `waiting` into the landing area one by one, catching up after each."""
     periods = sorted({period for folder in waiting.values() for period in folder.names()})
     for period in periods or [None]:
         for spec, folder in waiting.items():
             if period in folder.names():
-                (folder / period).move_to(landing / spec.name / period)
-        query = stream.start(inputs, warehouse, interval=None)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-
-def _split(history: DataFrame, home: Location, n_periods: int) -> Location:
-    """The folder in which `history` waits, cut once into equally long periods of its time of arrival."""
-    attempts = home.names()
-    if attempts and (home / attempts[-1] / "_complete").exists():
-        return home / attempts[-1]
-    arrival = "loaded_at" if "loaded_at" in history.columns else "landed_at"
-    second = since_epoch("SECOND", arrival)
-    first, last = history.agg(F.min(second), F.max(second)).first()
-    folder = home / f"{len(attempts) + 1:06d}"
-    if first is None:
-        # One empty file still gives the stream a batch, in which it creates its tables.
-        history.write.parquet((folder / "period=000000").path)
-    else:
-        period = F.format_string("%06d", F.width_bucket(second, F.lit(first), F.lit(last + 1), n_periods))
-        history.withColumn("period", period).write.partitionBy("period").parquet(folder.path)
-    (folder / "_complete").write_text("")
+                (landing / spec.name).make_folder()
+                (folder / period).move_to(landing / spec.name / f"{folder.name}-{period}")
+        catch_up()
+
+
+def _waiting_history(given: Inputs, spec: TableSpec, landing: Location, n_periods: int) -> Location:
+    """The folder in which the rows wait that the source holds and that haven't landed. It is cut once per state."""
+    home, state = landing / "_history" / spec.name, given.progress(spec)
+    cuts = home.names()
+    note = home / cuts[-1] / "_complete" if cuts else None
+    if note and note.exists() and json.loads(note.read_text()) == state:
+        return home / cuts[-1]
+    rows, arrivals = given.table(spec), landing / spec.name
+    if paths := [(arrivals / name).path for name in arrivals.names() if name.startswith(HISTORY_PREFIX)]:
+        landed = landing.spark.read.schema(spec.schema).parquet(*paths)
+        if not landed.exceptAll(rows).isEmpty():
+            raise ValueError(f"{spec.name} has lost rows that were already streamed; backfill a new warehouse")
+        rows = rows.exceptAll(landed)
+    folder = home / f"{HISTORY_PREFIX}{len(cuts) + 1:06d}"
+    write_periods(rows, folder, n_periods)
+    (folder / "_complete").write_text(json.dumps(state))
     return folder

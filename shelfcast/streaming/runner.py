@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,28 +37,24 @@ class Batch:
 
     @property
     def marks(self) -> Marks:
-        return {"stream": self.stream_id, "batch": self.number}
+        return {self.folder.name: {"stream": self.stream_id, "batch": self.number}}
 
     def own_table(self, name: str) -> Table:
         """A table that the stream keeps for itself, beside its checkpoint."""
         return Table(self.folder / name)
 
-    def is_due(self, table: Table) -> bool:
-        """Whether `table` has yet to take this batch."""
-        marks = table.marks()
-        if marks.get("stream") != self.stream_id and table.folders():
+    def is_due(self, table: Table, shared: bool = False) -> bool:
+        """Whether `table` has yet to take this batch. Only a `shared` one may hold rows of other jobs."""
+        mark = table.marks().get(self.folder.name)
+        if mark["stream"] != self.stream_id if mark else not shared and table.folders():
             raise RuntimeError(f"{table.location.path} was written by another job, so its rows could count twice")
-        return marks.get("batch", -1) < self.number
+        return not mark or mark["batch"] < self.number
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        if self.is_due(table):
-            table.put_slice(f"batch-{self.number}", rows, self.marks)
+    def append(self, table: Table, rows: DataFrame, shared: bool = False) -> None:
+        if self.is_due(table, shared):
+            table.put_slice(f"{self.folder.name}-{self.number}", rows, self.marks)
             table.merge_slices()
 
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> None:
-        if self.is_due(table):
-            table.upsert(rows, key, self.marks, clear)
-
 
 def start(
     rows: DataFrame,
@@ -68,8 +64,16 @@ def start(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume the stream `name`. Without an `interval` it takes what has arrived and stops."""
+    """Start or resume the stream `name`. Without an `interval` it takes what has arrived and stops.
+
+    If the session is running that stream already, it is returned as it is.
+    """
     folder = warehouse.root / "meta" / "streams" / name
+    for query in warehouse.spark.streams.active:
+        if query.name == folder.path:
+            if not interval:
+                raise RuntimeError(f"the stream {name} is running, and catches up by itself")
+            return query
 
     def handle(batch_rows: DataFrame, number: int) -> None:
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -77,4 +81,12 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+    return writer.queryName(folder.path).option("checkpointLocation", (folder / "checkpoint").path).start()
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait for a stream that was started without an interval."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -1,4 +1,4 @@
-"""Streams of till lines: daily sales, closed days, demand features and anomaly alerts."""
+"""The stream of till lines that publishes each day's sales once and for good."""
 
 from __future__ import annotations
 
@@ -9,31 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.dates import time_literal
-from shelfcast.functions.keys import SERIES, SERIES_DAY, filled, join_null_safe, matching
+from shelfcast.functions.keys import SERIES_DAY, filled
 from shelfcast.functions.rows import stack
-from shelfcast.operators.anomalies import baseline_anomalies
-from shelfcast.operators.features import demand_features, feature_days_from_silver, position_days
-from shelfcast.operators.ledger import series_days
-from shelfcast.operators.sales import add_up_days, daily_sales, loaded_daily_sales, selling_days
-from shelfcast.session import cached, measured
+from shelfcast.operators.sales import add_up_days, loaded_daily_sales
+from shelfcast.session import cached
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.increments import add_sales
 from shelfcast.streaming.runner import Batch, start
 
 GRACE = timedelta(hours=72)
 
 
-def keep_daily_sales(lines: DataFrame, warehouse: Warehouse, interval: str | None = "5 minutes") -> StreamingQuery:
-    """Keep `silver.sales_daily` current, however late a line comes."""
-    daily = warehouse.table("silver", "sales_daily")
-
-    def on_batch(new: DataFrame, batch: Batch) -> None:
-        if batch.is_due(daily):
-            add_sales(daily, new, batch.marks)
-
-    return start(lines, warehouse, "sales_daily", on_batch, interval)
-
-
 def publish_closed_days(
     lines: DataFrame, warehouse: Warehouse, interval: str | None = "5 minutes", grace: timedelta = GRACE
 ) -> StreamingQuery:
@@ -66,55 +51,3 @@ def publish_closed_days(
             open_days.replace(totals.where(~closes), {**batch.marks, "clock": now and now.isoformat()})
 
     return start(lines, warehouse, "sales_closed_days", on_batch, interval)
-
-
-def keep_demand_features(
-    lines: DataFrame,
-    snapshots: DataFrame,
-    promotions: DataFrame,
-    calendar: DataFrame,
-    warehouse: Warehouse,
-    interval: str | None = "1 hour",
-) -> StreamingQuery:
-    """Keep `features.demand_features` current. A series is rewritten from its earliest changed day on.
-
-    Snapshots and promotions count as they were when the stream first ran. Where they keep arriving too,
-    use `increments.refresh_demand_features`.
-    """
-    features = warehouse.table("features", "demand_features")
-
-    def on_batch(new: DataFrame, batch: Batch) -> None:
-        position = batch.own_table("position_days")
-        if not position.exists():
-            position.replace(position_days(snapshots, promotions, calendar))
-        days = feature_days_from_silver(_daily_sales_in_parts(new, batch), position.read(), calendar)
-        with measured(_changed_series(new)) as changed:
-            # Spark can move the semi-join down to the scans; the inner join only adds `changed_from`.
-            days = join_null_safe(matching(days, changed, SERIES), changed, SERIES, "inner")
-            batch.upsert(features, demand_features(days).where("d >= changed_from").drop("changed_from"), SERIES_DAY)
-
-    return start(lines, warehouse, "demand_features", on_batch, interval)
-
-
-def keep_anomaly_alerts(lines: DataFrame, warehouse: Warehouse, interval: str | None = "15 minutes") -> StreamingQuery:
-    """Keep `ml.anomaly_alerts` to the anomalies that stand: a late line can raise, alter or withdraw one."""
-    alerts = warehouse.table("ml", "anomaly_alerts")
-
-    def on_batch(new: DataFrame, batch: Batch) -> None:
-        days = selling_days(series_days(_daily_sales_in_parts(new, batch)))
-        with measured(_changed_series(new)) as changed:
-            scored = baseline_anomalies(matching(days, changed, SERIES))
-            batch.upsert(alerts, scored.where("is_anomaly").drop("is_anomaly"), SERIES, clear=changed)
-
-    return start(lines, warehouse, "anomaly_alerts", on_batch, interval)
-
-
-def _changed_series(new: DataFrame) -> DataFrame:
-    return new.where(filled("txn_ts")).groupBy(*SERIES).agg(F.to_date(F.min("txn_ts")).alias("changed_from"))
-
-
-def _daily_sales_in_parts(new: DataFrame, batch: Batch) -> DataFrame:
-    """The daily sales of every batch so far, this one included; a day can have a row in several."""
-    parts = batch.own_table("sales_daily")
-    batch.append(parts, daily_sales(new))
-    return parts.read()

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.session import cached, in_parallel
+from shelfcast.sources.bronze import ARRIVAL, as_bronze
 from shelfcast.sources.feeds import FACT_FEEDS, Feed
-from shelfcast.sources.staging import quarantine
+from shelfcast.sources.staging import LAST_LOAD, LAST_STREAMED, quarantine
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.runner import Batch, start
 
@@ -17,10 +18,13 @@ def route_staged_lines(lines: DataFrame, warehouse: Warehouse, interval: str | N
 
     def on_batch(new: DataFrame, batch: Batch) -> None:
         def route(feed: Feed) -> None:
+            bronze = warehouse.declared(feed.target)
+            if LAST_LOAD in bronze.marks():
+                raise RuntimeError(f"batch jobs load the staged files of {bronze.location.path}")
             with cached(feed.classify(new)) as checked:
                 batch.append(quarantine(warehouse, feed), feed.rejected(checked))
-                batch.append(warehouse.staged(feed.target), feed.accepted(checked))
+                batch.append(bronze, as_bronze(feed.accepted(checked), feed.target, ARRIVAL), shared=True)
 
         in_parallel(warehouse.spark, route, FACT_FEEDS)
 
-    return start(lines, warehouse, "staged_lines", on_batch, interval)
+    return start(lines, warehouse, LAST_STREAMED, on_batch, interval)

@@ -1,25 +1,13 @@
-"""Streams of stock snapshots: the latest stock, the inventory position and stockout flags.
-
-Where two streams feed one table they are stacked into one query, so the table has a single writer and a
-row finds its partner however much later that arrives.
-"""
+"""The stream of stock snapshots that keeps each series' latest stock."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.functions.keys import SERIES, SERIES_DAY, filled, matching
-from shelfcast.functions.rows import stack
-from shelfcast.operators.inventory import current_stock, inventory_position
-from shelfcast.operators.ledger import series_days
-from shelfcast.operators.promotions import PROMO_RANGE, promo_cover
-from shelfcast.operators.sales import daily_sales
-from shelfcast.operators.stockouts import stockout_days
-from shelfcast.session import cached, measured
+from shelfcast.functions.keys import SERIES
+from shelfcast.operators.inventory import current_stock
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.increments import on_days_of
 from shelfcast.streaming.runner import Batch, start
 
 
@@ -34,58 +22,3 @@ def keep_current_stock(
         stock.upsert(changed, SERIES, batch.marks)
 
     return start(current_stock(snapshots), warehouse, "current_stock", on_batch, interval, output_mode="update")
-
-
-def keep_inventory_position(
-    snapshots: DataFrame,
-    promotions: DataFrame,
-    calendar: DataFrame,
-    warehouse: Warehouse,
-    interval: str | None = "5 minutes",
-) -> StreamingQuery:
-    """Keep `silver.inventory_position` current.
-
-    New snapshots are simply added. Only a new promotion, however late, rewrites the days that it covers.
-    """
-    position = warehouse.table("silver", "inventory_position")
-
-    def on_batch(new: DataFrame, batch: Batch) -> None:
-        all_snapshots, all_promotions = batch.own_table("snapshots"), batch.own_table("promotions")
-        new_snapshots = new.where("is_snapshot").select(*snapshots.columns, F.lit(batch.number).alias("batch"))
-        new_promotions = new.where("NOT is_snapshot").select(*PROMO_RANGE)
-        batch.append(all_snapshots, new_snapshots)
-        batch.append(all_promotions, new_promotions)
-        with cached(promo_cover(new_promotions, calendar).select(*SERIES_DAY)) as promoted:
-            earlier = all_snapshots.read().where(F.col("batch") < batch.number).withColumn("d", F.col("as_of_date"))
-            outdated = matching(on_days_of(promoted)(earlier), promoted, SERIES_DAY)
-            rows = inventory_position(stack([new_snapshots, outdated]), all_promotions.read(), calendar)
-            batch.upsert(position, rows, SERIES_DAY, clear=promoted)
-
-    return start(_beside(snapshots, promotions), warehouse, "inventory_position", on_batch, interval)
-
-
-def keep_stockout_days(
-    lines: DataFrame,
-    snapshots: DataFrame,
-    promotions: DataFrame,
-    calendar: DataFrame,
-    warehouse: Warehouse,
-    interval: str | None = "15 minutes",
-) -> StreamingQuery:
-    """Keep `gold.stockout_daily` current. A day appears once both its sales and a snapshot have come."""
-    stockouts = warehouse.table("gold", "stockout_daily")
-
-    def on_batch(new: DataFrame, batch: Batch) -> None:
-        daily, position = batch.own_table("sales_daily"), batch.own_table("inventory_position")
-        new = new.withColumn("d", F.coalesce("as_of_date", F.to_date("txn_ts"))).where(filled(*SERIES_DAY))
-        batch.append(daily, daily_sales(new.where("NOT is_snapshot")).sortWithinPartitions("d"))
-        batch.append(position, inventory_position(new.where("is_snapshot"), promotions, calendar))
-        on_those_days = on_days_of(new)
-        with measured(matching(series_days(daily.read(on_those_days)), new, SERIES_DAY)) as totals:
-            batch.upsert(stockouts, stockout_days(totals, position.read(on_those_days)), SERIES_DAY)
-
-    return start(_beside(snapshots, lines), warehouse, "stockout_daily", on_batch, interval)
-
-
-def _beside(snapshots: DataFrame, other: DataFrame) -> DataFrame:
-    return stack([snapshots.withColumn("is_snapshot", F.lit(True)), other.withColumn("is_snapshot", F.lit(False))])

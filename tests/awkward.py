@@ -153,6 +153,15 @@ class _Dice(random.Random):
         response = self.pick(*[text] * 8, f"\n {text}\t", f"```{text}```", text[:-1], text + text, None)
         return plan_id, *self.series(), self.loaded_at(self.day()), response
 
+    def report(self, report_id: int) -> tuple:
+        d, status = self.day(), self.pick("accepted", "done", "done", "cancelled", None)
+        figures = self.mostly(self.pick(4, 0)), self.mostly(self.pick(0, "1.5"))
+        return report_id, self.mostly(self.randrange(620)), status, self.mostly(d), *figures, self.loaded_at(d)
+
+    def reply(self, reply_id: int) -> tuple:
+        _, *series, _, response = self.answer(reply_id)
+        return reply_id, self.mostly(self.pick("2025-01-30", "2025-01-31")), *series, response
+
 
 def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
     dice = _Dice(seed)
@@ -183,4 +192,6 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
             *staged_rows("sku", "sku/z_older.json", SKU_LINES[::-1], "2025-02-09 02:00:00"),
             *staged_rows("weather", "weather/a.txt", ["rain"], "2025-02-09 02:00:00"),
         ],
+        schemas.EXECUTIONS: [dice.report(report_id) for report_id in range(700)],
+        schemas.REPLIES: [dice.reply(reply_id) for reply_id in range(300)],
     }

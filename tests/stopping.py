@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import re
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -20,7 +20,7 @@ def stop_once_per_table(monkeypatch: pytest.MonkeyPatch) -> list[str]:
 
     def failing_once(location: Location, text: str) -> None:
         table, is_version, _ = location.path.partition("/_versions/")
-        moment = (table, json.loads(text)["marks"].get("batch")) if is_version else None
+        moment = (table, *re.findall(r'"batch": \d+', text)) if is_version else None
         if moment and moment not in seen:
             seen.add(moment)
             stops.append(table)

@@ -31,3 +31,4 @@ def test_a_readers_table_holds_nothing_hidden_and_a_revoked_grant_empties_it(spa
     assert published() == [bag(("S2", 1.01)), bag(("S1", None)), bag()]
     secure_app_view(spark, write_source(tmp_path / "revoked", {**tables, GRANTS: []}), warehouse.root.path, ["buyer"])
     assert published() == [bag(), bag(("S1", None)), bag()]
+    assert spark.read.parquet(reader_table(warehouse, "buyer").location.path, recursiveFileLookup=True).count() == 0

@@ -19,6 +19,12 @@ def test_options_follow_the_parameters_of_a_job():
     assert "output" not in options
 
 
+def test_a_dated_job_must_be_told_its_day(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args("run nightly_run --source in --output out".split())
+    assert "required: --as-of" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])

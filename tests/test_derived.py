@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,12 +12,10 @@ from shelfcast.operators.calendar import build_calendar
 from shelfcast.operators.features import demand_features, feature_days, next_day_features, weighted_features
 from shelfcast.operators.inventory import inventory_position
 from shelfcast.operators.orders import otif_lines
-from shelfcast.operators.sales import DAILY_COLUMNS, daily_sales
+from shelfcast.operators.sales import daily_sales
 from shelfcast.operators.stockouts import stockout_days
 from shelfcast.plans import derived
-from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import CALENDAR, ORDERS, PROMOTIONS, SALES, SNAPSHOTS, SchemaMismatch
-from shelfcast.streaming.increments import refresh_daily_sales, refresh_demand_features
 from tests.awkward import awkward_tables
 from tests.building import bag, calendar_rows, day, days, frame, values, write_source, write_table
 from tests.comparing import assert_same_rows, stated
@@ -103,7 +100,7 @@ def test_next_day_features_look_only_at_earlier_days(spark, march):
     promotions = frame(spark, PROMOTIONS, [("2024-03-20", "2024-03-20", "S1", "K1", None, 2)] * 2)
     features = demand_features(feature_days(sales, frame(spark, SNAPSHOTS, []), promotions, march))
     ahead = next_day_features(features, promotions, march, day("2024-03-20"))
-    assert values(ahead) == bag(("2024-03-20", "S1", "K1", None, 19, 13, 16, 3, False, True))
+    assert values(ahead) == bag(("2024-03-20", "S1", "K1", None, 19, 13, (99 + 14.5) / 7, 3, False, True, 14.5))
 
 
 def test_a_refresh_resumes_and_rebuilds_only_what_its_inputs_changed(spark, tmp_path, warehouse, monkeypatch):
@@ -133,24 +130,3 @@ def test_a_refresh_refuses_an_input_that_lacks_a_column(spark, tmp_path, warehou
     pq.write_table(pq.read_table(sales).drop_columns("qty"), sales)
     with pytest.raises(SchemaMismatch, match="fact_sales_raw: qty is missing"):
         derived.refresh_derived_tables(spark, source, warehouse.root.path)
-
-
-def test_incremental_refreshes_count_each_row_once_whatever_the_cutoffs(spark, awkward_source, warehouse):
-    inputs = Inputs(spark, awkward_source)
-    daily, features = derived.DAILY.table(warehouse), derived.FEATURES.table(warehouse)
-    for until in (datetime(2024, 12, 1), datetime(2024, 11, 1), datetime(2025, 1, 10, 12), None, None):
-        refresh_daily_sales(daily, inputs.sales, until)
-        refresh_demand_features(features, inputs.sales, inputs.snapshots, inputs.promotions, inputs.calendar, until)
-    assert_same_rows(daily.read().select(DAILY_COLUMNS), stated("sales_daily", awkward_source))
-    assert_same_rows(features.read(), stated("demand_features", awkward_source))
-
-
-def test_an_incremental_refresh_writes_only_the_touched_series(spark, warehouse, march):
-    sales = frame(spark, SALES, [("2024-03-01", store, "K1", 1, 1, "2024-03-02") for store in ("S1", "S2")])
-    snapshots = frame(spark, SNAPSHOTS, [("2024-03-01", "S2", "K1", 1, 0, "2024-03-02")])
-    promotions = frame(spark, PROMOTIONS, [("2024-03-01", "2024-03-01", "S2", "K1", None, 2, "2024-06-01")])
-    features = derived.FEATURES.table(warehouse)
-    for until in (datetime(2024, 4, 1), None):
-        refresh_demand_features(features, sales, snapshots, promotions, march, until)
-    assert values(features.read(), "store_id", "promo_active") == bag(("S1", False), ("S2", True))
-    assert values(spark.read.parquet((features.location / features.folders()[-1]).path), "store_id") == bag(("S2",))

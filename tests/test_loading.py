@@ -10,11 +10,11 @@ import pytest
 from shelfcast.plans import derived, loading
 from shelfcast.sources import schemas
 from shelfcast.sources.feeds import SALES_FEED
-from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.inputs import Inputs, loaded_between
 from shelfcast.sources.schemas import SchemaMismatch
 from shelfcast.sources.staging import load_feed, quarantine
 from shelfcast.sources.warehouse import FILE_AREAS, LAYERS
-from shelfcast.streaming.increments import loaded_between, merge_order_lines
+from shelfcast.streaming.increments import merge_order_lines
 from tests.building import arrow_table, bag, frame, staged_rows, values, write_source
 from tests.comparing import assert_same_rows, stated
 from tests.stopping import STOPPED, restart_until_done, stop_once_per_table
@@ -25,7 +25,7 @@ SALES_FILE = ["header", "2025-02-04 12:00:00,S1,K1,1,2", "broken"]
 
 def test_bootstrap_builds_a_described_warehouse_that_jobs_can_read(spark, awkward_source, warehouse):
     for _ in range(2):
-        counts = loading.warehouse_bootstrap(spark, awkward_source, warehouse.root.path, catalog_prefix="chain")
+        counts = loading.warehouse_bootstrap(spark, awkward_source, warehouse.root.path, catalog_prefix="chain_")
     assert_same_rows(counts, stated("warehouse_bootstrap", awkward_source))
     assert all(json.loads((warehouse.root / layer / "_layer.json").read_text())["owner"] for layer in LAYERS)
     assert all(warehouse.area(name).exists() for name in FILE_AREAS)
@@ -44,15 +44,34 @@ def test_bootstrap_loads_nothing_if_a_dimension_key_is_null(spark, tmp_path, war
     assert warehouse.stored_tables() == []
 
 
-def test_sliced_and_patched_tables_can_be_queried_through_the_catalog(spark, warehouse):
-    sliced, patched = warehouse.table("gold", "sliced"), warehouse.table("gold", "patched")
+def test_published_names_follow_every_later_write(spark, warehouse):
+    sliced, keyed = warehouse.table("gold", "sliced"), warehouse.table("gold", "keyed")
+    warehouse.register("shown_")
     for number in (1, 2):
         rows = frame(spark, "k string, v int", [("a", number)])
         sliced.put_slice(str(number), rows)
-        patched.upsert(rows, ["k"])
-        warehouse.register("shown")
-    assert values(spark.table("shown_gold.sliced")) == bag(("a", 1), ("a", 2))
-    assert values(spark.table("shown_gold.patched")) == bag(("a", 2))
+        keyed.upsert(rows, ["k"])
+        assert spark.table("shown_gold.sliced").count() == number
+        assert values(spark.table("shown_gold.keyed")) == bag(("a", number))
+
+
+def test_a_reload_empties_the_facts_and_lets_staged_files_load_again(spark, tmp_path, warehouse):
+    tables = {schemas.SALES: [(None, "S1", "K1", 5, 5)], schemas.STAGED_LINES: staged_rows("sales", "a", SALES_FILE)}
+    source, root = write_source(tmp_path / "source", tables), warehouse.root.path
+    for _ in range(2):
+        loading.warehouse_bootstrap(spark, source, root, catalog_prefix=None)
+        assert values(derived.sales_daily(spark, source, root), "qty") == bag((5,))
+        loading.ingest_sales_csv(spark, source, root)
+        assert values(derived.sales_daily(spark, root, root), "qty") == bag((5,), (1,))
+        assert quarantine(warehouse, SALES_FEED).read().count() == 1
+
+
+def test_jobs_on_a_warehouse_read_its_merged_products(spark, tmp_path, warehouse):
+    staged = staged_rows("sku", "a", ['{"sku_id":"K1","unit_price":99}'])
+    products = [(sku_id, None, None, None, 1, 2) for sku_id in ("K1", "K2")]
+    source = write_source(tmp_path / "source", {schemas.SKUS: products, schemas.STAGED_LINES: staged})
+    loading.dim_sku_upsert(spark, source, warehouse.root.path)
+    assert values(Inputs(spark, source, warehouse).skus, "sku_id", "unit_price") == bag(("K1", 99), ("K2", 2))
 
 
 def test_no_file_is_loaded_twice_or_lost_across_stops_and_reruns(spark, warehouse, monkeypatch):
@@ -102,7 +121,7 @@ def test_deliveries_load_once_and_a_misshapen_one_holds_back_its_load(spark, tmp
     deliver("2024-04-01", without=("lift_factor",))
     with pytest.raises(SchemaMismatch, match="lift_factor is missing"):
         load()
-    assert warehouse.staged(schemas.PROMOTIONS).read().count() == 4
+    assert warehouse.declared(schemas.PROMOTIONS).read().count() == 4
 
 
 def test_order_lines_do_not_depend_on_the_order_or_repetition_of_loads(spark, awkward_source, warehouse):

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions.keys import excluding
 from shelfcast.operators.features import demand_features
 from shelfcast.operators.inventory import inventory_position, inventory_position_dedup
 from shelfcast.plans.catalog import JOBS
@@ -15,7 +16,7 @@ from shelfcast.sources.schemas import CALENDAR, PROMOTIONS
 from tests.building import calendar_rows, days, frame
 
 # The jobs that store nothing, so that their result's plan is all the work they do on the facts.
-REPORTS = [name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters]
+REPORTS = [name for name, job in JOBS.items() if not {"output", "catalog_prefix"} & {*inspect.signature(job).parameters}]
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,19 @@ def test_a_trial_reads_only_its_columns_and_days(at_scale, awkward_source, plan_
     assert not re.search("ReadSchema.*(loaded_at|on_order)", plan)
 
 
+def test_present_cover_pushes_its_dates_to_the_scans(at_scale, awkward_source, plan_of):
+    plan = plan_of(JOBS["stockout_risk"](at_scale, awkward_source), "formatted")
+    assert "GreaterThanOrEqual(txn_ts,2024-12-21" in plan and "GreaterThanOrEqual(as_of_date,2024-12-21" in plan
+    assert "LessThan(txn_ts,2025-02-01" in plan and "LessThanOrEqual(as_of_date,2025-01-31" in plan
+
+
+def test_the_copies_of_one_row_pass_an_exclusion_in_several_tasks(at_scale):
+    copies = at_scale.range(0, 400_000, numPartitions=8).selectExpr("id div 400000 AS k")
+    kept = excluding(copies, at_scale.range(1, 50_000).toDF("k"), ["k"], max_broadcast=0)
+    per_task = [row["count"] for row in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400_000 and max(per_task) <= 150_000
+
+
 def test_a_series_window_follows_one_partial_aggregation_and_two_shuffles(at_scale, awkward_source, plan_of):
     plan = plan_of(JOBS["forecast_baseline"](at_scale, awkward_source))
     assert re.findall(r"Window \[|Exchange|partial_sum", plan) == ["Window [", "Exchange", "Exchange", "partial_sum"]

@@ -1,20 +1,21 @@
 from __future__ import annotations
 
-import inspect
 import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from shelfcast.plans import derived, streams
+from shelfcast.plans import streams
 from shelfcast.plans.catalog import JOBS
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import FACTS, ORDERS, SALES, SNAPSHOTS, TableSpec
 from shelfcast.streaming.catalog import STREAMS
+from shelfcast.streaming.refresh import DAILY, DERIVED
 from tests.awkward import awkward_tables
-from tests.building import bag, values, write_source, write_table
+from tests.building import bag, frame, values, write_source, write_table
 from tests.comparing import assert_same_rows, stated
 from tests.stopping import restart_until_done, stop_once_per_table
 
@@ -56,7 +57,7 @@ def arrive(spark, warehouse, empty_source):
     def land(stream: str, spec: TableSpec, rows: list[tuple]) -> None:
         folder = warehouse.area("landing") / spec.name
         write_table(Path(folder.path) / f"{len(folder.names())}.parquet", spec, rows)
-        STREAMS[stream].start(Inputs(spark, empty_source), warehouse, interval=None).awaitTermination()
+        STREAMS[stream].catch_up(Inputs(spark, empty_source, warehouse), warehouse)
 
     return land
 
@@ -100,7 +101,7 @@ def test_a_backfilled_stream_goes_on_live_and_a_second_backfill_adds_nothing(spa
 
 
 def test_a_running_stream_picks_up_files_as_they_land_however_old(spark, warehouse, empty_source):
-    query = STREAMS["current_stock"].start(Inputs(spark, empty_source), warehouse, interval="1 second")
+    [query] = STREAMS["current_stock"].start(Inputs(spark, empty_source), warehouse, interval="1 second")
     try:
         for name, count in (("newer", ("2024-03-02", "S1", "K1", 0, 6)), ("older", ("2024-03-01", "S1", "K1", 9, 0))):
             draft = Path(warehouse.area("landing").path) / SNAPSHOTS.name / "_draft"
@@ -114,21 +115,34 @@ def test_a_running_stream_picks_up_files_as_they_land_however_old(spark, warehou
     assert values(warehouse.table("silver", "current_stock").read()) == bag(("S1", "K1", "2024-03-02", 0, 6, True))
 
 
-def test_a_stream_refuses_a_table_that_another_job_filled(spark, awkward_source, warehouse, arrive):
-    derived.sales_daily(spark, awkward_source, warehouse.root.path)
+def test_running_jobs_share_a_facts_stream_and_keep_their_tables_fresh(spark, warehouse, empty_source):
+    inputs, daily = Inputs(spark, empty_source, warehouse), DAILY.table(warehouse)
+    line = ("2024-03-01", "S1", "K1", 1, 2)
+    write_table(Path(warehouse.area("landing").path) / SALES.name / "live.parquet", SALES, [line])
+    jobs = [STREAMS[name].start(inputs, warehouse, interval="1 second") for name in ("sales_daily", "anomaly_alerts")]
+    try:
+        assert jobs[0][0].runId == jobs[1][0].runId
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and not (daily.exists() and daily.read().count()):
+            time.sleep(0.5)
+        assert [query.exception() for queries in jobs for query in queries] == [None] * 4
+    finally:
+        for query in [*jobs[0], *jobs[1]]:
+            query.stop()
+    assert values(daily.read()) == bag(line)
+
+
+def test_a_stream_refuses_a_table_of_its_own_that_another_job_filled(spark, warehouse, arrive):
+    warehouse.table("silver", "sales_late_lines").replace(frame(spark, SALES, []))
     with pytest.raises(Exception, match="written by another job"):
-        arrive("sales_daily", SALES, [("2024-03-01", "S1", "K1", 1, 2)])
+        arrive("sales_closed_days", SALES, [("2024-03-01", "S1", "K1", 1, 2)])
 
 
 def test_default_intervals_are_the_freshness_targets():
-    intervals = {
-        table.name: inspect.signature(STREAMS[table.name].keep).parameters["interval"].default
-        for table in derived.DERIVED
-    }
-    assert intervals == {
-        "sales_daily": "5 minutes",
-        "inventory_position": "5 minutes",
-        "otif_orderline": "15 minutes",
-        "stockout_daily": "15 minutes",
-        "demand_features": "1 hour",
+    assert {table.name: table.lag_minutes for table in DERIVED} == {
+        "sales_daily": 5,
+        "inventory_position": 5,
+        "otif_orderline": 15,
+        "stockout_daily": 15,
+        "demand_features": 60,
     }

@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import day_number
 from shelfcast.sources import tables
 from shelfcast.sources.schemas import REGISTRY
 from shelfcast.streaming.increments import sync
-from tests.building import bag, frame, values
+from tests.building import bag, day, frame, values
 
 PAIRS = "k string, v int"
 
@@ -45,11 +46,7 @@ def test_putting_a_slice_again_replaces_only_that_slice(spark, table):
     assert table.marks() == {"first": True, "second": True}
 
 
-@pytest.mark.parametrize("share", [0.0, 1000.0], ids=["folded into the table", "merged into one patch"])
-def test_upserts_drop_their_own_or_the_named_keys_and_add_their_rows(spark, table, monkeypatch, share):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
-    monkeypatch.setattr(tables, "PATCH_SHARE", 1000.0)
-    monkeypatch.setattr(tables, "CROWDED_PATCH_SHARE", share)
+def test_upserts_drop_their_own_or_the_named_keys_and_add_their_rows(spark, table):
     dice, keys, expected = random.Random(1), [None, "", "a", "b", "c"], []
     for step in range(8):
         rows = [(dice.choice(keys), step) for _ in range(3)]
@@ -58,19 +55,51 @@ def test_upserts_drop_their_own_or_the_named_keys_and_add_their_rows(spark, tabl
         gone = {row[0] for row in cleared or rows}
         expected = [row for row in expected if row[0] not in gone] + rows
         assert values(table.read()) == Counter(expected)
-        assert len(table.folders()) <= 3
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, table):
+    table.upsert(frame(spark, PAIRS, [(str(number), 1) for number in range(50)]), ["k"])
+    before, change = set(table.folders()), frame(spark, PAIRS, [("7", 2)])
+    table.upsert(change, ["k"])
+    assert len(before) == 4 and len(before - set(table.folders())) == len(table.unused_folders()) == 1
+    assert values(table.read_matching(change, ["k"])) == bag(("7", 2))
+    assert len(table.read_matching(change, ["k"]).inputFiles()) == 1
+
+
+def test_days_are_read_and_rewritten_apart_whether_null_or_far_off(spark, table):
+    def rows(value: int, *dates):
+        return frame(spark, "d date, v int", [(d, value) for d in dates])
+
+    table.replace(rows(1, None, "1969-12-31", "1970-01-01", "2024-03-01", "9999-12-31"), by_day="d")
+    assert values(table.read_days([None, -1, day_number(day("2024-03-02"))])) == bag((None, 1), ("1969-12-31", 1))
+    table.rewrite_days(table.days_beside(rows(0, None, "1970-01-01", "9999-12-31")), rows(2, None))
+    assert values(table.read()) == bag((None, 2), ("1969-12-31", 1), ("2024-03-01", 1))
+
+
+def test_a_write_based_on_an_outdated_version_is_refused(spark, table):
+    rows = frame(spark, PAIRS, [("a", 1)])
+    table.upsert(rows, ["k"])
+    outdated = table.pinned()
+    table.upsert(rows, ["k"])
+    with pytest.raises(FileExistsError):
+        outdated.upsert(rows, ["k"])
 
 
 def test_merging_slices_keeps_all_rows_and_spares_the_big_one(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_SLICES", 3)
     table.put_slice("history", spark.range(20_000).selectExpr("string(id) AS k", "-1 AS v"))
-    history = table.folders()[0]
+    history, positions = table.folders()[0], []
     for number in range(6):
+        positions.append(table.position())
         table.put_slice(str(number), frame(spark, PAIRS, [("new", number)]), {"batch": number})
         table.merge_slices()
     assert len(table.folders()) <= 3 and table.folders()[0] == history
     assert values(table.read(), "v") == {(-1,): 20_000, **{(number,): 1 for number in range(6)}}
     assert table.marks() == {"batch": 5}
+    for first, position in enumerate(positions):
+        assert values(table.added_since(position), "v") == {(number,): 1 for number in range(first, 6)}
+    table.put_slice("history", frame(spark, PAIRS, []))
+    assert table.added_since(positions[-1]) is None
 
 
 def test_an_upsert_by_another_key_is_refused(spark, table):
@@ -85,10 +114,9 @@ def test_sync_writes_only_what_differs(spark, table):
     sync(table, frame(spark, PAIRS, [("same", 1), ("changed", 1), ("gone", 1)]), ["k"])
     stored = sync(table, frame(spark, PAIRS, [("same", 1), ("changed", None), ("new", 1)]), ["k"])
     assert values(stored) == bag(("same", 1), ("changed", None), ("new", 1))
-    patch = spark.read.parquet((table.location / table.folders()[-1]).path)
-    assert values(patch, "k", "_change") == bag(
-        ("changed", "clear"), ("changed", "add"), ("new", "add"), ("gone", "clear")
-    )
+    folders = table.folders()
+    sync(table, stored, ["k"])
+    assert table.folders() == folders
 
 
 def test_a_created_table_is_empty_and_keeps_its_column_comments(table):
