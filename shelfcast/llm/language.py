@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import BATCH_BYTES, Batches, Units, by_size, letter_words, lists, owners, ranges, running
 from shelfcast.llm.crf import ChainModel
 from shelfcast.llm.frames import id_and_text, without
+from shelfcast.session import stored
 
 UNDETERMINED = "und"
+DRAWS = 1 << 53
 LEXICON_WORDS = 2000
 LINES_PER_STEP, SPANS_PER_LINE, LONGEST_SPAN = 64, 3, 40
 WEIGHT_RATE, TRANSITION_RATE = 0.1, 0.5
@@ -40,7 +42,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `docs`; rows without a label or without a letter teach nothing.
 
-    The fit sees a bounded sample: at most `max_examples` documents, taken from the languages in turn, and of
+    The fit sees a bounded sample: at most `max_examples` documents, an equal share for each language, and of
     each at most `example_chars` characters from a random place. Without any, the model knows only `und`.
     """
     sample = _sample(docs, max_examples, example_chars, seed)
@@ -48,14 +50,15 @@ def fit_language_model(
     usable = np.flatnonzero(np.diff(words.offsets))
     if not len(usable):
         return LanguageModel([UNDETERMINED], ChainModel.blank(1, pa.array([], pa.string())))
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    words = Units(words.distinct, words.codes, np.unique(words.offsets))
+    languages, labels = np.unique(sample["lang"].to_numpy()[usable], return_inverse=True)
     chain = ChainModel.blank(len(languages), _lexicon(words, labels))
 
     random = np.random.default_rng(seed)
     parameters, rates = (chain.weights, chain.transitions), (WEIGHT_RATE, TRANSITION_RATE)
     squares = [np.ones_like(values) for values in parameters]
     for _ in range(steps):
-        gradients = chain.gradients(*_spliced_lines(words, labels, usable, random))
+        gradients = chain.gradients(*_spliced_lines(words, labels, random))
         for values, rate, seen, gradient in zip(parameters, rates, squares, gradients):
             seen += gradient**2
             values += rate * gradient / np.sqrt(seen)
@@ -89,11 +92,15 @@ def keep_identified(
 
 
 def _sample(docs: DataFrame, max_examples: int, example_chars: int, seed: int) -> pa.Table:
+    """Each language's documents with the lowest draws. Its size says how low to expect, so only a few are ranked."""
     labelled = id_and_text(docs, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-    labelled = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    turns = labelled.select("doc_id", "lang", turn.alias("turn")).where(F.col("turn") <= max_examples)
-    chosen = turns.orderBy("turn", "lang").limit(max_examples).select("doc_id", "lang")
+    labelled = labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(DRAWS)))
+    sizes = stored(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_examples))
+    share = max_examples // max(sizes.count(), 1)
+    is_low = F.col("draw") / DRAWS < (2 * share + 20) / F.col("count")
+    lowest = labelled.join(F.broadcast(sizes), "lang").where(is_low).select("doc_id", "lang", "draw").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+    chosen = lowest.withColumn("rank", rank).where(F.col("rank") <= share).select("doc_id", "lang")
     start = F.pmod("draw", F.greatest(F.length("text") - example_chars, F.lit(0)) + 1).cast("int") + 1
     excerpts = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").groupBy("doc_id", "lang")
     sample = excerpts.agg(F.min(F.substring("text", start, example_chars)).alias("text")).toArrow()
@@ -109,11 +116,9 @@ def _lexicon(words: Units, labels: np.ndarray) -> pa.Array:
     return words.distinct.take(np.unique(np.concatenate(entries)))
 
 
-def _spliced_lines(
-    words: Units, labels: np.ndarray, usable: np.ndarray, random: np.random.Generator
-) -> tuple[Units, np.ndarray]:
-    """Lines made of random spans of the `usable` examples, and the label of each of their words."""
-    examples = random.choice(usable, LINES_PER_STEP * SPANS_PER_LINE)
+def _spliced_lines(words: Units, labels: np.ndarray, random: np.random.Generator) -> tuple[Units, np.ndarray]:
+    """Lines made of random spans of the examples, and the label of each of their words."""
+    examples = random.integers(len(labels), size=LINES_PER_STEP * SPANS_PER_LINE)
     available = np.diff(words.offsets)[examples]
     lengths = np.minimum(random.integers(1, LONGEST_SPAN + 1, len(examples)), available)
     starts = words.offsets[examples] + random.integers(0, available - lengths + 1)

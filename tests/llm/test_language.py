@@ -18,8 +18,8 @@ LETTERS = {"aa": "aeiklmnp", "bb": "aeiklmöß", "cc": "aeikrstñ"}
 
 @pytest.fixture(scope="module")
 def model(spark):
-    dice = random.Random(7)
-    rows = [(doc_id, prose(dice, 80, LETTERS[lang]), lang) for doc_id, lang in enumerate([*LETTERS] * 20 + ["aa"] * 200)]
+    dice, labels = random.Random(7), [*LETTERS] * 20 + ["aa"] * 200
+    rows = [(doc_id, prose(dice, 80, LETTERS[lang]), lang) for doc_id, lang in enumerate(labels)]
     useless = [(-1, None, "xx"), (-2, "123", "xx"), (-3, prose(dice, 80), None), (None, "abc", "xx")]
     return fit_language_model(table(spark, [*rows, *rows[:5], *useless]), max_examples=60)
 
