@@ -26,7 +26,9 @@ from shelfcast.session import stored
 
 MAX_SOURCES = 100_000
 BLOCKS_PER_SHARD = 256
-FEISTEL_ROUNDS = 6
+# Within what numpy draws hypergeometric counts from.
+MAX_BLOCKS = 900_000_000
+FEISTEL_STEPS = 6
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def plan_mix(
     sizes = [found.get(source, 0) for source in range(len(names) + 1)]
     targets = capped_targets(sizes, [*weights.values(), 0], share * sum(sizes), max_epochs)
     shards = max(min_shards, math.ceil(sum(targets) / shard_words))
-    block_words = max(1, math.ceil(sum(targets) / (shards * BLOCKS_PER_SHARD)))
+    block_words = max(1, math.ceil(sum(targets) / min(shards * BLOCKS_PER_SHARD, MAX_BLOCKS)))
     quotas = np.array([math.ceil(target / block_words) for target in targets])
 
     sources = pa.table({"source": np.arange(len(sizes)), "source_size": sizes, "target": targets})
@@ -139,7 +141,7 @@ def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tupl
 def permuted(places: np.ndarray, size: int, seed: Sequence[int]) -> np.ndarray:
     """The values at `places` of a seeded permutation of `range(size)`: a Feistel network with cycle walking."""
     half = (max(size - 1, 1).bit_length() + 1) // 2
-    mask, keys = (1 << half) - 1, np.random.SeedSequence(seed).generate_state(FEISTEL_ROUNDS, np.uint64)
+    mask, keys = (1 << half) - 1, np.random.SeedSequence(seed).generate_state(FEISTEL_STEPS, np.uint64)
     values, outside = places.astype(np.uint64), np.ones(len(places), bool)
     while outside.any():
         left, right = values[outside] >> half, values[outside] & mask
