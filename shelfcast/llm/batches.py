@@ -46,12 +46,16 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Slices in which the `sizes` of all rows but the last add up to less than `limit`."""
+    _, starts, lengths = np.unique(running(sizes)[:-1] // limit, return_index=True, return_counts=True)
+    return map(batch.slice, starts, lengths)
+
+
 def by_size(batches: Batches, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices with at most `limit` bytes of `text` before their last row, which bounds a task's memory."""
+    """`slices` of about `limit` bytes of `text`, which bounds a task's memory."""
     for batch in batches:
-        slice_of = running(pc.binary_length(batch["text"]).to_numpy())[:-1] // limit
-        _, starts, lengths = np.unique(slice_of, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, lengths)
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy(), limit)
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.tokenizing import TokenizerFile
 from shelfcast.llm.toxicity import fit_toxicity_model, score_toxicity
-from shelfcast.llm.vector_search import approximation_file, fixed_point, top_inner_products
+from shelfcast.llm.vector_search import fixed_point, top_inner_products, write_approximation_file
 from shelfcast.session import scratch_folder, stored
 
 TOXIC_FROM = 0.7
@@ -73,7 +73,8 @@ def token_file_digests(
     """Write every document's token ids to `output`, and report place, length and CRC-32 of each as read back."""
     output = output or scratch_folder(spark)
     write_token_files(read_table(spark, source, "documents"), output, TokenizerFile(tokenizer), END_ID)
-    return read_token_files(spark, output).mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    read_back = read_token_files(spark, output)
+    return read_back.mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def shard_assignment(spark: SparkSession, source: str, slot_maps: str | None = None) -> DataFrame:
@@ -93,10 +94,11 @@ def shard_assignment(spark: SparkSession, source: str, slot_maps: str | None = N
     )
 
 
-def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, source: str, index: str | None = None) -> DataFrame:
     """Find the ten largest inner products of every hundredth embedding with all the others."""
-    vectors = fixed_point(read_table(spark, source, "embeddings"))
-    return top_inner_products(stored(approximation_file(vectors)), vectors.where("vec_id % 100 = 0"))
+    vectors, index = fixed_point(read_table(spark, source, "embeddings")), index or scratch_folder(spark)
+    write_approximation_file(vectors, index)
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), index)
 
 
 def document_token_counts(spark: SparkSession, source: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:

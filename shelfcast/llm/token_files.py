@@ -3,26 +3,22 @@
     frames/     the files; a frame holds little-endian ids of two bytes, or of four for a large vocabulary
     documents/  Parquet: the file that holds each doc_id
     files/      Parquet: each file's first document, and how many ids precede it
-
-Every attempt of a task writes under new names, and a file belongs to the corpus only if the tables, which
-Spark commits, name it. A lost or repeated task thus leaves at worst a file that nobody reads.
 """
 
 from __future__ import annotations
 
 import itertools
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import BATCH_BYTES, Batches, by_size, lists, running
 from shelfcast.llm.frames import id_and_text
 from shelfcast.llm.seekable import SeekableReader, SeekableWriter
+from shelfcast.llm.task_files import TaskFolder, require_empty
 from shelfcast.llm.tokenizing import TokenizerFile
 from shelfcast.sources.locations import Location
 
@@ -39,10 +35,8 @@ def write_token_files(
     `file_tokens` ids. `path` must be new, on a file system that both Spark and pyarrow reach.
     """
     spark, root = docs.sparkSession, Location(docs.sparkSession, path)
-    if root.names():
-        raise FileExistsError(f"{path} is not empty")
-    (root / "frames").make_folder()
-    folder = (root / "frames").absolute()
+    require_empty(root)
+    folder = TaskFolder(root / "frames")
     id_bytes = 2 if max(end_id, *tokenizer.load().get_vocab().values()) < 1 << 16 else 4
 
     def encoded(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -57,10 +51,9 @@ def write_token_files(
                 written += max(len(record), LEAST_DOCUMENT_TOKENS)
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
-        system, base = _file_system(folder)
         for _, documents in itertools.groupby(encoded(batches), key=lambda document: document[0]):
-            name, doc_ids, lengths = f"{uuid.uuid4().hex}.zst", [], []
-            with system.open_output_stream(f"{base}/{name}", compression=None, buffer_size=1 << 20) as stream:
+            doc_ids, lengths = [], []
+            with folder.new_file(".zst") as (name, stream):
                 writer = SeekableWriter(stream, level)
                 for _, doc_id, record in documents:
                     writer.append(doc_id, record.tobytes())
@@ -87,7 +80,7 @@ def read_token_files(spark: SparkSession, path: str, wanted: DataFrame | None =
     no row. A frame that fails its checksum fails the job.
     """
     root = Location(spark, path)
-    folder = (root / "frames").absolute()
+    folder = TaskFolder(root / "frames")
     files = spark.read.parquet((root / "files").path)
     if wanted is None:
         requests = files.withColumn("doc_ids", F.lit(None).cast("array<long>"))
@@ -96,9 +89,8 @@ def read_token_files(spark: SparkSession, path: str, wanted: DataFrame | None =
         requests = files.join(located.groupBy("file").agg(F.collect_set("doc_id").alias("doc_ids")), "file")
 
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
-        system, base = _file_system(folder)
         for request in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-            with system.open_input_file(f"{base}/{request['file']}") as stream:
+            with folder.open(request["file"]) as stream:
                 yield from _documents(SeekableReader(stream), request["doc_ids"], request["start"], request["id_bytes"])
 
     return requests.repartition(max(files.count(), 1)).mapInArrow(read, "doc_id long, start long, ids array<int>")
@@ -117,8 +109,3 @@ def _documents(reader: SeekableReader, wanted: list[int] | None, start: int, id_
                 "ids": lists(running(sizes[numbers] // id_bytes), ids),
             }
         )
-
-
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    """Hadoop doesn't escape the paths it prints, so a local one is passed on as a plain path."""
-    return FileSystem.from_uri(folder.removeprefix("file:").replace("s3a://", "s3://", 1))

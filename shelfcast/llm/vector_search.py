@@ -1,9 +1,11 @@
 """Exact top-k search by inner product over vector-approximation files (Weber, Schek and Blott, 1998).
 
-The vectors are stored in blocks. A block cuts each dimension into cells of equally many vectors and keeps,
-beside the exact vectors, the cell numbers of each. A search scans only those, which bound every score from
-both sides. It then reads exact vectors, most promising bound first, until no bound reaches the k-th score.
-With the negated score as the distance, that is the order of lower bounds.
+    cells/  Parquet: blocks of vectors, each reduced to the cell that it occupies in every dimension
+    exact/  the vectors themselves, as plain arrays from which single pages can be read
+
+A block cuts each dimension into cells of equally many vectors. A search scans only the cells, which bound every
+score from both sides. It then reads exact vectors, most promising bound first, until no bound reaches the k-th
+score. With the negated score as the distance, that is the order of lower bounds.
 """
 
 from __future__ import annotations
@@ -17,11 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Batches, lists
+from shelfcast.llm.batches import Batches, lists, running, slices
+from shelfcast.llm.task_files import TaskFolder, require_empty
 from shelfcast.session import scratch_folder, stored
+from shelfcast.sources.locations import Location
 
-BLOCK_VECTORS = 4096
+BLOCK_VECTORS, BLOCK_COMPONENTS = 4096, 1 << 20
+PAGE_VECTORS = 32
 QUERIES_AT_ONCE = 256
+_BLOCKS = (
+    "ids array<long>, copy_ranks array<long>, bits long, marks binary, cells binary, "
+    "file string, offset long, type string"
+)
 _RESULT = "query_id long, rank int, vec_id long, score long"
 _NO_SCORE = np.iinfo(np.int64).min + 1
 
@@ -41,53 +50,64 @@ def fixed_point(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def approximation_file(vectors: DataFrame, bits: int = 6) -> DataFrame:
-    """The blocks of all `vectors` (`vec_id`, `vector`), one per row, with `2 ** bits` cells per dimension.
+def write_approximation_file(vectors: DataFrame, path: str, bits: int = 6) -> None:
+    """Index all `vectors` (`vec_id`, `vector`) under the new `path`, with `2 ** bits` cells per dimension.
 
-    Making them takes no shuffle. Store them as Parquet to search them more than once.
+    That takes no shuffle. A vector so long that its scores might not fit 64 bits fails the job.
     """
     if not 1 <= bits <= 8:
         raise ValueError("bits must be between 1 and 8")
+    root = Location(vectors.sparkSession, path)
+    require_empty(root)
+    folder = TaskFolder(root / "exact")
 
     def blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_VECTORS):
-                rows = batch.slice(start, BLOCK_VECTORS)
-                yield Block.of(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), bits).to_row()
+        with folder.new_file(".bin") as (name, stream):
+            for batch in batches:
+                sizes = np.maximum(batch["vector"].value_lengths().to_numpy(), BLOCK_COMPONENTS // BLOCK_VECTORS)
+                for rows in slices(batch, sizes, BLOCK_COMPONENTS):
+                    exact = _matrix(rows["vector"])
+                    kind = np.min_scalar_type(-np.abs(exact).max(initial=0) - 1)
+                    columns = Block.of(rows["vec_id"].to_numpy(), exact, bits).to_columns()
+                    yield pa.record_batch({**columns, "file": [name], "offset": [stream.tell()], "type": [kind.str]})
+                    stream.write(exact.astype(kind).tobytes())
 
-    schema = "bits long, ids array<long>, marks array<long>, cells binary, exact array<long>"
-    return vectors.select("vec_id", "vector").mapInArrow(blocks, schema)
+    vectors.select("vec_id", "vector").mapInArrow(blocks, _BLOCKS).write.parquet((root / "cells").path)
 
 
-def top_inner_products(blocks: DataFrame, queries: DataFrame, k: int = 10, group_values: int = 1 << 22) -> DataFrame:
-    """`query_id`, `rank`, `vec_id` and `score` of the `k` best vectors for each of `queries` (`vec_id`, `vector`).
+def top_inner_products(queries: DataFrame, path: str, k: int = 10, group_values: int = 1 << 22) -> DataFrame:
+    """`query_id`, `rank`, `vec_id` and `score` of the `k` best vectors under `path` for each of `queries`.
 
-    Ties go to the smaller id, and a query doesn't find its own id. A repeated query counts once, and a vector
-    that was stored twice is found twice. Shorter vectors are filled up with zeros.
+    Ties go to the smaller id, and a query doesn't find its own `vec_id`. A repeated query counts once, and a
+    vector that was stored twice is found twice. Shorter vectors are filled up with zeros.
 
     The queries go to the blocks in groups of about `group_values` numbers, which bounds what is broadcast.
     The blocks are never shuffled, and a task returns at most `k` rows per query.
     """
-    spark, folder = blocks.sparkSession, scratch_folder(blocks.sparkSession)
+    spark, folder = queries.sparkSession, scratch_folder(queries.sparkSession)
     queries = stored(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     count, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     groups = count * ((width or 0) + k) // group_values + 1
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     for group in range(groups):
         chosen = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == group).toArrow()
-        found = _search(blocks, chosen["vec_id"].to_numpy(), _matrix(chosen["vector"].combine_chunks()), k)
+        query_ids, matrix = chosen["vec_id"].to_numpy(), _matrix(chosen["vector"].combine_chunks())
+        found = _search(Location(spark, path), query_ids, matrix, k)
         found.withColumn("rank", rank).where(F.col("rank") <= k).write.parquet(f"{folder}/{group}")
     return spark.read.schema(_RESULT).parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class Block:
-    """Component `d` of vector `i` lies between `marks[c, d]` and `marks[c + 1, d]`, where `c = cells[i, d]`."""
+    """Component `d` of vector `i` lies between `marks[c, d]` and `marks[c + 1, d]`, where `c = cells[i, d]`.
+
+    A vector's copy rank is the number of smaller ids with the very same vector, all of which beat it.
+    """
 
     ids: np.ndarray
+    copy_ranks: np.ndarray
     marks: np.ndarray
     cells: np.ndarray
-    exact: np.ndarray
 
     @staticmethod
     def of(ids: np.ndarray, exact: np.ndarray, bits: int) -> Block:
@@ -95,19 +115,26 @@ class Block:
         cells = np.empty(exact.shape, np.uint8)
         for dimension in range(exact.shape[1]):
             cells[:, dimension] = np.searchsorted(marks[1:-1, dimension], exact[:, dimension])
-        return Block(ids, marks, cells, exact)
+        in_order, places = np.unique(np.column_stack([exact, ids]), axis=0, return_inverse=True)
+        originals = running((in_order[1:, :-1] != in_order[:-1, :-1]).any(axis=1))
+        return Block(ids, places - np.searchsorted(originals, originals[places]), marks, cells)
 
     @staticmethod
     def from_row(row: pa.RecordBatch) -> Block:
-        ids, marks, exact = (row[name].flatten().to_numpy() for name in ("ids", "marks", "exact"))
-        shape, levels = (len(ids), len(exact) // len(ids)), 2 ** row["bits"][0].as_py() + 1
-        cells = np.frombuffer(row["cells"][0].as_py(), np.uint8)
-        return Block(ids, marks.reshape(levels, shape[1]), cells.reshape(shape), exact.reshape(shape))
-
-    def to_row(self) -> pa.RecordBatch:
-        ids, marks, exact = (lists([0, part.size], part.ravel()) for part in (self.ids, self.marks, self.exact))
-        bits, cells = int(math.log2(len(self.marks) - 1)), self.cells.tobytes()
-        return pa.record_batch({"bits": [bits], "ids": ids, "marks": marks, "cells": [cells], "exact": exact})
+        ids, copy_ranks = (row[name].flatten().to_numpy() for name in ("ids", "copy_ranks"))
+        bits, marks, cells = (row[name][0].as_py() for name in ("bits", "marks", "cells"))
+        width = len(cells) // len(ids)
+        marks = np.frombuffer(marks, "<i8").reshape(2**bits + 1, width)
+        return Block(ids, copy_ranks, marks, np.frombuffer(cells, np.uint8).reshape(len(ids), width))
+
+    def to_columns(self) -> dict:
+        return {
+            "ids": lists([0, len(self.ids)], self.ids),
+            "copy_ranks": lists([0, len(self.ids)], self.copy_ranks),
+            "bits": [int(math.log2(len(self.marks) - 1))],
+            "marks": [self.marks.astype("<i8").tobytes()],
+            "cells": [self.cells.tobytes()],
+        }
 
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the most that each query can score with each vector, from the cells alone."""
@@ -118,38 +145,60 @@ class Block:
         centre, spread = queries @ middles.T, np.abs(queries) @ reaches.T
         return centre - spread, centre + spread
 
-    def improve(self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> int:
-        """Merge the block into each query's best `ids` and `scores`. Returns the number of exact vectors read."""
-        k, reads = ids.shape[1], 0
+    def improve(
+        self, exact: ExactVectors, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray
+    ) -> None:
+        """Merge the block's vectors into each query's best `ids` and `scores` so far."""
+        k = ids.shape[1]
         least, most = self.bounds(queries)
-        own = query_ids[:, None] == self.ids
-        least[own] = most[own] = -np.inf
+        is_out = (query_ids[:, None] == self.ids) | (self.copy_ranks > k)
+        least[is_out] = most[is_out] = -np.inf
         certain = np.partition(np.hstack([least, scores]), -k, axis=1)[:, -k]
         asking, candidates = np.nonzero(most >= certain[:, None])
         order = np.lexsort((-most[asking, candidates], asking))
         asking, candidates, step = asking[order], candidates[order], k
         while len(asking):
             now = np.arange(len(asking)) - np.searchsorted(asking, asking) < step
-            exact = np.einsum("ij,ij->i", queries[asking[now]], self.exact[candidates[now]])
-            _merge(ids, scores, asking[now], self.ids[candidates[now]], exact)
+            products = np.einsum("ij,ij->i", queries[asking[now]], exact.read(candidates[now]))
+            _merge(ids, scores, asking[now], self.ids[candidates[now]], products)
             undecided = ~now & (most[asking, candidates] >= scores[asking, -1])
-            asking, candidates = asking[undecided], candidates[undecided]
-            reads, step = reads + len(exact), min(2 * step, 16 * k)
-        return reads
+            asking, candidates, step = asking[undecided], candidates[undecided], min(2 * step, 16 * k)
+
+
+class ExactVectors:
+    """The vectors of one block. A page of them is fetched from the file when the first is asked for."""
+
+    def __init__(self, stream: pa.NativeFile, offset: int, kind: str, shape: tuple[int, int]):
+        self._stream, self._offset = stream, offset
+        self._vectors, self._pages = np.empty(shape, kind), set()
+
+    def read(self, numbers: np.ndarray) -> np.ndarray:
+        for page in set((numbers // PAGE_VECTORS).tolist()) - self._pages:
+            first = page * PAGE_VECTORS
+            vectors = self._vectors[first : first + PAGE_VECTORS]
+            fetched = self._stream.read_at(vectors.nbytes, self._offset + self._vectors[:first].nbytes)
+            vectors[:] = np.frombuffer(fetched, vectors.dtype).reshape(vectors.shape)
+            self._pages.add(page)
+        return self._vectors[numbers].astype(np.int64)
+
 
+def _search(root: Location, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    folder = TaskFolder(root / "exact")
 
-def _search(blocks: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
     def best_of_task(batches: Batches) -> Iterator[pa.RecordBatch]:
         ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
-        for block in (Block.from_row(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
-            width = block.exact.shape[1]
-            for start in range(0, len(queries), QUERIES_AT_ONCE):
-                some = slice(start, start + QUERIES_AT_ONCE)
-                fitted = np.pad(queries[some, :width], ((0, 0), (0, max(width - queries.shape[1], 0))))
-                block.improve(query_ids[some], fitted, ids[some], scores[some])
+        for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
+            block, (name, offset, kind) = Block.from_row(row), (row[c][0].as_py() for c in ("file", "offset", "type"))
+            with folder.open(name) as stream:
+                exact, width = ExactVectors(stream, offset, kind, block.cells.shape), block.cells.shape[1]
+                for start in range(0, len(queries), QUERIES_AT_ONCE):
+                    some = slice(start, start + QUERIES_AT_ONCE)
+                    fitted = np.pad(queries[some, :width], ((0, 0), (0, max(width - queries.shape[1], 0))))
+                    block.improve(exact, query_ids[some], fitted, ids[some], scores[some])
         found = np.nonzero(scores != _NO_SCORE)
         yield pa.record_batch({"query_id": query_ids[found[0]], "vec_id": ids[found], "score": scores[found]})
 
+    blocks = root.spark.read.schema(_BLOCKS).parquet((root / "cells").path)
     return blocks.mapInArrow(best_of_task, "query_id long, vec_id long, score long")
 
 

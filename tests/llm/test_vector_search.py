@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.vector_search import Block, approximation_file, fixed_point, top_inner_products
+from shelfcast.llm.vector_search import Block, fixed_point, top_inner_products, write_approximation_file
 from tests.building import frame
 from tests.comparing import assert_same_rows, data_folder
 
@@ -23,15 +24,15 @@ def by_all_pairs(vectors: dict[int, list[int]], k: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("bits, k", [(1, 3), (6, 10), (8, 500)])
-def test_results_equal_all_pairs_with_ties_copies_and_odd_vectors(spark, bits, k):
+def test_results_equal_all_pairs_with_ties_copies_and_odd_vectors(spark, tmp_path, bits, k):
     dice = np.random.default_rng(bits)
     usable = [*dice.normal(size=(80, 6)).tolist(), *dice.integers(-1, 2, (60, 6)).astype(float).tolist()]
     usable += [usable[0]] * 70 + [[0.0] * 6, [], [1.5, -2.0], [1e6] * 7, [1e6] * 6 + [1e6 + 1e-3], [-1e-9] * 6]
     rows = dict(zip(dice.permutation(1000).tolist(), usable))
     unusable = [(-1, None), (-2, [1.0, None]), (-3, [math.nan]), (-4, [-math.inf]), (None, [1.0])]
     vectors = fixed_point(frame(spark, EMBEDDINGS, [(*row, "", "") for row in [*rows.items(), *unusable]]))
-    blocks = approximation_file(vectors.repartition(3), bits)
-    found = top_inner_products(blocks, vectors.union(vectors), k, group_values=len(rows) * (k + 4))
+    write_approximation_file(vectors.repartition(3), str(tmp_path), bits)
+    found = top_inner_products(vectors.union(vectors), str(tmp_path), k, group_values=len(rows) * (k + 4))
     expected = by_all_pairs({key: [math.floor(1024 * x) for x in vector] for key, vector in rows.items()}, k)
     assert sorted(map(tuple, found.collect())) == expected
 
@@ -39,18 +40,32 @@ def test_results_equal_all_pairs_with_ties_copies_and_odd_vectors(spark, bits, k
 def test_the_bounds_spare_nearly_all_exact_vectors():
     exact = np.random.default_rng(0).normal(scale=128, size=(4000, 64)).astype(np.int64)
     ids, scores = np.zeros((50, 10), np.int64), np.full((50, 10), -(1 << 62))
-    reads = Block.of(np.arange(4000), exact, bits=6).improve(np.arange(50), exact[:50], ids, scores)
+    reads = []
+    counting = SimpleNamespace(read=lambda numbers: reads.extend(numbers) or exact[numbers])
+    Block.of(np.arange(4000), exact, bits=6).improve(counting, np.arange(50), exact[:50], ids, scores)
     products = exact[:50] @ exact.T
     np.fill_diagonal(products, -(1 << 62))
     assert np.array_equal(scores, np.sort(products)[:, :-11:-1])
-    assert reads < 0.03 * products.size
+    assert len(reads) < 0.03 * products.size
 
 
-def test_a_lone_vector_finds_nothing_and_an_overlong_one_is_refused(spark):
+def test_a_task_carries_its_best_from_block_to_block(spark, tmp_path):
+    exact = np.random.default_rng(1).integers(-300, 300, (10_000, 4))
+    exact[::3] = exact[0]
+    vectors = frame(spark, "vec_id long, vector array<long>", enumerate(exact.tolist())).coalesce(1)
+    write_approximation_file(vectors, str(tmp_path))
+    found = top_inner_products(vectors.where("vec_id < 20"), str(tmp_path)).orderBy("query_id", "rank").collect()
+    products = exact[:20] @ exact.T
+    np.fill_diagonal(products, -(1 << 62))
+    assert [row.vec_id for row in found] == np.argsort(-products, kind="stable")[:, :10].ravel().tolist()
+
+
+def test_a_lone_vector_finds_nothing_and_an_overlong_one_is_refused(spark, tmp_path):
     lone, huge = (fixed_point(frame(spark, EMBEDDINGS, [(0, [value], "", "")])) for value in (1.0, 1e9))
-    assert top_inner_products(approximation_file(lone), lone).count() == 0
+    write_approximation_file(lone, str(tmp_path))
+    assert top_inner_products(lone, str(tmp_path)).count() == 0
     with pytest.raises(OverflowError):
-        top_inner_products(approximation_file(huge), huge)
+        top_inner_products(huge, str(tmp_path))
 
 
 def test_the_job_equals_its_statement(spark):
