@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.keys import SERIES, matching
 from shelfcast.functions.numbers import UNITS, cents
 from shelfcast.functions.rows import greatest_per_key, task_count
-from shelfcast.operators.action_plans import PLAN_FIELDS, validate_answers, verdict
+from shelfcast.operators.action_plans import validate_answers, verdict
 from shelfcast.operators.actions import ACTION_KINDS, DEFAULT_POLICY, StockPolicy, units_short
 from shelfcast.operators.cover import MEDIUM_RISK_DAYS
 
@@ -81,7 +81,9 @@ def with_model_answer(contexts: DataFrame, open_model: Callable[[], TextModel])
     return spread.withColumn("response", F.pandas_udf(answer, "string").asNondeterministic()("context"))
 
 
-def judge_answers(answers: DataFrame, needs: DataFrame, skus: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
+def judge_answers(
+    answers: DataFrame, needs: DataFrame, skus: DataFrame, policy: StockPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Each answer (`attempt`, `response`) for a series at risk, as a typed `plan` and with its `fault`, if any.
 
     `needs` are all series, from `with_needs`. Beyond being well-formed, a plan may not sell off more than is in
@@ -94,15 +96,16 @@ def judge_answers(answers: DataFrame, needs: DataFrame, skus: DataFrame, policy:
     judged = _priced(at_risk(needs), skus).join(typed.withColumn("from_store", named), SERIES)
     judged = judged.join(givers, ["from_store", "sku_id", "region"], "left")
     judged = judged.withColumn("plan", _plan(F.get_json_object("response", "$.rationale"), policy))
-    brings_too_much = F.col("action").isin("reorder", "transfer") & (F.col("qty") > units_short("on_hand", policy.ample_days))
+    room = units_short("on_hand", policy.ample_days)
     fault = (
         F.when(F.col("response").isNull(), "no_answer")
         .when(F.col("status") != "valid", F.col("status"))
         .when(F.expr("action = 'transfer' AND (spare >= qty) IS NOT TRUE"), "no_surplus")
-        .when(brings_too_much, "exceeds_need")
+        .when(F.col("action").isin("reorder", "transfer") & (F.col("qty") > room), "exceeds_need")
         .otherwise(F.nullif(verdict(), F.lit("grounded")))
     )
-    return judged.withColumn("est_cost", F.col("plan.est_cost")).select(*SERIES, "attempt", "plan", fault.alias("fault"))
+    costed = judged.withColumn("est_cost", F.col("plan.est_cost"))
+    return costed.select(*SERIES, "attempt", "plan", fault.alias("fault"))
 
 
 def plans_by_rule(needs: DataFrame, skus: DataFrame, policy: StockPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -134,7 +137,8 @@ def settle_plans(judged: DataFrame, by_rule: DataFrame) -> DataFrame:
     `author` says which, and `model_fault` why the model's first attempt wasn't used if none was.
     """
     ranked = judged.withColumns({"is_usable": F.col("fault").isNull(), "earliness": -F.col("attempt")})
-    best = greatest_per_key(ranked, SERIES, ["is_usable", "earliness", "fault", "plan"], F.count("*").alias("n_attempts"))
+    preference = ["is_usable", "earliness", "fault", "plan"]
+    best = greatest_per_key(ranked, SERIES, preference, F.count("*").alias("n_attempts"))
     settled = by_rule.withColumnRenamed("plan", "fallback").join(best, SERIES, "left")
     return settled.withColumn("plan", F.expr("if(is_usable, plan, fallback)")).selectExpr(
         *SERIES,

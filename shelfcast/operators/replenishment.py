@@ -31,8 +31,10 @@ def replay_reorder_rule(days: DataFrame, target_days: Sequence[int], lead_days:
     series = days.groupBy(*SERIES).agg(F.sort_array(F.collect_list(day)).alias("days"))
 
     def step(state: Column, day: Column) -> Column:
+        """The state's `position` is the stock together with all open orders."""
         still_open = F.filter(state.open_orders, lambda order: order.placed > day.number - lead_days)
-        available = state.position - F.aggregate(still_open, F.lit(0).cast("long"), lambda total, order: total + order.qty)
+        awaited = F.aggregate(still_open, F.lit(0).cast("long"), lambda total, order: total + order.qty)
+        available = state.position - awaited
         served = F.least(available, day.qty)
         lacking = F.col("target_days") * day.recent_units - day.recent_days * (state.position - served)
         per_unit = day.recent_days * _PARTS
@@ -50,7 +52,10 @@ def replay_reorder_rule(days: DataFrame, target_days: Sequence[int], lead_days:
         *(F.lit(0).cast("long").alias(name) for name in _TOTALS),
     )
     replayed = series.withColumn("target_days", F.explode(F.lit(sorted(set(target_days))))).select(
-        *SERIES, "target_days", F.size("days").cast("long").alias("n_days"), F.aggregate("days", opening, step).alias("end")
+        *SERIES,
+        "target_days",
+        F.size("days").cast("long").alias("n_days"),
+        F.aggregate("days", opening, step).alias("end"),
     )
     return replayed.selectExpr(
         *SERIES,

@@ -24,7 +24,8 @@ def executed_plans(plans: DataFrame, reports: DataFrame) -> DataFrame:
     """
     outcomes = reports.where(filled("plan_id") & F.col("status").isin("done", "cancelled"))
     last = greatest_per_key(outcomes, ["plan_id"], ["reported_at", "report_id", "status", "executed_on", "qty", "cost"])
-    done = last.where("status = 'done'").selectExpr("plan_id", "executed_on", "qty AS executed_qty", "cost AS action_cost")
+    done = last.where("status = 'done'")
+    done = done.selectExpr("plan_id", "executed_on", "qty AS executed_qty", "cost AS action_cost")
     return plans.join(done, "plan_id").where(filled(*SERIES, "executed_on"))
 
 
@@ -80,7 +81,8 @@ def _effects(occasions: DataFrame, sales: DataFrame, snapshots: DataFrame, n_day
     controls = controls.agg(F.avg("lost").alias("usual_lost"), F.avg("stock").alias("usual_stock"))
 
     def change(measure: str) -> Column:
-        after, before = (f"avg({measure} - usual_{measure}) FILTER (WHERE d {side} executed_on)" for side in (">=", "<"))
+        gap = f"avg({measure} - usual_{measure})"
+        after, before = (f"{gap} FILTER (WHERE d {side} executed_on)" for side in (">=", "<"))
         return F.expr(f"double({after} - {before}) AS {measure}_change")
 
     gaps = watched.join(days, SERIES_DAY).join(controls, ["sku_id", "d"])

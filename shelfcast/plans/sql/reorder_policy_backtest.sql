@@ -38,7 +38,8 @@ replay AS (
     )
 )
 SELECT store_id, sku_id, target_days, count(*) AS n_days, count(*) FILTER (ordered > 0) AS n_orders,
-       (sum(served)::BIGINT * 0.001)::DECIMAL(22,3) AS served_qty, (sum(lost)::BIGINT * 0.001)::DECIMAL(22,3) AS lost_qty,
+       (sum(served)::BIGINT * 0.001)::DECIMAL(22,3) AS served_qty,
+       (sum(lost)::BIGINT * 0.001)::DECIMAL(22,3) AS lost_qty,
        count(*) FILTER (lost > 0) AS short_days, avg(stock) / 1000 AS avg_stock
 FROM replay
 WHERE n > 0

@@ -43,7 +43,8 @@ class _Export:
 
     def position(self) -> list[str]:
         if self._files is None:
-            self._files = {hashlib.sha256(repr(file).encode()).hexdigest()[:20]: file[0] for file in self._location.files()}
+            found = self._location.files()
+            self._files = {hashlib.sha256(repr(file).encode()).hexdigest()[:20]: file[0] for file in found}
         return sorted(self._files)
 
     def added_since(self, position: Sequence[str]) -> DataFrame | None:
@@ -144,7 +145,8 @@ class Inputs:
                 self._progress[spec] = _calendar_digest(self.calendar)
             else:
                 parts = {name: part.position() for name, part in self._parts(spec).items()}
-                self._progress[spec] = {"parts": parts, "before": self._loaded_before and self._loaded_before.isoformat()}
+                before = self._loaded_before and self._loaded_before.isoformat()
+                self._progress[spec] = {"parts": parts, "before": before}
                 self._tables.pop(spec, None)
         return self._progress[spec]
 

@@ -198,7 +198,8 @@ class Table:
             self._scan(version, [name], True).fillna({"_added_in": version.added_in.get(name, 0)})
             for name in names[start:]
         )
-        parts = {**{name: version.parts[name] for name in names[:start]}, names[-1]: self._write(merged.hint("rebalance"))}
+        parts = {name: version.parts[name] for name in names[:start]}
+        parts[names[-1]] = self._write(merged.hint("rebalance"))
         self._commit(version, None, parts=parts, added_in={name: version.added_in.get(name, 0) for name in parts})
 
     def days(self) -> list[DayNumber]:
@@ -272,8 +273,14 @@ class Table:
         return folder
 
     def _write_partitions(self, version: _Version, rows: DataFrame) -> dict[str, str]:
-        """Rebalancing gives a small partition one file, and shares a large one among tasks."""
-        folder = self._write(rows.withColumn(_PARTITION, version.partition()).hint("rebalance", _PARTITION), _PARTITION)
+        """Rebalancing gives a small partition one file, and shares a large one among tasks.
+
+        It needs adaptive execution, which the batches of a stateful stream run without.
+        """
+        rows = rows.withColumn(_PARTITION, version.partition())
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        gathered = rows.hint("rebalance", _PARTITION) if is_adaptive else rows.repartition(_PARTITION)
+        folder = self._write(gathered, _PARTITION)
         return {name.partition("=")[2]: f"{folder}/{name}" for name in (self.location / folder).names()}
 
     def _load(self, name: str | None) -> _Version:

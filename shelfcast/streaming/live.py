@@ -1,4 +1,4 @@
-"""Keeping derived tables fresh: one stream per fact lands arrivals in bronze, and each table follows at its own pace."""
+"""Keeping derived tables fresh: a stream per fact lands arrivals in bronze, and each table follows at its pace."""
 
 from __future__ import annotations
 

@@ -94,8 +94,8 @@ class Change:
         if isinstance(source, Derived):
             table = source.table(self.warehouse)
             return table.read() if days is None else table.read_days(days)
-        rows = self.inputs.table(source)
-        return rows.where(among_days(_DAY_COLUMNS[source], days)) if days is not None and source in _DAY_COLUMNS else rows
+        rows, day = self.inputs.table(source), _DAY_COLUMNS.get(source)
+        return rows.where(among_days(day, days)) if day and days is not None else rows
 
     def touched(self) -> DataFrame:
         """The days and series that the added facts concern; for days added to the calendar, just the day."""

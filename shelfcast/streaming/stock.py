@@ -19,6 +19,7 @@ def keep_current_stock(
 
     def on_batch(changed: DataFrame, batch: Batch) -> None:
         # A repeated batch is written again: it changes nothing, and Spark needs it read to rebuild its state.
-        stock.upsert(changed, SERIES, batch.marks)
+        # The shuffle drops the batch's sort order, with which Spark can't cache it.
+        stock.upsert(changed.repartition(*SERIES), SERIES, batch.marks)
 
     return start(current_stock(snapshots), warehouse, "current_stock", on_batch, interval, output_mode="update")

@@ -66,7 +66,9 @@ def write_table(path: Path, spec: TableSpec, rows: Iterable[Sequence]) -> None:
     pq.write_table(arrow_table(spec.schema, rows), path)
 
 
-def write_source(folder: Path, tables: Mapping[TableSpec, Iterable[Sequence]], without: Sequence[TableSpec] = ()) -> str:
+def write_source(
+    folder: Path, tables: Mapping[TableSpec, Iterable[Sequence]], without: Sequence[TableSpec] = ()
+) -> str:
     """A folder of input tables; those not given are empty."""
     for spec in ALL_TABLES:
         if spec not in without:

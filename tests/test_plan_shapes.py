@@ -16,7 +16,9 @@ from shelfcast.sources.schemas import CALENDAR, PROMOTIONS
 from tests.building import calendar_rows, days, frame
 
 # The jobs that store nothing, so that their result's plan is all the work they do on the facts.
-REPORTS = [name for name, job in JOBS.items() if not {"output", "catalog_prefix"} & {*inspect.signature(job).parameters}]
+REPORTS = [
+    name for name, job in JOBS.items() if {"output", "catalog_prefix"}.isdisjoint(inspect.signature(job).parameters)
+]
 
 
 @pytest.fixture(scope="module")

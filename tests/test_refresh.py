@@ -81,7 +81,8 @@ def test_a_replay_takes_what_its_source_has_gained_and_refuses_one_that_lost_row
         return values(streams.stream_demand_features(spark, source, warehouse.root.path), "qty", "promo_active")
 
     assert replayed([sale(1)], []) == bag((1, False))
-    assert replayed([sale(1), sale(1), sale(10)], [("2024-03-01", "2024-03-02", "S1", "K1", None, 2)]) == bag((12, True))
+    promotion = ("2024-03-01", "2024-03-02", "S1", "K1", None, 2)
+    assert replayed([sale(1), sale(1), sale(10)], [promotion]) == bag((12, True))
     with pytest.raises(ValueError, match="has lost rows"):
         replayed([sale(10)], [])
 

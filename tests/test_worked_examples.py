@@ -75,7 +75,7 @@ def test_the_cube_tells_a_null_group_from_a_total_and_needs_all_factors_for_a_ma
 
 def test_inventory_days_use_only_counted_days_and_costed_products(run):
     tables = {
-        SNAPSHOTS: [counted(1, 10), counted(1, 14), counted(2, -2), counted(3, 99, sku="K2"), counted(1, 5, store="S2")],
+        SNAPSHOTS: [counted(1, 10), counted(1, 14), counted(2, -2), counted(3, 99, sku="K2"), counted(1, 5, 0, "S2")],
         SALES: [sold(1, 4), sold(2, -1), sold(3, 100)],
     }
     assert values(run("inventory_days", tables)) == bag(("S1", 2, 12, 3, 4), ("S2", 1, 10, 0, None))
@@ -101,7 +101,7 @@ def test_lost_sales_look_back_exactly_28_days_at_days_with_stock(run):
 
 
 def test_a_line_is_overdue_strictly_between_promise_and_delivery(run):
-    lines = [ordered("late", 27, 30), ordered("open", 28, None, qty=None), ordered("next day", 1, 2), ordered("?", None, 9)]
+    lines = [ordered("late", 27, 30), ordered("open", 28, None, None), ordered("next day", 1, 2), ordered("?", None, 9)]
     assert values(run("overdue_po_backlog", {ORDERS: lines}).drop("store_id")) == bag(
         (march(28), 1, 5, 1), (march(29), 2, 5, 2), (march(30), 1, 0, 2), (march(31), 1, 0, 3)
     )
@@ -149,7 +149,8 @@ def test_a_plan_is_held_against_the_stock_known_at_its_moment(run):
         return plan_id, "S1", "K1", moment, f'{{"action":"{action}","qty":{qty},"est_cost":{cost},"est_impact":0}}'
 
     counts = [(*counted(2, 6), "2024-03-03"), (*counted(2, 5), "2024-03-03"), (*counted(3, 99), "2024-03-03 00:00:01")]
-    plans = [plan(1, "price", 6, 0), plan(2, "exposure", 6.001, 0), plan(3, "reorder", 10, 25), plan(4, "reorder", 10, 14.99)]
+    plans = [plan(1, "price", 6, 0), plan(2, "exposure", 6.001, 0)]
+    plans += [plan(3, "reorder", 10, 25), plan(4, "reorder", 10, 14.99)]
     tables = {SNAPSHOTS: counts, PLAN_ANSWERS: [*plans, plan(5, "price", 1, 0, "2024-03-02 23:59:59")]}
     assert values(run("action_plans_grounding", tables), "plan_id", "on_hand", "verdict") == bag(
         (1, 6, "grounded"), (2, 6, "exceeds_stock"), (3, 6, "grounded"), (4, 6, "cost_off"), (5, None, "no_stock_data")
@@ -181,7 +182,8 @@ def test_the_trial_weighs_stores_equally_within_its_period(run):
 
     stores = [*two_stores(1), *two_stores(0)]
     lines = [("2024-11-01", store, "K1", 1, revenue) for store, revenue in zip(stores, (17, 20, 6, 14))]
-    lines += [(moment, stores[1], "K1", 1, 3) for moment in ("2024-10-31 23:59:59", "2025-01-31 23:59:59", "2025-02-01")]
+    edges = ("2024-10-31 23:59:59", "2025-01-31 23:59:59", "2025-02-01")
+    lines += [(moment, stores[1], "K1", 1, 3) for moment in edges]
     order = ("P1", stores[0], "K1", 5, "2025-01-31", 5, None, "2025-01-31")
     tables = {STORES: [(store, None, None, None, None) for store in stores], SALES: lines, ORDERS: [order]}
     assert values(run("ab_readout", tables)) == bag(
@@ -227,7 +229,7 @@ def test_replayed_orders_arrive_after_four_calendar_days_and_unserved_sales_are_
     # Demand is 2, 3, 2, 2.5 and 1.8. Under a target of two days, the orders are 3 on the 1st, 3 on the 2nd and 2 on
     # the 5th; the first arrives on the 5th and the others on the 9th. Stock after serving is 1, 0, 0, 0 and 5.
     tables = {
-        SNAPSHOTS: [counted(1, 3), counted(2, 99), counted(4, 99), counted(5, 99), counted(9, 99), counted(1, -4, store="S2")],
+        SNAPSHOTS: [counted(1, 3), *(counted(number, 99) for number in (2, 4, 5, 9)), counted(1, -4, store="S2")],
         SALES: [sold(1, 2), sold(2, 4), sold(3, 50), sold(5, 4), sold(9, -1), sold(1, "0.001", store="S2")],
     }
     assert values(run("reorder_policy_backtest", tables, target_days=[2]).drop("sku_id", "target_days")) == bag(
