@@ -26,4 +26,4 @@ def bronze_schema(spec: TableSpec) -> StructType:
 def as_bronze(rows: DataFrame, spec: TableSpec, load: Column | str) -> DataFrame:
     """`rows` of a fact in the columns of its bronze table."""
     unknown = {name: F.lit(None).cast(kind) for name, kind in ORIGIN.items() if name not in rows.columns}
-    return rows.withColumns({**unknown, "load": F.lit(load)}).select(*spec.schema.names, *ORIGIN)
+    return rows.withColumns({**unknown, "load": F.lit(load)}).to(bronze_schema(spec))

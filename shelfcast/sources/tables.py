@@ -16,6 +16,7 @@ import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -200,7 +201,9 @@ class Table:
         )
         parts = {name: version.parts[name] for name in names[:start]}
         parts[names[-1]] = self._write(merged.hint("rebalance"))
-        self._commit(version, None, parts=parts, added_in={name: version.added_in.get(name, 0) for name in parts})
+        # If another writer got in between, a later call merges instead.
+        with suppress(FileExistsError):
+            self._commit(version, None, parts=parts, added_in={name: version.added_in.get(name, 0) for name in parts})
 
     def days(self) -> list[DayNumber]:
         """The days of all stored partitions."""
@@ -318,12 +321,5 @@ def _touched(version: _Version, rows: DataFrame) -> set[str]:
 
 
 def _fitted(rows: DataFrame, version: _Version) -> DataFrame:
-    """`rows` in the table's column order and types, if it has any yet."""
-    if version.schema is None:
-        return rows
-    return rows.selectExpr(
-        *(
-            f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
-            for column in StructType.fromJson(version.schema)
-        )
-    )
+    """`rows` with the table's column order, types and comments, if it has any yet."""
+    return rows if version.schema is None else rows.to(StructType.fromJson(version.schema).toNullable())

@@ -7,6 +7,7 @@ import threading
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfcast.session import scratch_folder
 from shelfcast.sources.locations import Location
@@ -107,17 +108,24 @@ class Warehouse:
         )
 
     def _publish(self, prefix: str, layer: str, name: str) -> None:
-        spec = next((spec for spec in ALL_TABLES if (spec.layer, spec.name) == (layer, name)), None)
+        """A name is a view, because sessions remember the files of a table but look at a view anew each time."""
         with _PUBLISHING:
-            table, sql_name = self.table(layer, name).pinned(), f"{prefix}{layer}.{name}"
-            folders = table.folders() or ["_none"]
-            pattern = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
-            path = f"{table.location.absolute()}/{pattern}"
-            if not table.folders():
-                (table.location / pattern).make_folder()
+            table, sql_name = self.table(layer, name).pinned(), f"`{prefix}{layer}`.`{name}`"
+            spec = next((spec for spec in ALL_TABLES if (spec.layer, spec.name) == (layer, name)), None)
+            schema, description = (spec.schema, spec.description) if spec else (table.schema(), "")
+            query = _present_rows(table, schema)
             if self.spark.catalog.tableExists(sql_name):
-                self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", {"name": sql_name, "path": path})
+                self.spark.sql(f"ALTER VIEW {sql_name} AS {query}")
             else:
                 self._publish_layer(prefix, layer)
-                schema, description = (spec.schema, spec.description) if spec else (table.schema(), "")
-                self.spark.catalog.createTable(sql_name, path, "parquet", schema, description)
+                notes = (f"`{column.name}` COMMENT {column.metadata.get('comment', '')!r}" for column in schema)
+                self.spark.sql(f"CREATE VIEW {sql_name} ({', '.join(notes)}) COMMENT {description!r} AS {query}")
+
+
+def _present_rows(table: Table, schema: StructType) -> str:
+    """A SQL query for the columns of `schema` in the folders that the table has now."""
+    if not table.folders():
+        nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+        return f"SELECT {nulls} WHERE false"
+    columns, folders = ", ".join(f"`{name}`" for name in schema.names), ",".join(table.folders())
+    return f"SELECT {columns} FROM parquet.`{table.location.absolute()}/{{{folders}}}`"

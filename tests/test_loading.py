@@ -44,15 +44,16 @@ def test_bootstrap_loads_nothing_if_a_dimension_key_is_null(spark, tmp_path, war
     assert warehouse.stored_tables() == []
 
 
-def test_published_names_follow_every_later_write(spark, warehouse):
+def test_published_names_follow_every_later_write_in_every_session(spark, warehouse):
     sliced, keyed = warehouse.table("gold", "sliced"), warehouse.table("gold", "keyed")
+    reader = spark.newSession()
     warehouse.register("shown_")
     for number in (1, 2):
         rows = frame(spark, "k string, v int", [("a", number)])
         sliced.put_slice(str(number), rows)
         keyed.upsert(rows, ["k"])
-        assert spark.table("shown_gold.sliced").count() == number
-        assert values(spark.table("shown_gold.keyed")) == bag(("a", number))
+        assert reader.table("shown_gold.sliced").count() == number
+        assert values(reader.table("shown_gold.keyed")) == bag(("a", number))
 
 
 def test_a_reload_empties_the_facts_and_lets_staged_files_load_again(spark, tmp_path, warehouse):
