@@ -16,17 +16,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Batches, Units, by_size, letter_words, lists, owners, ranges, running
 from shelfcast.llm.block_max import BlockMaxIndex
-from shelfcast.llm.frames import id_and_text
+from shelfcast.llm.frames import LANES, id_and_text
 from shelfcast.session import stored
 
 STEM_LETTERS = 5
 LONGEST_TERM = 64
-MAX_POSTINGS = 4_000_000
 # The log-likelihood ratio that chance exceeds for one term in ten thousand.
 MIN_ASSOCIATION = 15.1
 # Added to each neighbour's distance, and to each side's votes, so that neither can be zero.
@@ -57,12 +56,13 @@ def fit_toxicity_model(
     k: int = 15,
     max_examples: int = 50_000,
     max_terms: int = 2048,
+    max_postings: int = 4_000_000,
     min_lift: float = 16,
 ) -> ToxicityModel:
     """Index the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks. Null labels are ignored.
 
     The fit sees a bounded sample: at most `max_examples` labelled documents, chosen by hash, which together have
-    at most `MAX_POSTINGS` postings of at most `max_terms` terms. Document frequencies are counted over all `docs`.
+    at most `max_postings` postings of at most `max_terms` terms. Document frequencies are counted over all `docs`.
     A term must be `min_lift` times as common among toxic examples as among harmless ones. Equal texts are one
     example, toxic if any of them is. Without labels, every text scores one half.
     """
@@ -77,9 +77,7 @@ def fit_toxicity_model(
     frequency = dict(counts.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
     idf = 1 + np.log((1 + counts.count()) / (1 + np.array([frequency.get(term, 0) for term in range(len(vocabulary))])))
 
-    postings = F.sum(F.size("terms")).over(Window.orderBy("draw"))
-    vectors = counts.join(F.broadcast(examples), "doc_id").dropDuplicates(["draw"])
-    vectors = stored(vectors.withColumn("postings", postings).where(F.col("postings") <= MAX_POSTINGS))
+    vectors = _within(stored(counts.join(F.broadcast(examples), "doc_id").dropDuplicates(["draw"])), max_postings)
     model = _indexed(vectors.toArrow().sort_by("draw"), vocabulary, idf, k)
 
     def left_out(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -165,6 +163,14 @@ def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     return texts.mapInArrow(counted, "doc_id long, terms array<long>, counts array<long>, share double")
 
 
+def _within(vectors: DataFrame, max_postings: int) -> DataFrame:
+    """As many of the hash lanes of the examples as have at most `max_postings` terms in all."""
+    lane = F.pmod("draw", F.lit(LANES))
+    postings = dict(vectors.groupBy(lane).agg(F.sum(F.size("terms"))).collect())
+    so_far = np.cumsum([postings.get(number, 0) for number in range(LANES)])
+    return vectors.where(lane < int(np.searchsorted(so_far, max_postings, "right")))
+
+
 def _unit_vectors(rows: pa.RecordBatch | pa.Table, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Offsets, terms and weights `(1 + ln count) * idf` of vectors of length one."""
     offsets = running(pc.list_value_length(rows["terms"]).to_numpy())
