@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.rows import stack
 from shelfcast.llm.frames import id_and_text, without
 from shelfcast.session import stored
 
@@ -64,9 +65,15 @@ def benchmark_matches(
 
     texts = _tokenized(id_and_text(docs)).withColumn("width", F.explode(F.lit(sorted(widths) or [window])))
     doc_windows = _windows(texts, "doc_id").select("doc_id", "start", "key", "values")
-    if sum(widths.values()) <= MAX_BROADCAST_KEYS:
-        doc_windows = doc_windows.join(F.broadcast(item_windows.select("key").distinct()), "key", "left_semi")
-    return _consistent_coverage(stored(_aligned_tokens(doc_windows.join(item_windows, "key"))), min_consistency)
+    passes = sum(widths.values()) // MAX_BROADCAST_KEYS + 1
+
+    def aligned(number: int) -> DataFrame:
+        """The texts are scanned once per share of the keys that can be broadcast; only the hits are shuffled."""
+        keys = item_windows.select("key").where(F.pmod("key", F.lit(passes)) == number).distinct()
+        hits = doc_windows.join(F.broadcast(keys), "key", "left_semi")
+        return stored(_aligned_tokens(hits.join(item_windows, "key")))
+
+    return _consistent_coverage(stack(map(aligned, range(passes))), min_consistency)
 
 
 def flag_contaminated(
@@ -148,8 +155,8 @@ def _aligned_tokens(hits: DataFrame) -> DataFrame:
 def _consistent_coverage(tokens: DataFrame, min_consistency: float) -> DataFrame:
     pair = ["doc_id", "item_id", "item_tokens"]
     occurrence = [*pair, "alignment"]
-    fillers = tokens.where("is_slot").groupBy(*occurrence, "expected", "found").count()
-    slots = fillers.groupBy(*occurrence, "expected").agg(
+    fillers = tokens.where("is_slot").groupBy(*occurrence, "expected", "found")
+    slots = fillers.agg(F.count_distinct("place").alias("count")).groupBy(*occurrence, "expected").agg(
         (F.sum("count") - 1).alias("repeats"), (F.max("count") - 1).alias("agreeing")
     )
     verdicts = slots.groupBy(*occurrence).agg((F.sum("agreeing") >= F.sum("repeats") * min_consistency).alias("holds"))

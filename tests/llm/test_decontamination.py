@@ -64,7 +64,7 @@ def corpus(spark):
     return table(spark, [*rows, *odd_rows(), (None, QUESTION)])
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1000])
+@pytest.mark.parametrize("max_broadcast", [60, 1000])
 def test_leaks_are_flagged_with_their_evidence_and_the_rest_is_clean(corpus, benchmark, monkeypatch, max_broadcast):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", max_broadcast)
     names = dict(enumerate([*LEAKS, *CLEAN], start=1000))
