@@ -23,7 +23,7 @@ from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.tokenizing import TokenizerFile
 from shelfcast.llm.toxicity import fit_toxicity_model, score_toxicity
 from shelfcast.llm.vector_search import fixed_point, top_inner_products, write_approximation_file
-from shelfcast.session import scratch_folder, stored
+from shelfcast.session import scratch_folder
 
 TOXIC_FROM = 0.7
 END_ID = 1
@@ -58,7 +58,7 @@ def weighted_mix(docs: DataFrame) -> Mix:
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score every document for toxicity. The labels of a third are held out, to judge the scores by."""
+    """Score every document for toxicity. The labels of a third are held out, to test the scores on."""
     docs, held_out = read_table(spark, source, "documents"), _in_fold(1, of=3)
     model = fit_toxicity_model(docs, read_table(spark, source, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
@@ -131,7 +131,7 @@ def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
-    """Predict every document's language. The labels of a fifth are held out, to judge the predictions by."""
+    """Predict every document's language. The labels of a fifth are held out, to test the predictions on."""
     docs, held_out = read_table(spark, source, "documents"), _in_fold(0, of=5)
     found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_words", "segments")

@@ -26,8 +26,8 @@ from shelfcast.session import stored
 
 STEM_LETTERS = 5
 LONGEST_TERM = 64
-# The log-likelihood ratio that chance exceeds for one term in ten thousand.
-MIN_ASSOCIATION = 15.1
+# The log-likelihood ratio that chance exceeds for one term in a thousand.
+MIN_ASSOCIATION = 10.8
 # Added to each neighbour's distance, and to each side's votes, so that neither can be zero.
 DISTANCE_FLOOR, VOTE_FLOOR = 0.5, 0.1
 EVIDENCE_TERMS = 5
@@ -57,7 +57,7 @@ def fit_toxicity_model(
     max_examples: int = 50_000,
     max_terms: int = 2048,
     max_postings: int = 4_000_000,
-    min_lift: float = 16,
+    min_lift: float = 30,
 ) -> ToxicityModel:
     """Index the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks. Null labels are ignored.
 
