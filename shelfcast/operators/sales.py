@@ -10,7 +10,6 @@ from shelfcast.functions.hashing import hash_bucket
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
 from shelfcast.functions.numbers import MONEY, UNITS, cents
 
-DAILY_COLUMNS = [*SERIES_DAY, "qty", "revenue"]
 CUBE_AXES = ("region", "category", "month")
 
 
