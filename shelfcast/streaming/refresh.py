@@ -20,6 +20,7 @@ from shelfcast.functions.dates import DayNumber, among_days, numbered_day
 from shelfcast.functions.keys import SERIES, SERIES_DAY, excluding, filled, join_null_safe, matching
 from shelfcast.functions.rows import stack
 from shelfcast.operators.anomalies import BASELINE_ROWS, SPREAD_ROWS, baseline_anomalies
+from shelfcast.operators.calendar import on_calendar
 from shelfcast.operators.cover import DEMAND_ROWS, days_of_cover
 from shelfcast.operators.features import WEEK, demand_features, feature_days_from_silver
 from shelfcast.operators.inventory import inventory_position
@@ -156,6 +157,8 @@ def _redo_series(change: Change, look_back: int, steps: Callable[[Change, range]
     table, touched = change.table, change.touched()
     if CALENDAR in change.added:
         touched = stack([touched, change.read(DAILY, table.days_beside(change.added[CALENDAR]))])
+    if CALENDAR in change.derived.reads:
+        touched = on_calendar(touched, change.inputs.calendar)
     with measured(touched.where(filled("d")).groupBy(*SERIES).agg(F.min("d").alias("d"))) as changed:
         first = min(table.days_beside(changed), default=None)
         if first is None:
