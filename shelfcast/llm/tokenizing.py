@@ -1,7 +1,8 @@
 """Running a `tokenizers` file over a corpus at the cost of its distinct words rather than its length.
 
 The usual pre-tokenizers never join a word to the white space or punctuation that follows it. A text can
-therefore be cut there into *chunks*, and the library asked once per task about each distinct chunk.
+therefore be cut there into *chunks*, and the library asked once per task about each distinct chunk. Most chunks
+are a space and some Latin letters. These are one pre-token, spelled letter by letter, and go straight to the model.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from shelfcast.llm.batches import Units, as_objects, lists, places_in, running
+from shelfcast.llm.batches import Units, as_objects, lists, places_in
+
+Parts = Callable[[str], list]
 
 # Stands for any special token among pre-tokens; no real pre-token is empty.
 SPECIAL = ""
 MEMO_BYTES = 32 << 20
-CHUNKS_PER_CALL = 512
 
 # The split pattern of BPE vocabularies with word ends, and the normalisers that act on each chunk alone.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -31,6 +33,7 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class TokenizerFile:
@@ -47,9 +50,9 @@ class TokenizerFile:
         self.has_plain_specials = not any(
             token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized")
         )
-        self._can_cut = (
-            self.has_plain_specials and not re.search(r"[\s.,!?]", "".join(self.specials)) and _ends_words(settings)
-        )
+        # A special token must neither be cut apart nor pass for a plain word.
+        is_safe = not any(re.search(r"[\s.,!?]", token) or token.isalpha() for token in self.specials)
+        self._can_cut = self.has_plain_specials and is_safe and _ends_words(settings)
 
     def load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._json)
@@ -60,36 +63,54 @@ class TokenizerFile:
     def encoder(self) -> Callable[[pa.Array], Units]:
         """A function from texts to their token ids, with no special tokens added. Make one per task."""
         tokenizer = self.load()
-
-        def encode(chunks: list[str]) -> pa.ListArray:
-            encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-            return lists(running(lengths), pa.array(encoding.ids, pa.int32()))
-
-        return self._by_chunk(encode)
+        split = tokenizer.model.tokenize
+        return self._by_chunk(
+            tokenizer,
+            of_pre_token=lambda pre_token: [token.id for token in split(pre_token)],
+            of_text=lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+            kind=pa.int32(),
+        )
 
     def pre_tokenizer(self) -> Callable[[pa.Array], Units]:
         """A function from texts to the pre-tokens that the model would be given. Make one per task."""
         tokenizer = self.load()
+        return self._by_chunk(tokenizer, lambda pre_token: [pre_token], self._splitter(tokenizer), pa.string())
+
+    def _splitter(self, tokenizer: Tokenizer) -> Callable[[str], list[str]]:
         normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         specials = re.compile("|".join(map(re.escape, self.specials)) or "(?!)")
 
-        def pre_tokens(chunk: str) -> list[str]:
+        def pre_tokens(text: str) -> list[str]:
             found = []
-            for part in specials.split(chunk):
+            for part in specials.split(text):
                 if part := normalizer.normalize_str(part) if normalizer else part:
                     found += [piece for piece, _ in splitter.pre_tokenize_str(part)] if splitter else [part]
                 found.append(SPECIAL)
             return found[:-1]
 
-        return self._by_chunk(lambda chunks: pa.array(map(pre_tokens, chunks), pa.list_(pa.string())))
+        return pre_tokens
+
+    def _spelling(self, tokenizer: Tokenizer) -> dict[int, str]:
+        """What the library makes of each character of a plain word."""
+        pre_tokens = self._splitter(tokenizer)
+        letters = {code: pre_tokens(chr(code))[0] for code in range(256) if _PLAIN_WORD.fullmatch(chr(code))}
+        return {**letters, ord(" "): pre_tokens(" a")[0].removesuffix("a")}
+
+    def _by_chunk(
+        self, tokenizer: Tokenizer, of_pre_token: Parts, of_text: Parts, kind: pa.DataType
+    ) -> Callable[[pa.Array], Units]:
+        if not self._can_cut:
+            return lambda texts: Units.of(pa.array(map(of_text, as_objects(texts)), pa.list_(kind)))
+        spelling = self._spelling(tokenizer)
+
+        def of_chunk(chunk: str) -> list:
+            return of_pre_token(chunk.translate(spelling)) if _PLAIN_WORD.fullmatch(chunk) else of_text(chunk)
 
-    def _by_chunk(self, compute: Callable[[list[str]], pa.ListArray]) -> Callable[[pa.Array], Units]:
-        memo = _Memo(compute)
+        memo = _Memo(of_chunk, kind)
 
         def apply(texts: pa.Array) -> Units:
-            chunks = Units.of(_chunks(texts) if self._can_cut else lists(np.arange(len(texts) + 1), texts))
-            return chunks.split(memo.results(chunks.distinct.cast(pa.string())))
+            chunks = Units.of(_chunks(texts))
+            return chunks.split(memo.results(chunks.distinct))
 
         return apply
 
@@ -97,16 +118,16 @@ class TokenizerFile:
 class _Memo:
     """Remembers the results for the first chunks that a task meets, which include the frequent ones."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.ListArray]):
+    def __init__(self, compute: Parts, kind: pa.DataType):
         self._compute = compute
-        self._chunks, self._results = pa.array([""]), compute([""])
+        self._chunks, self._results = pa.array([], pa.string()), pa.array([], pa.list_(kind))
 
     def results(self, chunks: pa.Array) -> pa.ListArray:
         places = places_in(chunks, self._chunks).copy()
         new = chunks.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(new))
-        calls = (as_objects(new.slice(start, CHUNKS_PER_CALL)) for start in range(0, len(new), CHUNKS_PER_CALL))
-        results = pa.concat_arrays([self._results, *map(self._compute, calls)])
+        computed = pa.array(map(self._compute, as_objects(new)), self._results.type)
+        results = pa.concat_arrays([self._results, computed])
         if self._chunks.nbytes + new.nbytes + results.nbytes <= MEMO_BYTES:
             self._chunks, self._results = pa.concat_arrays([self._chunks, new]), results
         return results.take(places)
