@@ -18,7 +18,8 @@ from shelfcast.llm.frames import id_and_text
 from shelfcast.llm.tokenizing import SPECIAL, TokenizerFile
 from shelfcast.session import stored
 
-COMMON_PRE_TOKEN_BYTES = 64
+# What a pre-token takes up in a task beside its text: an offset and its number of pieces.
+ENTRY_BYTES = 12
 
 
 def piece_counts(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -44,18 +45,17 @@ def piece_counts(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     return totals.mapInArrow(with_pieces, "pre_token string, occurrences long, pieces long")
 
 
-def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, common_pre_tokens: int = 250_000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, common_bytes: int = 6 << 20) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` of each document, as the library would encode its whole text.
 
     No tokens are added, and a special token's string inside a text counts as one. A null or empty text has
     none; repeated rows give one row.
 
-    The join of frequencies to piece counts has two parts. At most `common_pre_tokens` short ones, the most
-    frequent, go to every task and are summed there. So no frequent key is shuffled; only the rest is.
+    The join of frequencies to piece counts has two parts. The most frequent pre-tokens, as many as fit
+    `common_bytes`, go to every task and are summed there. So no frequent key is shuffled; only the rest is.
     """
     vocabulary = stored(piece_counts(docs, tokenizer))
-    short = vocabulary.where(F.octet_length("pre_token") <= COMMON_PRE_TOKEN_BYTES)
-    common = short.where(F.col("occurrences") > _rarity_cutoff(short, common_pre_tokens)).toArrow()
+    common = vocabulary.where(F.col("occurrences") > _rarity_cutoff(vocabulary, common_bytes)).toArrow()
     common_words, common_pieces = common["pre_token"].combine_chunks(), common["pieces"].to_numpy()
 
     def frequencies(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -83,10 +83,11 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, common_pre_tokens: i
     )
 
 
-def _rarity_cutoff(vocabulary: DataFrame, most: int) -> int:
-    """The lowest number of occurrences that at most `most` pre-tokens exceed."""
-    histogram = vocabulary.groupBy("occurrences").count().orderBy(F.desc("occurrences")).limit(most + 1).toArrow()
-    beyond = histogram["occurrences"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > most]
+def _rarity_cutoff(vocabulary: DataFrame, most_bytes: int) -> int:
+    """The lowest number of occurrences such that the pre-tokens with more take up at most `most_bytes`."""
+    sizes = vocabulary.groupBy("occurrences").agg(F.sum(F.octet_length("pre_token") + ENTRY_BYTES).alias("bytes"))
+    histogram = sizes.orderBy(F.desc("occurrences")).limit(most_bytes // ENTRY_BYTES + 1).toArrow()
+    beyond = histogram["occurrences"].to_numpy()[np.cumsum(histogram["bytes"].to_numpy()) > most_bytes]
     return int(beyond.max(initial=0))
 
 

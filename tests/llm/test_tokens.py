@@ -24,7 +24,7 @@ from tests.comparing import data_folder
 from tests.llm.corpora import odd_rows, table
 
 BYTE_LEVEL, WORD_ENDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*"abZé1 \n\t.,!?'<| \u0085 ́Σ漢🙂", "  ", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"abZéÉßÿ×1 \n\t.,!?'<| \u0085 ́Σ漢🙂", "  ", "'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[BYTE_LEVEL, WORD_ENDS])
@@ -61,10 +61,10 @@ def test_a_tokenizer_of_an_unknown_kind_sees_whole_texts(spark, tmp_path):
     assert count_tokens(table(spark, [(1, text)]), spaced).first().n_tokens == len(expected)
 
 
-@pytest.mark.parametrize("common_pre_tokens", [0, 40])
-def test_counts_equal_the_length_of_the_encoding(spark, tokenizer, common_pre_tokens):
+@pytest.mark.parametrize("common_bytes", [0, 600])
+def test_counts_equal_the_length_of_the_encoding(spark, tokenizer, common_bytes):
     rows = odd_rows()
-    counts = count_tokens(table(spark, [*rows, *rows[3:9], (None, "no id")]), tokenizer, common_pre_tokens)
+    counts = count_tokens(table(spark, [*rows, *rows[3:9], (None, "no id")]), tokenizer, common_bytes)
     ids = whole_ids(tokenizer, [text for _, text in rows])
     expected = [(doc_id, len((text or "").encode()), len(own)) for (doc_id, text), own in zip(rows, ids)]
     assert sorted(map(tuple, counts.collect())) == sorted(expected)
