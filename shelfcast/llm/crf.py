@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,17 +88,21 @@ def forward_backward(scores: np.ndarray, offsets: np.ndarray, transitions: np.nd
     emissions = np.empty_like(scores)
     emissions[packed] = np.exp(np.maximum(scores, -50))
     moves, total = np.exp(transitions - transitions.max()), np.ones((len(transitions), 1), scores.dtype)
-    # Each step's words, after the words that precede them in their chains.
-    edges = bounds.tolist()
-    links = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:])]
+    edges = memoryview(bounds)
+
+    def links(steps: range) -> Iterator[tuple[slice, slice]]:
+        """Each step's words, after the words that precede them in their chains."""
+        for step in steps:
+            earlier, start, end = edges[step - 1 : step + 2]
+            yield slice(earlier, earlier + end - start), slice(start, end)
 
     forward = emissions / (emissions @ total)
-    for before, here in links:
+    for before, here in links(range(1, len(edges) - 1)):
         reached = forward[before] @ moves * emissions[here]
         forward[here] = reached / (reached @ total)
 
     backward, expected = np.ones_like(scores), np.zeros_like(moves)
-    for before, here in reversed(links):
+    for before, here in links(range(len(edges) - 2, 0, -1)):
         ahead = emissions[here] * backward[here]
         onward = ahead @ moves.T
         scale = forward[before] * onward @ total
