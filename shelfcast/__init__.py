@@ -1,3 +1,3 @@
 """Retail supply analytics on Spark: deliveries, stockouts, demand forecasts and costed actions."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
