@@ -1,4 +1,4 @@
-"""Binary files that tasks write and read themselves, for formats that Spark has no source for.
+"""Files that tasks open themselves: formats that Spark has no source for, and tables that every task needs.
 
 Every attempt of a task writes under new names, and a file counts only if a table that Spark has committed
 names it. A lost or repeated task thus leaves at worst a file that nobody reads.
@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 
 from shelfcast.sources.locations import Location
 
@@ -35,6 +36,14 @@ class TaskFolder:
         system, path = FileSystem.from_uri(self._uri)
         return system.open_input_file(f"{path}/{name}")
 
+    def tables(self) -> Iterator[pa.Table]:
+        """The files of a Parquet table that Spark has written here, one at a time."""
+        system, path = FileSystem.from_uri(self._uri)
+        for file in system.get_file_info(FileSelector(path)):
+            if file.extension == "parquet":
+                with pq.ParquetFile(file.path, filesystem=system) as part:
+                    yield part.read(use_threads=False)
+
 
 def require_empty(location: Location) -> None:
     if location.names():

@@ -11,8 +11,9 @@ score. With the negated score as the distance, that is the order of lower bounds
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,11 @@ from shelfcast.sources.locations import Location
 
 BLOCK_VECTORS, BLOCK_COMPONENTS = 4096, 1 << 20
 PAGE_VECTORS = 32
-QUERIES_AT_ONCE = 256
+BLOCKS_AT_ONCE, QUERIES_AT_ONCE = 128, 256
 _BLOCKS = (
     "ids array<long>, copy_ranks array<long>, bits long, marks binary, cells binary, "
     "file string, offset long, type string"
 )
-_RESULT = "query_id long, rank int, vec_id long, score long"
 _NO_SCORE = np.iinfo(np.int64).min + 1
 
 
@@ -81,20 +81,22 @@ def top_inner_products(queries: DataFrame, path: str, k: int = 10, group_values:
     Ties go to the smaller id, and a query doesn't find its own `vec_id`. A repeated query counts once, and a
     vector that was stored twice is found twice. Shorter vectors are filled up with zeros.
 
-    The queries go to the blocks in groups of about `group_values` numbers, which bounds what is broadcast.
-    The blocks are never shuffled, and a task returns at most `k` rows per query.
+    The queries are written to the shared folder in groups of about `group_values` numbers, and each task reads
+    one group after the other against the blocks that it holds. So any number of queries takes one scan of the
+    cells, nothing is collected or broadcast, and only each query's best few of those blocks are shuffled.
     """
-    spark, folder = queries.sparkSession, scratch_folder(queries.sparkSession)
-    queries = stored(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    count, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
-    groups = count * ((width or 0) + k) // group_values + 1
+    root = Location(queries.sparkSession, path)
+    groups, exact_files = _write_groups(queries, k, group_values), TaskFolder(root / "exact")
+
+    def candidates(batches: Batches) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(number, 1) for batch in batches for number in range(len(batch)))
+        while held := list(islice(rows, BLOCKS_AT_ONCE)):
+            yield from (_search(held, exact_files, group, k) for group in groups.tables())
+
+    blocks = root.spark.read.schema(_BLOCKS).parquet((root / "cells").path)
+    found = blocks.mapInArrow(candidates, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    for group in range(groups):
-        chosen = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == group).toArrow()
-        query_ids, matrix = chosen["vec_id"].to_numpy(), _matrix(chosen["vector"].combine_chunks())
-        found = _search(Location(spark, path), query_ids, matrix, k)
-        found.withColumn("rank", rank).where(F.col("rank") <= k).write.parquet(f"{folder}/{group}")
-    return spark.read.schema(_RESULT).parquet(folder, recursiveFileLookup=True)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 @dataclass(frozen=True)
@@ -182,24 +184,31 @@ class ExactVectors:
         return self._vectors[numbers].astype(np.int64)
 
 
-def _search(root: Location, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
-    folder = TaskFolder(root / "exact")
-
-    def best_of_task(batches: Batches) -> Iterator[pa.RecordBatch]:
-        ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
-        for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-            block, (name, offset, kind) = Block.from_row(row), (row[c][0].as_py() for c in ("file", "offset", "type"))
-            with folder.open(name) as stream:
-                exact, width = ExactVectors(stream, offset, kind, block.cells.shape), block.cells.shape[1]
-                for start in range(0, len(queries), QUERIES_AT_ONCE):
-                    some = slice(start, start + QUERIES_AT_ONCE)
-                    fitted = np.pad(queries[some, :width], ((0, 0), (0, max(width - queries.shape[1], 0))))
-                    block.improve(exact, query_ids[some], fitted, ids[some], scores[some])
-        found = np.nonzero(scores != _NO_SCORE)
-        yield pa.record_batch({"query_id": query_ids[found[0]], "vec_id": ids[found], "score": scores[found]})
-
-    blocks = root.spark.read.schema(_BLOCKS).parquet((root / "cells").path)
-    return blocks.mapInArrow(best_of_task, "query_id long, vec_id long, score long")
+def _write_groups(queries: DataFrame, k: int, group_values: int) -> TaskFolder:
+    """A new folder with a Parquet file for each group of the distinct `queries`."""
+    folder = Location(queries.sparkSession, scratch_folder(queries.sparkSession))
+    distinct = stored(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
+    count, width, largest = distinct.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
+    _require_scorable(largest or 0)
+    distinct.repartition(count * ((width or 0) + k) // group_values + 1, "vec_id").write.parquet(folder.path)
+    return TaskFolder(folder)
+
+
+def _search(rows: Sequence[pa.RecordBatch], exact_files: TaskFolder, group: pa.Table, k: int) -> pa.RecordBatch:
+    """The `k` best vectors among the blocks in `rows` for each query of `group`."""
+    query_ids, queries = group["vec_id"].to_numpy(), _matrix(group["vector"].combine_chunks())
+    ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
+    for row in rows:
+        block, (name, offset, kind) = Block.from_row(row), (row[c][0].as_py() for c in ("file", "offset", "type"))
+        with exact_files.open(name) as stream:
+            exact, width = ExactVectors(stream, offset, kind, block.cells.shape), block.cells.shape[1]
+            for start in range(0, len(queries), QUERIES_AT_ONCE):
+                some = slice(start, start + QUERIES_AT_ONCE)
+                fitted = np.pad(queries[some, :width], ((0, 0), (0, max(width - queries.shape[1], 0))))
+                block.improve(exact, query_ids[some], fitted, ids[some], scores[some])
+    found = np.nonzero(scores != _NO_SCORE)
+    return pa.record_batch({"query_id": query_ids[found[0]], "vec_id": ids[found], "score": scores[found]})
 
 
 def _merge(ids: np.ndarray, scores: np.ndarray, asking: np.ndarray, new_ids: np.ndarray, exact: np.ndarray) -> None:
@@ -215,6 +224,10 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), lengths.max(initial=0)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    if np.square(matrix, dtype=float).sum(axis=1).max(initial=0) >= 2.0**63:
-        raise OverflowError("a vector is too long for its inner products to fit 64 bits; use a smaller scale")
+    _require_scorable(np.square(matrix, dtype=float).sum(axis=1).max(initial=0))
     return matrix
+
+
+def _require_scorable(squared_length: float) -> None:
+    if squared_length >= 2.0**63:
+        raise OverflowError("a vector is too long for its inner products to fit 64 bits; use a smaller scale")

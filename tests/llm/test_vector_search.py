@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.vector_search import Block, fixed_point, top_inner_products, write_approximation_file
+from shelfcast.llm.vector_search import BLOCKS_AT_ONCE, Block, fixed_point, top_inner_products, write_approximation_file
 from tests.building import frame
 from tests.comparing import assert_same_rows, data_folder
 
@@ -60,6 +60,19 @@ def test_a_task_carries_its_best_from_block_to_block(spark, tmp_path):
     assert [row.vec_id for row in found] == np.argsort(-products, kind="stable")[:, :10].ravel().tolist()
 
 
+def test_many_groups_of_queries_meet_more_blocks_than_a_task_holds_in_one_scan(spark, tmp_path):
+    exact = dict(enumerate(np.random.default_rng(2).integers(-9, 9, (2 * BLOCKS_AT_ONCE + 20, 3)).tolist()))
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    vectors = frame(session, "vec_id long, vector array<long>", exact.items()).coalesce(1)
+    write_approximation_file(vectors, str(tmp_path))
+    assert session.read.parquet(str(tmp_path / "cells")).count() > BLOCKS_AT_ONCE
+    found = top_inner_products(vectors, str(tmp_path), k=3, group_values=400)
+    assert [file.split("/")[-2] for file in found.inputFiles()] == ["cells"]
+    assert sorted(map(tuple, found.collect())) == by_all_pairs(exact, 3)
+    assert top_inner_products(vectors.limit(0), str(tmp_path)).count() == 0
+
+
 def test_a_lone_vector_finds_nothing_and_an_overlong_one_is_refused(spark, tmp_path):
     lone, huge = (fixed_point(frame(spark, EMBEDDINGS, [(0, [value], "", "")])) for value in (1.0, 1e9))
     write_approximation_file(lone, str(tmp_path))
