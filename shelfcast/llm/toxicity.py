@@ -2,9 +2,12 @@
 
 Abuse is a few words in a long text, so over all words a text's nearest neighbours merely share its topic. The
 vectors therefore span only the terms whose presence depends on the label. Within that space the search is
-exact. The neighbours vote with weights that fall with their distance and rise with the share of the text that
-lies in that space, so one stray term in a long text counts for little. A logistic curve fitted to left-out
-examples turns the vote into a probability, and the neighbours and terms are returned as evidence.
+exact, and the neighbours vote with weights that fall with their distance.
+
+A cosine can't tell one stray term in a long text from a text full of it. So a toxic neighbour has its full vote
+only on a text that is at least as dense in the terms as itself, and a harmless one on a text that is no denser.
+A logistic curve fitted to left-out examples turns the vote into a probability, and the neighbours and terms are
+returned as evidence.
 """
 
 from __future__ import annotations
@@ -28,8 +31,10 @@ STEM_LETTERS = 5
 LONGEST_TERM = 64
 # The log-likelihood ratio that chance exceeds for one term in a thousand.
 MIN_ASSOCIATION = 10.8
-# Added to each neighbour's distance, and to each side's votes, so that neither can be zero.
-DISTANCE_FLOOR, VOTE_FLOOR = 0.5, 0.1
+# Added to each neighbour's distance, so that an equal example doesn't drown out all others.
+DISTANCE_FLOOR = 0.5
+# Every text starts with so many votes for being harmless, which a few faint neighbours can't outweigh.
+PRESUMED_HARMLESS = 1.0
 EVIDENCE_TERMS = 5
 _SCORED = (
     "doc_id long, score double, vote double, terms array<string>, "
@@ -39,13 +44,17 @@ _SCORED = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples, and the `calibration` (intercept and slope) from votes to log-odds."""
+    """The indexed examples, and the `calibration` (intercept and slope) from votes to log-odds.
+
+    An example's `share` is the part of all its terms that are in the `vocabulary`.
+    """
 
     vocabulary: pa.Array
     idf: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
     is_toxic: np.ndarray
+    share: np.ndarray
     k: int
     calibration: tuple[float, float] = (0.0, 1.0)
 
@@ -92,7 +101,7 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id`, `score` (the probability of being toxic), and the evidence for each row, from its text alone.
 
-    `vote` is the log-ratio of toxic to harmless votes, `terms` are the text's heaviest terms, and `neighbours`
+    `vote` is the toxic side's part of all votes, `terms` are the text's heaviest terms, and `neighbours`
     the nearest examples, ties in a fixed order. A text that has no term of the vocabulary, such as a null or
     empty one, has no neighbours and scores like the examples that had none.
     """
@@ -186,7 +195,8 @@ def _indexed(examples: pa.Table, vocabulary: pa.Array, idf: np.ndarray, k: int)
     heaviest = np.lexsort((-weights, owners(offsets)))[offsets[filled]]
     examples = examples.take(filled[np.lexsort((weights[heaviest], terms[heaviest]))])
     index = BlockMaxIndex(*_unit_vectors(examples, idf), len(vocabulary))
-    return ToxicityModel(vocabulary, idf, index, examples["doc_id"].to_numpy(), examples["toxic"].to_numpy(), k)
+    columns = (examples[name].to_numpy() for name in ("doc_id", "toxic", "share"))
+    return ToxicityModel(vocabulary, idf, index, *columns, k)
 
 
 def _score_batch(batch: pa.RecordBatch, model: ToxicityModel, leave_self_out: bool = False) -> pa.RecordBatch:
@@ -202,10 +212,11 @@ def _score_batch(batch: pa.RecordBatch, model: ToxicityModel, leave_self_out: bo
         nearest[row, : len(found)], cosines[row, : len(found)] = found, scores
 
     rows, cosines, nearest = np.nonzero(nearest >= 0)[0], cosines[nearest >= 0], nearest[nearest >= 0]
-    is_toxic = model.is_toxic[nearest]
-    strength = cosines / (1 - cosines + DISTANCE_FLOOR) * np.sqrt(batch["share"].to_numpy())[rows]
-    toxic, harmless = (np.bincount(rows[side], strength[side], count) + VOTE_FLOOR for side in (is_toxic, ~is_toxic))
-    votes, (intercept, slope) = np.log(toxic / harmless), model.calibration
+    is_toxic, times_as_dense = model.is_toxic[nearest], batch["share"].to_numpy()[rows] / model.share[nearest]
+    bearing = np.minimum(np.where(is_toxic, times_as_dense, 1 / times_as_dense), 1) ** 2
+    strength = bearing * cosines / (1 - cosines + DISTANCE_FLOOR)
+    votes = np.bincount(rows, strength * is_toxic, count) / (np.bincount(rows, strength, count) + PRESUMED_HARMLESS)
+    intercept, slope = model.calibration
 
     heaviest = np.lexsort((-weights, owners(offsets)))[ranges(0, n_terms) < EVIDENCE_TERMS]
     neighbours = pa.record_batch({"example": model.example_ids[nearest], "cosine": cosines, "toxic": is_toxic})

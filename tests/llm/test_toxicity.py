@@ -72,6 +72,15 @@ def test_a_score_comes_from_the_whole_text_and_nothing_else(spark, texts, model)
     assert len({row.score for row in found if row.doc_id in (1000, 1001)}) == 1
 
 
+def test_a_term_that_harmless_texts_also_use_counts_only_where_it_is_dense(spark):
+    dice = random.Random(11)
+    kinds = [(True, 40, 4), (False, 400, 1), (False, 400, 1), *[(False, 40, 0)] * 7] * 50
+    docs = table(spark, enumerate(prose(dice, n_words) + " zorp" * uses for _, n_words, uses in kinds))
+    labels = frame(spark, LABELS, [(doc_id, int(kind[0])) for doc_id, kind in enumerate(kinds[:400])])
+    found = score_toxicity(docs.where("doc_id >= 400"), fit_toxicity_model(docs, labels, min_lift=3)).collect()
+    assert all(row.score > 0.9 if kinds[row.doc_id][0] else row.score < 0.05 for row in found)
+
+
 @pytest.mark.parametrize("labels, score", [([], 1 / 2), ([(0, 1), (1, 1)], 3 / 4), ([(0, 0), (1, 0)], 1 / 4)])
 def test_labels_of_one_kind_or_none_give_a_constant_score(spark, labels, score):
     docs = table(spark, enumerate(["zorp", "fine", None]))
@@ -83,6 +92,6 @@ def test_held_out_sample_documents_are_told_apart_with_calibrated_scores(spark):
     source = data_folder("sf0.1")
     scored = queries.toxicity_scores(spark, source).join(queries.read_table(spark, source, "labels"), "doc_id")
     held_out = scored.where("held_out").select("score", "predicted", "toxic").toPandas()
-    assert held_out[held_out.toxic == 1].predicted.mean() > 0.8
+    assert held_out[held_out.toxic == 1].predicted.mean() > 0.9
     assert held_out[held_out.predicted == 1].toxic.mean() > 0.95
     assert held_out.score.mean() == pytest.approx(held_out.toxic.mean(), abs=0.01)
