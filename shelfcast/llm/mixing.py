@@ -17,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import Batches, by_size, scrambled
@@ -36,7 +36,8 @@ class Mix:
     """A planned mix.
 
     `documents` has `doc_id`, `size` in words, and the `source_size` and `target` of its source. `draws` has a
-    row for each time a document is taken: `doc_id`, `size`, `epoch`, `shard`, and its `order` in the shard.
+    row for each time a document is taken: `doc_id`, the `size` taken of it, whether that `is_cut` short, `epoch`,
+    `shard`, and its `order` in the shard.
     """
 
     documents: DataFrame
@@ -46,8 +47,10 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` as drawn, repeats included, with one shuffled partition per shard."""
         draw = spare_name(docs, "draw")
-        draws = self.draws.select(F.struct("doc_id", "shard", "order").alias(draw))
+        draws = self.draws.select(F.struct("doc_id", "size", "is_cut", "shard", "order").alias(draw))
         drawn = docs.dropDuplicates(["doc_id"]).join(draws, F.col("doc_id") == F.col(draw).doc_id)
+        text = F.when(F.col(draw).is_cut, _first_words(F.col("text"), F.col(draw).size)).otherwise(F.col("text"))
+        drawn = drawn.withColumn("text", text)
         return drawn.repartitionById(self.shards, F.col(draw).shard).sortWithinPartitions(F.col(draw).order).drop(draw)
 
 
@@ -77,12 +80,16 @@ def plan_mix(
     shard_words: int = 1 << 22,
     min_shards: int = 8,
     seed: int = 0,
+    exact: bool = False,
 ) -> Mix:
     """Plan a mix of `share` times the words of `docs`, in which each `source` has its weight.
 
     Documents are taken whole and at most `max_epochs` times, and a source misses its target by at most half a
-    document. Null is a source like any other, and one without a weight gives nothing. Texts without words are
-    never drawn. Repeated rows are one document. The same seed gives the same mix on any cluster.
+    document. That can be much for a small source with long documents: if `exact`, each source's last draw is cut
+    after the word that meets the target.
+
+    Null is a source like any other, and one without a weight gives nothing. Texts without words are never drawn.
+    Repeated rows are one document. The same seed gives the same mix on any cluster.
     """
     spark, names = docs.sparkSession, list(weights)
     numbers = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string()), "number": np.arange(len(names))}))
@@ -102,11 +109,14 @@ def plan_mix(
 
     sources = pa.table({"source": np.arange(len(sizes)), "source_size": sizes, "target": targets})
     documents = sized.join(F.broadcast(spark.createDataFrame(sources)), "source")
+    room = F.round("target").cast("long") - F.col("start")
+    taken = F.least("size", room) if exact else F.expr("if(start + size / 2 <= target, size, 0)")
     copies = (
         with_offsets(documents.where("size > 0"), "source", F.col("size"), "offset", seed)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("start", F.expr("epoch * source_size + offset"))
-        .where("start + size / 2 <= target")
+        .withColumns({"is_cut": taken < F.col("size"), "size": taken})
+        .where("size > 0")
         .withColumn("block", F.expr(f"start DIV {block_words}"))
     )
 
@@ -117,8 +127,8 @@ def plan_mix(
 
     blocks = spark.range(shards).mapInArrow(blocks_of_shards, "source long, block long, shard int")
     order = F.xxhash64("doc_id", "epoch", "shard", F.lit(seed)).alias("order")
-    draws = copies.join(stored(blocks), ["source", "block"]).select("doc_id", "size", "epoch", "shard", order)
-    return Mix(documents.drop("source"), draws, shards)
+    draws = copies.join(stored(blocks), ["source", "block"])
+    return Mix(documents.drop("source"), draws.select("doc_id", "size", "is_cut", "epoch", "shard", order), shards)
 
 
 def shard_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,6 +177,12 @@ def _drawn_blocks(quotas: np.ndarray, shards: int, shard: int, seed: int) -> pa.
     )
 
 
+def _first_words(text: Column, count: Column) -> Column:
+    """`text` up to the end of its word number `count`, which must not be its last."""
+    rest = F.element_at(F.split(text, F.lit(r"(?<=\S)(?=\s)"), count.cast("int") + 1), -1)
+    return F.left(text, F.length(text) - F.length(rest))
+
+
 def _with_sizes(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
         trimmed = pc.ascii_trim_whitespace(batch["text"])

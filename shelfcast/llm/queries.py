@@ -52,9 +52,9 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
-def weighted_mix(docs: DataFrame) -> Mix:
+def weighted_mix(docs: DataFrame, exact: bool = False) -> Mix:
     """A mix as large as `docs`, in which the sources, in order, have the repeating `SOURCE_WEIGHTS`."""
-    return plan_mix(docs, dict(zip(source_names(docs), cycle(SOURCE_WEIGHTS))), max_epochs=MAX_EPOCHS)
+    return plan_mix(docs, dict(zip(source_names(docs), cycle(SOURCE_WEIGHTS))), max_epochs=MAX_EPOCHS, exact=exact)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -113,8 +113,8 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Mix the sources to their weights, and report how many words the mix takes of each document."""
-    mix = weighted_mix(read_table(spark, source, "documents"))
+    """Mix the sources to their weights, to the word, and report how many words the mix takes of each document."""
+    mix = weighted_mix(read_table(spark, source, "documents"), exact=True)
     taken = mix.draws.groupBy("doc_id").agg(F.sum("size").alias("taken"))
     return mix.documents.join(taken, "doc_id", "left").fillna(0, ["taken"])
 

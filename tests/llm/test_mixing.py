@@ -69,6 +69,21 @@ def test_each_source_gets_its_target_in_whole_documents_whatever_the_partitions(
     assert sorted(plan_mix(table(spark, rows), WEIGHTS, seed=1).draws.collect()) != draws
 
 
+def test_an_exact_mix_meets_each_target_by_cutting_one_draw(spark, rows):
+    epic = "\t🙂 no\u00a0break\x0b\n" + prose(random.Random(1), 90_000)
+    rows = [*rows, (-1, epic, None, "epic")]
+    docs, source_of = table(spark, rows), {row[0]: row[3] for row in rows}
+    mix = plan_mix(docs, {**WEIGHTS, "epic": 1}, share=0.5, exact=True)
+    targets = {source_of[row.doc_id]: row.target for row in mix.documents.where("target > 0").collect()}
+    mixed, taken = mix.apply(docs).collect(), Counter()
+    for row in mixed:
+        taken[row.source] += len(row.text.encode().split())
+    assert taken == pytest.approx(targets, abs=0.5)
+    cut = [row for row in mixed if row.text != rows[row.doc_id][1]]
+    assert all(rows[row.doc_id][1].startswith(f"{row.text} ") for row in cut)
+    assert "epic" in {row.source for row in cut} and len({row.source for row in cut}) == len(cut)
+
+
 def test_every_shard_is_a_shuffled_partition_with_about_the_same_blend(spark, rows):
     docs = table(spark, [*rows, *rows[:40]])
     mix = plan_mix(docs, WEIGHTS, min_shards=4)
