@@ -85,9 +85,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows of `docs` in which one language, of `languages` if given, has at least the share `min_score`."""
+    """The rows of `docs` in which one language, of `languages` if given, has at least the share `min_score`.
+
+    A model that has learned no language has no ground to reject a text. Unless certain `languages` are asked
+    for, only the texts without a letter go then.
+    """
     wanted = [name for name in languages or model.languages if name != UNDETERMINED]
-    is_accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
+    is_identified = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
+    is_accepted = is_identified if languages or wanted else F.col("n_words") > 0
     return without(docs, identify_languages(docs, model).where(~is_accepted))
 
 

@@ -67,6 +67,13 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert identify_languages(docs, fit_language_model(docs)).first()[1:3] == ("und", 0)
 
 
+def test_the_filter_does_not_empty_a_corpus_that_has_no_labels(spark):
+    docs = table(spark, enumerate(["some words", "42", None]))
+    untaught = fit_language_model(docs)
+    assert [row.doc_id for row in keep_identified(docs, untaught).collect()] == [0]
+    assert keep_identified(docs, untaught, languages=["aa"]).isEmpty()
+
+
 def test_the_filter_rejects_letterless_evenly_mixed_and_unwanted_texts(spark, model):
     pure = [prose(random.Random(9), 60, letters) for letters in LETTERS.values()]
     docs = table(spark, enumerate([*pure, " ".join(pure), "42", None]))
