@@ -2,7 +2,8 @@
 
 "Maya walks 3 km" and "Omar walks 12 miles" are the same question with other parameters. Both become the
 template `<name> walks <number> <unit>`. Windows of template tokens are hash-joined to those of the benchmark,
-and a match stands if its slots are filled consistently: whoever replaces Maya does so throughout.
+and a match stands if its slots are filled consistently: whoever replaces Maya does so throughout, and replaces
+nobody else.
 """
 
 from __future__ import annotations
@@ -14,8 +15,13 @@ from shelfcast.functions.rows import stack
 from shelfcast.llm.frames import id_and_text, without
 from shelfcast.session import stored
 
+# The rest of a numeral such as "twenty-five", which has to fill one slot just as "25" does.
+_ONES = (
+    r"(?i:(?<=ty)(?<=twenty|thirty|forty|fifty|sixty|seventy|eighty|ninety)"
+    r"[\s-]++(?:one|two|three|four|five|six|seven|eight|nine)(?![\p{L}\p{M}]))"
+)
 # A word, a number with its separators, or a sign that stands for a unit.
-TOKEN = r"\p{L}[\p{L}\p{M}]*|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]"
+TOKEN = r"\p{L}[\p{L}\p{M}]*+" + _ONES + r"?|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]"
 PLACEHOLDERS = NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
 # English numerals.
@@ -49,8 +55,9 @@ def benchmark_matches(
     with another value. Case and punctuation don't count. An item shorter than `window` must match whole; one
     of fewer than `MIN_ITEM_TOKENS` tokens identifies nothing and is ignored, like one without an id.
 
-    Matches at one alignment are one occurrence of the item. Where the item mentions a value several times, at
-    least `min_consistency` of the further mentions must agree; otherwise only the verbatim windows count.
+    Matches at one alignment are one occurrence of the item. Where the item mentions a value several times, or the
+    document a name, at least `min_consistency` of the further mentions must agree on the other side too;
+    otherwise only the verbatim windows count.
     """
     items = _tokenized(benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text"))
     items = items.withColumns({"item_tokens": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
@@ -113,7 +120,9 @@ def _tokenized(texts: DataFrame) -> DataFrame:
 
     def typed(token: Column, word: Column) -> Column:
         is_name = (token != word) & ~word.isin(SENTENCE_OPENERS) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
-        is_number = word.isin(NUMBER_WORDS) | F.ascii(word).between(ord("0"), ord("9"))
+        first = F.ascii(word)
+        is_figure = first.between(ord("0"), ord("9")) | (first > 0xFF) & word.rlike(r"^\p{Nd}")
+        is_number = is_figure | word.isin(NUMBER_WORDS) | word.contains("ty") & word.rlike(r"[\s-]")
         return F.when(is_number, NUMBER).when(word.isin(UNIT_WORDS), UNIT).when(is_name, NAME).otherwise(word)
 
     return (
@@ -145,7 +154,7 @@ def _aligned_tokens(hits: DataFrame) -> DataFrame:
         "start - item_start AS alignment",
         "item_start + step AS place",
         "item_values[step] AS expected",
-        "shape[step] <> item_values[step] AS is_slot",
+        "nullif(shape[step], item_values[step]) AS slot",
         "found",
         "is_template",
     )
@@ -155,8 +164,11 @@ def _aligned_tokens(hits: DataFrame) -> DataFrame:
 def _consistent_coverage(tokens: DataFrame, min_consistency: float) -> DataFrame:
     pair = ["doc_id", "item_id", "item_tokens"]
     occurrence = [*pair, "alignment"]
-    fillers = tokens.where("is_slot").groupBy(*occurrence, "expected", "found")
-    slots = fillers.agg(F.count_distinct("place").alias("count")).groupBy(*occurrence, "expected").agg(
+    # Different numbers or units may well be replaced by the same one, but different people may not.
+    both_ways = F.expr("stack(2, true, expected, found, false, found, expected) AS (in_item, value, partner)")
+    mentions = tokens.where("slot IS NOT NULL").select("*", both_ways).where(f"in_item OR slot = '{NAME}'")
+    fillers = mentions.groupBy(*occurrence, "in_item", "value", "partner")
+    slots = fillers.agg(F.count_distinct("place").alias("count")).groupBy(*occurrence, "in_item", "value").agg(
         (F.sum("count") - 1).alias("repeats"), (F.max("count") - 1).alias("agreeing")
     )
     verdicts = slots.groupBy(*occurrence).agg((F.sum("agreeing") >= F.sum("repeats") * min_consistency).alias("holds"))

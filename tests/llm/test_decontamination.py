@@ -16,6 +16,7 @@ WALK = (
     "{0} walks {3} {5} to the market with a basket of {4} apples. On the way home {1} gives away half of the apples. "
     "How many apples does {2} still carry?"
 )
+GIFT = "If {0} hands {2} of the red marbles to {1} and keeps {3}, who has more?"
 QUESTION = WALK.format("Maya", "Maya", "Maya", 3, 12, "km")
 ITEMS = [
     (1, QUESTION),
@@ -26,6 +27,7 @@ ITEMS = [
     (5, "Yes or no"),
     (6, None),
     (7, ""),
+    (8, GIFT.format("Maya", "Tom", 4, 9)),
     (None, "an item without any id is ignored"),
 ]
 LEAKS = {
@@ -35,6 +37,9 @@ LEAKS = {
     "respaced": QUESTION.lower().replace(" ", " |\n"),
     "other parameters": WALK.format("Omar", "Omar", "Omar", "7.5", "twenty", "miles"),
     "two sets of parameters": WALK.format(*["Li"] * 3, 1, 2, "feet") + WALK.format(*["Émile"] * 3, 4, 6, "km"),
+    "compound numerals": WALK.format(*["Omar"] * 3, "Twenty-one", "sixty four", "miles"),
+    "other digits": WALK.format(*["Omar"] * 3, "٧", "२०", "miles"),
+    "two other people": GIFT.format("Omar", "Lena", 5, 5),
     "a word added": QUESTION.replace("way home", "long way home"),
     "a part": QUESTION[:80],
     "short item": "why do rivers bend so often",
@@ -43,6 +48,7 @@ LEAKS = {
 }
 CLEAN = {
     "three people": WALK.format("Omar", "Lena", "Ravi", 7, 20, "miles"),
+    "one person for two": GIFT.format("Omar", "Omar", 5, 6),
     "a few shared words": "She went to the market with a basket and came back.",
     "part of a short item": "why do rivers bend so",
     "other numbers": "Compute 1 2 3 4 5 6 7 8 9",
@@ -73,7 +79,7 @@ def test_leaks_are_flagged_with_their_evidence_and_the_rest_is_clean(corpus, ben
     assert len(rows) == len(names) + 1 + len(odd_rows())
     assert found.keys() == {*LEAKS, 3000}
     assert found["verbatim"] == found[3000] == (1, 1, 31, 1.0, 0)
-    assert found["other parameters"] == (1, 1, 31, 1.0, 6)
+    assert found["other parameters"] == found["compound numerals"] == found["other digits"] == (1, 1, 31, 1.0, 6)
 
 
 def test_dropping_keeps_the_clean_rows_as_they_are(spark, corpus, benchmark):
