@@ -21,7 +21,7 @@ _ONES = (
     r"[\s-]++(?:one|two|three|four|five|six|seven|eight|nine)(?![\p{L}\p{M}]))"
 )
 # A word, a number with its separators, or a sign that stands for a unit.
-TOKEN = r"\p{L}[\p{L}\p{M}]*+" + _ONES + r"?|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]"
+TOKEN = r"\p{L}[\p{L}\p{M}]*" + _ONES + r"?|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]"
 PLACEHOLDERS = NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
 # English numerals.
@@ -120,8 +120,8 @@ def _tokenized(texts: DataFrame) -> DataFrame:
 
     def typed(token: Column, word: Column) -> Column:
         is_name = (token != word) & ~word.isin(SENTENCE_OPENERS) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
-        first = F.ascii(word)
-        is_figure = first.between(ord("0"), ord("9")) | (first > 0xFF) & word.rlike(r"^\p{Nd}")
+        # Comparisons spare most words the patterns: ":" follows "9", and other scripts' digits start at U+0660.
+        is_figure = ((word < ":") | (word >= "\u0660")) & word.rlike(r"^\p{Nd}")
         is_number = is_figure | word.isin(NUMBER_WORDS) | word.contains("ty") & word.rlike(r"[\s-]")
         return F.when(is_number, NUMBER).when(word.isin(UNIT_WORDS), UNIT).when(is_name, NAME).otherwise(word)
 
@@ -134,12 +134,17 @@ def _tokenized(texts: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, *kept: str) -> DataFrame:
-    """Two rows for each run of `width` tokens: one keyed by its words, and one by its template."""
+    """Two rows for each run of `width` tokens: one keyed by its words, and one by its template.
+
+    A token is hashed once, not once for each window that it lies in.
+    """
     last = F.size("words") - F.col("width") + 1
     values, shape = F.slice("words", "start", "width"), F.slice("template", "start", "width")
-    key = F.when(F.col("is_template"), F.xxhash64(shape, "is_template")).otherwise(F.xxhash64(values))
+    hashes = F.expr("transform(if(is_template, template, words), token -> xxhash64(token))")
+    key = F.xxhash64(F.slice("hashes", "start", "width"), "is_template")
     return (
         texts.withColumn("is_template", F.explode(F.lit([False, True])))
+        .withColumn("hashes", hashes)
         .withColumn("start", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
         .select(*kept, "is_template", "start", key.alias("key"), values.alias("values"), shape.alias("shape"))
     )
