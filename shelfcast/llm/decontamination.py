@@ -2,8 +2,8 @@
 
 "Maya walks 3 km" and "Omar walks 12 miles" are the same question with other parameters. Both become the
 template `<name> walks <number> <unit>`. Windows of template tokens are hash-joined to those of the benchmark,
-and a match stands if its slots are filled consistently: whoever replaces Maya does so throughout, and replaces
-nobody else.
+and a match stands if it shares some wording besides the slots, and these are filled consistently: whoever
+replaces Maya does so throughout, and replaces nobody else.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ SENTENCE_OPENERS = """the an this that these those there each every all some if
     let given suppose""".split()
 
 MIN_ITEM_TOKENS = 5
+# Slots alone, or after a single word, would match any table or list of names.
+MIN_LITERAL_TOKENS = 2
 MAX_BROADCAST_KEYS = 4_000_000
 
 
@@ -55,17 +57,17 @@ def benchmark_matches(
     with another value. Case and punctuation don't count. An item shorter than `window` must match whole; one
     of fewer than `MIN_ITEM_TOKENS` tokens identifies nothing and is ignored, like one without an id.
 
-    Matches at one alignment are one occurrence of the item. Where the item mentions a value several times, or the
-    document a name, at least `min_consistency` of the further mentions must agree on the other side too;
-    otherwise only the verbatim windows count.
+    Matches at one alignment are one occurrence of the item, which as a whole must have `MIN_LITERAL_TOKENS` tokens
+    that are not slots. Where the item mentions a value several times, or the document a name, at least
+    `min_consistency` of the further mentions must agree on the other side too. Of an occurrence that fails either
+    test, only the verbatim windows count.
     """
     items = _tokenized(benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text"))
     items = items.withColumns({"item_tokens": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
-    # A window of mostly slots would match any table or list of names, so it counts only verbatim.
-    is_telling = F.size(F.filter("shape", lambda token: token.isin(*PLACEHOLDERS))) * 2 < F.size("shape")
+    only_slots = F.col("is_template") & F.forall("shape", lambda token: token.isin(*PLACEHOLDERS))
     item_windows = stored(
         _windows(items.where(F.col("item_tokens") >= MIN_ITEM_TOKENS), "item_id", "item_tokens")
-        .where(~F.col("is_template") | is_telling)
+        .withColumn("only_slots", only_slots)
         .withColumnsRenamed({"start": "item_start", "values": "item_values"})
     )
     widths = dict(item_windows.groupBy(F.size("shape")).count().collect())
@@ -74,13 +76,13 @@ def benchmark_matches(
     doc_windows = _windows(texts, "doc_id").select("doc_id", "start", "key", "values")
     passes = sum(widths.values()) // MAX_BROADCAST_KEYS + 1
 
-    def aligned(number: int) -> DataFrame:
+    def hits(number: int) -> DataFrame:
         """The texts are scanned once per share of the keys that can be broadcast; only the hits are shuffled."""
         keys = item_windows.select("key").where(F.pmod("key", F.lit(passes)) == number).distinct()
-        hits = doc_windows.join(F.broadcast(keys), "key", "left_semi")
-        return stored(_aligned_tokens(hits.join(item_windows, "key")))
+        return stored(doc_windows.join(F.broadcast(keys), "key", "left_semi"))
 
-    return _consistent_coverage(stack(map(aligned, range(passes))), min_consistency)
+    pairs = _paired_windows(stack(map(hits, range(passes))), item_windows)
+    return _consistent_coverage(stored(_aligned_tokens(pairs)), min_consistency)
 
 
 def flag_contaminated(
@@ -150,6 +152,19 @@ def _windows(texts: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _paired_windows(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The documents' windows beside the items' windows of the same key.
+
+    A window of only slots is looked up at the alignments that other windows have found. It could stand at no
+    other, and by key alone every table of numbers would be multiplied by every list of numbers in the benchmark.
+    """
+    worded = hits.join(item_windows.where("NOT only_slots"), "key")
+    occurrences = worded.selectExpr("doc_id", "item_id", "start - item_start AS alignment").distinct()
+    wanted = occurrences.join(item_windows.where("only_slots"), "item_id")
+    wanted = wanted.withColumn("start", F.col("alignment") + F.col("item_start")).drop("alignment")
+    return worded.unionByName(hits.join(wanted, ["doc_id", "start", "key"]))
+
+
 def _aligned_tokens(hits: DataFrame) -> DataFrame:
     """A row for each item token of each occurrence, with what the item has there and what the document has."""
     tokens = hits.select("*", F.posexplode("values").alias("step", "found")).selectExpr(
@@ -177,6 +192,8 @@ def _consistent_coverage(tokens: DataFrame, min_consistency: float) -> DataFrame
         (F.sum("count") - 1).alias("repeats"), (F.max("count") - 1).alias("agreeing")
     )
     verdicts = slots.groupBy(*occurrence).agg((F.sum("agreeing") >= F.sum("repeats") * min_consistency).alias("holds"))
-    standing = tokens.join(verdicts, occurrence, "left").where("is_verbatim OR holds IS NOT FALSE")
+    wording = tokens.where("slot IS NULL").groupBy(*occurrence).agg(F.count_distinct("place").alias("literals"))
+    judged = tokens.join(verdicts, occurrence, "left").join(wording, occurrence, "left")
+    standing = judged.where(f"is_verbatim OR (literals >= {MIN_LITERAL_TOKENS} AND holds IS NOT FALSE)")
     places = standing.groupBy(*pair, "place").agg(F.expr("every(found <> expected)").alias("changed"))
     return places.groupBy(*pair).agg(F.count("*").alias("matched_tokens"), F.count_if("changed").alias("changed_slots"))

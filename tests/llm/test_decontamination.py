@@ -82,6 +82,29 @@ def test_leaks_are_flagged_with_their_evidence_and_the_rest_is_clean(corpus, ben
     assert found["other parameters"] == found["compound numerals"] == found["other digits"] == (1, 1, 31, 1.0, 6)
 
 
+def test_questions_of_mostly_slots_are_found_whole_with_other_parameters(spark):
+    # Made-up questions and copies of them.
+    race = "{0} walks {2} {6} in {3} hours and {1} walks {4} {6} in {5} hours. Who is faster, {0} or {1}?"
+    numbers = ", ".join(map(str, range(50, 62)))
+    items = [
+        race.format("Maya", "Tom", 3, 2, 5, 4, "km"),
+        "Find the median of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12.",
+        "What is 15% of 80?",
+    ]
+    texts = [
+        race.format("Omar", "Lena", 7, 3, 9, 6, "miles"),
+        f"Find the median of {numbers}.",
+        "What is 20% of 45?",
+        race.format("Omar", "Omar", 7, 3, 9, 6, "miles"),
+        f"a table of {numbers}",
+        numbers,
+    ]
+    questions = frame(spark, "item_id long, text string", list(enumerate(items)))
+    rows = flag_contaminated(table(spark, enumerate(texts)), questions).collect()
+    found = {row.doc_id: row[2:] for row in rows if row.contaminated}
+    assert found == {0: (1, 0, 21, 1.0, 10), 1: (1, 1, 16, 1.0, 12), 2: (1, 2, 6, 1.0, 2)}
+
+
 def test_dropping_keeps_the_clean_rows_as_they_are(spark, corpus, benchmark):
     kept = drop_contaminated(corpus, benchmark)
     assert kept.columns == corpus.columns
