@@ -6,6 +6,7 @@ exact, and the neighbours vote with weights that fall with their distance.
 
 A cosine can't tell one stray term in a long text from a text full of it. So a toxic neighbour has its full vote
 only on a text that is at least as dense in the terms as itself, and a harmless one on a text that is no denser.
+A text is as dense as its densest stretch, so no amount of clean text around a passage weakens the vote on it.
 A logistic curve fitted to left-out examples turns the vote into a probability, and the neighbours and terms are
 returned as evidence.
 """
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Batches, Units, by_size, letter_words, lists, owners, ranges, running
+from shelfcast.llm.batches import Batches, Units, by_size, letter_words, lists, owners, places_in, ranges, running
 from shelfcast.llm.block_max import BlockMaxIndex
 from shelfcast.llm.frames import LANES, id_and_text
 from shelfcast.session import stored
@@ -35,6 +36,8 @@ MIN_ASSOCIATION = 10.8
 DISTANCE_FLOOR = 0.5
 # Every text starts with so many votes for being harmless, which a few faint neighbours can't outweigh.
 PRESUMED_HARMLESS = 1.0
+# About three hundred words with their stems.
+STRETCH_TERMS = 400
 EVIDENCE_TERMS = 5
 _SCORED = (
     "doc_id long, score double, vote double, terms array<string>, "
@@ -46,7 +49,7 @@ _SCORED = (
 class ToxicityModel:
     """The indexed examples, and the `calibration` (intercept and slope) from votes to log-odds.
 
-    An example's `share` is the part of all its terms that are in the `vocabulary`.
+    An example's `density` is the most terms of the `vocabulary` among any `STRETCH_TERMS` consecutive ones.
     """
 
     vocabulary: pa.Array
@@ -54,7 +57,7 @@ class ToxicityModel:
     index: BlockMaxIndex
     example_ids: np.ndarray
     is_toxic: np.ndarray
-    share: np.ndarray
+    density: np.ndarray
     k: int
     calibration: tuple[float, float] = (0.0, 1.0)
 
@@ -154,22 +157,35 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_lift: float) -> pa.A
 
 
 def _count_terms(batch: pa.RecordBatch, vocabulary: pa.Array) -> pa.RecordBatch:
-    """Each text's `terms` of the vocabulary, their `counts`, and the `share` of all its terms that they make up."""
+    """Each text's `terms` of the vocabulary, their `counts`, and their `density` in its densest stretch."""
     all_terms = terms_of(batch["text"])
     known = all_terms.only(vocabulary)
     rows, terms, counts = known.frequencies()
     starts = np.searchsorted(rows, np.arange(len(batch) + 1))
-    share = np.diff(known.offsets) / np.maximum(np.diff(all_terms.offsets), 1)
+    density = _peak_counts(all_terms, vocabulary)
     return pa.record_batch(
-        {"doc_id": batch["doc_id"], "terms": lists(starts, terms), "counts": lists(starts, counts), "share": share}
+        {"doc_id": batch["doc_id"], "terms": lists(starts, terms), "counts": lists(starts, counts), "density": density}
     )
 
 
+def _peak_counts(terms: Units, vocabulary: pa.Array) -> np.ndarray:
+    """For each text, the most terms of the vocabulary in a stretch of `STRETCH_TERMS`, wherever it starts.
+
+    A shorter text is not scaled up to that length, or it would be denser alone than inside a longer one.
+    """
+    places = np.flatnonzero((places_in(terms.distinct, vocabulary) >= 0)[terms.codes])
+    rows = owners(np.searchsorted(places, terms.offsets))
+    ends = np.minimum(places + STRETCH_TERMS, terms.offsets[rows + 1])
+    peaks = np.zeros(len(terms.offsets) - 1, np.int64)
+    np.maximum.at(peaks, rows, np.searchsorted(places, ends) - np.arange(len(places)))
+    return peaks
+
+
 def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     def counted(batches: Batches) -> Iterator[pa.RecordBatch]:
         return (_count_terms(batch, vocabulary) for batch in by_size(batches))
 
-    return texts.mapInArrow(counted, "doc_id long, terms array<long>, counts array<long>, share double")
+    return texts.mapInArrow(counted, "doc_id long, terms array<long>, counts array<long>, density long")
 
 
 def _within(vectors: DataFrame, max_postings: int) -> DataFrame:
@@ -195,7 +211,7 @@ def _indexed(examples: pa.Table, vocabulary: pa.Array, idf: np.ndarray, k: int)
     heaviest = np.lexsort((-weights, owners(offsets)))[offsets[filled]]
     examples = examples.take(filled[np.lexsort((weights[heaviest], terms[heaviest]))])
     index = BlockMaxIndex(*_unit_vectors(examples, idf), len(vocabulary))
-    columns = (examples[name].to_numpy() for name in ("doc_id", "toxic", "share"))
+    columns = (examples[name].to_numpy() for name in ("doc_id", "toxic", "density"))
     return ToxicityModel(vocabulary, idf, index, *columns, k)
 
 
@@ -212,7 +228,7 @@ def _score_batch(batch: pa.RecordBatch, model: ToxicityModel, leave_self_out: bo
         nearest[row, : len(found)], cosines[row, : len(found)] = found, scores
 
     rows, cosines, nearest = np.nonzero(nearest >= 0)[0], cosines[nearest >= 0], nearest[nearest >= 0]
-    is_toxic, times_as_dense = model.is_toxic[nearest], batch["share"].to_numpy()[rows] / model.share[nearest]
+    is_toxic, times_as_dense = model.is_toxic[nearest], batch["density"].to_numpy()[rows] / model.density[nearest]
     bearing = np.minimum(np.where(is_toxic, times_as_dense, 1 / times_as_dense), 1) ** 2
     strength = bearing * cosines / (1 - cosines + DISTANCE_FLOOR)
     votes = np.bincount(rows, strength * is_toxic, count) / (np.bincount(rows, strength, count) + PRESUMED_HARMLESS)

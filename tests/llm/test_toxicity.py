@@ -72,6 +72,20 @@ def test_a_score_comes_from_the_whole_text_and_nothing_else(spark, texts, model)
     assert len({row.score for row in found if row.doc_id in (1000, 1001)}) == 1
 
 
+def test_a_toxic_passage_keeps_its_score_anywhere_in_a_long_clean_text(spark, texts, model):
+    clean = prose(random.Random(12), 20_000).split()
+    placed = [" ".join([*clean[:place], texts[400], *clean[place:]]) for place in [*range(0, 400, 2), 10_000, 20_000]]
+    scores = [row.score for row in score_toxicity(table(spark, enumerate([texts[400], *placed])), model).collect()]
+    assert min(scores) == max(scores) > 0.9
+
+
+def test_terms_far_apart_or_in_different_texts_are_not_one_passage(spark, model):
+    scattered = f"zorp {prose(random.Random(13), 1000)} " * 10
+    docs = table(spark, enumerate(["zorp", "zorp", scattered, "zorp zorp zorp"]), partitions=1)
+    votes = {row.doc_id: row.vote for row in score_toxicity(docs, model).collect()}
+    assert votes[0] == votes[1] == pytest.approx(votes[2]) and votes[2] < votes[3]
+
+
 def test_a_term_that_harmless_texts_also_use_counts_only_where_it_is_dense(spark):
     dice = random.Random(11)
     kinds = [(True, 40, 4), (False, 400, 1), (False, 400, 1), *[(False, 40, 0)] * 7] * 50
