@@ -23,10 +23,11 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
 
     `links` has the integer columns `high` and `low`, with `high > low`.
     """
+    cores = links.sparkSession.sparkContext.defaultParallelism
     while True:
         links = stored(links)
-        tasks = links.count() // links_per_task + 1
-        nearby = links.repartitionByRange(tasks, "low", "high") if tasks > 1 else links.coalesce(1)
+        tasks = max(links.count() // links_per_task + 1, cores)
+        nearby = links.repartitionByRange(tasks, "low", "high")
         links = stored(nearby.mapInArrow(_contracted, "high long, low long"))
         if _are_stars(links):
             return links.selectExpr("high AS node", "low AS component")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from shelfcast.llm import components
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.golay import GolayHasher, flips
 from shelfcast.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
@@ -75,6 +76,20 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark):
     assert sorted(map(tuple, found.collect())) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
+def test_a_small_graph_is_shared_among_tasks_too(spark, monkeypatch):
+    links, contracted = [(node + 1, node) for node in range(40)], components._contracted
+
+    def a_part_only(batches):
+        batches = list(batches)
+        held = {link for batch in batches for link in zip(batch["high"].to_pylist(), batch["low"].to_pylist())}
+        assert held != set(links)
+        return contracted(batches)
+
+    monkeypatch.setattr(components, "_contracted", a_part_only)
+    found = connected_components(frame(spark, "high long, low long", links))
+    assert sorted(map(tuple, found.collect())) == [(node, 0) for node in range(1, 41)]
+
+
 def test_texts_get_the_stated_fingerprints_and_one_of_each_group_stays(spark):
     original = prose(random.Random(1), 5000)
     copies = [(1000 + number, original) for number in range(20)]
