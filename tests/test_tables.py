@@ -141,3 +141,9 @@ def test_listings_are_ordered_and_skip_hidden_entries(warehouse):
     assert warehouse.root.names() == ["02", "09", "10", "11"]
     assert warehouse.root.last_name() == "11"
     assert (warehouse.root / "absent").last_name() is None
+
+
+def test_the_first_upsert_keeps_no_copy_of_its_rows(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "cached", lambda rows: pytest.fail("the rows were cached"))
+    table.upsert(frame(spark, PAIRS, [("a", 1), ("a", 1), (None, 2)]), ["k"])
+    assert values(table.read()) == bag(("a", 1), ("a", 1), (None, 2))
