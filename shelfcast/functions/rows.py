@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -15,6 +16,9 @@ COPIES_PER_CHUNK = 100_000
 ROWS_PER_BLOCK = 100_000
 # This many rows of ids and a few numbers make a hash table of some 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
+# A task can group, sort and write this many such rows without spilling.
+ROWS_PER_TASK = 750_000
+_COUNTED_BUCKETS = 16_384
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -83,3 +87,24 @@ def with_position(rows: DataFrame, group: Sequence[str], block: Column, order: s
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that costs far more than its bytes suggest, which Spark would else coalesce."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def key_sizes(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
+    """The number of rows, and an upper bound on those of any one key. Keys are counted in a fixed set of buckets."""
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*key), F.lit(_COUNTED_BUCKETS))).count()
+    n_rows, most = buckets.agg(F.sum("count"), F.max("count")).first()
+    return n_rows or 0, most or 0
+
+
+def in_even_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows` dealt by `key` to tasks of about `ROWS_PER_TASK`, in which groups and windows on it need no shuffle.
+
+    Spark sizes tasks by compressed bytes, and a fact takes only a few, so left alone a task gets tens of millions.
+    The keys are counted first, so `rows` should be cheap to read. They stay where they are if one task can hold
+    them all, or if one key would keep the other tasks waiting: a partial aggregation has to shrink that first.
+    """
+    n_rows, most = key_sizes(rows, key)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if n_rows <= ROWS_PER_TASK or most > max(ROWS_PER_TASK, n_rows / min(2 * n_cores, _COUNTED_BUCKETS / 4)):
+        return rows
+    return rows.repartition(n_cores * math.ceil(n_rows / (n_cores * ROWS_PER_TASK)), *key)

@@ -1,8 +1,8 @@
 """Sales, stock and promotions side by side, one row per series and day.
 
 Most measures need two or three of these facts on the same day. Stacking them and aggregating once
-takes one shuffle instead of one per fact plus a join, and the partial aggregation ahead of it collapses
-a hot series. Afterwards no series has more rows than there are days.
+takes one shuffle instead of one per fact plus a join. That shuffle is by series, so windows along a series
+need no other; a hot series is instead collapsed ahead of it. Afterwards no series has more rows than there are days.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
 from shelfcast.functions.numbers import MONEY, UNITS
-from shelfcast.functions.rows import stack
+from shelfcast.functions.rows import in_even_tasks, stack
 
 # How many rows the inventory position holds for a series and day, and how many of them show no stock.
 POSITION_ROWS = "n_snapshots * greatest(n_promos, 1)"
@@ -50,7 +50,7 @@ def series_days(
     if promo_cover is not None:
         facts.append(promo_cover.select(*SERIES_DAY, "n_promos"))
         measures += ["coalesce(sum(n_promos), 0) AS n_promos"]
-    return stack(facts).groupBy(*SERIES_DAY).agg(*map(F.expr, measures))
+    return in_even_tasks(stack(facts), SERIES).groupBy(*SERIES_DAY).agg(*map(F.expr, measures))
 
 
 def keyed_series_days(
