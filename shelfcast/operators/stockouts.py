@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import each_day, month_of
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
 from shelfcast.functions.numbers import flag, or_zero, ratio
-from shelfcast.functions.rows import stack
+from shelfcast.functions.rows import in_even_tasks, stack
 from shelfcast.functions.windows import Trailing, along_series, along_series_days, run_of_days
 from shelfcast.operators.ledger import EMPTY_POSITION_ROWS, POSITION_ROWS, series_days
 
@@ -86,7 +86,7 @@ def with_cause(episodes: DataFrame, order_lines: DataFrame, promo_cover: DataFra
         dates.where("short").select(shorted.alias("d"), *SERIES, "short"),
         promo_cover.select(*SERIES_DAY, F.lit(True).alias("promoted")),
     ]
-    days = stack(signs).groupBy(F.col("d").alias("first_day"), *SERIES)
+    days = in_even_tasks(stack(signs), SERIES_DAY).groupBy(F.col("d").alias("first_day"), *SERIES)
     days = days.agg(*(F.bool_or(name).alias(name) for name in ("late", "short", "promoted")))
     return episodes.join(days, ["first_day", *SERIES], "left").selectExpr(
         *episodes.columns,
