@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled, join_null_safe
 from shelfcast.functions.numbers import UNITS, or_zero, ratio
-from shelfcast.functions.rows import MAX_BROADCAST_ROWS, greatest_per_key, repeat_rows, stack
+from shelfcast.functions.rows import MAX_BROADCAST_ROWS, greatest_per_key, in_even_tasks, repeat_rows, stack
 from shelfcast.functions.windows import along_series
 from shelfcast.operators.ledger import keyed_series_days
 from shelfcast.operators.promotions import cover_size, promo_cover
@@ -18,11 +18,13 @@ def inventory_position(
 ) -> DataFrame:
     """Every snapshot with `promo_active`: once per promotion row that covers it, or else once with false.
 
-    Up to `max_broadcast` promoted days are broadcast, and the snapshots then aren't shuffled at all.
+    Up to `max_broadcast` promoted days are broadcast. More are sent to the tasks that the snapshots were dealt to.
     """
     size = cover_size(promotions, calendar)
     cover = promo_cover(promotions, calendar).select(*SERIES_DAY, "n_promos")
-    marked = _marked(snapshots, cover, broadcast=size.n_rows <= max_broadcast)
+    stock = in_even_tasks(_stock(snapshots), SERIES_DAY)
+    covered = stock.join(F.broadcast(cover) if size.n_rows <= max_broadcast else cover, SERIES_DAY, "left")
+    marked = covered.withColumn("promo_active", filled("n_promos"))
     weighted = marked.withColumn("copies", F.expr("coalesce(n_promos, 1)")).drop("n_promos")
     return repeat_rows(weighted, at_most=size.most_repeats)
 
@@ -33,14 +35,13 @@ def inventory_position_dedup(
     """Every snapshot exactly once, with whether any promotion covers it."""
     cover = promo_cover(promotions, calendar).groupBy(*SERIES_DAY).agg(F.sum("n_promos").alias("n_promos"))
     is_small = cover_size(promotions, calendar).n_rows <= max_broadcast
-    return _marked(snapshots, cover, broadcast=is_small).drop("n_promos")
+    # The cover has no null keys; the null-safe form only lets Spark split a hot series and day.
+    covered = join_null_safe(_stock(snapshots), F.broadcast(cover) if is_small else cover, SERIES_DAY, "left")
+    return covered.withColumn("promo_active", filled("n_promos")).drop("n_promos")
 
 
-def _marked(snapshots: DataFrame, cover: DataFrame, broadcast: bool) -> DataFrame:
-    stock = snapshots.selectExpr("as_of_date AS d", *SERIES, "on_hand", "on_order")
-    # The cover has no null keys; the null-safe form only lets Spark split a hot series and day.
-    covered = join_null_safe(stock, F.broadcast(cover) if broadcast else cover, SERIES_DAY, "left")
-    return covered.withColumn("promo_active", filled("n_promos"))
+def _stock(snapshots: DataFrame) -> DataFrame:
+    return snapshots.selectExpr("as_of_date AS d", *SERIES, "on_hand", "on_order")
 
 
 def current_stock(snapshots: DataFrame) -> DataFrame:

@@ -35,6 +35,8 @@ Marks = Mapping[str, Any]
 # Repeated rows compress to almost nothing; without a limit, one task could be handed billions to read.
 MAX_ROWS_PER_FILE = 10_000_000
 MAX_SLICES = 32
+# Partitions of this many days are so few that every task can write a file to each.
+WIDE_PARTITION_DAYS = 28
 _WHOLE = "whole"
 _PARTITION = "table_partition"
 
@@ -280,12 +282,14 @@ class Table:
     def _write_partitions(self, version: _Version, rows: DataFrame) -> dict[str, str]:
         """Rebalancing gives a small partition one file, and shares a large one among tasks.
 
-        It needs adaptive execution, which the batches of a stateful stream run without.
+        It needs adaptive execution, which the batches of a stateful stream run without. Wide partitions aren't
+        worth that shuffle, so their rows are written by the tasks that made them.
         """
         rows = rows.withColumn(_PARTITION, version.partition())
-        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        gathered = rows.hint("rebalance", _PARTITION) if is_adaptive else rows.repartition(_PARTITION)
-        folder = self._write(gathered, _PARTITION)
+        if not (version.day and version.width >= WIDE_PARTITION_DAYS):
+            is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            rows = rows.hint("rebalance", _PARTITION) if is_adaptive else rows.repartition(_PARTITION)
+        folder = self._write(rows, _PARTITION)
         return {name.partition("=")[2]: f"{folder}/{name}" for name in (self.location / folder).names()}
 
     def _load(self, name: str | None) -> _Version:
