@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import day_literal, each_day
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
 from shelfcast.functions.numbers import UNITS
-from shelfcast.functions.rows import COPIES_PER_CHUNK, repeat_rows, stack, task_count, with_copies
+from shelfcast.functions.rows import COPIES_PER_CHUNK, in_even_tasks, repeat_rows, stack, task_count, with_copies
 from shelfcast.functions.windows import Trailing, along_series, along_series_days, per_series
 from shelfcast.operators.calendar import calendar_days, day_span, on_calendar
 from shelfcast.operators.ledger import POSITION_ROWS, keyed_series_days, series_days
 from shelfcast.operators.promotions import promo_cover
+from shelfcast.session import stored
 
 WEEK = 7
 LEVEL_ROWS = 28
@@ -31,7 +32,7 @@ MODEL_FEATURES = ["qty_lag1", "qty_lag7", "qty_avg7", *DAY_FEATURES]
 
 def feature_days(sales: DataFrame, snapshots: DataFrame, promotions: DataFrame, calendar: DataFrame) -> DataFrame:
     """`feature_days_from_silver` straight from the raw facts, without building the inventory position."""
-    position = position_days(snapshots, promotions, calendar)
+    position = stored(position_days(snapshots, promotions, calendar))
     return feature_days_from_silver(sales.withColumn("d", F.to_date("txn_ts")), position, calendar)
 
 
@@ -49,7 +50,7 @@ def feature_days_from_silver(daily: DataFrame, position: DataFrame, calendar: Da
     """
     sold = daily.selectExpr(*SERIES_DAY, "true AS has_sales", "qty")
     stocked = with_copies(position).where(filled(*SERIES_DAY)).select(*SERIES_DAY, "promo_active", "copies")
-    days = stack([sold, stocked]).groupBy(*SERIES_DAY)
+    days = in_even_tasks(stack([sold, stocked]), SERIES).groupBy(*SERIES_DAY)
     days = days.agg(
         F.bool_or("has_sales").alias("has_sales"),
         F.sum("qty").cast(UNITS).alias("qty"),
@@ -60,7 +61,7 @@ def feature_days_from_silver(daily: DataFrame, position: DataFrame, calendar: Da
     return days.select(*SERIES_DAY, "qty", *DAY_FEATURES, "copies")
 
 
-def demand_features(days: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def demand_features(days: DataFrame, chunk: int = COPIES_PER_CHUNK, at_most: int | None = None) -> DataFrame:
     """Each of `feature_days` `copies` times, with lags of one and seven rows and the mean of the last seven.
 
     A day whose quantity is unknown takes up its rows in the lags before it is dropped. Any further
@@ -69,7 +70,10 @@ def demand_features(days: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame
     No feature looks further back than seven rows, so the copies after a day's seventh are all alike and
     need no other row. They travel as chunks, each in a window partition of its own. A series therefore
     has at most seven rows per day in one task, however many snapshots and promotions repeat it.
+    That takes a shuffle, which is saved if `at_most`, a known bound on `copies`, is within one chunk.
     """
+    if at_most is not None and at_most <= chunk:
+        return repeat_rows(weighted_features(days), at_most=at_most, chunk=chunk)
     n_chunks = f"ceil(greatest(copies - {WEEK}, 0) / {chunk})"
     still_to_emit = f"copies - {WEEK} - (piece - {WEEK + 1}) * {chunk}"
     pieces = days.withColumn("piece", F.expr(f"explode(sequence(1L, least(copies, {WEEK}) + {n_chunks}))"))

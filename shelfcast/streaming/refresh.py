@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import DayNumber, among_days, numbered_day
 from shelfcast.functions.keys import SERIES, SERIES_DAY, excluding, filled, join_null_safe, matching
-from shelfcast.functions.rows import stack
+from shelfcast.functions.rows import key_sizes, stack
 from shelfcast.operators.anomalies import BASELINE_ROWS, SPREAD_ROWS, baseline_anomalies
 from shelfcast.operators.calendar import on_calendar
 from shelfcast.operators.cover import DEMAND_ROWS, days_of_cover
@@ -190,7 +190,8 @@ def _selling_days(change: Change, days: range) -> DataFrame:
 
 
 def _features(daily: DataFrame, position: DataFrame, calendar: DataFrame) -> DataFrame:
-    return demand_features(feature_days_from_silver(daily, position, calendar))
+    _, most_copies = key_sizes(position.where(filled(*SERIES_DAY)), SERIES_DAY)
+    return demand_features(feature_days_from_silver(daily, position, calendar), at_most=max(most_copies, 1))
 
 
 def _alerts(daily: DataFrame) -> DataFrame:
