@@ -41,9 +41,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], broadcast: bool = False) -> DataFrame:
     """The rows whose key occurs in `wanted`, null equal to null. Either side may have a hot key."""
-    return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    others = wanted.select(*keys).distinct()
+    return join_null_safe(rows, F.broadcast(others) if broadcast else others, keys, "left_semi")
 
 
 def excluding(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import DayNumber, among_days, numbered_day
 from shelfcast.functions.keys import SERIES, SERIES_DAY, excluding, filled, join_null_safe, matching
-from shelfcast.functions.rows import key_sizes, stack
+from shelfcast.functions.rows import MAX_BROADCAST_ROWS, key_sizes, stack
 from shelfcast.operators.anomalies import BASELINE_ROWS, SPREAD_ROWS, baseline_anomalies
 from shelfcast.operators.calendar import on_calendar
 from shelfcast.operators.cover import DEMAND_ROWS, days_of_cover
@@ -29,7 +29,7 @@ from shelfcast.operators.orders import otif_lines
 from shelfcast.operators.promotions import promo_cover
 from shelfcast.operators.sales import daily_sales, selling_days
 from shelfcast.operators.stockouts import stockout_days
-from shelfcast.session import in_parallel, measured
+from shelfcast.session import in_parallel, measured, stored
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import CALENDAR, ORDERS, PROMOTIONS, SALES, SNAPSHOTS, TableSpec
 from shelfcast.sources.tables import Marks, Table
@@ -167,14 +167,17 @@ def _redo_series(change: Change, look_back: int, steps: Callable[[Change, range]
         recent = range(first - DAYS_PER_ROW * look_back, first)
         counted = steps(change, recent).select(*SERIES_DAY).distinct().groupBy(*SERIES).count()
         with measured(join_null_safe(changed, counted.where(f"count >= {look_back}"), SERIES, "left_anti")) as sparse:
+            are_few = changed.count() <= MAX_BROADCAST_ROWS
 
             def narrowed(source: TableSpec | Derived) -> DataFrame:
                 rows = change.read(source)
                 if source is CALENDAR:
                     return rows
                 is_recent = F.col(_DAY_COLUMNS.get(source, "d")) >= numbered_day(recent.start)
-                older = matching(rows.where(~is_recent), sparse, SERIES)
-                return stack([matching(rows.where(is_recent), changed, SERIES), older])
+                older = matching(rows.where(~is_recent), sparse, SERIES, broadcast=are_few)
+                picked = stack([matching(rows.where(is_recent), changed, SERIES, broadcast=are_few), older])
+                # A build counts its rows before it reads them, and a join by shuffle should run only once.
+                return picked if are_few else stored(picked)
 
             rows = change.derived.build(*map(narrowed, change.derived.reads)).where(F.col("d") >= numbered_day(first))
             days = [day for day in table.days() if day >= first]
