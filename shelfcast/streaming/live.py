@@ -21,7 +21,8 @@ HISTORY_PREFIX = "history-"
 def load_arrivals(spec: TableSpec, warehouse: Warehouse, interval: str | None = LOAD_INTERVAL) -> StreamingQuery:
     """Append the Parquet files that land for a fact to its bronze table, each exactly once."""
     bronze = warehouse.declared(spec)
-    is_history = F.col("_metadata.file_path").rlike(f"/{HISTORY_PREFIX}\\d+-period=\\d+/[^/]+$")
+    # This is evaluated for every row, so the pattern sees only the end of the path.
+    is_history = F.substring_index("_metadata.file_path", "/", -2).rlike(f"^{HISTORY_PREFIX}\\d+-period=\\d+/")
     arrivals = read_arrivals(warehouse.area("landing"), spec).select(
         "*", "_metadata.file_name", F.when(is_history, FROM_SOURCE).otherwise(ARRIVAL).alias("load")
     )
