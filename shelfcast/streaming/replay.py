@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import since_epoch
@@ -37,15 +37,27 @@ def replay(stream: DirectStream | FreshTables, source: str, warehouse: Warehouse
 
 
 def write_periods(rows: DataFrame, folder: Location, n_periods: int) -> None:
-    """Write `rows` as one folder for each of some equally long periods of their time of arrival."""
-    second = since_epoch("SECOND", "loaded_at" if "loaded_at" in rows.columns else "landed_at")
+    """Write `rows` as one folder for each of some equally long periods of their time of arrival.
+
+    Each period is copied by a filter that reaches the scan. A partitioned write would sort the whole history.
+    """
+    arrival = "loaded_at" if "loaded_at" in rows.columns else "landed_at"
+    second = since_epoch("SECOND", arrival)
     first, last = rows.agg(F.min(second), F.max(second)).first()
     if first is None:
         # One empty file still gives the stream a batch, in which it creates its tables.
         rows.write.parquet((folder / "period=000000").path)
-    else:
-        number = F.coalesce(F.width_bucket(second, F.lit(first), F.lit(last + 1), n_periods), F.lit(0))
-        rows.withColumn("period", F.format_string("%06d", number)).write.partitionBy("period").parquet(folder.path)
+        return
+    number = F.coalesce(F.width_bucket(second, F.lit(first), F.lit(last + 1), n_periods), F.lit(0))
+    # As text, the bounds keep times that Python's own type can't hold.
+    periods = rows.groupBy(number).agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).collect()
+
+    def write(period: Row) -> None:
+        place, *bounds = period
+        within = F.col(arrival).between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds))
+        rows.where(within if place else F.col(arrival).isNull()).write.parquet((folder / f"period={place:06d}").path)
+
+    in_parallel(rows.sparkSession, write, periods)
 
 
 def feed_periods(waiting: Mapping[TableSpec, Location], landing: Location, catch_up: Callable[[], None]) -> None:
