@@ -17,6 +17,7 @@ from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import CALENDAR, FACTS, ORDERS, PROMOTIONS, SALES, SNAPSHOTS, STAGED_LINES, TableSpec
 from shelfcast.sources.tables import Table
 from shelfcast.sources.warehouse import Warehouse
+from shelfcast.streaming import change_log
 from shelfcast.streaming.catalog import STREAMS
 from shelfcast.streaming.refresh import ANOMALY_ALERTS, COVER, DAILY, DERIVED, FEATURES, STOCKOUTS, refresh
 from tests.awkward import awkward_tables
@@ -179,3 +180,25 @@ def test_going_back_to_an_earlier_load_time_rebuilds(spark, awkward_source, ware
         refresh(Inputs(spark, awkward_source, loaded_before=before), warehouse, [DAILY])
     assert DAILY.table(warehouse).version() == 4
     assert_same_rows(DAILY.table(warehouse).read(), stated("sales_daily", awkward_source))
+
+
+def test_the_change_log_compares_only_the_rows_that_new_facts_can_reach(spark, tmp_path, warehouse, monkeypatch):
+    lines = [sale(1, d, store) for d in ("2024-03-01", "2024-03-02", "2024-03-03") for store in ("S1", None)]
+    inputs = Inputs(spark, write_source(tmp_path / "source", {SALES: lines, CALENDAR: MARCH}), warehouse)
+    with_reach, compared = change_log._with_reach, set()
+
+    def noting(*arguments):
+        rows = with_reach(*arguments)
+        compared.update(values(rows.where("in_reach"), "d", "store_id"))
+        return rows
+
+    monkeypatch.setattr(change_log, "_with_reach", noting)
+    change_log.refresh_with_log(inputs, warehouse)
+    append(warehouse, SALES, [sale(5, "2024-03-02", None), sale(5, None)])
+    assert values(change_log.refresh_with_log(inputs, warehouse).drop("changed_input", "version")) == bag(
+        ("sales_daily", None, 1, 0, 1),
+        ("sales_daily", "2024-03-02", 1, 1, 2),
+        ("demand_features", "2024-03-02", 1, 1, 2),
+        ("demand_features", "2024-03-03", 1, 1, 2),
+    )
+    assert compared == {(None, "S1"), ("2024-03-02", None), ("2024-03-03", None)}
