@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import DayNumber, among_days, numbered_day
 from shelfcast.functions.keys import SERIES, SERIES_DAY, excluding, filled, join_null_safe, matching
-from shelfcast.functions.rows import MAX_BROADCAST_ROWS, key_sizes, stack
+from shelfcast.functions.rows import MAX_BROADCAST_ROWS, in_even_tasks, key_sizes, stack
 from shelfcast.operators.anomalies import BASELINE_ROWS, SPREAD_ROWS, baseline_anomalies
 from shelfcast.operators.calendar import on_calendar
 from shelfcast.operators.cover import DEMAND_ROWS, days_of_cover
@@ -196,6 +196,10 @@ def _selling_days(change: Change, days: range) -> DataFrame:
     return selling_days(change.read(DAILY, days))
 
 
+def _daily(lines: DataFrame) -> DataFrame:
+    return daily_sales(in_even_tasks(lines, SERIES))
+
+
 def _features(daily: DataFrame, position: DataFrame, calendar: DataFrame) -> DataFrame:
     _, most_copies = key_sizes(position.where(filled(*SERIES_DAY)), SERIES_DAY)
     return demand_features(feature_days_from_silver(daily, position, calendar), at_most=max(most_copies, 1))
@@ -208,7 +212,7 @@ def _alerts(daily: DataFrame) -> DataFrame:
 DAILY = Derived(
     "sales_daily",
     "silver",
-    build=daily_sales,
+    build=_daily,
     reads=(SALES,),
     update=partial(_add_rows, combine=series_days),
     lag_minutes=5,
