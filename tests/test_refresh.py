@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import re
 from datetime import datetime
 from pathlib import Path
@@ -202,3 +203,25 @@ def test_the_change_log_compares_only_the_rows_that_new_facts_can_reach(spark, t
         ("demand_features", "2024-03-03", 1, 1, 2),
     )
     assert compared == {(None, "S1"), ("2024-03-02", None), ("2024-03-03", None)}
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1_000])
+def test_a_late_line_of_one_series_does_not_redo_the_past_of_others(
+    spark, tmp_path, warehouse, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr("shelfcast.streaming.refresh.MAX_BROADCAST_ROWS", max_broadcast)
+    lines = [sale(d.day, str(d), store) for d in days("2024-03-01", "2024-03-30") for store in ("S1", None)]
+    added, read = [sale(5, "2024-03-02"), sale(5, "2024-03-29", None)], []
+
+    def noting(daily, *others):
+        read.append(values(daily.groupBy("store_id").agg({"d": "min"})))
+        return FEATURES.build(daily, *others)
+
+    inputs = Inputs(spark, write_source(tmp_path / "source", {SALES: lines, CALENDAR: MARCH}), warehouse)
+    refresh(inputs, warehouse, [FEATURES])
+    append(warehouse, SALES, added)
+    refresh(inputs, warehouse, [dataclasses.replace(FEATURES, build=noting)])
+
+    assert read == [bag(("S1", "2024-03-01"), (None, "2024-03-22"))]
+    whole = write_source(tmp_path / "whole", {SALES: lines + added, CALENDAR: MARCH})
+    assert_same_rows(FEATURES.table(warehouse).read(), stated("demand_features", whole))
