@@ -140,10 +140,12 @@ def _bring_up_to_date(derived: Derived, inputs: Inputs, warehouse: Warehouse) ->
 
 
 def _add_rows(change: Change, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-    """Derive rows from the added ones alone, and `combine` them with those stored for their days."""
+    """Derive rows from the added ones alone, and `combine` them with those stored for their days, if there are any."""
     with cached(change.derived.build(*change.added.values())) as new:
         days = change.table.days_beside(new)
-        change.table.rewrite_days(days, combine(stack([change.table.read_days(days), new])), change.marks)
+        meets_stored = among_days(change.derived.day, set(days) & set(change.table.days())).eqNullSafe(True)
+        combined = combine(stack([change.table.read_days(days), new.where(meets_stored)]))
+        change.table.rewrite_days(days, stack([combined, new.where(~meets_stored)]), change.marks)
 
 
 def _redo_days(change: Change) -> None:
@@ -221,7 +223,7 @@ def _features(daily: DataFrame, position: DataFrame, calendar: DataFrame) -> Dat
 
 
 def _alerts(daily: DataFrame) -> DataFrame:
-    return baseline_anomalies(selling_days(daily)).where("is_anomaly").drop("is_anomaly")
+    return baseline_anomalies(in_even_tasks(selling_days(daily), SERIES)).where("is_anomaly").drop("is_anomaly")
 
 
 DAILY = Derived(

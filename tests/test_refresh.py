@@ -5,11 +5,13 @@ from __future__ import annotations
 import dataclasses
 import re
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from shelfcast.functions.dates import day_number
+from shelfcast.operators.ledger import series_days
 from shelfcast.plans import derived, loading, streams
 from shelfcast.plans.nightly import nightly_run
 from shelfcast.session import PARTITION_DAYS_SETTING
@@ -225,3 +227,19 @@ def test_a_late_line_of_one_series_does_not_redo_the_past_of_others(
     assert read == [bag(("S1", "2024-03-01"), (None, "2024-03-22"))]
     whole = write_source(tmp_path / "whole", {SALES: lines + added, CALENDAR: MARCH})
     assert_same_rows(FEATURES.table(warehouse).read(), stated("demand_features", whole))
+
+
+def test_sales_of_days_that_are_not_stored_yet_are_summed_only_once(spark, tmp_path, warehouse):
+    inputs, regrouped = Inputs(spark, write_source(tmp_path / "source", {SALES: [sale(1)]}), warehouse), []
+
+    def noting(rows):
+        regrouped.append(values(rows, "qty"))
+        return series_days(rows)
+
+    refresh(inputs, warehouse, [DAILY])
+    append(warehouse, SALES, [sale(10), sale(100, "2024-06-01"), sale(100, "2024-06-01"), sale(1000, None)])
+    refresh(inputs, warehouse, [dataclasses.replace(DAILY, update=partial(DAILY.update, combine=noting))])
+
+    assert regrouped == [bag((1,), (10,))]
+    totals = values(DAILY.table(warehouse).read(), "d", "qty")
+    assert totals == bag(("2024-03-01", 11), ("2024-06-01", 200), (None, 1000))
