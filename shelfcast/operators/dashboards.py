@@ -16,13 +16,25 @@ from shelfcast.operators.inventory import at_cost
 from shelfcast.operators.orders import monthly_otif_counts
 from shelfcast.operators.stockouts import stockout_counts
 
+# The widest quantity that Spark multiplies by a unit cost without rounding.
+_COSTED_UNITS = "decimal(25,3)"
+
 
 def kpi_overview(
     days: DataFrame, order_lines: DataFrame, calendar: DataFrame, stores: DataFrame, skus: DataFrame
 ) -> DataFrame:
-    """Revenue, OTIF rate, stockout rate and inventory days for every region and calendar month."""
-    sums = (F.sum(name).alias(name) for name in ("revenue", "stock_value", "cost_of_sales"))
-    trade = at_cost(days, skus).groupBy("store_id", month_of("d").alias("month")).agg(*sums, *stockout_counts())
+    """Revenue, OTIF rate, stockout rate and inventory days for every region and calendar month.
+
+    A series' days are added up to months where they lie, so only months are shuffled to meet their unit cost.
+    """
+    series_months = days.groupBy(*SERIES, month_of("d").alias("month")).agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("on_hand").alias("on_hand"),
+        F.sum("qty").cast(_COSTED_UNITS).alias("qty"),
+        *stockout_counts(),
+    )
+    summed = ("revenue", "stock_value", "cost_of_sales", "sales_rows", "lost_sale_rows")
+    trade = at_cost(series_months, skus).groupBy("store_id", "month").agg(*(F.sum(name).alias(name) for name in summed))
     measures = (
         stack([trade, monthly_otif_counts(order_lines)])
         .join(stores.select("store_id", "region"), "store_id")
