@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import day_literal, each_day
+from shelfcast.functions.dates import day_literal
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
 from shelfcast.functions.numbers import MONEY, cents, or_zero
-from shelfcast.functions.rows import greatest_per_key
+from shelfcast.functions.rows import greatest_per_key, tasks_for
 from shelfcast.functions.windows import per_series
 from shelfcast.operators.calendar import day_span
 from shelfcast.operators.ledger import keyed_series_days
@@ -69,21 +69,28 @@ def realised_savings(
 
 
 def _effects(occasions: DataFrame, sales: DataFrame, snapshots: DataFrame, n_days: int) -> DataFrame:
-    """Per series and day of an action, how its daily lost units and its stock changed beyond those of the controls."""
+    """Per series and day of an action, how its daily lost units and its stock changed beyond those of the controls.
+
+    Days learn of their actions within their series' task. They are shuffled once more, to lie beside those of the
+    SKU's other stores, and no join sorts them.
+    """
     first, last = map(day_literal, day_span(occasions.selectExpr("executed_on AS d")))
     in_reach = F.col("d").between(F.date_sub(first, n_days + USUAL_DAYS), F.date_add(last, n_days))
     days = with_lost_qty(keyed_series_days(sales, snapshots).where(in_reach)).select(
         *SERIES_DAY, or_zero("lost_qty").cast(_EXACT).alias("lost"), F.expr("greatest(on_hand, 0) AS stock")
     )
-    around = each_day(F.date_sub("executed_on", n_days), F.date_add("executed_on", n_days - 1))
-    watched = occasions.select(*SERIES, "executed_on", around.alias("d"))
-    controls = days.join(watched, SERIES_DAY, "left_anti").groupBy("sku_id", "d")
-    controls = controls.agg(F.avg("lost").alias("usual_lost"), F.avg("stock").alias("usual_stock"))
+    acted = occasions.groupBy(*SERIES).agg(F.collect_list("executed_on").alias("action_days"))
+    near = F.filter("action_days", lambda day: F.datediff("d", day).between(-n_days, n_days - 1))
+    marked = days.join(acted.hint("shuffle_hash"), SERIES, "left").withColumn("executed_on", F.explode_outer(near))
+    at_most = snapshots.selectExpr("as_of_date AS d").where(in_reach).count() + 2 * n_days * occasions.count()
+    side_by_side = marked.drop("action_days").repartition(tasks_for(days.sparkSession, at_most), "sku_id", "d")
+    is_control, all_stores = F.col("executed_on").isNull(), Window.partitionBy("sku_id", "d")
+    usual = {f"usual_{name}": F.avg(F.when(is_control, F.col(name))).over(all_stores) for name in ("lost", "stock")}
 
     def change(measure: str) -> Column:
         gap = f"avg({measure} - usual_{measure})"
         after, before = (f"{gap} FILTER (WHERE d {side} executed_on)" for side in (">=", "<"))
         return F.expr(f"double({after} - {before}) AS {measure}_change")
 
-    gaps = watched.join(days, SERIES_DAY).join(controls, ["sku_id", "d"])
+    gaps = side_by_side.withColumns(usual).where(~is_control)
     return gaps.groupBy(*SERIES, "executed_on").agg(change("lost"), change("stock"))
