@@ -107,6 +107,22 @@ def in_even_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(n_tasks, *key) if n_tasks else rows
 
 
+def group_in_even_tasks(
+    rows: DataFrame, key: Sequence[str], groups: Sequence[str], measures: Iterable[Column], n_expanded: int = 0
+) -> DataFrame:
+    """The `measures` of `rows` by `groups`, which include `key`, in tasks like those of `in_even_tasks`.
+
+    If the caller goes on to expand the result to `n_expanded` rows, the tasks are sized for those as well. Rows that
+    `in_even_tasks` would leave in place are then dealt by `key` after they have been aggregated.
+    """
+    n_tasks = _even_task_count(rows, key)
+    n_expanding = tasks_for(rows.sparkSession, n_expanded) if n_expanded > ROWS_PER_TASK else 0
+    if n_tasks:
+        return rows.repartition(max(n_tasks, n_expanding), *key).groupBy(*groups).agg(*measures)
+    totals = rows.groupBy(*groups).agg(*measures)
+    return totals.repartition(n_expanding, *key) if n_expanding else totals
+
+
 def join_in_even_tasks(unique: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join in tasks like those of `in_even_tasks`. Each hashes its share of `unique` and sorts nothing."""
     n_tasks = _even_task_count(rows.dropna(subset=list(key)), key, n_others=unique.count())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_literal, each_day
@@ -18,7 +18,7 @@ from shelfcast.functions.numbers import UNITS
 from shelfcast.functions.rows import COPIES_PER_CHUNK, in_even_tasks, repeat_rows, stack, task_count, with_copies
 from shelfcast.functions.windows import Trailing, along_series, along_series_days, per_series
 from shelfcast.operators.calendar import calendar_days, day_span, on_calendar
-from shelfcast.operators.ledger import POSITION_ROWS, keyed_series_days, series_days
+from shelfcast.operators.ledger import POSITION_ROWS, keyed_series_days, sale_day, series_days
 from shelfcast.operators.promotions import promo_cover
 from shelfcast.session import stored
 
@@ -171,14 +171,16 @@ def dense_days(sales: DataFrame, promotions: DataFrame | None, calendar: DataFra
     """Every calendar day from a series' first sale on, with `qty` 0 where it sold nothing.
 
     Each known day is stretched up to the next inside the series' partition, so the filled rows, which
-    far outnumber the known ones, are never shuffled. Without `promotions` no day is promoted.
+    far outnumber the known ones, are never shuffled. Later windows sort them there, so the tasks are sized by
+    the filled rows: a single till line can become a year of them. Without `promotions` no day is promoted.
     """
+    last_day = day_literal(day_span(calendar)[1])
+    n_filled = _filled_day_count(sales, calendar, last_day)
     if promotions is None:
-        days = keyed_series_days(sales).withColumn("n_promos", F.lit(0))
+        days = keyed_series_days(sales, n_expanded=n_filled).withColumn("n_promos", F.lit(0))
     else:
-        days = keyed_series_days(sales, promo_cover=promo_cover(promotions, calendar))
+        days = keyed_series_days(sales, promo_cover=promo_cover(promotions, calendar), n_expanded=n_filled)
     order = along_series()
-    last_day = day_literal(day_span(calendar)[1])
     known = on_calendar(days, calendar).select(
         *SERIES,
         "qty",
@@ -197,6 +199,13 @@ def dense_days(sales: DataFrame, promotions: DataFrame | None, calendar: DataFra
     )
 
 
+def _filled_day_count(sales: DataFrame, calendar: DataFrame, last_day: Column) -> int:
+    """The days from each series' first sale on the calendar to `last_day`, added up without building them."""
+    sold = on_calendar(sales.selectExpr(sale_day(sales), *SERIES).where(filled(*SERIES)), calendar)
+    spans = sold.groupBy(*SERIES).agg((F.datediff(last_day, F.min("d")) + 1).alias("n_days"))
+    return spans.agg(F.sum("n_days")).first()[0] or 0
+
+
 def dense_features(dense: DataFrame) -> DataFrame:
     """`dense_days` with lags and a prior mean that count calendar days."""
     order = along_series_days()

@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import SERIES, SERIES_DAY, filled
 from shelfcast.functions.numbers import MONEY, UNITS
-from shelfcast.functions.rows import in_even_tasks, stack
+from shelfcast.functions.rows import group_in_even_tasks, stack
 
 # How many rows the inventory position holds for a series and day, and how many of them show no stock.
 POSITION_ROWS = "n_snapshots * greatest(n_promos, 1)"
 EMPTY_POSITION_ROWS = "n_empty * greatest(n_promos, 1)"
 
 
+def sale_day(sales: DataFrame) -> str:
+    """The SQL that selects `d` from till lines or daily totals."""
+    return "d" if "d" in sales.columns else "to_date(txn_ts) AS d"
+
+
 def series_days(
-    sales: DataFrame | None = None, snapshots: DataFrame | None = None, promo_cover: DataFrame | None = None
+    sales: DataFrame | None = None,
+    snapshots: DataFrame | None = None,
+    promo_cover: DataFrame | None = None,
+    n_expanded: int = 0,
 ) -> DataFrame:
     """One row per `d`, `store_id` and `sku_id` that any of the given facts mentions.
 
@@ -28,11 +36,12 @@ def series_days(
     From snapshots with a full key: `n_snapshots`, `n_empty` (those without stock), and the greatest
     `on_hand` and `on_order` among those that state an `on_hand`.
     From the promotion cover: `n_promos`.
+
+    A caller that expands the days to `n_expanded` rows gets them in tasks that are sized for those.
     """
     facts, measures = [], []
     if sales is not None:
-        day = "d" if "d" in sales.columns else "to_date(txn_ts) AS d"
-        facts.append(sales.selectExpr(day, *SERIES, "true AS is_sale", "qty", "revenue"))
+        facts.append(sales.selectExpr(sale_day(sales), *SERIES, "true AS is_sale", "qty", "revenue"))
         measures += [
             "count(is_sale) > 0 AS has_sales",
             f"CAST(sum(qty) AS {UNITS}) AS qty",
@@ -50,11 +59,14 @@ def series_days(
     if promo_cover is not None:
         facts.append(promo_cover.select(*SERIES_DAY, "n_promos"))
         measures += ["coalesce(sum(n_promos), 0) AS n_promos"]
-    return in_even_tasks(stack(facts), SERIES).groupBy(*SERIES_DAY).agg(*map(F.expr, measures))
+    return group_in_even_tasks(stack(facts), SERIES, SERIES_DAY, map(F.expr, measures), n_expanded)
 
 
 def keyed_series_days(
-    sales: DataFrame | None = None, snapshots: DataFrame | None = None, promo_cover: DataFrame | None = None
+    sales: DataFrame | None = None,
+    snapshots: DataFrame | None = None,
+    promo_cover: DataFrame | None = None,
+    n_expanded: int = 0,
 ) -> DataFrame:
     """`series_days` without the sales that lack a time or an id."""
-    return series_days(sales, snapshots, promo_cover).where(filled(*SERIES_DAY))
+    return series_days(sales, snapshots, promo_cover, n_expanded).where(filled(*SERIES_DAY))
